@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +35,8 @@ def with_segments(points: DataFrame, segments: int) -> DataFrame:
     """Add ``segment``, the number of the nearest learned centre. Every number is used if the points allow."""
     if points.isEmpty():
         return points.withColumn("segment", F.lit(0))
-    trials = (partial(KMeans(k=segments, seed=seed, tol=0.01).fit, points) for seed in SEEDS)
+    vectors = points.select(array_to_vector("features").alias("features"))
+    trials = (partial(KMeans(k=segments, seed=seed, tol=0.01).fit, vectors) for seed in SEEDS)
     model = min(concurrently(points.sparkSession, *trials), key=lambda trial: round(trial.summary.trainingCost, 6))
     centres = _occupied_centres(points, [centre.tolist() for centre in model.clusterCenters()], segments)
     return points.withColumn("segment", _nearest(sorted(centres))["segment"])

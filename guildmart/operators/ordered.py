@@ -111,14 +111,13 @@ class OrderedRows:
         part = [*self.group, "_slice"]
         within = Window.partitionBy(*part).orderBy(*self.order)
         inside = {name: scan.over(F.expr(scan.expression), within) for name, scan in scans.items()}
-        scanned = self.sliced.withColumns(inside)
+        scanned, carried = self.sliced.withColumns(inside), dict.fromkeys(scans, F.lit(None))
         if self.has_cuts:
             # Only a group that crosses a cut has something to carry: at most two rows per cut.
-            carried = F.broadcast(self._carried(scans))
-            results = {name: scan.combine(F.col(name), F.col(f"_carried.{name}")) for name, scan in scans.items()}
-            scanned = scanned.join(carried, F.struct(*part) == F.col("_part"), "left")
-            scanned = scanned.withColumns(results).drop("_part", "_carried")
-        return replace(self, sliced=scanned)
+            scanned = scanned.join(F.broadcast(self._carried(scans)), F.struct(*part) == F.col("_part"), "left")
+            carried = {name: F.col(f"_carried.{name}") for name in scans}
+        results = {name: scan.combine(F.col(name), carried[name]) for name, scan in scans.items()}
+        return replace(self, sliced=scanned.withColumns(results).drop("_part", "_carried"))
 
     def _carried(self, scans: dict[str, Scan]) -> DataFrame:
         """What each part of a cut group gets from the group's other slices."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from guildmart.sources.feeds import read_feed, recorded_deliveries
-from guildmart.sources.scratch import scratch_scope
+from guildmart.sources.scratch import materialize, scratch_scope
 from guildmart.sources.store import Draft, Snapshot, Store, empty_table
 from guildmart.tables import ORDER_FEED, Table
 
@@ -102,8 +102,8 @@ class Consumer(ABC):
 
         if batch_id > progress["batch"]:
             progress["batch"] = batch_id
-            with scratch_scope(), _computed_once(batch, self.is_stateful):
-                self.apply(draft, batch)
+            with scratch_scope():
+                self.apply(draft, materialize(batch) if self.is_stateful else batch)
             draft.commit()
         elif self.is_stateful:
             # The tables have this batch already, but the state store only advances if it is computed.
@@ -111,16 +111,6 @@ class Consumer(ABC):
         self.after_batch()
 
 
-@contextmanager
-def _computed_once(batch: DataFrame, is_costly: bool) -> Iterator[None]:
-    if is_costly:
-        batch.persist()
-    try:
-        yield
-    finally:
-        batch.unpersist()
-
-
 @contextmanager
 def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in unset session settings for a moment; a query keeps those it was started with."""
