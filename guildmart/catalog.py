@@ -6,14 +6,28 @@ import inspect
 from collections.abc import Callable
 from importlib import import_module, resources
 
+from guildmart.mart.audit import verify_mart
 from guildmart.mart.refresh import build_mart, refresh_mart, restore_mart
 from guildmart.plans.integration import integrate
+from guildmart.sources.upkeep import compact_tables, stored_table, unused_folders
 from guildmart.warehouse.load import load_source
 from guildmart.warehouse.repair import repair_warehouse
 from guildmart.warehouse.writer import create_warehouse
 
-# These change a warehouse or a mart in place.
-OPERATIONS = (integrate, create_warehouse, load_source, repair_warehouse, build_mart, restore_mart, refresh_mart)
+# These work on a warehouse or a mart in place.
+OPERATIONS = (
+    integrate,
+    create_warehouse,
+    load_source,
+    repair_warehouse,
+    build_mart,
+    restore_mart,
+    refresh_mart,
+    verify_mart,
+    stored_table,
+    compact_tables,
+    unused_folders,
+)
 
 # The ``jobs`` module of each of these packages holds jobs that only read their input.
 JOB_PACKAGES = ("quality", "warehouse", "mart", "plans", "analytics", "matching", "estimates", "models", "streaming")

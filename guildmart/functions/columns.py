@@ -31,9 +31,10 @@ def first_label(rules: Mapping[str, Expression]) -> Column:
     return F.coalesce(*_rule_names(rules))
 
 
-def each_label(rules: Mapping[str, Expression]) -> Column:
-    """One output row per rule whose condition holds, carrying the rule's name."""
-    return F.explode(F.array_compact(F.array(*_rule_names(rules))))
+def each_label(rules: Mapping[str, Expression], keep_unlabelled: bool = False) -> Column:
+    """One output row per rule whose condition holds, carrying the rule's name; optionally null if none does."""
+    explode = F.explode_outer if keep_unlabelled else F.explode
+    return explode(F.array_compact(F.array(*_rule_names(rules))))
 
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:

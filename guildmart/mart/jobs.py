@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildmart.functions.columns import named
-from guildmart.functions.dates import completion_days, instant, month_label
+from guildmart.functions.dates import instant
 from guildmart.mart import delta, report
+from guildmart.mart.audit import refresh_summary, verify_mart
 from guildmart.mart.load_log import LoadLog, read_mark
 from guildmart.mart.refresh import build_mart, refresh_mart, restore_mart
-from guildmart.mart.storage import REFRESHED, mart_rows
-from guildmart.operators.joins import lookup
-from guildmart.sources.store import Store, output_store, read_table, read_tables
+from guildmart.mart.storage import mart_rows, refreshed_customers, stored_report
+from guildmart.sources.store import Snapshot, Store, output_store, read_table, read_tables
 from guildmart.tables import FACTS, LOAD_LOG, PRODUCTS
-from guildmart.warehouse.star import Star, read_star
+from guildmart.warehouse.star import Star, read_star, sold_facts
 
 
 def mart_full_build(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
@@ -34,13 +34,28 @@ def mart_incremental_refresh(spark: SparkSession, data: str, output: str | None
 
     Returns the whole mart, with ``refreshed`` set on the rows that this run recomputed.
     """
-    mart = output_store(spark, output)
-    restore_mart(spark, warehouse=data, logged=data, mart=mart.location)
-    before = mart.snapshot()
-    refresh_mart(spark, data, mart.location)
-    after = mart.snapshot()
-    refreshed = after.read(REFRESHED).where(F.lit(after.version > before.version))
-    return mart_rows(after).join(refreshed, "customer_id", "left").withColumn("refreshed", ~F.isnull("kind")).drop("kind")
+    mart, refreshed = _refresh_from_mark(output_store(spark, output), data)
+    flagged = mart_rows(mart).join(refreshed, "customer_id", "left")
+    return flagged.withColumn("refreshed", F.isnotnull("kind")).drop("kind")
+
+
+def mart_refresh_summary(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+    """Refresh the mart from the logged mark and report its new, updated and untouched customers."""
+    mart, refreshed = _refresh_from_mark(output_store(spark, output), data)
+    return refresh_summary(stored_report(mart), refreshed)
+
+
+def mart_drift_audit(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+    """Compare the mart at ``output``, or else the mart as of the logged mark, with a full rebuild."""
+    mart = output_store(spark, output).location
+    restore_mart(spark, warehouse=data, logged=data, mart=mart)
+    return verify_mart(spark, data, mart)
+
+
+def mart_order_details(spark: SparkSession, data: str) -> DataFrame:
+    """List the orders behind the mart's figures, each with its customer, price, duration and month."""
+    star = read_star(spark, data)
+    return report.order_details(sold_facts(star), star)
 
 
 def craftsman_report_mart(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
@@ -74,19 +89,7 @@ def advance_load_mark(spark: SparkSession, data: str, output: str | None = None)
 def star_delta(spark: SparkSession, data: str) -> DataFrame:
     """Extract every counted fact that changed since the mark, or whose craftsman, customer or product did."""
     star, mark = _star_and_mark(spark, data)
-    customers = star.customers.drop("load_dttm")
-    return lookup(delta.changed_facts(star, mark), customers, "customer_id", "inner", skew_of=star.facts).select(
-        "order_id",
-        *customers.columns,
-        "craftsman_id",
-        "product_id",
-        "product_price",
-        "product_type",
-        *named(diff_order_date=completion_days()),
-        "order_status",
-        *named(report_period=month_label("month")),
-        *delta.CHANGE_FLAGS,
-    )
+    return report.order_details(delta.changed_facts(star, mark), star, *delta.CHANGE_FLAGS)
 
 
 def affected_customers(spark: SparkSession, data: str) -> DataFrame:
@@ -114,5 +117,14 @@ def late_facts_by_period(spark: SparkSession, data: str) -> DataFrame:
     return delta.settling_times(*read_tables(spark, data, FACTS, PRODUCTS))
 
 
+def _refresh_from_mark(mart: Store, data: str) -> tuple[Snapshot, DataFrame]:
+    """The refreshed mart and the customers that this refresh recomputed."""
+    restore_mart(mart.spark, warehouse=data, logged=data, mart=mart.location)
+    before = mart.snapshot()
+    refresh_mart(mart.spark, data, mart.location)
+    after = mart.snapshot()
+    return after, refreshed_customers(before, after)
+
+
 def _star_and_mark(spark: SparkSession, data: str) -> tuple[Star, datetime]:
     return read_star(spark, data), read_mark(read_table(spark, data, LOAD_LOG))

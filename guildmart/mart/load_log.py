@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from guildmart.functions.columns import named
 from guildmart.functions.dates import instant
-from guildmart.sources.store import Snapshot, Store, empty_table
+from guildmart.sources.store import Snapshot, Store
 from guildmart.tables import LOAD_LOG
 from guildmart.warehouse.writer import TICK, oldest_stamp_since
 
@@ -58,6 +58,6 @@ class LoadLog:
     def clear(self) -> None:
         """Start the log afresh."""
         self.mark, self._last_id = NO_MARK, 0
-        self._draft.replace(LOAD_LOG.name, empty_table(self._spark, LOAD_LOG))
+        self._draft.create(LOAD_LOG)
         self._draft.properties.pop("warehouse_seen", None)
         self._draft.commit()

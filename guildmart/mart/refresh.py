@@ -92,7 +92,7 @@ def recompute_customers(draft: Draft, star: Star, customer_ids: DataFrame) -> Re
     """Replace the report rows of some distinct customers from their full history."""
     customers = materialize(customer_ids)
     history = Star(
-        facts=lookup(star.facts, customers, "customer_id", "semi"),
+        facts=star.reusable(lookup(star.facts, customers, "customer_id", "semi")),
         products=star.products,
         craftsmen=star.craftsmen,
         customers=star.customers.join(customers, "customer_id", "semi"),

@@ -75,6 +75,23 @@ def craftsman_report(star: Star) -> DataFrame:
     )
 
 
+def order_details(sold: DataFrame, star: Star, *further: str) -> DataFrame:
+    """Sold facts of known customers, one row each, with everything that the report is computed from."""
+    customers = star.customers.drop("load_dttm")
+    return lookup(sold, customers, "customer_id", "inner", skew_of=star.facts).select(
+        "order_id",
+        *customers.columns,
+        "craftsman_id",
+        "product_id",
+        "product_price",
+        "product_type",
+        completion_days().alias("diff_order_date"),
+        "order_status",
+        month_label("month").alias("report_period"),
+        *further,
+    )
+
+
 def missing_values(report: DataFrame) -> DataFrame:
     """One row per customer month and required column that is null in it."""
     column_name = each_label({column: f"{column} IS NULL" for column in REQUIRED_COLUMNS})

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -11,7 +10,6 @@ from pyspark.sql import functions as F
 
 from guildmart.functions.columns import all_set, named, stacked
 from guildmart.mart.report import GRAIN, REPORT_COLUMNS, REQUIRED_COLUMNS
-from guildmart.operators.numbering import with_consecutive_ids
 from guildmart.session import concurrently
 from guildmart.sources.scratch import materialize
 from guildmart.sources.store import Draft, Snapshot
@@ -45,54 +43,52 @@ def stored_report(snapshot: Snapshot) -> DataFrame:
     return stacked([snapshot.read(MART), snapshot.read(REJECTS)])
 
 
+def refreshed_customers(before: Snapshot, after: Snapshot) -> DataFrame:
+    """The customers that the one refresh between two snapshots recomputed; none if it wrote nothing."""
+    return after.read(REFRESHED).where(F.lit(after.version > before.version))
+
+
 def customer_count(snapshot: Snapshot) -> int:
     """How many customers have a mart row or a rejected one."""
     return snapshot.properties.get("report_customers", 0)
 
 
 def write_report(draft: Draft, report: DataFrame, customers: DataFrame | None = None) -> RefreshCounts:
-    """Replace all rows of ``customers``, or the whole mart, by ``report``.
+    """Replace all rows of ``customers``, or the whole mart, by ``report``; nothing is written for others.
 
-    Rows with a null in a required column go to the rejects table. A customer month that was in
-    the mart before keeps its id. Nothing is written for other customers.
+    Rows with a null in a required column go to the rejects table. A row's ``id`` is made of its
+    customer and month, so it is unique and survives every refresh without a lookup.
     """
+    rows, complete = materialize(report), all_set(REQUIRED_COLUMNS)
     if customers is None or MART not in draft:
-        store = draft.replace
-        rows = report.selectExpr("*", "CAST(NULL AS bigint) AS id", "false AS was_stored")
+        store, earlier = draft.replace, rows.limit(0)
         draft.properties["report_customers"] = 0
     else:
         store = partial(draft.upsert, key=["customer_id"], remove=customers)
-        earlier = stored_report(draft).join(customers, "customer_id", "semi")
-        rows = report.join(earlier.selectExpr(*GRAIN, "id", "true AS was_stored"), list(GRAIN), "full")
+        stored = stacked(draft.read_for(name, customers, ["customer_id"]) for name in (MART, REJECTS))
+        earlier = stored.select("customer_id").distinct().join(customers, "customer_id", "semi")
 
-    rows = materialize(rows)
-    current, complete = rows.where("count_order IS NOT NULL"), all_set(REQUIRED_COLUMNS)
     counts, *_ = concurrently(
         rows.sparkSession,
-        lambda: _record_customers(draft, rows),
-        lambda: _store_accepted(draft, store, current.where(complete)),
-        lambda: store(REJECTS, current.where(~complete).select(*REPORT_COLUMNS)),
+        lambda: _record_customers(draft, rows, earlier),
+        lambda: store(MART, rows.where(complete).select(F.concat_ws("/", *GRAIN).alias("id"), *REPORT_COLUMNS)),
+        lambda: store(REJECTS, rows.where(~complete)),
+        lambda: _check_grain(rows),
     )
     return counts
 
 
-def _store_accepted(draft: Draft, store: Callable[[str, DataFrame], DataFrame], rows: DataFrame) -> None:
-    """Number the new rows, write them, and check what was written: Parquet enforces no constraint."""
-    last_id = draft.properties.get("last_mart_id", 0)
-    numbered = with_consecutive_ids(rows.where("id IS NULL"), GRAIN, "id", last_id)
-    written = store(MART, stacked([rows.where("id IS NOT NULL"), numbered]).select("id", *REPORT_COLUMNS))
-
-    is_valid = (F.count("*") == 1) & F.bool_and(all_set(["id", *REQUIRED_COLUMNS]))
-    months = written.groupBy(*GRAIN).agg(*named(is_valid=is_valid, id="max(id)"))
-    invalid, last_id = months.selectExpr("count_if(NOT is_valid)", f"greatest(max(id), {last_id})").first()
-    if invalid:
-        raise MartConstraintError(f"{invalid} customer months are repeated or lack a required value")
-    draft.properties["last_mart_id"] = last_id
+def _check_grain(rows: DataFrame) -> None:
+    """Parquet has no primary key, so it is checked before anything is published."""
+    repeated = rows.groupBy(*GRAIN).count().where("count > 1").count()
+    if repeated:
+        raise MartConstraintError(f"{repeated} customer months occur more than once; does a dimension repeat an id?")
 
 
-def _record_customers(draft: Draft, rows: DataFrame) -> RefreshCounts:
-    kind = "CASE WHEN count(count_order) = 0 THEN 'removed' WHEN bool_or(was_stored) THEN 'updated' ELSE 'new' END"
-    refreshed = draft.replace(REFRESHED, rows.groupBy("customer_id").agg(*named(kind=kind)))
+def _record_customers(draft: Draft, rows: DataFrame, earlier: DataFrame) -> RefreshCounts:
+    both = rows.selectExpr("customer_id", "true AS is_fresh").union(earlier.selectExpr("customer_id", "false"))
+    kind = "CASE WHEN bool_and(is_fresh) THEN 'new' WHEN bool_or(is_fresh) THEN 'updated' ELSE 'removed' END"
+    refreshed = draft.replace(REFRESHED, both.groupBy("customer_id").agg(*named(kind=kind)))
     counts = (f"count_if(kind = '{name}')" for name in ("new", "updated", "removed"))
     new, updated, removed = refreshed.selectExpr(*counts).first()
     untouched = customer_count(draft) - updated - removed

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,18 +71,25 @@ def is_frequent_key(keys: DataFrame) -> Column:
     return F.expr(f"{key_hash} IN ({', '.join(hashes)})" if hashes else "false")
 
 
-def narrowed(table: DataFrame, rows: DataFrame, key: Sequence[str], clustered_by: str | None = None) -> DataFrame:
-    """Drop, without a shuffle, much of a large table that cannot match ``rows``; all matches stay.
+def possible_matches(
+    batch: DataFrame, key: Sequence[str], clustered_by: str | None = None
+) -> Callable[[DataFrame], DataFrame]:
+    """A step that drops, without a shuffle, much of a large table that cannot match ``batch``.
 
-    This keeps a small batch from shuffling a large table. ``clustered_by`` names a never-null key
-    column that follows the table's file order, so that its range also skips Parquet row groups.
+    All matches stay, null keys included. This keeps a small batch from shuffling a large table.
+    ``clustered_by`` names a key column, never null in ``batch``, that follows the table's file
+    order, so that its range also skips Parquet row groups.
     """
-    if fits_broadcast(table):
+
+    def narrow(table: DataFrame) -> DataFrame:
+        if fits_broadcast(table):
+            return table
+        if clustered_by:
+            first, last = (batch.select(edge(clustered_by)).scalar() for edge in (F.min, F.max))
+            table = table.where(F.col(clustered_by).between(first, last))
+        wanted = batch.select(F.struct(*key).alias("_wanted"))
+        if fits_broadcast(wanted):
+            table = table.join(F.broadcast(wanted.distinct()), F.struct(*key) == F.col("_wanted"), "semi")
         return table
-    if clustered_by:
-        first, last = (rows.select(edge(clustered_by)).scalar() for edge in (F.min, F.max))
-        table = table.where(F.col(clustered_by).between(first, last))
-    wanted = rows.select(F.struct(*key).alias("_wanted"))
-    if fits_broadcast(wanted):
-        table = table.join(F.broadcast(wanted.distinct()), F.struct(*key) == F.col("_wanted"), "semi")
-    return table
+
+    return narrow

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guildmart.functions.columns import all_set, named, stacked
-from guildmart.operators.joins import lookup, narrowed
+from guildmart.operators.joins import lookup, measured
 from guildmart.operators.numbering import with_consecutive_ids
 from guildmart.sources.scratch import materialize
 from guildmart.tables import WarehouseTable
@@ -26,36 +26,32 @@ class Merge(NamedTuple):
 
 
 def merge(
-    table: WarehouseTable,
-    stored: DataFrame,
-    offers: DataFrame,
-    last_id: int,
-    recency: Sequence[str] = (),
-    identity: Sequence[str] = (),
+    table: WarehouseTable, stored: DataFrame, offers: DataFrame, last_id: int, recency: Sequence[str] = ()
 ) -> Merge:
     """Work out how ``offers``, rows with the natural key and the overwritten columns, change ``stored``.
 
-    Per key, the greatest offer by ``recency`` and then by the overwritten columns wins. Every
-    stored row with the key takes the winner's values, even nulls; an unknown key is inserted under
-    an id above ``last_id``. A key that contains null loads nothing. An offer counts as a loser if
-    it differs from the winner in an overwritten column or in the ``identity`` part of ``recency``.
+    Per key, the greatest offer by ``recency`` and then by the overwritten columns wins, and all
+    offers but its copies lose. Every stored row with the key takes the winner's values, even nulls;
+    an unknown key is inserted under an id above ``last_id``. A key that contains null loads nothing.
     """
     key, values = list(table.natural_key), list(table.overwritten)
-    variant = [*identity, *values]
-    keyed = offers.where(all_set(key))
-    held = narrowed(stored.where(all_set(key)), keyed, key, table.clustered_by)
-    pending = materialize(_keys_needing_action(table, held, keyed, recency, variant))
+    keyed, held = offers.where(all_set(key)), stored.where(all_set(key))
+    pending = materialize(_keys_needing_action(table, held, keyed, recency))
 
     def overruled(rows: DataFrame, verdict: str, compared: Sequence[str]) -> DataFrame:
         differs = " OR ".join(f"NOT {column} <=> winner.{column}" for column in compared)
-        return lookup(rows, pending.where(verdict).select(*key, "winner"), key, "inner").where(differs)
+        return lookup(rows, measured(pending.where(verdict).select(*key, "winner")), key, "inner").where(differs)
 
-    written = [table.id_column, *key, *(f"winner.{column}" for column in values)]
-    inserted = with_consecutive_ids(pending.where("is_new"), key, table.id_column, last_id).select(*written)
-    updated = overruled(held, "is_outdated", values).select(*written)
+    # Only the rare keys that several stored rows hold need a second look at the table.
+    written = (
+        with_consecutive_ids(pending.where("holders = 0"), key, table.id_column, last_id),
+        pending.where("is_outdated AND holders = 1"),
+        overruled(held, "is_outdated AND holders > 1", values),
+    )
+    columns = [table.id_column, *key, *(f"winner.{column}" for column in values)]
     keyless = offers.where(~all_set(key)).selectExpr("*", "'incomplete_key' AS reason")
-    losers = overruled(keyed, "is_contested", variant).selectExpr("*", "'conflict_loser' AS reason")
-    return Merge(inserted.union(updated), stacked([keyless, losers]))
+    losers = overruled(keyed, "is_contested", [*recency, *values]).selectExpr("*", "'conflict_loser' AS reason")
+    return Merge(stacked(rows.selectExpr(*columns) for rows in written), stacked([keyless, losers]))
 
 
 def merge_outcome(table: WarehouseTable, before: DataFrame, after: DataFrame, offers: DataFrame) -> DataFrame:
@@ -81,7 +77,7 @@ def merge_outcome(table: WarehouseTable, before: DataFrame, after: DataFrame, of
 
 
 def _keys_needing_action(
-    table: WarehouseTable, stored: DataFrame, offers: DataFrame, recency: Sequence[str], variant: Sequence[str]
+    table: WarehouseTable, stored: DataFrame, offers: DataFrame, recency: Sequence[str]
 ) -> DataFrame:
     """The offered keys that are new, outdated in some stored row, or contested, with their ``winner``.
 
@@ -89,14 +85,15 @@ def _keys_needing_action(
     either side shrinks to one row per task before the shuffle.
     """
     key, values = table.natural_key, table.overwritten
-    offered = offers.select(*key, *named(offer=F.struct(*recency, *values), variant=F.struct(*variant)))
-    held = stored.select(*key, *named(held=F.struct(*values)))
+    offered = offers.select(*key, *named(offer=F.struct(*recency, *values)))
+    held = stored.select(*key, table.id_column, *named(held=F.struct(*values)))
     winning = f"struct({', '.join(f'max(offer).{column}' for column in values)})"
     verdicts = named(
         winner="max(offer)",
-        is_new="max(held) IS NULL",
+        holders="count(held)",
         is_outdated=f"min(held) != {winning} OR max(held) != {winning}",
-        is_contested="min(variant) != max(variant)",
+        is_contested="min(offer) != max(offer)",
+        **{table.id_column: F.min(table.id_column)},
     )
     keys = stacked([offered, held]).groupBy(*key).agg(*verdicts)
-    return keys.where("winner IS NOT NULL AND (is_new OR is_outdated OR is_contested)")
+    return keys.where("winner IS NOT NULL AND (holders = 0 OR is_outdated OR is_contested)")

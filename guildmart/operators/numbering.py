@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Fixed, so that ids don't depend on the cluster. It also bounds the broadcast table of offsets.
-ID_BUCKETS = 1 << 16
+ID_BUCKETS = 4096
 
 
 def with_consecutive_ids(rows: DataFrame, key: Sequence[str], id_column: str, last_id: int) -> DataFrame:

@@ -89,14 +89,17 @@ class OrderedRows:
     sliced: DataFrame
     group: Sequence[str]
     order: Sequence[str]
-    has_cuts: bool
+    # Holds for the few groups that may reach into several slices; None if there is only one slice.
+    is_cut: Column | None
 
     @classmethod
     def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> OrderedRows:
         """Slice the rows. The slices are stored, because Spark samples their bounds anew on every run."""
-        ranged = rows.repartitionByRange(*group, *order)
-        sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
-        return cls(sliced, group, order, has_cuts=len(sliced.inputFiles()) > 1)
+        sliced = materialize(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
+        # A group that was cut is the first of some slice. One hash per slice is fetched.
+        name = F.struct(*group, F.lit(0))
+        firsts = [row[1] for row in sliced.groupBy("_slice").agg(F.xxhash64(F.min(name))).collect()]
+        return cls(sliced, group, order, F.xxhash64(name).isin(*set(firsts)) if len(firsts) > 1 else None)
 
     @property
     def rows(self) -> DataFrame:
@@ -112,7 +115,7 @@ class OrderedRows:
         within = Window.partitionBy(*part).orderBy(*self.order)
         inside = {name: scan.over(F.expr(scan.expression), within) for name, scan in scans.items()}
         scanned, carried = self.sliced.withColumns(inside), dict.fromkeys(scans, F.lit(None))
-        if self.has_cuts:
+        if self.is_cut is not None:
             # Only a group that crosses a cut has something to carry: at most two rows per cut.
             scanned = scanned.join(F.broadcast(self._carried(scans)), F.struct(*part) == F.col("_part"), "left")
             carried = {name: F.col(f"_carried.{name}") for name in scans}
@@ -125,10 +128,10 @@ class OrderedRows:
         summaries = {name: scan.summary(F.expr(scan.expression), order) for name, scan in scans.items()}
         across = Window.partitionBy(*self.group).orderBy("_slice")
         return (
-            self.sliced.groupBy(*part)
+            self.sliced.where(self.is_cut)
+            .groupBy(*part)
             .agg(*named(**summaries))
             .withColumns({name: scan.over(F.col(name), across) for name, scan in scans.items()})
-            .dropna(how="all", subset=list(scans))
             .select(*named(_part=F.struct(*part), _carried=F.struct(*scans)))
         )
 

@@ -1,18 +1,19 @@
 """An exact edit-distance join that does not compare all pairs of a block.
 
-Cut a text into ``k + 2`` segments. Any ``k`` edits leave two of them intact, and move them by
-known small amounts. Texts are therefore joined on pairs of segments, and only those that meet are
-compared (after Li et al., 2011, who join on single segments).
+Cut a text into segments. Any ``k`` edits damage at most ``k`` of them, and move the others by known
+small amounts. Texts are therefore joined on what remains when ``k`` segments are left out, and only
+those that meet are compared (a refinement of the segment filter of Li et al., 2011).
 """
 
 from __future__ import annotations
 
-from itertools import combinations, product
+from itertools import accumulate, combinations, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_ALIGNMENT = ("growth", "first", "second", "first_shift", "second_shift")
+# Texts meet only if three quarters of them agree, so a common first name alone pairs nobody.
+SEGMENTS_PER_EDIT = 4
 
 
 def within_edits(left: DataFrame, right: DataFrame, block: str, text: str, max_edits: int) -> DataFrame:
@@ -20,36 +21,40 @@ def within_edits(left: DataFrame, right: DataFrame, block: str, text: str, max_e
 
     Null blocks and texts match nothing. ``left`` is expanded the most, so it should be the smaller.
     """
-    segments, alignments = max_edits + 2, _alignments(max_edits)
-    unmoved = [(0, first, second, 0, 0) for first, second in combinations(range(segments), 2)]
+    if not 1 <= max_edits <= 3:
+        raise ValueError(f"max_edits must be 1, 2 or 3, not {max_edits}")
 
-    def signatures(rows: DataFrame, name: str, tried: list[tuple[int, ...]]) -> DataFrame:
-        length = f"(length({name}) - growth)"
-
-        def segment(which: str) -> str:
-            start, end = (f"int({edge} * {length} div {segments})" for edge in (which, f"({which} + 1)"))
-            return f"substring({name}, {start} + {which}_shift + 1, {end} - {start})"
-
-        options = ", ".join(f"struct{alignment}" for alignment in tried)
-        signature = f"xxhash64({length}, first, second, {segment('first')}, {segment('second')}) AS signature"
-        texts = rows.select(block, F.col(text).alias(name)).dropna().distinct()
-        aligned = texts.selectExpr("*", f"inline(array({options})) AS ({', '.join(_ALIGNMENT)})")
-        return aligned.selectExpr(block, name, signature)
+    def texts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(block, F.col(text).alias(name)).dropna().distinct()
 
+    growths = product(range(-max_edits, max_edits + 1), repeat=max_edits)
+    possible = [growth for growth in growths if sum(map(abs, growth)) <= max_edits]
+    probes = _with_signatures(texts(left, "left_text"), "left_text", possible)
+    index = _with_signatures(texts(right, "right_text"), "right_text", [(0,) * max_edits])
     # The planner's sizes ignore the expansion into signatures, so it must not choose a broadcast.
-    probes = signatures(left, "left_text", alignments).hint("merge")
-    met = probes.join(signatures(right, "right_text", unmoved), [block, "signature"])
+    met = probes.hint("merge").join(index, [block, "signature"])
     return met.where(F.levenshtein("left_text", "right_text", max_edits) >= 0).drop("signature").distinct()
 
 
-def _alignments(max_edits: int) -> list[tuple[int, ...]]:
-    """Every way in which two intact segments can reappear, as values of :data:`_ALIGNMENT`."""
-    last, moves = max_edits + 1, range(-max_edits, max_edits + 1)
-    found = []
-    for first, second in combinations(range(last + 1), 2):
-        # The text can only grow or shrink where there are other segments: before, between or after.
-        room = (first > 0, second > first + 1, second < last)
-        for before, between, after in product(*(moves if has_room else [0] for has_room in room)):
-            if abs(before) + abs(between) + abs(after) <= max_edits:
-                found.append((before + between + after, first, second, before, before + between))
-    return found
+def _with_signatures(texts: DataFrame, text: str, growths: list[tuple[int, ...]]) -> DataFrame:
+    """Repeat each text for every choice of damaged segments and of the ``growths`` of those segments.
+
+    The ``signature`` hashes the length the text had before, the choice, and the stretches in between.
+    """
+    edits = len(growths[0])
+    segments = SEGMENTS_PER_EDIT * edits
+    choices = [(-1, *damaged, segments) for damaged in combinations(range(segments), edits)]
+    shifts = [tuple(accumulate(growth, initial=0)) for growth in growths]
+    length = f"(length({text}) - shift[{edits}])"
+
+    def stretch(number: int) -> str:
+        first, after = f"(damaged[{number}] + 1)", f"damaged[{number + 1}]"
+        start, end = (f"int({edge} * {length} div {segments})" for edge in (first, after))
+        return f"substring({text}, {start} + shift[{number}] + 1, {end} - {start})"
+
+    def each(options: list[tuple[int, ...]]) -> str:
+        return f"explode(array({', '.join(f'array{option}' for option in options)}))"
+
+    signature = f"xxhash64({length}, damaged, {', '.join(map(stretch, range(edits + 1)))}) AS signature"
+    expanded = texts.selectExpr("*", f"{each(choices)} AS damaged").selectExpr("*", f"{each(shifts)} AS shift")
+    return expanded.selectExpr(*texts.columns, signature)

@@ -11,7 +11,7 @@ from guildmart.functions.columns import named, stacked
 from guildmart.functions.dates import instant
 from guildmart.mart.load_log import LoadLog
 from guildmart.mart.refresh import log_store, refresh_mart, restore_mart
-from guildmart.mart.storage import REFRESHED, stored_report
+from guildmart.mart.storage import refreshed_customers, stored_report
 from guildmart.plans.drills import run_until
 from guildmart.plans.integration import integrate
 from guildmart.sources.store import Snapshot, Store, output_store
@@ -86,7 +86,7 @@ def mart_refresh_restart(spark: SparkSession, data: str, output: str | None = No
 def _describe_run(run_no: int, mart_before: Snapshot, log_before: LoadLog, mart: Snapshot, log: LoadLog) -> DataFrame:
     stored = [
         log.rows().select("id"),
-        mart.read(REFRESHED).where(F.lit(mart.version > mart_before.version)).select("kind"),
+        refreshed_customers(mart_before, mart).select("kind"),
         stored_report(mart).select("count_order"),
     ]
     return stacked(stored).agg(

@@ -14,8 +14,8 @@ from guildmart.quality.profile import CUSTOMER_CHECK, ORDER_CHECK, TableCheck
 from guildmart.session import concurrently
 from guildmart.sources.store import output_store, read_table, read_tables
 from guildmart.tables import CRAFTSMEN, CUSTOMERS, EXTRACT_TIME, PRODUCTS, SOURCE_CUSTOMERS, SOURCE_ORDERS
-from guildmart.warehouse import staging
 from guildmart.warehouse.load import QUARANTINE
+from guildmart.warehouse.staging import of_known_accounts, read_source, unloadable_orders
 
 EXTRACT_DAY = EXTRACT_TIME.date()
 
@@ -61,7 +61,7 @@ def source_sample(spark: SparkSession, data: str, rows_per_status: int = 20, see
 
 def birthday_outliers(spark: SparkSession, data: str, today: date = EXTRACT_DAY) -> DataFrame:
     """Name the customers and craftsmen who are not yet born, under 18 or over 110 on ``today``."""
-    orders, customers = read_tables(spark, data, SOURCE_ORDERS, SOURCE_CUSTOMERS)
+    orders, customers = read_source(spark, data)
     roles = {"customer": customers, "craftsman": orders}
     return stacked(rules.implausible_birthdays(rows, role, today) for role, rows in roles.items())
 
@@ -73,15 +73,13 @@ def order_consistency_audit(spark: SparkSession, data: str) -> DataFrame:
 
 def source_rejects(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Quarantine the source orders that cannot become facts: unknown customer, or a null in a match key."""
-    orders, customers = read_tables(spark, data, SOURCE_ORDERS, SOURCE_CUSTOMERS)
-    staged = staging.staged_orders(orders, customers, CUSTOMERS.natural_key)
-    return output_store(spark, output).publish(QUARANTINE, staging.unloadable_orders(staged))
+    return output_store(spark, output).publish(QUARANTINE, unloadable_orders(*read_source(spark, data)))
 
 
 def dimension_key_conflicts(spark: SparkSession, data: str) -> DataFrame:
     """Find natural keys for which one load offers several values, so that its merge has to choose."""
-    orders, customers = read_tables(spark, data, SOURCE_ORDERS, SOURCE_CUSTOMERS)
-    loaded = staging.of_known_accounts(orders, customers)
+    orders, customers = read_source(spark, data)
+    loaded = of_known_accounts(orders, customers)
     buyers = lookup(customers, orders.select("customer_id").distinct(), "customer_id", "semi")
     offers = {CRAFTSMEN: loaded, PRODUCTS: loaded, CUSTOMERS: buyers}
     return stacked(rules.conflicting_keys(rows, table) for table, rows in offers.items())

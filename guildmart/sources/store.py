@@ -8,7 +8,7 @@ manifest that lists the folders of each table::
     <location>/_versions/<version>/manifest.json
 
 Readers start from a manifest, so they see all of a job's writes or none, and a job that dies
-leaves nothing to repair. Nothing is overwritten or deleted; see :meth:`Store.unused_folders`.
+leaves nothing to repair. Nothing is overwritten or deleted; see :mod:`guildmart.sources.upkeep`.
 """
 
 from __future__ import annotations
@@ -20,20 +20,18 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from guildmart.functions.columns import stacked
+from guildmart.operators.joins import fits_broadcast, possible_matches
 from guildmart.sources.files import Files
+from guildmart.sources.folders import TableFolders, everything
 from guildmart.sources.scratch import shared_folder
 from guildmart.tables import Table
 
 logger = logging.getLogger(__name__)
 
-# A table made of more folders than this has its newest ones rewritten as one.
+# A table spread over more folders than this is tidied, so that a stream doesn't pile up small files.
 MAX_FOLDERS = 12
 
-_DELETED = "_deleted"
-
 
 class ConcurrentCommitError(RuntimeError):
     """Another job published to the same location first; nothing of this job became visible."""
@@ -74,20 +72,6 @@ class Store:
             draft.link(Store(self.spark, origin).snapshot(), missing)
             draft.commit()
 
-    def unused_folders(self, keep_versions: int = 1) -> list[str]:
-        """Data folders that neither the newest versions nor a running job need, for a retention job."""
-        newest = self.snapshot()
-        kept = range(max(newest.version - keep_versions, 0) + 1, newest.version)
-        used = newest.folders().union(*(self.snapshot(version).folders() for version in kept))
-        written = [name for name in newest.names() if self.files.exists(f"{self.location}/{name}")]
-        finished = (
-            f"{self.location}/{name}/{folder}"
-            for name in written
-            for folder in self.files.subfolders(f"{self.location}/{name}")
-            if int(folder.partition("-")[0]) <= newest.version
-        )
-        return [folder for folder in finished if folder not in used]
-
     def version_folder(self, version: int) -> str:
         return f"{self.location}/_versions/{version:010d}"
 
@@ -115,49 +99,35 @@ class Snapshot:
         manifest = {"tables": {}, "properties": {}}
         if version:
             manifest = json.loads(store.files.read_text(f"{store.version_folder(version)}/manifest.json"))
-        self._tables: dict[str, dict[str, Any]] = manifest["tables"]
+        self.tables = {name: TableFolders(**entry) for name, entry in manifest["tables"].items()}
         self.properties: dict[str, Any] = manifest["properties"]
 
     def __contains__(self, name: str) -> bool:
-        return name in self._tables
-
-    def names(self) -> list[str]:
-        return sorted(self._tables)
-
-    def folders(self) -> set[str]:
-        return {folder for entry in self._tables.values() for folder in entry["folders"]}
+        return name in self.tables
 
     def read(self, name: str) -> DataFrame:
         """The rows of a published table."""
         if name not in self:
             raise LookupError(f"{self.store.location} holds no table {name}")
-        return self._rows(self._tables[name])
+        return self.tables[name].read(self.store.spark)
+
+    def read_for(self, name: str, batch: DataFrame, on: Sequence[str], clustered_by: str | None = None) -> DataFrame:
+        """A part of a table that includes every row which matches ``batch``; see :func:`possible_matches`."""
+        table = self.tables[name]
+        wanted = possible_matches(batch, on, clustered_by)
+        return table.read(self.store.spark, wanted, wanted if set(on) <= set(table.key) else everything)
 
     def holds(self, table: Table) -> bool:
         """Whether :meth:`read_declared` would find the table."""
-        return table.name in self or self.store.files.exists(self._entry(table)["folders"][0])
+        return table.name in self or self.store.files.exists(self.locate(table).paths[0])
 
     def read_declared(self, table: Table) -> DataFrame:
         """A published table, or else the plain ``<name>.parquet`` at this location."""
-        return self._rows(self._entry(table))
-
-    def _entry(self, table: Table) -> dict[str, Any]:
-        plain = {"schema": table.schema, "key": [], "folders": [f"{self.store.location}/{table.name}.parquet"]}
-        return self._tables.get(table.name, plain)
-
-    def _rows(self, entry: dict[str, Any], with_deletions: bool = False) -> DataFrame:
-        """Read a table's folders; in a keyed table, the newest folder that names a key has its rows."""
-        spark, key, folders = self.store.spark, entry["key"], entry["folders"]
-        if not key:
-            return spark.read.schema(entry["schema"]).parquet(*folders)
-        reader = spark.read.schema(f"{entry['schema']}, {_DELETED} boolean")
-        layers = [reader.parquet(folder).selectExpr("*", f"{age} AS _layer") for age, folder in enumerate(folders)]
-        rows = layers[-1]
-        if len(layers) > 1:
-            same_key = " AND ".join(f"older.{column} <=> newer.{column}" for column in key)
-            older, newer = stacked(layers[:-1]).alias("older"), stacked(layers[1:]).alias("newer")
-            rows = older.join(newer, F.expr(f"{same_key} AND older._layer < newer._layer"), "anti").union(rows)
-        return rows.drop("_layer") if with_deletions else rows.where(f"{_DELETED} IS NULL").drop("_layer", _DELETED)
+        return self.locate(table).read(self.store.spark)
+
+    def locate(self, table: Table) -> TableFolders:
+        plain = TableFolders(table.schema, [f"{self.store.location}/{table.name}.parquet"])
+        return self.tables.get(table.name, plain)
 
 
 class Draft(Snapshot):
@@ -166,27 +136,50 @@ class Draft(Snapshot):
     Each write returns the rows as written. Different tables may be written from different threads.
     """
 
+    def create(self, table: Table) -> None:
+        """Make a table empty."""
+        self.tables[table.name] = TableFolders(table.schema)
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
-        self._tables.pop(name, None)
-        return self._add(name, rows, key=())
+        self.tables[name] = TableFolders(_schema_of(rows), [self._write(name, rows)])
+        return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table that has no key."""
-        return self._add(name, rows, key=())
+        return self.upsert(name, rows, key=())
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], remove: DataFrame | None = None) -> DataFrame:
         """Drop the stored rows whose key occurs in ``rows`` or in ``remove``, then add ``rows``."""
-        if remove is not None:
-            rows = stacked([rows, remove.selectExpr(*key, f"true AS {_DELETED}")])
-        return self._add(name, rows, key)
+        if name not in self or not self.tables[name].paths:
+            return self.replace(name, rows)
+        table = self.tables[name]
+        if len(table.paths) > 1 and list(table.key) != list(key):
+            raise ValueError(f"{name} was written with key {list(table.key)}, not {list(key)}")
+        table = table._replace(key=key)
+        table = table.with_folder(self._write(name, table.as_next_change(rows, remove) if key else rows))
+        self.tables[name] = table
+        if len(table.paths) > MAX_FOLDERS:
+            self._tidy(name)
+        return table.last_written(self.store.spark)
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table as one folder of plain Parquet."""
+        if len(self.tables[name].paths) > 1:
+            self.replace(name, self.read(name))
+
+    def settle(self, name: str) -> None:
+        """Compact a table whose changed keys are too many to broadcast, or every reader would shuffle it."""
+        table = self.tables[name]
+        if table.has_changes and not fits_broadcast(table.changes(self.store.spark).select(*table.key)):
+            self.compact(name)
 
     def link(self, origin: Snapshot, tables: Iterable[Table]) -> None:
         """Refer to tables of another snapshot, and inherit the properties that describe them."""
         for table in tables:
             if not origin.holds(table):
                 raise LookupError(f"{origin.store.location} holds no table {table.name}")
-            self._tables[table.name] = origin._entry(table)
+            self.tables[table.name] = origin.locate(table)
         self.properties = {**origin.properties, **self.properties}
 
     def new_folder(self, name: str) -> str:
@@ -196,7 +189,8 @@ class Draft(Snapshot):
     def commit(self) -> None:
         """Publish the version by renaming its manifest's folder into place."""
         files, attempt = self.store.files, uuid4().hex
-        manifest = json.dumps({"attempt": attempt, "tables": self._tables, "properties": self.properties}, indent=1)
+        tables = {name: table._asdict() for name, table in self.tables.items()}
+        manifest = json.dumps({"attempt": attempt, "tables": tables, "properties": self.properties}, indent=1)
         pending = f"{self.store.location}/_versions/pending-{attempt}"
         target = self.store.version_folder(self.version + 1)
         files.write_text(f"{pending}/manifest.json", manifest)
@@ -207,31 +201,19 @@ class Draft(Snapshot):
         self.version += 1
         logger.info("published version %d of %s", self.version, self.store.location)
 
-    def _add(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        earlier = self._tables.get(name, {"key": list(key), "folders": []})
-        if earlier["key"] != list(key) and (earlier["key"] or len(earlier["folders"]) > 1):
-            raise ValueError(f"{name} was written with key {earlier['key']}, not {list(key)}")
-        schema = ", ".join(f"{column} {sql_type}" for column, sql_type in rows.dtypes if column != _DELETED)
-        added = {"schema": schema, "key": list(key), "folders": [self._write(name, rows)]}
-        self._tables[name] = self._compacted(name, {**added, "folders": earlier["folders"] + added["folders"]})
-        return self._rows(added)
-
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = self.new_folder(name)
         rows.write.parquet(folder)
         return folder
 
-    def _compacted(self, name: str, entry: dict[str, Any]) -> dict[str, Any]:
-        """Rewrite the newest folders as one, sparing older ones that outweigh all that follows them."""
-        folders = entry["folders"]
-        if len(folders) <= MAX_FOLDERS:
-            return entry
-        sizes = [Files(self.store.spark, folder).size(folder) for folder in folders]
-        spared = 0
-        while spared < MAX_FOLDERS // 2 and sizes[spared] > 2 * sum(sizes[spared + 1 :]):
-            spared += 1
-        newest = self._rows({**entry, "folders": folders[spared:]}, with_deletions=spared > 0)
-        return {**entry, "folders": [*folders[:spared], self._write(name, newest)]}
+    def _tidy(self, name: str) -> None:
+        """Rewrite the later folders as one; the base is included only once they outweigh it."""
+        spark, table = self.store.spark, self.tables[name]
+        base_size, *later_sizes = (Files(spark, path).size(path) for path in table.paths)
+        if sum(later_sizes) > base_size:
+            self.compact(name)
+        else:
+            self.tables[name] = table._replace(paths=[table.paths[0], self._write(name, table.later_rows(spark))])
 
 
 def output_store(spark: SparkSession, location: str | None) -> Store:
@@ -255,4 +237,8 @@ def read_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     """No rows, with the table's columns."""
-    return spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS {column}" for column, kind in table.types.items()))
+    return TableFolders(table.schema).read(spark)
+
+
+def _schema_of(rows: DataFrame) -> str:
+    return ", ".join(f"{column} {sql_type}" for column, sql_type in rows.dtypes)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from guildmart.functions.columns import all_set, named, stacked
 from guildmart.mart.refresh import refresh_mart
 from guildmart.mart.storage import mart_rows
-from guildmart.operators.joins import lookup, measured, narrowed
+from guildmart.operators.joins import lookup, measured, possible_matches
 from guildmart.session import concurrently
 from guildmart.sources.scratch import materialize
 from guildmart.sources.store import Draft, Snapshot, Store
@@ -18,8 +18,7 @@ from guildmart.streaming.consumer import Consumer
 from guildmart.streaming.merges import batch_writer, merge_changes
 from guildmart.streaming.state import fold_states
 from guildmart.tables import CHANGE_ORDER, CRAFTSMEN, CUSTOMER_FEED, CUSTOMERS, FACTS, ORDER_FEED, PRODUCTS
-from guildmart.warehouse.load import resolved_offers
-from guildmart.warehouse.staging import ACCOUNT_COLUMNS, accounts
+from guildmart.warehouse.staging import ACCOUNT_COLUMNS, accounts, fact_offers, with_warehouse_ids
 
 _ORDER_DAY = ("customer_id", "order_created_date")
 _NEEDED_IN_ORDER = (*_ORDER_DAY, *CRAFTSMEN.natural_key, *PRODUCTS.natural_key)
@@ -80,7 +79,8 @@ class FeedsToMart(Consumer):
             partial(merge_changes, writer, CUSTOMERS, customers),
             partial(draft.upsert, self.WAITING, waiting, ["feed_seq"], remove=retried),
         )
-        merge_changes(writer, FACTS, resolved_offers(writer, ready, *CHANGE_ORDER))
+        resolved = with_warehouse_ids(ready, writer.dimensions())
+        merge_changes(writer, FACTS, materialize(fact_offers(resolved, *CHANGE_ORDER)))
 
     def after_batch(self) -> None:
         refresh_mart(self.spark, self.store.location, self.mart.location)
@@ -91,7 +91,8 @@ class FeedsToMart(Consumer):
 
     def _choose_buyers(self, draft: Draft, orders: DataFrame) -> DataFrame:
         """Tie each new customer day to the account version of that day, or to the first known if none is so old."""
-        versions = narrowed(stacked([self.extract, draft.read(self.VERSIONS)]), orders, ["customer_id"])
+        versions = stacked([self.extract, draft.read(self.VERSIONS)])
+        versions = versions.transform(possible_matches(orders, ["customer_id"]))
         entries = [
             orders.selectExpr(*_ORDER_DAY, "true AS has_orders"),
             versions.selectExpr("*", "date(version.changed_at) AS order_created_date"),

@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from guildmart.functions.columns import all_set
 from guildmart.mart.refresh import recompute_customers
 from guildmart.mart.storage import mart_rows
-from guildmart.operators.joins import lookup, measured
+from guildmart.operators.joins import possible_matches
 from guildmart.operators.merge import merge_outcome
 from guildmart.session import concurrently
+from guildmart.sources.scratch import materialize
 from guildmart.sources.store import Draft, Snapshot, Store
 from guildmart.streaming.consumer import Consumer
 from guildmart.streaming.state import fold_states
 from guildmart.tables import CHANGE_ORDER, CUSTOMER_FEED, CUSTOMERS, FACTS, WarehouseTable
-from guildmart.warehouse.load import resolved_offers
-from guildmart.warehouse.staging import accounts
+from guildmart.warehouse.staging import fact_offers, resolved_orders
 from guildmart.warehouse.star import Star
 from guildmart.warehouse.writer import WarehouseWriter, fresh_stamp
 
@@ -80,10 +80,11 @@ class FactUpsert(_TableUpsert):
 
     def __init__(self, store: Store, customers: DataFrame):
         super().__init__(store)
-        self.accounts = measured(accounts(customers, CUSTOMERS.natural_key))
+        self.customers = customers
 
     def changes(self, writer: WarehouseWriter, batch: DataFrame) -> DataFrame:
-        return resolved_offers(writer, lookup(batch, self.accounts, "customer_id"), *CHANGE_ORDER)
+        buyers = self.customers.transform(possible_matches(batch, ["customer_id"]))
+        return materialize(fact_offers(resolved_orders(batch, buyers, writer.dimensions()), *CHANGE_ORDER))
 
 
 class MartFromFacts(Consumer):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from guildmart.functions.columns import all_set, named, stacked
 from guildmart.functions.dates import instant
-from guildmart.operators.joins import lookup, measured, narrowed
+from guildmart.operators.joins import lookup, measured
 from guildmart.operators.ordered import as_of
 from guildmart.sources.store import Draft, Snapshot, Store
 from guildmart.streaming.consumer import Consumer
@@ -32,7 +32,7 @@ class OrderChanges(Consumer):
     def apply(self, draft: Draft, batch: DataFrame) -> None:
         fresh = batch.distinct()
         if self.name in draft:
-            fresh = fresh.subtract(narrowed(draft.read(self.name), batch, ["changed_at", *LINE_KEY], "changed_at"))
+            fresh = fresh.subtract(draft.read_for(self.name, batch, ["changed_at", *LINE_KEY], "changed_at"))
         draft.append(self.name, fresh)
 
     def result(self, snapshot: Snapshot) -> DataFrame:
@@ -143,7 +143,7 @@ class OrdersWithCustomer(Consumer):
             outdated = lookup(recent, earliest, "customer_id", "inner").where("changed_at >= edited_at")
             orders = orders.union(outdated.select(*self.ORDER_COLUMNS))
 
-        versions = narrowed(draft.read(self.VERSIONS), batch, ["customer_id"])
+        versions = draft.read_for(self.VERSIONS, batch, ["customer_id"])
         dated = as_of(orders, versions, "customer_id", *CHANGE_ORDER, "version")
         staged = lookup(dated, self.extract, "customer_id", skew_of=orders).selectExpr(
             *self.ORDER_COLUMNS,

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guildmart.functions.columns import named, stacked
-from guildmart.operators.joins import narrowed
 from guildmart.sources.store import Draft
 
 
@@ -26,7 +25,7 @@ def fold_states(
     """
     states = rows.selectExpr(*key, "state", "false AS is_stored")
     if table in draft:
-        stored = narrowed(draft.read(table), rows, key, clustered_by)
+        stored = draft.read_for(table, rows, key, clustered_by)
         states = states.union(stored.selectExpr(*key, "state", "true"))
     folded = states.groupBy(*key).agg(*named(state=combine, previous="max(state) FILTER (WHERE is_stored)"))
     return draft.upsert(table, folded.where("NOT state <=> previous"), key)
@@ -44,6 +43,6 @@ def add_to_totals(draft: Draft, table: str, rows: DataFrame, key: Sequence[str])
     sums = [F.sum(column).cast(kind).alias(column) for column, kind in rows.dtypes if column not in key]
     parts = [rows.selectExpr("*", "true AS is_touched")]
     if table in draft:
-        parts.append(narrowed(draft.read(table), rows, key))
+        parts.append(draft.read_for(table, rows, key))
     totals = stacked(parts).groupBy(*key).agg(*sums, *named(is_touched="bool_or(is_touched)"))
     return draft.upsert(table, totals.where("is_touched").drop("is_touched"), key)

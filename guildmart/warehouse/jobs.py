@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildmart.functions.columns import all_set, named, stacked
+from guildmart.functions.dates import instant
 from guildmart.operators.joins import lookup
 from guildmart.operators.merge import merge_outcome
 from guildmart.operators.numbering import with_consecutive_ids
 from guildmart.session import concurrently
 from guildmart.sources.scratch import materialize
-from guildmart.sources.store import Store, output_store, read_tables
+from guildmart.sources.store import Store, output_store, read_table, read_tables
 from guildmart.tables import (
     CRAFTSMEN,
     CUSTOMERS,
@@ -31,36 +32,43 @@ from guildmart.tables import (
     WarehouseTable,
 )
 from guildmart.warehouse import audit, staging
-from guildmart.warehouse.load import load_source, merge_dimension, merge_facts, resolved_offers
+from guildmart.warehouse.load import load_source, merge_dimension, merge_facts
 from guildmart.warehouse.repair import repair_warehouse
+from guildmart.warehouse.staging import read_source
 from guildmart.warehouse.star import Star, read_star
 from guildmart.warehouse.writer import WarehouseWriter, branch_warehouse, high_water
 
 
 def stage_orders_wide(spark: SparkSession, data: str) -> DataFrame:
     """Each source order with each row of its customer; nothing is deduplicated, orphans are left out."""
-    orders, customers = read_tables(spark, data, SOURCE_ORDERS, SOURCE_CUSTOMERS)
+    orders, customers = read_source(spark, data)
     columns = dict.fromkeys([*SOURCE_ORDERS.columns, *SOURCE_CUSTOMERS.columns])
     return lookup(orders, customers, "customer_id", "inner").select(*columns)
 
 
+def stage_order_facts(spark: SparkSession, data: str, stamp: datetime = EXTRACT_TIME) -> DataFrame:
+    """Each source order in the columns of a fact, with the load's stamp and still with the source's ids."""
+    orders = read_table(spark, data, SOURCE_ORDERS)
+    return orders.select(*FACTS.natural_key, *FACTS.overwritten, instant(stamp).alias("load_dttm"))
+
+
 def resolve_fact_keys(spark: SparkSession, data: str) -> DataFrame:
     """Each source order with the warehouse ids of its natural keys, showing which are still missing."""
-    dimensions = dict(zip(DIMENSIONS, read_tables(spark, data, *DIMENSIONS), strict=True))
     ids = [f"dwh_{table.id_column}" for table in DIMENSIONS]
-    resolved = staging.with_warehouse_ids(_orders_with_customer_key(spark, data), dimensions)
+    resolved = staging.resolved_orders(*read_source(spark, data), read_star(spark, data).dimensions())
     return resolved.select("order_id", "order_created_date", *FACTS.overwritten, *ids, *named(resolved=all_set(ids)))
 
 
 def assign_dimension_ids(spark: SparkSession, data: str) -> DataFrame:
     """The natural keys that a load would bring for the first time, and the ids it would give them."""
     snapshot = Store(spark, data).snapshot()
-    orders = _orders_with_customer_key(spark, data).where("has_customer")
+    orders, customers = read_source(spark, data)
 
     def new_keys(table: WarehouseTable) -> DataFrame:
         key = list(table.natural_key)
         known = snapshot.read_declared(table).select(*key).distinct()
-        return materialize(orders.select(*key).dropna().distinct().join(known, key, "anti"))
+        offered = staging.dimension_offers(orders, customers, table).select(*key).dropna().distinct()
+        return materialize(offered.join(known, key, "anti"))
 
     last_ids, *fresh = concurrently(
         spark, partial(high_water, snapshot), *(partial(new_keys, table) for table in DIMENSIONS)
@@ -77,24 +85,21 @@ def upsert_craftsmen(
     spark: SparkSession, data: str, output: str | None = None, stamp: datetime = EXTRACT_TIME
 ) -> DataFrame:
     """Merge the source's craftsmen by name and email, overwriting address and birthday."""
-    orders = staging.of_known_accounts(*read_tables(spark, data, SOURCE_ORDERS, SOURCE_CUSTOMERS))
-    return _upsert_dimension(branch_warehouse(spark, data, output), CRAFTSMEN, orders, stamp)
+    return _upsert_dimension(branch_warehouse(spark, data, output), CRAFTSMEN, data, stamp)
 
 
 def upsert_products(
     spark: SparkSession, data: str, output: str | None = None, stamp: datetime = EXTRACT_TIME
 ) -> DataFrame:
     """Merge the source's products by name, description and price, overwriting the category."""
-    orders = staging.of_known_accounts(*read_tables(spark, data, SOURCE_ORDERS, SOURCE_CUSTOMERS))
-    return _upsert_dimension(branch_warehouse(spark, data, output), PRODUCTS, orders, stamp)
+    return _upsert_dimension(branch_warehouse(spark, data, output), PRODUCTS, data, stamp)
 
 
 def upsert_customers(
     spark: SparkSession, data: str, output: str | None = None, stamp: datetime = EXTRACT_TIME
 ) -> DataFrame:
     """Merge the source's customers who have orders by name and email, overwriting address and birthday."""
-    orders = staging.staged_orders(*read_tables(spark, data, SOURCE_ORDERS, SOURCE_CUSTOMERS))
-    return _upsert_dimension(branch_warehouse(spark, data, output), CUSTOMERS, orders.where("has_customer"), stamp)
+    return _upsert_dimension(branch_warehouse(spark, data, output), CUSTOMERS, data, stamp)
 
 
 def upsert_order_facts(
@@ -103,12 +108,22 @@ def upsert_order_facts(
     """Merge source orders into the facts, holding back those whose dimension rows have not arrived."""
     writer = WarehouseWriter(branch_warehouse(spark, data, output).draft(), stamp)
     before = writer.draft.read(FACTS.name)
-    offers = resolved_offers(writer, _orders_with_customer_key(spark, data))
+    offers = materialize(staging.fact_offers(staging.resolved_orders(*read_source(spark, data), writer.dimensions())))
     merge_facts(writer, offers)
     writer.draft.commit()
     return merge_outcome(FACTS, before, writer.draft.read(FACTS.name), offers)
 
 
+def merge_conflict_losers(spark: SparkSession, data: str) -> DataFrame:
+    """Preview the addresses, birthdays and categories that a load would discard, each beside the kept one."""
+    orders, customers = read_source(spark, data)
+
+    def discarded(table: WarehouseTable) -> DataFrame:
+        return audit.discarded_values(materialize(staging.dimension_offers(orders, customers, table)), table)
+
+    return stacked(concurrently(spark, *(partial(discarded, table) for table in DIMENSIONS)))
+
+
 def warehouse_load(
     spark: SparkSession, data: str, output: str | None = None, stamp: datetime = EXTRACT_TIME
 ) -> DataFrame:
@@ -157,17 +172,16 @@ def source_id_crosswalk(spark: SparkSession, data: str, output: str | None = Non
 
 def source_warehouse_reconciliation(spark: SparkSession, data: str) -> DataFrame:
     """Compare source and warehouse by month: orders that agree, disagree or exist on one side only."""
-    return audit.reconciliation(_orders_with_customer_key(spark, data), read_star(spark, data))
-
+    return audit.reconciliation(*read_source(spark, data), read_star(spark, data))
 
-def _orders_with_customer_key(spark: SparkSession, data: str) -> DataFrame:
-    orders, customers = read_tables(spark, data, SOURCE_ORDERS, SOURCE_CUSTOMERS)
-    return staging.staged_orders(orders, customers, CUSTOMERS.natural_key)
 
-
-def _upsert_dimension(store: Store, table: WarehouseTable, orders: DataFrame, stamp: datetime) -> DataFrame:
-    writer = WarehouseWriter(store.draft(), stamp)
+def _upsert_dimension(store: Store, table: WarehouseTable, source: str, stamp: datetime) -> DataFrame:
+    writer, offers = concurrently(
+        store.spark,
+        lambda: WarehouseWriter(store.draft(), stamp),
+        lambda: materialize(staging.dimension_offers(*read_source(store.spark, source), table)),
+    )
     before = writer.draft.read(table.name)
-    merge_dimension(writer, table, orders)
+    merge_dimension(writer, table, offers)
     writer.draft.commit()
-    return merge_outcome(table, before, writer.draft.read(table.name), orders)
+    return merge_outcome(table, before, writer.draft.read(table.name), offers)

@@ -7,18 +7,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from guildmart.functions.columns import all_set
 from guildmart.session import StageListener, concurrently, log_stage
 from guildmart.sources.scratch import materialize, scratch_scope
-from guildmart.sources.store import read_tables
-from guildmart.tables import DIMENSIONS, FACTS, SOURCE_CUSTOMERS, SOURCE_ORDERS, WarehouseTable
-from guildmart.warehouse.staging import fact_offers, reject_reason, staged_orders, unloadable_orders, with_warehouse_ids
+from guildmart.tables import DIMENSIONS, FACTS, WarehouseTable
+from guildmart.warehouse.staging import dimension_offers, fact_offers, read_source, resolved_orders, unloadable_orders
 from guildmart.warehouse.writer import MergeCounts, WarehouseWriter, open_warehouse
 
 QUARANTINE = "unloadable_orders"
 
-# An order shows its craftsman, product and customer as they were that day, so the latest order wins.
-ORDER_RECENCY = ("order_created_date", "order_id")
-
 
 def load_source(
     spark: SparkSession, source: str, warehouse: str, stamp: datetime, on_stage: StageListener = log_stage
@@ -26,44 +23,40 @@ def load_source(
     """Load the order source into the warehouse and return the rows inserted and updated per table.
 
     The dimensions are committed first, so that facts always find their ids, and the facts second.
-    Only new and really changed rows are written and get ``stamp``, which keeps the next mart refresh
-    small and makes the load safe to repeat after a stop. Orders that left the source stay loaded.
+    Only new and really changed rows get ``stamp``, which keeps the next mart refresh small and
+    makes the load safe to repeat after a stop. Orders that left the source stay loaded.
     """
     store = open_warehouse(spark, warehouse)
-    orders, customers = read_tables(spark, source, SOURCE_ORDERS, SOURCE_CUSTOMERS)
+    orders, customers = read_source(spark, source)
+    counts = {}
+
+    def load_dimension(writer: WarehouseWriter, table: WarehouseTable) -> None:
+        counts[table.name] = merge_dimension(writer, table, materialize(dimension_offers(orders, customers, table)))
+
     with scratch_scope():
-        staged, writer = concurrently(
-            spark,
-            lambda: materialize(staged_orders(orders, customers)),
-            lambda: WarehouseWriter(store.draft(), stamp),
-        )
-        *dimension_counts, _ = concurrently(
+        writer = WarehouseWriter(store.draft(), stamp)
+        concurrently(
             spark,
-            *(partial(merge_dimension, writer, table, staged.where("has_customer")) for table in DIMENSIONS),
-            partial(writer.draft.replace, QUARANTINE, unloadable_orders(staged)),
+            *(partial(load_dimension, writer, table) for table in DIMENSIONS),
+            lambda: writer.draft.replace(QUARANTINE, unloadable_orders(orders, customers)),
         )
         writer.draft.commit()
-        on_stage("dimensions")
+    on_stage("dimensions")
 
+    with scratch_scope():
         writer = WarehouseWriter(store.draft(), stamp)
-        fact_counts = merge_facts(writer, resolved_offers(writer, staged.where(reject_reason().isNull())))
+        offers = fact_offers(resolved_orders(orders, customers, writer.dimensions()))
+        counts[FACTS.name] = merge_facts(writer, materialize(offers.where(all_set(FACTS.natural_key))))
         writer.draft.commit()
-        on_stage("facts")
-    names = [table.name for table in (*DIMENSIONS, FACTS)]
-    return dict(zip(names, [*dimension_counts, fact_counts], strict=True))
-
-
-def merge_dimension(writer: WarehouseWriter, table: WarehouseTable, orders: DataFrame) -> MergeCounts:
-    """Merge what orders say about their craftsmen, products or customers."""
-    offers = orders.select(*table.natural_key, *table.overwritten, *ORDER_RECENCY)
-    return writer.merge(table, offers, ORDER_RECENCY)
+    on_stage("facts")
+    return counts
 
 
-def resolved_offers(writer: WarehouseWriter, staged: DataFrame, *extra: str) -> DataFrame:
-    """Staged orders as offers to the fact table, stored because a merge reads its offers several times."""
-    return materialize(fact_offers(with_warehouse_ids(staged, writer.dimensions()), *extra))
+def merge_dimension(writer: WarehouseWriter, table: WarehouseTable, offers: DataFrame) -> MergeCounts:
+    """Merge craftsmen, products or customers. An order shows them as they were that day, so the latest wins."""
+    return writer.merge(table, offers, recency=["last_order"])
 
 
 def merge_facts(writer: WarehouseWriter, offers: DataFrame) -> MergeCounts:
     """Merge resolved orders. The fact key omits the order id, so the greatest of colliding orders wins."""
-    return writer.merge(FACTS, offers, recency=["source_order_id"], identity=["source_order_id"])
+    return writer.merge(FACTS, offers, recency=["source_order_id"])

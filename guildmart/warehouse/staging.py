@@ -1,16 +1,30 @@
-"""Preparing source orders for the merges: their customer, their fitness, their warehouse ids."""
+"""Preparing source orders for the merges: their fitness, what they offer, and their warehouse ids.
+
+Order rows are wide and one customer may hold a large share of them. So whatever concerns the
+customer is worked out per account, and only the verdict or the id is joined to the orders.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildmart.functions.columns import all_set, first_label, named
-from guildmart.operators.joins import lookup
+from guildmart.operators.joins import lookup, measured
 from guildmart.operators.ranking import greatest_per_key
-from guildmart.tables import CRAFTSMEN, CUSTOMERS, DIMENSIONS, FACTS, PRODUCTS, SOURCE_ORDERS, WarehouseTable
+from guildmart.sources.store import read_tables
+from guildmart.tables import (
+    CRAFTSMEN,
+    CUSTOMERS,
+    DIMENSIONS,
+    FACTS,
+    PRODUCTS,
+    SOURCE_CUSTOMERS,
+    SOURCE_ORDERS,
+    WarehouseTable,
+)
 
 # Of several source rows with one customer id, the greatest by these columns speaks for the account.
 ACCOUNT_COLUMNS = (*CUSTOMERS.natural_key, *CUSTOMERS.overwritten)
@@ -18,39 +32,69 @@ ACCOUNT_COLUMNS = (*CUSTOMERS.natural_key, *CUSTOMERS.overwritten)
 # The common shape in which reports list natural keys of all three dimensions.
 KEY_COLUMNS = ("dimension", "key_name", "key_detail", "key_price")
 
+Dimensions = Mapping[WarehouseTable, DataFrame]
+
+
+def read_source(spark: SparkSession, source: str) -> list[DataFrame]:
+    """The source's orders and customers."""
+    return read_tables(spark, source, SOURCE_ORDERS, SOURCE_CUSTOMERS)
+
 
 def accounts(customers: DataFrame, columns: Sequence[str] = ACCOUNT_COLUMNS) -> DataFrame:
     """One row per source customer id, so that repeats in the source never multiply orders."""
     return greatest_per_key(customers.where("customer_id IS NOT NULL"), ["customer_id"], columns)
 
 
-def of_known_accounts(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """The orders whose customer id occurs among the source's customers."""
-    return lookup(orders, customers.select("customer_id").distinct(), "customer_id", "semi")
+def unknown_accounts(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The customer ids that occur in orders only. They are usually far fewer than the known ones."""
+    ordering, known = (rows.select("customer_id").dropna().distinct() for rows in (orders, customers))
+    return measured(ordering.join(known, "customer_id", "anti"))
 
 
-def staged_orders(orders: DataFrame, customers: DataFrame, columns: Sequence[str] = ACCOUNT_COLUMNS) -> DataFrame:
-    """Every order row once, with ``has_customer`` and the ``columns`` of its customer's account."""
-    known = accounts(customers, columns).selectExpr("*", "true AS has_customer")
-    return lookup(orders, known, "customer_id").fillna({"has_customer": False})
+def of_known_accounts(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The orders whose customer id occurs among the source's customers."""
+    return lookup(orders.where("customer_id IS NOT NULL"), unknown_accounts(orders, customers), "customer_id", "anti")
 
 
-def reject_reason() -> Column:
-    """Why a staged order cannot become a fact, or null if it can."""
-    return first_label(
+def unloadable_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The order rows that cannot become facts, each with the first ``reason`` that applies."""
+    keyless = accounts(customers, CUSTOMERS.natural_key).where(~all_set(CUSTOMERS.natural_key))
+    unknown = unknown_accounts(orders, customers).selectExpr("customer_id", "true AS is_unknown")
+    faulty = measured(unknown.union(keyless.selectExpr("customer_id", "false")))
+    reason = first_label(
         {
-            "no_customer": "NOT has_customer",
-            "null_customer_key": ~all_set(CUSTOMERS.natural_key),
+            "no_customer": "customer_id IS NULL OR is_unknown",
+            "null_customer_key": "NOT is_unknown",
             "null_craftsman_key": ~all_set(CRAFTSMEN.natural_key),
             "null_product_key": ~all_set(PRODUCTS.natural_key),
             "null_created_date": "order_created_date IS NULL",
         }
     )
+    judged = lookup(orders, faulty, "customer_id").select(*orders.columns, reason.alias("reason"))
+    return judged.where("reason IS NOT NULL")
+
+
+def order_rank() -> Column:
+    """One number that orders like (creation date, order id), with nulls least.
+
+    Spark finds the greatest number in a hash table, whereas a struct makes it sort every row.
+    """
+    day = f"coalesce(CAST(unix_date(order_created_date) AS decimal(11)), -{10**10})"
+    return F.expr(f"{day} * {10**20} + coalesce(CAST(order_id AS decimal(20)), -{10**19})")
 
 
-def unloadable_orders(staged: DataFrame) -> DataFrame:
-    """The source rows of the staged orders that cannot become facts, with the ``reason``."""
-    return staged.select(*SOURCE_ORDERS.columns, reject_reason().alias("reason")).where("reason IS NOT NULL")
+def dimension_offers(orders: DataFrame, customers: DataFrame, table: WarehouseTable) -> DataFrame:
+    """The distinct descriptions that the source gives of a dimension's members, with their ``last_order``.
+
+    Only orders of known accounts count, and only accounts that have ordered.
+    """
+    described = orders.withColumn("last_order", order_rank())
+    latest = named(last_order="max(last_order)")
+    if table is CUSTOMERS:
+        described = described.groupBy("customer_id").agg(*latest).join(accounts(customers), "customer_id")
+    else:
+        described = of_known_accounts(described, customers)
+    return described.groupBy(*table.natural_key, *table.overwritten).agg(*latest)
 
 
 def smallest_ids(dimension: DataFrame, table: WarehouseTable, alias: str) -> DataFrame:
@@ -59,15 +103,24 @@ def smallest_ids(dimension: DataFrame, table: WarehouseTable, alias: str) -> Dat
     return keyed.groupBy(*table.natural_key).agg(F.min(table.id_column).alias(alias))
 
 
-def with_warehouse_ids(staged: DataFrame, dimensions: Mapping[WarehouseTable, DataFrame]) -> DataFrame:
-    """Swap the natural keys of staged orders for ``dwh_<entity>_id`` columns, null where unknown."""
-    resolved = staged
+def with_warehouse_ids(rows: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Add ``dwh_<entity>_id`` columns; a key that its dimension lacks is kept as ``unmatched_<entity>``."""
+    resolved = rows
     for table, dimension in dimensions.items():
-        ids = smallest_ids(dimension, table, f"dwh_{table.id_column}")
-        resolved = lookup(resolved, ids, table.natural_key, skew_of=staged).drop(*table.natural_key)
+        name = f"dwh_{table.id_column}"
+        resolved = lookup(resolved, smallest_ids(dimension, table, name), table.natural_key, skew_of=rows)
+        resolved = resolved.withColumn(f"unmatched_{table.entity}", F.when(F.isnull(name), F.struct(*table.natural_key)))
     return resolved
 
 
+def resolved_orders(orders: DataFrame, customers: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Every order row once, with the warehouse ids of its product, its craftsman and its account."""
+    named_in_orders = {table: rows for table, rows in dimensions.items() if table is not CUSTOMERS}
+    matched = with_warehouse_ids(accounts(customers, CUSTOMERS.natural_key), {CUSTOMERS: dimensions[CUSTOMERS]})
+    account_ids = measured(matched.drop(*CUSTOMERS.natural_key))
+    return lookup(with_warehouse_ids(orders, named_in_orders), account_ids, "customer_id", skew_of=orders)
+
+
 def fact_offers(resolved: DataFrame, *extra: str) -> DataFrame:
     """Resolved orders in the shape of facts; the source's own ids stay as ``source_<entity>_id``."""
     ids = [table.id_column for table in DIMENSIONS]

@@ -12,7 +12,7 @@ from guildmart.functions.dates import month_number
 from guildmart.operators.joins import fits_broadcast, lookup
 from guildmart.sources.scratch import materialize
 from guildmart.sources.store import Snapshot, Store
-from guildmart.tables import FACTS, WAREHOUSE_TABLES, WarehouseTable
+from guildmart.tables import DIMENSIONS, FACTS, WAREHOUSE_TABLES, WarehouseTable
 
 _PRODUCT_FIGURES = ("product_id", "product_type", "product_price")
 
@@ -32,6 +32,9 @@ class Star(NamedTuple):
     def rows(self, table: WarehouseTable) -> DataFrame:
         return self[WAREHOUSE_TABLES.index(table)]
 
+    def dimensions(self) -> dict[WarehouseTable, DataFrame]:
+        return {table: self.rows(table) for table in DIMENSIONS}
+
     def with_facts(self, facts: DataFrame) -> Star:
         """The same dimensions around other facts."""
         return self._replace(facts=facts)

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from guildmart.functions.columns import named, stacked
 from guildmart.functions.dates import instant
-from guildmart.operators.merge import merge
+from guildmart.operators.merge import Merge, merge
 from guildmart.session import concurrently
-from guildmart.sources.store import Draft, Snapshot, Store, empty_table, output_store
+from guildmart.sources.store import Draft, Snapshot, Store, output_store
 from guildmart.tables import DIMENSIONS, WAREHOUSE_TABLES, WarehouseTable
 from guildmart.warehouse.star import Star
 
@@ -37,7 +37,7 @@ def create_warehouse(spark: SparkSession, warehouse: str) -> None:
     if any(draft.holds(table) for table in WAREHOUSE_TABLES):
         raise FileExistsError(f"{warehouse} already holds a warehouse")
     for table in WAREHOUSE_TABLES:
-        draft.replace(table.name, empty_table(spark, table))
+        draft.create(table)
     draft.commit()
 
 
@@ -53,6 +53,11 @@ def branch_warehouse(spark: SparkSession, origin: str, location: str | None = No
     return store
 
 
+def set_aside_table(table: WarehouseTable) -> str:
+    """The name under which the latest load keeps the offers that it did not merge into a table."""
+    return f"{table.name}_set_aside"
+
+
 def high_water(snapshot: Snapshot) -> dict:
     """The last used id of each id column (0 if none) and the ``newest_stamp`` of a warehouse.
 
@@ -99,7 +104,7 @@ class WarehouseWriter:
 
     def dimensions(self) -> dict[WarehouseTable, DataFrame]:
         """The dimensions, including what this writer has merged into them."""
-        return {table: self.draft.read(table.name) for table in DIMENSIONS}
+        return Star.of(self.draft).dimensions()
 
     def write(self, table: WarehouseTable, rows: DataFrame, remove: DataFrame | None = None) -> MergeCounts:
         """Stamp rows and store them under their ids; ``remove`` lists ids to drop."""
@@ -115,20 +120,21 @@ class WarehouseWriter:
         logger.info("%s: %d rows inserted, %d updated", table.name, inserted, updated)
         return MergeCounts(inserted, updated)
 
-    def merge(
-        self, table: WarehouseTable, offers: DataFrame, recency: Sequence[str], identity: Sequence[str] = ()
-    ) -> MergeCounts:
-        """Merge offers by natural key, and keep the unused ones in ``<table>_set_aside``."""
-        last_id = self._high_water[table.id_column]
-        changes, set_aside = merge(table, self.draft.read(table.name), offers, last_id, recency, identity)
+    def merge(self, table: WarehouseTable, offers: DataFrame, recency: Sequence[str]) -> MergeCounts:
+        """Merge stored offers by natural key, and keep the unused ones in :func:`set_aside_table`."""
+        changes, set_aside = self._merged(table, offers, recency)
         counts, _ = concurrently(
             offers.sparkSession,
             lambda: self.write(table, changes),
-            lambda: self.draft.replace(f"{table.name}_set_aside", set_aside),
+            lambda: self.draft.replace(set_aside_table(table), set_aside),
         )
+        self.draft.settle(table.name)
         return counts
 
     def merge_winners(self, table: WarehouseTable, winners: DataFrame) -> MergeCounts:
-        """Merge rows that already have one complete natural key each."""
-        last_id = self._high_water[table.id_column]
-        return self.write(table, merge(table, self.draft.read(table.name), winners, last_id).changes)
+        """Merge a stream's batch, whose rows already have one complete natural key each."""
+        return self.write(table, self._merged(table, winners).changes)
+
+    def _merged(self, table: WarehouseTable, offers: DataFrame, recency: Sequence[str] = ()) -> Merge:
+        stored = self.draft.read_for(table.name, offers, table.natural_key, table.clustered_by)
+        return merge(table, stored, offers, self._high_water[table.id_column], recency)
