@@ -13,6 +13,8 @@ from guildmart.sources.scratch import materialize
 # This many of the most frequent keys are salted, so any other key holds under 0.4% of the rows.
 SALTED_KEYS = 256
 SAMPLE_FRACTION = 0.01
+# Salts are hashed to tasks, so it takes several per task to even them out.
+SALTS_PER_TASK = 4
 
 _ROW_PRESERVING_JOINS = ("inner", "left", "semi", "anti")
 
@@ -56,7 +58,7 @@ def lookup(
 
 def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, is_hot: Column) -> DataFrame:
     """A shuffle join in which the ``rows`` of the keys that satisfy ``is_hot`` go to many tasks."""
-    salts = shuffle_partitions(rows.sparkSession)
+    salts = SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
     # The input partition is the salt: it also separates exact copies and is the same on a retry.
     spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
