@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guildmart.functions.columns import named, stacked
-from guildmart.operators.joins import is_frequent_key, lookup, salted_join
+from guildmart.operators.joins import lookup, salted_join, salts_by_frequency
 from guildmart.sources.scratch import materialize
 
 # PageRank steps between two stored results; they share one shuffle of the edges.
@@ -56,9 +56,9 @@ def page_rank(edges: DataFrame, nodes: DataFrame, steps: int, damping: float) ->
     flows = materialize(_flows(edges, nodes, scores, damping))
 
     key = ["node", "is_pool"]
-    is_hot = is_frequent_key(flows.select(*key))
+    salts = salts_by_frequency(flows.select(*key))
     for step in range(1, steps + 1):
-        passed = salted_join(flows, scores, key, "inner", is_hot)
+        passed = salted_join(flows, scores, key, "inner", salts)
         scores = passed.groupBy("to_node", "to_pool").agg(F.expr("sum(base + share * score)")).toDF(*key, "score")
         if step % STEPS_PER_CHECKPOINT == 0:
             scores = materialize(scores)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +14,8 @@ from guildmart.sources.scratch import materialize
 # This many of the most frequent keys are salted, so any other key holds under 0.4% of the rows.
 SALTED_KEYS = 256
 SAMPLE_FRACTION = 0.01
-# Salts are hashed to tasks, so it takes several per task to even them out.
-SALTS_PER_TASK = 4
+# They share this many salts per task; salts are hashed to tasks, so fewer would not even out.
+SALTS_PER_TASK = 128
 
 _ROW_PRESERVING_JOINS = ("inner", "left", "semi", "anti")
 
@@ -53,24 +54,32 @@ def lookup(
     keys = (rows if skew_of is None else skew_of).select(*key)
     if fits_broadcast(keys):
         table = table.join(F.broadcast(keys.distinct()), key, "semi")
-    return salted_join(rows, table, key, how, is_frequent_key(keys))
+    return salted_join(rows, table, key, how, salts_by_frequency(keys))
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, is_hot: Column) -> DataFrame:
-    """A shuffle join in which the ``rows`` of the keys that satisfy ``is_hot`` go to many tasks."""
-    salts = SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    # The input partition is the salt: it also separates exact copies and is the same on a retry.
-    spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, salts: Column) -> DataFrame:
+    """A shuffle join that splits the ``rows`` of each key into as many parts as ``salts`` says.
+
+    A row's part follows from one other id in it and from its input partition, which also separates
+    exact copies. Unlike a random salt, both are the same when a lost task is run again.
+    """
+    other_ids = [column for column, sql_type in rows.dtypes if sql_type == "bigint" and column not in key]
+    spread = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *other_ids[:1]), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
-def is_frequent_key(keys: DataFrame) -> Column:
-    """A condition that holds for the most frequent rows of ``keys``, null keys included."""
+def salts_by_frequency(keys: DataFrame) -> Column:
+    """A number of salts per key: in proportion for the most frequent rows of ``keys``, nulls too, else 1."""
     key_hash = f"xxhash64({', '.join(f'CAST({column} AS {sql_type})' for column, sql_type in keys.dtypes)})"
     counts = keys.sample(SAMPLE_FRACTION, seed=0).groupBy(F.expr(key_hash)).count()
-    hashes = [f"{row[0]}L" for row in counts.where("count > 1").orderBy(F.desc("count")).take(SALTED_KEYS)]
-    return F.expr(f"{key_hash} IN ({', '.join(hashes)})" if hashes else "false")
+    frequent = dict(counts.where("count > 1").orderBy(F.desc("count")).take(SALTED_KEYS))
+    rows_per_salt = max(sum(frequent.values()) / (SALTS_PER_TASK * shuffle_partitions(keys.sparkSession)), 2)
+    salts = {f"{value}L": math.ceil(count / rows_per_salt) for value, count in frequent.items() if count > rows_per_salt}
+    if not salts:
+        return F.lit(1)
+    entries = ", ".join(f"{value}, {count}" for value, count in salts.items())
+    return F.expr(f"if({key_hash} IN ({', '.join(salts)}), map({entries})[{key_hash}], 1)")
 
 
 def possible_matches(

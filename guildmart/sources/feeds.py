@@ -20,11 +20,15 @@ BATCH_BYTES_PER_CORE = 256 << 20
 
 def read_feed(spark: SparkSession, landing: str, feed: Table) -> DataFrame:
     """A feed's files, present and future, as a stream with the declared schema."""
+    files, folder = Files(spark, landing), f"{landing}/{feed.name}"
+    if files.exists(landing) and not files.exists(folder):
+        # The feed has delivered nothing yet, but Spark needs a folder to watch.
+        files.make_folder(folder)
     return (
         spark.readStream.schema(feed.schema)
         .option("recursiveFileLookup", True)
         .option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
-        .parquet(f"{landing}/{feed.name}")
+        .parquet(folder)
     )
 
 
