@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from guildmart.session import shuffle_partitions
 from guildmart.sources.scratch import materialize
 
-# This many of the most frequent keys are salted, so any other key holds under 0.4% of the rows.
-SALTED_KEYS = 256
 SAMPLE_FRACTION = 0.01
-# They share this many salts per task; salts are hashed to tasks, so fewer would not even out.
+# A key is hot if it would fill this much of an average task.
+HOT_TASK_SHARE = 1 / 8
+# Only this many of the hottest keys are salted, so any other key holds under 0.4% of the rows.
+SALTED_KEYS = 256
+# Salts per task's worth of rows. They are hashed to tasks, so it takes many to even those out.
 SALTS_PER_TASK = 128
 
 _ROW_PRESERVING_JOINS = ("inner", "left", "semi", "anti")
@@ -70,12 +72,16 @@ def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str,
 
 
 def salts_by_frequency(keys: DataFrame) -> Column:
-    """A number of salts per key: in proportion for the most frequent rows of ``keys``, nulls too, else 1."""
+    """A number of salts per key: in proportion to its share of ``keys`` for a hot one, null too, else 1."""
     key_hash = f"xxhash64({', '.join(f'CAST({column} AS {sql_type})' for column, sql_type in keys.dtypes)})"
-    counts = keys.sample(SAMPLE_FRACTION, seed=0).groupBy(F.expr(key_hash)).count()
-    frequent = dict(counts.where("count > 1").orderBy(F.desc("count")).take(SALTED_KEYS))
-    rows_per_salt = max(sum(frequent.values()) / (SALTS_PER_TASK * shuffle_partitions(keys.sparkSession)), 2)
-    salts = {f"{value}L": math.ceil(count / rows_per_salt) for value, count in frequent.items() if count > rows_per_salt}
+    counts = keys.sample(SAMPLE_FRACTION, seed=0).selectExpr(f"{key_hash} AS key_hash").rollup("key_hash").count()
+    frequent = dict(counts.where("count > 1").orderBy(F.desc("count")).take(SALTED_KEYS + 1))
+    per_task = frequent.pop(None, 0) / shuffle_partitions(keys.sparkSession)
+    salts = {
+        f"{value}L": math.ceil(SALTS_PER_TASK * count / per_task)
+        for value, count in frequent.items()
+        if count > HOT_TASK_SHARE * per_task
+    }
     if not salts:
         return F.lit(1)
     entries = ", ".join(f"{value}, {count}" for value, count in salts.items())
