@@ -40,7 +40,7 @@ def top_craftsmen(star: Star, places: int) -> DataFrame:
     totals = of_known_customers(pairs.groupBy("customer_id").agg(*named(orders="sum(count_craftsman)")), star)
     top = top_per_group(pairs, ["customer_id"], [F.desc("count_craftsman"), "craftsman_id"], places)
     names = star.craftsmen.select("craftsman_id", "craftsman_name")
-    return lookup(top.join(totals, "customer_id"), names, "craftsman_id", skew_of=star.facts).selectExpr(
+    return lookup(top.join(totals, "customer_id"), names, "craftsman_id", keys_from=star.facts).selectExpr(
         "customer_id", "position", *names.columns, "count_craftsman", "money", "count_craftsman / orders AS share"
     )
 
@@ -68,7 +68,7 @@ def monthly_favourites(star: Star) -> DataFrame:
 def demand_by_age(star: Star) -> DataFrame:
     """Orders, customers and money per category and band of the customer's age on the day of the order."""
     birthdays = star.customers.select("customer_id", "customer_birthday")
-    facts = lookup(sold_facts(star), birthdays, "customer_id", "inner", skew_of=star.facts)
+    facts = lookup(sold_facts(star), birthdays, "customer_id", "inner", keys_from=star.facts)
     bands = {band: F.col("age").between(*ages) for band, ages in AGE_BANDS.items()}
     demand = (
         facts.withColumn("age", age_on("order_created_date", "customer_birthday"))

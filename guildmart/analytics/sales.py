@@ -10,7 +10,6 @@ from guildmart.functions.dates import month_label
 from guildmart.functions.money import platform_income, total_money
 from guildmart.operators.cooccurrence import frequent_pairs
 from guildmart.operators.graph import page_rank
-from guildmart.operators.joins import lookup
 from guildmart.operators.ordered import OrderedRows, Previous
 from guildmart.operators.ranking import top_per_group
 from guildmart.sources.scratch import materialize

@@ -37,7 +37,9 @@ def customer_sketches(facts: DataFrame, products: DataFrame, earlier: DataFrame
     fresh = typed.groupBy(*cell).agg(*named(count_order="count(*)", last_order_id="max(order_id)", customers=customers))
     if earlier is None:
         return fresh
-    merged = named(count_order="sum(count_order)", last_order_id="max(last_order_id)", customers="hll_union_agg(customers)")
+    merged = named(
+        count_order="sum(count_order)", last_order_id="max(last_order_id)", customers="hll_union_agg(customers)"
+    )
     return stacked([earlier, fresh]).groupBy(*cell).agg(*merged)
 
 
@@ -56,8 +58,8 @@ def active_customers(sketches: DataFrame) -> DataFrame:
 def price_quantiles(orders: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Per category and percent, a price that occurs at about that rank."""
     prices = F.percentile_approx("product_price", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
-    priced = orders.where("product_price IS NOT NULL")
-    groups = priced.groupBy("product_type").agg(*named(percent=F.lit(list(percents)), source_rows="count(*)", price=prices))
+    figures = named(percent=F.lit(list(percents)), source_rows="count(*)", price=prices)
+    groups = orders.where("product_price IS NOT NULL").groupBy("product_type").agg(*figures)
     rows = groups.selectExpr("product_type", "source_rows", "inline(arrays_zip(percent, price))")
     return rows.select(*groups.columns)
 
@@ -91,8 +93,8 @@ def key_overlap(source_rows: DataFrame, dimension: DataFrame, table: WarehouseTa
     )
     partial = _in_merge_groups(sides, "in_source").agg(F.theta_sketch_agg("key", SKETCH_BITS).alias("keys"))
     union = f"theta_union_agg(keys, {SKETCH_BITS})"
-    sketches = partial.agg(*named(source=f"{union} FILTER (WHERE in_source)", held=f"{union} FILTER (WHERE NOT in_source)"))
-    return sketches.selectExpr(
+    sketches = named(source=f"{union} FILTER (WHERE in_source)", held=f"{union} FILTER (WHERE NOT in_source)")
+    return partial.agg(*sketches).selectExpr(
         f"'{table.entity}' AS dimension",
         "theta_sketch_estimate(source) AS source_keys",
         "theta_sketch_estimate(held) AS warehouse_keys",

@@ -20,7 +20,8 @@ def verify_mart(spark: SparkSession, warehouse: str, mart: str) -> DataFrame:
 
     An incremental refresh trusts ``load_dttm``. This finds what was changed without a new stamp.
     """
-    return report_differences(stored_report(Store(spark, mart).snapshot()), customer_report(read_star(spark, warehouse)))
+    stored = stored_report(Store(spark, mart).snapshot())
+    return report_differences(stored, customer_report(read_star(spark, warehouse)))
 
 
 def report_differences(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from guildmart.functions.columns import named, stacked
@@ -12,9 +13,10 @@ from guildmart.functions.dates import instant, month_label, month_number
 from guildmart.functions.money import total_money
 from guildmart.operators.joins import lookup, measured
 from guildmart.operators.ordered import OrderedRows, Previous
-from guildmart.tables import CRAFTSMEN, CUSTOMERS, DIMENSIONS, FACTS, PRODUCTS, WAREHOUSE_TABLES
-from guildmart.warehouse.star import Star, counted_facts, of_known_customers, priced, sold_facts
+from guildmart.tables import CRAFTSMEN, CUSTOMERS, DIMENSIONS, FACTS, PRODUCTS, WAREHOUSE_TABLES, WarehouseTable
+from guildmart.warehouse.star import Star, of_known_customers, priced, sold_facts
 
+NEW_ROW_COUNTS = {FACTS: "new_facts", CRAFTSMEN: "new_craftsmen", PRODUCTS: "new_products", CUSTOMERS: "new_customers"}
 CHANGE_FLAGS = ("fact_changed", "craftsman_changed", "customer_changed", "product_changed")
 _ANY_CHANGE = " OR ".join(CHANGE_FLAGS)
 
@@ -30,38 +32,47 @@ def new_rows(star: Star, mark: datetime) -> DataFrame:
         star.rows(table).where(stamped_after(mark)).selectExpr(f"'{table.name}' AS table_name", "load_dttm")
         for table in WAREHOUSE_TABLES
     )
-    tables = {"new_facts": FACTS, "new_craftsmen": CRAFTSMEN, "new_products": PRODUCTS, "new_customers": CUSTOMERS}
-    counts = {name: f"count_if(table_name = '{table.name}')" for name, table in tables.items()}
+    counts = {name: f"count_if(table_name = '{table.name}')" for table, name in NEW_ROW_COUNTS.items()}
     return stamps.agg(*named(newest_stamp="max(load_dttm)", **counts))
 
 
-def flagged_facts(star: Star, mark: datetime) -> DataFrame:
-    """All facts with :data:`CHANGE_FLAGS`: whether they, or a row they refer to, are stamped after ``mark``.
+def with_change_flags(
+    facts: DataFrame, star: Star, mark: datetime, dimensions: Sequence[WarehouseTable] = DIMENSIONS
+) -> DataFrame:
+    """Add :data:`CHANGE_FLAGS`: whether a fact of the star, or a row it refers to, is stamped after ``mark``.
 
     A condition over four joined tables cannot be pushed to any scan. Joining only the changed ids
     of each dimension can, and these are usually few enough to leave the facts unshuffled.
     """
-    rows = star.facts.withColumn("fact_changed", stamped_after(mark))
-    for table in DIMENSIONS:
-        changed = star.rows(table).where(stamped_after(mark))
-        ids = measured(changed.selectExpr(table.id_column, f"true AS {table.entity}_changed"))
-        rows = lookup(rows, ids, table.id_column, skew_of=star.facts)
-    return rows.fillna(False, CHANGE_FLAGS)
+    rows = facts.withColumn("fact_changed", stamped_after(mark))
+    for table in dimensions:
+        flag, changed = f"{table.entity}_changed", star.rows(table).where(stamped_after(mark))
+        ids = measured(changed.selectExpr(table.id_column, f"true AS {flag}"))
+        rows = lookup(rows, ids, table.id_column, keys_from=star.facts).withColumn(flag, F.isnotnull(flag))
+    return rows
 
 
-def changed_facts(star: Star, mark: datetime) -> DataFrame:
-    """The sold facts with at least one change flag set."""
-    return sold_facts(star.with_facts(star.reusable(flagged_facts(star, mark).where(_ANY_CHANGE))))
+def changed_facts(star: Star, mark: datetime, dimensions: Sequence[WarehouseTable] = DIMENSIONS) -> DataFrame:
+    """The sold facts that are stamped after ``mark``, or refer to such a row in one of the ``dimensions``."""
+    flagged = with_change_flags(star.facts, star, mark, dimensions)
+    changed = flagged.where(" OR ".join(flag for flag in CHANGE_FLAGS if flag in flagged.columns))
+    return sold_facts(star.with_facts(star.reusable(changed)))
 
 
-def changed_customers(star: Star, mark: datetime) -> DataFrame:
-    """The ids of the customers whose report rows a refresh has to recompute."""
-    return of_known_customers(changed_facts(star, mark).select("customer_id").distinct(), star)
+def changed_customers(star: Star, mark: datetime, news: Row) -> DataFrame:
+    """The ids of the customers whose report rows a refresh has to recompute, given the :func:`new_rows`.
+
+    A changed customer row names its customer, and new facts are found by a filter on the scan. Old
+    facts are therefore read only if a product or a craftsman changed.
+    """
+    indirect = [table for table in (PRODUCTS, CRAFTSMEN) if news[NEW_ROW_COUNTS[table]]]
+    buyers = changed_facts(star, mark, indirect).select("customer_id")
+    return buyers.union(star.customers.where(stamped_after(mark)).select("customer_id")).distinct()
 
 
 def refresh_plan(star: Star, mark: datetime) -> DataFrame:
     """Each changed customer, whether the mart at ``mark`` knew them, and the size of their history."""
-    facts = sold_facts(star.with_facts(flagged_facts(star, mark)))
+    facts = with_change_flags(sold_facts(star), star, mark)
     customers = facts.groupBy("customer_id").agg(
         *named(
             kind="if(bool_and(fact_changed), 'new', 'known')",
@@ -76,7 +87,7 @@ def refresh_plan(star: Star, mark: datetime) -> DataFrame:
 def change_reach(star: Star, mark: datetime) -> DataFrame:
     """Per changed dimension row: its facts, their customers, and all report rows of those customers."""
     ids = [table.id_column for table in DIMENSIONS]
-    flagged = sold_facts(star.with_facts(flagged_facts(star, mark)))
+    flagged = with_change_flags(sold_facts(star), star, mark)
     facts = star.reusable(flagged.select(*ids, "month", *CHANGE_FLAGS))
     months = facts.groupBy("customer_id").agg(*named(months="count(DISTINCT month)"))
 
@@ -87,7 +98,7 @@ def change_reach(star: Star, mark: datetime) -> DataFrame:
         .groupBy("dimension", "dimension_id", "customer_id")
         .count()
     )
-    reached = lookup(links, measured(of_known_customers(months, star)), "customer_id", "inner", skew_of=star.facts)
+    reached = lookup(links, measured(of_known_customers(months, star)), "customer_id", "inner", keys_from=star.facts)
     changed_rows = (
         star.rows(table)
         .where(stamped_after(mark))
@@ -109,7 +120,7 @@ def facts_by_refresh(star: Star, log: DataFrame) -> DataFrame:
     timeline = OrderedRows.of(instants, [], ["load_dttm"]).scan(from_mark=Previous("to_mark")).rows
 
     interval_of = measured(timeline.select("load_dttm", "from_mark"))
-    facts = lookup(sold_facts(star), interval_of, "load_dttm", skew_of=star.facts)
+    facts = lookup(sold_facts(star), interval_of, "load_dttm", keys_from=star.facts)
     visits = facts.groupBy("customer_id", "from_mark").agg(*named(facts="count(*)", money="sum(product_price)"))
     is_first = F.row_number().over(Window.partitionBy("customer_id").orderBy("from_mark")) == 1
     parts = [

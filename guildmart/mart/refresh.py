@@ -15,7 +15,6 @@ from guildmart.mart.delta import changed_customers, new_rows, stamped_after
 from guildmart.mart.load_log import LoadLog
 from guildmart.mart.report import customer_report
 from guildmart.mart.storage import MART, RefreshCounts, customer_count, write_report
-from guildmart.operators.joins import lookup
 from guildmart.session import StageListener, concurrently, log_stage
 from guildmart.sources.scratch import materialize, scratch_scope
 from guildmart.sources.store import Draft, Snapshot, Store
@@ -59,15 +58,16 @@ def refresh_mart(
         return build_mart(spark, warehouse, mart, log, on_stage)
     star, load_log = Star.of(pinned), LoadLog(log_store(spark, mart, log))
     covered = load_log.covered_until(pinned)
-    newest = new_rows(star, covered).first().newest_stamp
-    if newest is None:
+    news = new_rows(star, covered).first()
+    if news.newest_stamp is None:
         return RefreshCounts(new=0, updated=0, removed=0, untouched=customer_count(draft))
 
     with scratch_scope():
-        counts = recompute_customers(draft, star, _affected_customers(pinned, star, covered))
+        affected = _with_removed_customers(changed_customers(star, covered, news), pinned, covered)
+        counts = recompute_customers(draft, star, affected)
     draft.commit()
     on_stage("mart")
-    load_log.advance(newest, pinned)
+    load_log.advance(news.newest_stamp, pinned)
     on_stage("log")
     logger.info("refreshed the mart up to %s: %s", load_log.mark, counts)
     return counts
@@ -91,13 +91,7 @@ def restore_mart(spark: SparkSession, warehouse: str, logged: str, mart: str, lo
 def recompute_customers(draft: Draft, star: Star, customer_ids: DataFrame) -> RefreshCounts:
     """Replace the report rows of some distinct customers from their full history."""
     customers = materialize(customer_ids)
-    history = Star(
-        facts=star.reusable(lookup(star.facts, customers, "customer_id", "semi")),
-        products=star.products,
-        craftsmen=star.craftsmen,
-        customers=star.customers.join(customers, "customer_id", "semi"),
-    )
-    return write_report(draft, customer_report(history), customers)
+    return write_report(draft, customer_report(star.of_customers(customers)), customers)
 
 
 def log_store(spark: SparkSession, mart: str, log: str | None = None) -> Store:
@@ -105,10 +99,9 @@ def log_store(spark: SparkSession, mart: str, log: str | None = None) -> Store:
     return Store(spark, log or f"{mart}/load_log")
 
 
-def _affected_customers(warehouse: Snapshot, star: Star, covered: datetime) -> DataFrame:
-    """Changed customers, and those that a repair folded into another and whose rows must go."""
-    changed = changed_customers(star, covered)
+def _with_removed_customers(changed: DataFrame, warehouse: Snapshot, covered: datetime) -> DataFrame:
+    """Add the customers that a repair folded into others, because their rows must go."""
     if REMOVED_IDS not in warehouse:
         return changed
     removed = warehouse.read(REMOVED_IDS).where(stamped_after(covered)).where("dimension = 'customer'")
-    return changed.union(removed.select("removed_id"))
+    return changed.union(removed.select("removed_id")).distinct()

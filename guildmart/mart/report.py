@@ -78,7 +78,7 @@ def craftsman_report(star: Star) -> DataFrame:
 def order_details(sold: DataFrame, star: Star, *further: str) -> DataFrame:
     """Sold facts of known customers, one row each, with everything that the report is computed from."""
     customers = star.customers.drop("load_dttm")
-    return lookup(sold, customers, "customer_id", "inner", skew_of=star.facts).select(
+    return lookup(sold, customers, "customer_id", "inner", keys_from=star.facts).select(
         "order_id",
         *customers.columns,
         "craftsman_id",
@@ -105,7 +105,7 @@ def report_changes(star: Star, mark: datetime) -> DataFrame:
     """
     is_old = F.col("load_dttm") <= instant(mark)
     buyers = measured(star.facts.where(~is_old).select("customer_id").distinct())
-    history = sold_facts(star.with_facts(lookup(star.facts, buyers, "customer_id", "semi")))
+    history = sold_facts(star.of_customers(buyers))
     values = {"order": "order_id", "price": "product_price", "category": "product_type", "craftsman": "craftsman_id"}
     old = {f"old_{name}": F.when(is_old, F.col(column)) for name, column in values.items()}
     new = {f"new_{name}": column for name, column in values.items()}

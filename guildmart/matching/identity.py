@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from guildmart.functions.columns import all_set, named, stacked
+from guildmart.functions.columns import all_set, named
 from guildmart.functions.text import normalised, normalised_or_null
 from guildmart.operators.graph import connected_components
 from guildmart.operators.joins import lookup, measured
@@ -44,7 +43,7 @@ def identity_clusters(customers: DataFrame, facts: DataFrame) -> DataFrame:
     """Each customer with the cluster of all rows linked to it through any chain, and the cluster's orders."""
     components = connected_components(_identity_links(customers)).toDF("customer_id", "component")
     orders = facts.groupBy("customer_id").count()
-    members = (
+    members = materialize(
         customers.select("customer_id")
         .join(components, "customer_id", "left")
         .selectExpr("customer_id", "coalesce(component, customer_id) AS cluster_id")

@@ -49,7 +49,8 @@ class LinkageModel:
         model = cls((expected_matches + 0.5) / (pairs.sum() + 1), mostly_equal, _level_shares(pairs))
         for _ in range(EM_STEPS):
             matches = pairs * model.probabilities()
-            model = cls((matches.sum() + 0.5) / (pairs.sum() + 1), _level_shares(matches), _level_shares(pairs - matches))
+            match_rate = (matches.sum() + 0.5) / (pairs.sum() + 1)
+            model = cls(match_rate, _level_shares(matches), _level_shares(pairs - matches))
         return model
 
     def field_weights(self) -> list[np.ndarray]:
@@ -157,5 +158,6 @@ def _pattern_counts(groups: DataFrame) -> tuple[np.ndarray, float]:
 
 def _level_shares(pairs: np.ndarray) -> list[np.ndarray]:
     """Per field, the share of pairs at each level, smoothed so that none is 0."""
-    counts = (np.moveaxis(pairs, axis, 0).reshape(pairs.shape[axis], -1).sum(axis=1) + 0.5 for axis in range(pairs.ndim))
+    fields = set(range(pairs.ndim))
+    counts = (pairs.sum(axis=tuple(fields - {field})) + 0.5 for field in sorted(fields))
     return [count / count.sum() for count in counts]

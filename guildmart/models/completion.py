@@ -31,9 +31,9 @@ def actual_days() -> Column:
 
 def fit_completion_model(model: Draft, facts: DataFrame, products: DataFrame, cutoff: date) -> None:
     """Learn from the orders finished before ``cutoff`` and write the effects to ``model``."""
-    finished = facts.withColumn("days", actual_days()).where(F.isnotnull("days") & (F.col("order_completion_date") < cutoff))
+    finished = facts.where(F.col("order_completion_date") < cutoff).withColumn("days", actual_days())
     figures = named(orders="count(*)", log_days="avg(log1p(days))")
-    cells = materialize(_with_category(finished, products).groupBy(*FACTORS).agg(*figures))
+    cells = materialize(_with_category(finished.dropna(subset=["days"]), products).groupBy(*FACTORS).agg(*figures))
     typical = cells.selectExpr("sum(orders * log_days) / sum(orders)").first()[0]
     model.properties["typical_log_days"] = typical or 0.0
     effect = named(effect=f"sum(orders * (log_days - expected)) / (sum(orders) + {PRIOR_ORDERS})")
@@ -44,8 +44,9 @@ def fit_completion_model(model: Draft, facts: DataFrame, products: DataFrame, cu
 
 def predict_completion(model: Snapshot, facts: DataFrame, products: DataFrame) -> DataFrame:
     """Each order's ``predicted_days`` beside its ``actual_days``; an unseen value has no effect."""
-    expected = _with_expectation(model, _with_category(facts, products), FACTORS)
-    return expected.select("order_id", *named(actual_days=actual_days(), predicted_days="greatest(expm1(expected), 0D)"))
+    orders = _with_category(facts, products).select("order_id", *FACTORS, actual_days().alias("actual_days"))
+    expected = _with_expectation(model, materialize(orders), FACTORS)
+    return expected.selectExpr("order_id", "actual_days", "greatest(expm1(expected), 0D) AS predicted_days")
 
 
 def _with_category(facts: DataFrame, products: DataFrame) -> DataFrame:
@@ -55,6 +56,6 @@ def _with_category(facts: DataFrame, products: DataFrame) -> DataFrame:
 def _with_expectation(model: Snapshot, orders: DataFrame, factors: tuple[str, ...]) -> DataFrame:
     rows = orders.withColumn("expected", F.lit(model.properties["typical_log_days"]))
     for factor in factors:
-        rows = lookup(rows, model.read(f"{factor}_effects"), factor, skew_of=orders)
+        rows = lookup(rows, model.read(f"{factor}_effects"), factor, keys_from=orders)
         rows = rows.withColumn("expected", F.expr("expected + coalesce(effect, 0)")).drop("effect")
     return rows

@@ -33,7 +33,7 @@ def recommend(facts: DataFrame, products: DataFrame, places: int) -> DataFrame:
     known = materialize(facts.select(*pair).distinct())
     charts = materialize(_charts(facts, products, known))
 
-    interests = lookup(known, charts, "craftsman_id", "inner").groupBy("customer_id", "chart").count()
+    interests = materialize(lookup(known, charts, "craftsman_id", "inner").groupBy("customer_id", "chart").count())
     walks = (
         interests.selectExpr("*", f"explode(sequence(0, count + {places} - 1, {STRETCH})) AS start")
         .repartition(shuffle_partitions(facts.sparkSession), "customer_id", "start")
@@ -48,11 +48,12 @@ def recommend(facts: DataFrame, products: DataFrame, places: int) -> DataFrame:
 def _charts(facts: DataFrame, products: DataFrame, known: DataFrame) -> DataFrame:
     """Each craftsman's ``place``, from 0, and ``share`` of customers on their charts."""
     typed = lookup(facts, products.select("product_id", "product_type"), "product_id")
-    craftsmen = known.groupBy("craftsman_id").count().join(favourites(typed, ["craftsman_id"], trade="product_type"), "craftsman_id")
+    trades = favourites(typed, ["craftsman_id"], trade="product_type")
+    craftsmen = known.groupBy("craftsman_id").count().join(trades, "craftsman_id")
     entries = craftsmen.selectExpr(
         "craftsman_id", "-count AS negated", f"explode(array({_OVERALL}, 'category ' || trade)) AS chart"
     )
     ordered = OrderedRows.of(entries.dropna(), ["chart"], ["negated", "craftsman_id"])
     totals = measured(ordered.rows.groupBy("chart").agg(*named(total="sum(negated)")))
-    placed = lookup(ordered.scan(place=SumBefore("1L")).rows, totals, "chart", skew_of=ordered.rows)
+    placed = lookup(ordered.scan(place=SumBefore("1L")).rows, totals, "chart", keys_from=ordered.rows)
     return placed.selectExpr("chart", "place", "craftsman_id", "negated / total AS share")

@@ -66,7 +66,7 @@ def _unspared_links(links: DataFrame, min_shared: int, big_basket: int) -> DataF
         "item", "baskets", "coalesce(spared, array()) AS spared", "coalesce(more_big, false) AS more_big"
     )
     return (
-        lookup(sized, items, "item", "inner", skew_of=links)
+        lookup(sized, items, "item", "inner", keys_from=links)
         .where("NOT array_contains(spared, basket)")
         .withColumn("tiles", F.expr(f"int(ceil(coalesce(items, 1) / {big_basket}))"))
     )

@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not _is_forest_of_stars(edges):
         hooked = lookup(edges, smallest_neighbours(edges, "low"), "low")
         hooked = hooked.selectExpr("high", "coalesce(smallest, low) AS low")
-        merged = lookup(hooked, smallest_neighbours(hooked, "high"), "high", skew_of=edges)
+        merged = lookup(hooked, smallest_neighbours(hooked, "high"), "high", keys_from=edges)
         edges = materialize(merged.selectExpr("if(low = smallest, high, low) AS high", "smallest AS low").distinct())
     return edges.selectExpr("high AS node", "low AS component")
 
@@ -76,8 +76,9 @@ def _flows(edges: DataFrame, nodes: DataFrame, even_scores: DataFrame, damping:
         f"{damping}D * weight / out_weight AS share",
         "0D AS base",
     )
-    dead_ends, targets = nodes.where("out_weight = 0").selectExpr("node AS to_node"), edges.selectExpr("target AS to_node")
-    into_pool = lookup(along_edges, dead_ends, "to_node", "semi", skew_of=targets)
+    dead_ends = nodes.where("out_weight = 0").selectExpr("node AS to_node")
+    targets = edges.selectExpr("target AS to_node")
+    into_pool = lookup(along_edges, dead_ends, "to_node", "semi", keys_from=targets)
     from_pool = even_scores.withColumnsRenamed({"node": "to_node", "is_pool": "to_pool"}).selectExpr(
         "0L AS node",
         "true AS is_pool",

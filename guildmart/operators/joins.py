@@ -38,14 +38,14 @@ def lookup(
     table: DataFrame,
     on: str | Sequence[str],
     how: str = "left",
-    skew_of: DataFrame | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be arbitrarily frequent, to a table with few rows per key.
 
     A table that passes the size check is broadcast. Otherwise the most frequent keys of ``rows``
     are spread over all tasks and only their table rows are copied to each. The keys are found in
-    a sample, which affects the balance and never the result; ``skew_of`` names a cheaper frame
-    with the same keys to sample instead.
+    a sample, which affects the balance and never the result. If ``rows`` is costly to compute,
+    ``keys_from`` names a cheaper frame to look at, which must hold all of its keys.
     """
     if how not in _ROW_PRESERVING_JOINS:
         raise ValueError(f"how must be one of {_ROW_PRESERVING_JOINS}, not {how!r}")
@@ -53,12 +53,29 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
 
-    keys = (rows if skew_of is None else skew_of).select(*key)
+    keys = (rows if keys_from is None else keys_from).select(*key)
     if fits_broadcast(keys):
         table = table.join(F.broadcast(keys.distinct()), key, "semi")
     return salted_join(rows, table, key, how, salts_by_frequency(keys))
 
 
+def unknown_keys(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The distinct non-null values of ``key`` that occur in ``rows`` and not in ``table``."""
+    known = table.select(key).transform(possible_matches(rows, [key]))
+    return measured(rows.select(key).dropna().distinct().join(known.distinct(), key, "anti"))
+
+
+def with_known_key(rows: DataFrame, table: DataFrame, key: str, keys_from: DataFrame) -> DataFrame:
+    """The rows whose ``key`` occurs in ``table``, for a reference that seldom dangles.
+
+    If the table's keys are too many to broadcast, the few unknown ones usually are not, so the rows
+    still need no shuffle. ``keys_from`` is as in :func:`lookup`.
+    """
+    if fits_broadcast(table.select(key)):
+        return rows.join(F.broadcast(table.select(key)), key, "semi")
+    return lookup(rows.dropna(subset=[key]), unknown_keys(keys_from, table, key), key, "anti", keys_from)
+
+
 def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, salts: Column) -> DataFrame:
     """A shuffle join that splits the ``rows`` of each key into as many parts as ``salts`` says.
 

@@ -165,7 +165,7 @@ def exact_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFram
     """
     histogram = _histogram(rows, group, value)
     sizes = measured(histogram.rows.groupBy(*group).agg(*named(size="sum(equal)")))
-    ranked = lookup(histogram.scan(below=SumBefore("equal")).rows, sizes, group, skew_of=histogram.rows)
+    ranked = lookup(histogram.scan(below=SumBefore("equal")).rows, sizes, group, keys_from=histogram.rows)
     lower, upper = (f"max(if(below <= {place} div 2, {value}, NULL))" for place in ("(size - 1)", "size"))
     return ranked.groupBy(*group).agg(*named(rows="max(size)", median=f"({lower} + {upper}) / 2", maximum=F.max(value)))
 

@@ -12,6 +12,8 @@ from itertools import accumulate, combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from guildmart.session import shuffle_partitions
+
 # Texts meet only if three quarters of them agree, so a common first name alone pairs nobody.
 SEGMENTS_PER_EDIT = 4
 
@@ -25,7 +27,9 @@ def within_edits(left: DataFrame, right: DataFrame, block: str, text: str, max_e
         raise ValueError(f"max_edits must be 1, 2 or 3, not {max_edits}")
 
     def texts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(block, F.col(text).alias(name)).dropna().distinct()
+        # Spark would size the tasks by the texts, not by the many signatures that they turn into.
+        distinct = rows.select(block, F.col(text).alias(name)).dropna().distinct()
+        return distinct.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(block, name))
 
     growths = product(range(-max_edits, max_edits + 1), repeat=max_edits)
     possible = [growth for growth in growths if sum(map(abs, growth)) <= max_edits]

@@ -15,7 +15,7 @@ from guildmart.session import concurrently
 from guildmart.sources.store import output_store, read_table, read_tables
 from guildmart.tables import CRAFTSMEN, CUSTOMERS, EXTRACT_TIME, PRODUCTS, SOURCE_CUSTOMERS, SOURCE_ORDERS
 from guildmart.warehouse.load import QUARANTINE
-from guildmart.warehouse.staging import of_known_accounts, read_source, unloadable_orders
+from guildmart.warehouse.staging import read_source, stage_source, unloadable_orders
 
 EXTRACT_DAY = EXTRACT_TIME.date()
 
@@ -73,13 +73,13 @@ def order_consistency_audit(spark: SparkSession, data: str) -> DataFrame:
 
 def source_rejects(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Quarantine the source orders that cannot become facts: unknown customer, or a null in a match key."""
-    return output_store(spark, output).publish(QUARANTINE, unloadable_orders(*read_source(spark, data)))
+    return output_store(spark, output).publish(QUARANTINE, unloadable_orders(stage_source(*read_source(spark, data))))
 
 
 def dimension_key_conflicts(spark: SparkSession, data: str) -> DataFrame:
     """Find natural keys for which one load offers several values, so that its merge has to choose."""
     orders, customers = read_source(spark, data)
-    loaded = of_known_accounts(orders, customers)
+    loaded = stage_source(orders, customers).orders_with_customer
     buyers = lookup(customers, orders.select("customer_id").distinct(), "customer_id", "semi")
     offers = {CRAFTSMEN: loaded, PRODUCTS: loaded, CUSTOMERS: buyers}
     return stacked(rules.conflicting_keys(rows, table) for table, rows in offers.items())

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from guildmart.functions.columns import named, stacked
 from guildmart.operators.joins import lookup, measured
 from guildmart.operators.ranking import top_per_group
+from guildmart.sources.scratch import materialize
 from guildmart.tables import SOURCE_CUSTOMERS, SOURCE_ORDERS, Table
 
 
@@ -46,7 +47,8 @@ def duplicate_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     keyed = rows.withColumn("_key", F.struct(*key))
     counts = keyed.groupBy(*key).agg(*named(duplicate_count="count(*)")).where("duplicate_count > 1")
     repeated = measured(counts.select(F.struct(*key).alias("_key"), "duplicate_count"))
-    found = lookup(keyed, repeated, "_key", "inner").withColumn("_origin", F.spark_partition_id())
+    # A sort reads its input twice, so the few duplicates are stored first.
+    found = materialize(lookup(keyed, repeated, "_key", "inner").withColumn("_origin", F.spark_partition_id()))
     return found.orderBy(*key, "_origin").drop("_key", "_origin")
 
 

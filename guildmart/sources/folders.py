@@ -22,12 +22,14 @@ class TableFolders(NamedTuple):
     """Where a table's rows lie, oldest folder first.
 
     Without a ``key``, later folders add rows. With one, the last change that names a key decides
-    that key's rows; ``changes_made`` numbers the changes.
+    that key's rows; ``changes_made`` numbers the changes. New files are sorted by ``clustered_by``,
+    so that a filter on its range skips most of their pages.
     """
 
     schema: str
     paths: Sequence[str] = ()
     key: Sequence[str] = ()
+    clustered_by: str | None = None
     changes_made: int = 0
 
     @property

@@ -111,10 +111,10 @@ class Snapshot:
             raise LookupError(f"{self.store.location} holds no table {name}")
         return self.tables[name].read(self.store.spark)
 
-    def read_for(self, name: str, batch: DataFrame, on: Sequence[str], clustered_by: str | None = None) -> DataFrame:
+    def read_for(self, name: str, batch: DataFrame, on: Sequence[str]) -> DataFrame:
         """A part of a table that includes every row which matches ``batch``; see :func:`possible_matches`."""
         table = self.tables[name]
-        wanted = possible_matches(batch, on, clustered_by)
+        wanted = possible_matches(batch, on, table.clustered_by if table.clustered_by in on else None)
         return table.read(self.store.spark, wanted, wanted if set(on) <= set(table.key) else everything)
 
     def holds(self, table: Table) -> bool:
@@ -126,8 +126,8 @@ class Snapshot:
         return self.locate(table).read(self.store.spark)
 
     def locate(self, table: Table) -> TableFolders:
-        plain = TableFolders(table.schema, [f"{self.store.location}/{table.name}.parquet"])
-        return self.tables.get(table.name, plain)
+        plain = f"{self.store.location}/{table.name}.parquet"
+        return self.tables.get(table.name, TableFolders(table.schema, [plain], clustered_by=table.clustered_by))
 
 
 class Draft(Snapshot):
@@ -138,35 +138,42 @@ class Draft(Snapshot):
 
     def create(self, table: Table) -> None:
         """Make a table empty."""
-        self.tables[table.name] = TableFolders(table.schema)
+        self.tables[table.name] = TableFolders(table.schema, clustered_by=table.clustered_by)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, clustered_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table."""
-        self.tables[name] = TableFolders(_schema_of(rows), [self._write(name, rows)])
+        folder = self._write(name, rows, clustered_by)
+        self.tables[name] = TableFolders(_schema_of(rows), [folder], clustered_by=clustered_by)
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, clustered_by: str | None = None) -> DataFrame:
         """Add rows to a table that has no key."""
-        return self.upsert(name, rows, key=())
-
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], remove: DataFrame | None = None) -> DataFrame:
+        return self.upsert(name, rows, key=(), clustered_by=clustered_by)
+
+    def upsert(
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        remove: DataFrame | None = None,
+        clustered_by: str | None = None,
+    ) -> DataFrame:
         """Drop the stored rows whose key occurs in ``rows`` or in ``remove``, then add ``rows``."""
         if name not in self or not self.tables[name].paths:
-            return self.replace(name, rows)
+            return self.replace(name, rows, clustered_by)
         table = self.tables[name]
         if len(table.paths) > 1 and list(table.key) != list(key):
             raise ValueError(f"{name} was written with key {list(table.key)}, not {list(key)}")
-        table = table._replace(key=key)
-        table = table.with_folder(self._write(name, table.as_next_change(rows, remove) if key else rows))
-        self.tables[name] = table
+        table = table._replace(key=key, clustered_by=clustered_by)
+        change = table.as_next_change(rows, remove) if key else rows
+        self.tables[name] = table = table.with_folder(self._write(name, change, clustered_by))
         if len(table.paths) > MAX_FOLDERS:
             self._tidy(name)
         return table.last_written(self.store.spark)
 
     def compact(self, name: str) -> None:
         """Rewrite a table as one folder of plain Parquet."""
-        if len(self.tables[name].paths) > 1:
-            self.replace(name, self.read(name))
+        self.replace(name, self.read(name), self.tables[name].clustered_by)
 
     def settle(self, name: str) -> None:
         """Compact a table whose changed keys are too many to broadcast, or every reader would shuffle it."""
@@ -201,9 +208,9 @@ class Draft(Snapshot):
         self.version += 1
         logger.info("published version %d of %s", self.version, self.store.location)
 
-    def _write(self, name: str, rows: DataFrame) -> str:
+    def _write(self, name: str, rows: DataFrame, clustered_by: str | None) -> str:
         folder = self.new_folder(name)
-        rows.write.parquet(folder)
+        (rows.sortWithinPartitions(clustered_by) if clustered_by else rows).write.parquet(folder)
         return folder
 
     def _tidy(self, name: str) -> None:
@@ -213,7 +220,8 @@ class Draft(Snapshot):
         if sum(later_sizes) > base_size:
             self.compact(name)
         else:
-            self.tables[name] = table._replace(paths=[table.paths[0], self._write(name, table.later_rows(spark))])
+            later = self._write(name, table.later_rows(spark), table.clustered_by)
+            self.tables[name] = table._replace(paths=[table.paths[0], later])
 
 
 def output_store(spark: SparkSession, location: str | None) -> Store:

@@ -80,7 +80,8 @@ class Consumer(ABC):
             self.start(landing).awaitTermination()
         else:
             folder = f"{self.store.location}/_streams/{self.name}/replay"
-            for landed in recorded_deliveries(self.spark, recording, self.feeds, self.arrival_column, folder, deliveries):
+            replay = recorded_deliveries(self.spark, recording, self.feeds, self.arrival_column, folder, deliveries)
+            for landed in replay:
                 self.start(landed).awaitTermination()
 
         tables = self.store.draft()
@@ -96,7 +97,8 @@ class Consumer(ABC):
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
         draft = self.store.draft()
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        progress = draft.properties.setdefault(self.name, {"query": query_id, "batch": -1, "started_from": draft.version})
+        unstarted = {"query": query_id, "batch": -1, "started_from": draft.version}
+        progress = draft.properties.setdefault(self.name, unstarted)
         if progress["query"] != query_id:
             raise RuntimeError(f"{self.store.location} was fed from another checkpoint; batch numbers don't compare")
 

@@ -33,7 +33,7 @@ class CustomerMonths(Consumer):
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
         key = ["customer_id", "month"]
-        moves = signed_states(fold_states(draft, self.LINES, batch, LINE_KEY, "max(state)", "order_id"))
+        moves = signed_states(fold_states(draft, self.LINES, batch, LINE_KEY, "max(state)", clustered_by="order_id"))
         amounts = moves.where(all_set(key)).selectExpr(
             *key,
             "bigint(sign) AS count_order",
@@ -41,11 +41,12 @@ class CustomerMonths(Consumer):
             "CAST(sign * product_price AS decimal(28,2)) AS turnover",
             *(f"if({condition}, sign, 0L) AS {counter}" for counter, condition in STATUS_COUNTERS.items()),
         )
-        add_to_totals(draft, self.name, amounts, key)
+        add_to_totals(draft, self.name, amounts, key, clustered_by="month")
 
     def result(self, snapshot: Snapshot) -> DataFrame:
         months = snapshot.read(self.name).where("count_order > 0")
-        return months.withColumn("customer_money", F.expr("CAST(if(priced > 0, turnover, NULL) AS decimal(15,2))")).select(
+        money = F.expr("CAST(if(priced > 0, turnover, NULL) AS decimal(15,2))")
+        return months.withColumn("customer_money", money).select(
             "customer_id",
             month_label("month").alias("report_period"),
             "count_order",
@@ -66,14 +67,14 @@ class DailyStatusCounts(Consumer):
         return feed.where(all_set(LINE_KEY)).selectExpr(*self.CHANGE_KEY, f"struct({IS_LATE} AS is_late) AS state")
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
-        changed = fold_states(draft, self.CHANGES, batch, self.CHANGE_KEY, "min(state)", "changed_at")
+        changed = fold_states(draft, self.CHANGES, batch, self.CHANGE_KEY, "min(state)", clustered_by="changed_at")
         amounts = signed_states(changed).selectExpr(
             "date(changed_at) AS change_day",
             "order_status",
             "bigint(sign) AS changes",
             "if(is_late, sign, 0L) AS late_changes",
         )
-        add_to_totals(draft, self.name, amounts, ["change_day", "order_status"])
+        add_to_totals(draft, self.name, amounts, ["change_day", "order_status"], clustered_by="change_day")
 
     def result(self, snapshot: Snapshot) -> DataFrame:
         return snapshot.read(self.name)
@@ -100,10 +101,12 @@ class PopularCraftsmen(Consumer):
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
         all_windows = "sort_array(array_distinct(flatten(collect_set(state))))"
-        lines = fold_states(draft, self.LINES, batch, [*LINE_KEY, "craftsman_id"], all_windows, "order_id")
+        line = [*LINE_KEY, "craftsman_id"]
+        lines = fold_states(draft, self.LINES, batch, line, all_windows, clustered_by="order_id")
         entered = "explode(array_except(state, coalesce(previous, array()))) AS window_start"
         key = ["window_start", "craftsman_id"]
-        contenders = add_to_totals(draft, self.COUNTS, lines.selectExpr(entered, "craftsman_id", "1L AS new_lines"), key)
+        entries = lines.selectExpr(entered, "craftsman_id", "1L AS new_lines")
+        contenders = add_to_totals(draft, self.COUNTS, entries, key, clustered_by="window_start")
         if self.name in draft:
             both = contenders.unionByName(draft.read(self.name).drop("position"))
             contenders = both.groupBy(*key).agg(*named(new_lines="max(new_lines)"))
@@ -142,7 +145,7 @@ class FeedChecks(Consumer):
         unloadable = rows.select(*ORDER_FEED.columns, first_label(fatal).alias("reason")).where("reason IS NOT NULL")
         concurrently(
             self.spark,
-            lambda: add_to_totals(draft, self.name, amounts, ["received_day"]),
+            lambda: add_to_totals(draft, self.name, amounts, ["received_day"], clustered_by="received_day"),
             lambda: draft.append(self.QUARANTINE, unloadable),
         )
 

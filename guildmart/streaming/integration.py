@@ -68,7 +68,8 @@ class FeedsToMart(Consumer):
             orders = orders.unionByName(retried)
 
         new_buyers = self._choose_buyers(draft, orders)
-        buyers = draft.read(self.BUYERS).select(*_ORDER_DAY, *(f"state.version.{key}" for key in CUSTOMERS.natural_key))
+        buyer_key = (f"state.version.{column}" for column in CUSTOMERS.natural_key)
+        buyers = draft.read_for(self.BUYERS, orders, _ORDER_DAY).select(*_ORDER_DAY, *buyer_key)
         staged, has_buyer = materialize(lookup(orders, buyers, _ORDER_DAY)), all_set(CUSTOMERS.natural_key)
         ready, waiting = staged.where(has_buyer), staged.where(~has_buyer).select(*ORDER_FEED.columns)
         customers = edits.select("version.*").union(new_buyers.select("state.version.*"))
@@ -99,7 +100,8 @@ class FeedsToMart(Consumer):
         ]
         days = stacked(entries).groupBy(*_ORDER_DAY).agg(*named(version="max(version)", has_orders="max(has_orders)"))
         account = Window.partitionBy("customer_id")
-        version = F.coalesce(F.max("version").over(account.orderBy("order_created_date")), F.min("version").over(account))
+        of_that_day = F.max("version").over(account.orderBy("order_created_date"))
+        version = F.coalesce(of_that_day, F.min("version").over(account))
         chosen = days.withColumn("version", version).where("has_orders AND version IS NOT NULL")
         choices = chosen.selectExpr(*_ORDER_DAY, f"struct({draft.version} AS chosen_in, version) AS state")
-        return fold_states(draft, self.BUYERS, choices, _ORDER_DAY, "min(state)", "order_created_date")
+        return fold_states(draft, self.BUYERS, choices, _ORDER_DAY, "min(state)", clustered_by="order_created_date")

@@ -7,12 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from guildmart.functions.columns import all_set, named, stacked
+from guildmart.functions.columns import all_set, first_label, named, stacked
 from guildmart.functions.dates import instant
 from guildmart.operators.joins import lookup, measured
 from guildmart.operators.ordered import as_of
 from guildmart.sources.store import Draft, Snapshot, Store
 from guildmart.streaming.consumer import Consumer
+from guildmart.streaming.state import rows_since
 from guildmart.tables import CHANGE_ORDER, CUSTOMER_FEED, LINE_KEY, ORDER_FEED, SOURCE_CUSTOMERS, SOURCE_ORDERS
 from guildmart.warehouse.staging import accounts
 
@@ -32,8 +33,8 @@ class OrderChanges(Consumer):
     def apply(self, draft: Draft, batch: DataFrame) -> None:
         fresh = batch.distinct()
         if self.name in draft:
-            fresh = fresh.subtract(draft.read_for(self.name, batch, ["changed_at", *LINE_KEY], "changed_at"))
-        draft.append(self.name, fresh)
+            fresh = fresh.subtract(draft.read_for(self.name, batch, ["changed_at", *LINE_KEY]))
+        draft.append(self.name, fresh, clustered_by="changed_at")
 
     def result(self, snapshot: Snapshot) -> DataFrame:
         return snapshot.read(self.name)
@@ -102,7 +103,8 @@ class OverdueOrders(Consumer):
             "closed_at",
         )
         deadline = F.col("deadline")
-        revised = draft.upsert(self.DEADLINES, lines, LINE_KEY).where(deadline <= instant(before))
+        written = draft.upsert(self.DEADLINES, lines, LINE_KEY, clustered_by="deadline")
+        revised = written.where(deadline <= instant(before))
         newly_due = draft.read(self.DEADLINES).where((deadline > instant(before)) & (deadline <= instant(now)))
         overdue = revised.union(newly_due).where("closed_at IS NULL OR closed_at > deadline")
         draft.upsert(self.name, overdue, LINE_KEY, remove=revised)
@@ -138,19 +140,19 @@ class OrdersWithCustomer(Consumer):
         edits = draft.append(self.VERSIONS, edits)
         orders = batch.where("version IS NULL").select(*self.ORDER_COLUMNS)
         if self.name in draft:
-            earliest = edits.groupBy("customer_id").agg(*named(edited_at="min(changed_at)"))
-            recent = draft.read(self.name).where(F.col("changed_at") >= edits.select(F.min("changed_at")).scalar())
-            outdated = lookup(recent, earliest, "customer_id", "inner").where("changed_at >= edited_at")
-            orders = orders.union(outdated.select(*self.ORDER_COLUMNS))
+            edited = edits.selectExpr("customer_id", "changed_at AS moment")
+            staged_before = draft.read(self.name).select(*self.ORDER_COLUMNS)
+            orders = orders.unionByName(rows_since(edited, staged_before, "changed_at"))
 
         versions = draft.read_for(self.VERSIONS, batch, ["customer_id"])
         dated = as_of(orders, versions, "customer_id", *CHANGE_ORDER, "version")
-        staged = lookup(dated, self.extract, "customer_id", skew_of=orders).selectExpr(
-            *self.ORDER_COLUMNS,
-            "coalesce(version, extracted) AS customer",
-            "CASE WHEN version IS NOT NULL THEN 'feed' WHEN extracted IS NOT NULL THEN 'extract' ELSE 'none' END origin",
+        origin = first_label({"feed": "version IS NOT NULL", "extract": "extracted IS NOT NULL", "none": "true"})
+        staged = (
+            lookup(dated, self.extract, "customer_id", keys_from=orders)
+            .withColumn("customer", F.coalesce("version", "extracted"))
+            .select(*self.ORDER_COLUMNS, "customer.*", origin.alias("origin"))
         )
-        draft.upsert(self.name, staged.select(*self.ORDER_COLUMNS, "customer.*", "origin"), ["feed_seq"])
+        draft.upsert(self.name, staged, ["feed_seq"], clustered_by="changed_at")
 
     def result(self, snapshot: Snapshot) -> DataFrame:
         return snapshot.read(self.name)

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from guildmart.functions.columns import all_set, named, stacked
+from guildmart.functions.columns import all_set, named
 from guildmart.functions.dates import seconds_between
 from guildmart.functions.money import total_money
-from guildmart.operators.joins import lookup, measured
+from guildmart.operators.joins import lookup
 from guildmart.sources.store import Draft, Snapshot, Store
 from guildmart.streaming.consumer import Consumer
-from guildmart.streaming.state import fold_states
+from guildmart.streaming.state import fold_states, rows_since
 from guildmart.tables import LINE_KEY
 
 
@@ -53,20 +53,17 @@ class CustomerSessions(Consumer):
         return created.selectExpr(*self.EVENT_KEY, "struct(product_price) AS state")
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
-        events, reopened = fold_states(draft, self.EVENTS, batch, self.EVENT_KEY, "max(state)", "changed_at"), None
+        events = fold_states(draft, self.EVENTS, batch, self.EVENT_KEY, "max(state)", clustered_by="changed_at")
+        reopened = None
         if self.name in draft:
             fresh = events.selectExpr("customer_id", "changed_at AS moment")
-            stored = lookup(draft.read(self.name), _earliest(fresh), "customer_id", "inner")
-            reopened = stored.where(f"session_end + INTERVAL {self.pause_minutes} MINUTES >= moment")
-            resumed = measured(_earliest(stacked([fresh, reopened.selectExpr("customer_id", "session_start AS moment")])))
-            recent = draft.read(self.EVENTS).where(F.col("changed_at") >= resumed.select(F.min("moment")).scalar())
-            events = lookup(recent, resumed, "customer_id", "inner").where("changed_at >= moment")
+            within_reach = fresh.withColumn("moment", F.expr(f"moment - INTERVAL {self.pause_minutes} MINUTES"))
+            reopened = rows_since(within_reach, draft.read(self.name), "session_end")
+            starts = reopened.selectExpr("customer_id", "session_start AS moment")
+            events = rows_since(fresh.union(starts), draft.read(self.EVENTS), "changed_at")
         regrouped = sessions(events.select(*self.EVENT_KEY, "state.product_price"), self.pause_minutes)
-        draft.upsert(self.name, regrouped, ["customer_id", "session_start"], remove=reopened)
+        key = ["customer_id", "session_start"]
+        draft.upsert(self.name, regrouped, key, remove=reopened, clustered_by="session_end")
 
     def result(self, snapshot: Snapshot) -> DataFrame:
         return snapshot.read(self.name)
-
-
-def _earliest(moments: DataFrame) -> DataFrame:
-    return moments.groupBy("customer_id").agg(*named(moment="min(moment)"))

@@ -2,6 +2,7 @@
 
 A streaming aggregation tells a key's new value but not its old one, which is needed to correct a
 total. These helpers read both from the store and write only the keys that a batch changes.
+``clustered_by`` names a never-null key column that grows with time, by which a batch skips old state.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guildmart.functions.columns import named, stacked
+from guildmart.operators.joins import lookup
+from guildmart.sources.scratch import materialize
 from guildmart.sources.store import Draft
 
 
@@ -25,10 +28,9 @@ def fold_states(
     """
     states = rows.selectExpr(*key, "state", "false AS is_stored")
     if table in draft:
-        stored = draft.read_for(table, rows, key, clustered_by)
-        states = states.union(stored.selectExpr(*key, "state", "true"))
+        states = states.union(draft.read_for(table, rows, key).selectExpr(*key, "state", "true AS is_stored"))
     folded = states.groupBy(*key).agg(*named(state=combine, previous="max(state) FILTER (WHERE is_stored)"))
-    return draft.upsert(table, folded.where("NOT state <=> previous"), key)
+    return draft.upsert(table, folded.where("NOT state <=> previous"), key, clustered_by=clustered_by)
 
 
 def signed_states(changed: DataFrame) -> DataFrame:
@@ -38,11 +40,18 @@ def signed_states(changed: DataFrame) -> DataFrame:
     return both.where("fields IS NOT NULL").select(*key, "sign", "fields.*")
 
 
-def add_to_totals(draft: Draft, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def add_to_totals(draft: Draft, table: str, rows: DataFrame, key: Sequence[str], clustered_by: str) -> DataFrame:
     """Add the other columns of ``rows`` to the stored totals of their key, and return the new totals."""
     sums = [F.sum(column).cast(kind).alias(column) for column, kind in rows.dtypes if column not in key]
     parts = [rows.selectExpr("*", "true AS is_touched")]
     if table in draft:
         parts.append(draft.read_for(table, rows, key))
     totals = stacked(parts).groupBy(*key).agg(*sums, *named(is_touched="bool_or(is_touched)"))
-    return draft.upsert(table, totals.where("is_touched").drop("is_touched"), key)
+    return draft.upsert(table, totals.where("is_touched").drop("is_touched"), key, clustered_by=clustered_by)
+
+
+def rows_since(moments: DataFrame, stored: DataFrame, time: str) -> DataFrame:
+    """The stored rows that a batch reopens: each customer's, from their earliest ``moment`` on."""
+    earliest = moments.groupBy("customer_id").agg(*named(moment="min(moment)"))
+    recent = stored.where(F.col(time) >= moments.select(F.min("moment")).scalar())
+    return materialize(lookup(recent, earliest, "customer_id", "inner").where(f"{time} >= moment").drop("moment"))

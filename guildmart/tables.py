@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 # When the source was extracted: the default load stamp, and the day on which ages are judged.
@@ -12,10 +12,14 @@ EXTRACT_TIME = datetime(2026, 1, 1)
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A named table and the Spark SQL type of each of its columns."""
+    """A named table and the Spark SQL type of each of its columns.
+
+    ``clustered_by`` is a column that grows from load to load, by which a merge can skip old rows.
+    """
 
     name: str
     types: Mapping[str, str]
+    clustered_by: str | None = field(default=None, kw_only=True)
 
     @property
     def columns(self) -> list[str]:
@@ -32,13 +36,11 @@ class WarehouseTable(Table):
 
     Source ids mean nothing in the warehouse: rows meet through ``natural_key``, and a match
     takes the source's ``overwritten`` columns. The first column is the id the warehouse assigns.
-    ``clustered_by`` is a key column that grows from load to load, by which a merge can skip files.
     """
 
     entity: str
     natural_key: tuple[str, ...]
     overwritten: tuple[str, ...]
-    clustered_by: str | None = None
 
     @property
     def id_column(self) -> str:

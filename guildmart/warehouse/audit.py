@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from guildmart.functions.columns import all_set, named, stacked
 from guildmart.functions.dates import month_label, month_number
 from guildmart.functions.money import total_money
-from guildmart.operators.joins import lookup, measured
+from guildmart.operators.joins import lookup, measured, unknown_keys
 from guildmart.tables import CRAFTSMEN, CUSTOMERS, DIMENSIONS, FACTS, PRODUCTS, WAREHOUSE_TABLES, WarehouseTable
 from guildmart.warehouse.staging import key_columns, resolved_orders, with_warehouse_ids
 from guildmart.warehouse.star import Star
@@ -37,8 +37,8 @@ def integrity_findings(star: Star) -> DataFrame:
         findings.append(finding(keyless, table, "null_key"))
         findings.append(finding(rows_with_repeated_key(star.rows(table), table), table, "repeated_key"))
     for table in DIMENSIONS:
-        references = star.facts.select("order_id", table.id_column).dropna()
-        dangling = lookup(references, star.rows(table).select(table.id_column), table.id_column, "anti")
+        missing_ids = unknown_keys(star.facts, star.rows(table), table.id_column)
+        dangling = lookup(star.facts, missing_ids, table.id_column, "semi")
         findings.append(finding(dangling.select("order_id"), FACTS, f"missing_{table.entity}"))
     return stacked(findings).select("table_name", "row_id", "rule", "first_row_id")
 
@@ -72,7 +72,7 @@ def with_link_counts(links: DataFrame) -> DataFrame:
     per_source = links.groupBy(*source).agg(*named(warehouse_ids="count(warehouse_id)"))
     per_warehouse = links.groupBy(*warehouse).agg(*named(source_ids="count(*)"))
     kept = lookup(links, per_source, source).where("warehouse_id IS NOT NULL OR warehouse_ids = 0")
-    return lookup(kept, per_warehouse, warehouse, skew_of=links).selectExpr(
+    return lookup(kept, per_warehouse, warehouse, keys_from=links).selectExpr(
         *source, "warehouse_id", "warehouse_ids", "coalesce(source_ids, 0) AS source_ids"
     )
 
@@ -108,7 +108,8 @@ def _identified_orders(orders: DataFrame, customers: DataFrame, star: Star) -> D
     """The resolved source orders that have a day and no null in their natural keys."""
     complete = orders.where(all_set([*PRODUCTS.natural_key, *CRAFTSMEN.natural_key, "order_created_date"]))
     is_new_customer = all_set(f"unmatched_customer.{column}" for column in CUSTOMERS.natural_key)
-    return resolved_orders(complete, customers, star.dimensions()).where(F.isnotnull("dwh_customer_id") | is_new_customer)
+    resolved = resolved_orders(complete, customers, star.dimensions())
+    return resolved.where(F.isnotnull("dwh_customer_id") | is_new_customer)
 
 
 def _identified_facts(star: Star) -> DataFrame:
@@ -117,5 +118,5 @@ def _identified_facts(star: Star) -> DataFrame:
     for table, rows in star.dimensions().items():
         kept = [table.id_column, f"dwh_{table.id_column}", *(["product_price"] if table is PRODUCTS else [])]
         smallest = measured(with_warehouse_ids(rows, {table: rows}).select(*kept).dropna())
-        facts = lookup(facts, smallest, table.id_column, "inner", skew_of=star.facts)
+        facts = lookup(facts, smallest, table.id_column, "inner", keys_from=star.facts)
     return facts

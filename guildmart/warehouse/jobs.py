@@ -34,7 +34,7 @@ from guildmart.tables import (
 from guildmart.warehouse import audit, staging
 from guildmart.warehouse.load import load_source, merge_dimension, merge_facts
 from guildmart.warehouse.repair import repair_warehouse
-from guildmart.warehouse.staging import read_source
+from guildmart.warehouse.staging import read_source, stage_source
 from guildmart.warehouse.star import Star, read_star
 from guildmart.warehouse.writer import WarehouseWriter, branch_warehouse, high_water
 
@@ -62,12 +62,12 @@ def resolve_fact_keys(spark: SparkSession, data: str) -> DataFrame:
 def assign_dimension_ids(spark: SparkSession, data: str) -> DataFrame:
     """The natural keys that a load would bring for the first time, and the ids it would give them."""
     snapshot = Store(spark, data).snapshot()
-    orders, customers = read_source(spark, data)
+    source = stage_source(*read_source(spark, data))
 
     def new_keys(table: WarehouseTable) -> DataFrame:
         key = list(table.natural_key)
         known = snapshot.read_declared(table).select(*key).distinct()
-        offered = staging.dimension_offers(orders, customers, table).select(*key).dropna().distinct()
+        offered = staging.dimension_offers(source, table).select(*key).dropna().distinct()
         return materialize(offered.join(known, key, "anti"))
 
     last_ids, *fresh = concurrently(
@@ -116,10 +116,10 @@ def upsert_order_facts(
 
 def merge_conflict_losers(spark: SparkSession, data: str) -> DataFrame:
     """Preview the addresses, birthdays and categories that a load would discard, each beside the kept one."""
-    orders, customers = read_source(spark, data)
+    source = stage_source(*read_source(spark, data))
 
     def discarded(table: WarehouseTable) -> DataFrame:
-        return audit.discarded_values(materialize(staging.dimension_offers(orders, customers, table)), table)
+        return audit.discarded_values(materialize(staging.dimension_offers(source, table)), table)
 
     return stacked(concurrently(spark, *(partial(discarded, table) for table in DIMENSIONS)))
 
@@ -138,7 +138,7 @@ def warehouse_load(
     star = Star.of(store.snapshot())
     rows = star.facts
     for table in reversed(DIMENSIONS):
-        rows = lookup(rows, star.rows(table).drop("load_dttm"), table.id_column, skew_of=star.facts)
+        rows = lookup(rows, star.rows(table).drop("load_dttm"), table.id_column, keys_from=star.facts)
     return rows.select(
         F.when(F.col("order_id") <= last_prior_id, F.col("order_id")).alias("prior_order_id"),
         "order_created_date",
@@ -179,7 +179,7 @@ def _upsert_dimension(store: Store, table: WarehouseTable, source: str, stamp: d
     writer, offers = concurrently(
         store.spark,
         lambda: WarehouseWriter(store.draft(), stamp),
-        lambda: materialize(staging.dimension_offers(*read_source(store.spark, source), table)),
+        lambda: materialize(staging.dimension_offers(stage_source(*read_source(store.spark, source)), table)),
     )
     before = writer.draft.read(table.name)
     merge_dimension(writer, table, offers)

@@ -10,8 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from guildmart.functions.columns import all_set
 from guildmart.session import StageListener, concurrently, log_stage
 from guildmart.sources.scratch import materialize, scratch_scope
+from guildmart.sources.store import Draft
 from guildmart.tables import DIMENSIONS, FACTS, WarehouseTable
-from guildmart.warehouse.staging import dimension_offers, fact_offers, read_source, resolved_orders, unloadable_orders
+from guildmart.warehouse.staging import (
+    StagedSource,
+    dimension_offers,
+    fact_offers,
+    read_source,
+    resolved_orders,
+    stage_source,
+    unloadable_orders,
+)
 from guildmart.warehouse.writer import MergeCounts, WarehouseWriter, open_warehouse
 
 QUARANTINE = "unloadable_orders"
@@ -28,26 +37,11 @@ def load_source(
     """
     store = open_warehouse(spark, warehouse)
     orders, customers = read_source(spark, source)
-    counts = {}
-
-    def load_dimension(writer: WarehouseWriter, table: WarehouseTable) -> None:
-        counts[table.name] = merge_dimension(writer, table, materialize(dimension_offers(orders, customers, table)))
-
     with scratch_scope():
-        writer = WarehouseWriter(store.draft(), stamp)
-        concurrently(
-            spark,
-            *(partial(load_dimension, writer, table) for table in DIMENSIONS),
-            lambda: writer.draft.replace(QUARANTINE, unloadable_orders(orders, customers)),
-        )
-        writer.draft.commit()
+        counts = _load_dimensions(store.draft(), stage_source(orders, customers), stamp)
     on_stage("dimensions")
-
     with scratch_scope():
-        writer = WarehouseWriter(store.draft(), stamp)
-        offers = fact_offers(resolved_orders(orders, customers, writer.dimensions()))
-        counts[FACTS.name] = merge_facts(writer, materialize(offers.where(all_set(FACTS.natural_key))))
-        writer.draft.commit()
+        counts[FACTS.name] = _load_facts(store.draft(), orders, customers, stamp)
     on_stage("facts")
     return counts
 
@@ -60,3 +54,29 @@ def merge_dimension(writer: WarehouseWriter, table: WarehouseTable, offers: Data
 def merge_facts(writer: WarehouseWriter, offers: DataFrame) -> MergeCounts:
     """Merge resolved orders. The fact key omits the order id, so the greatest of colliding orders wins."""
     return writer.merge(FACTS, offers, recency=["source_order_id"])
+
+
+def _load_dimensions(draft: Draft, staged: StagedSource, stamp: datetime) -> dict[str, MergeCounts]:
+    def offers_for(table: WarehouseTable) -> DataFrame:
+        return materialize(dimension_offers(staged, table))
+
+    spark = draft.store.spark
+    writer, _, *offers = concurrently(
+        spark,
+        partial(WarehouseWriter, draft, stamp),
+        lambda: draft.replace(QUARANTINE, unloadable_orders(staged)),
+        *(partial(offers_for, table) for table in DIMENSIONS),
+    )
+    merges = (partial(merge_dimension, writer, *pair) for pair in zip(DIMENSIONS, offers, strict=True))
+    counts = concurrently(spark, *merges)
+    draft.commit()
+    return {table.name: merged for table, merged in zip(DIMENSIONS, counts, strict=True)}
+
+
+def _load_facts(draft: Draft, orders: DataFrame, customers: DataFrame, stamp: datetime) -> MergeCounts:
+    writer = WarehouseWriter(draft, stamp)
+    offers = fact_offers(resolved_orders(orders, customers, writer.dimensions()))
+    # The orders that are still unresolved are those in the quarantine.
+    counts = merge_facts(writer, materialize(offers.where(all_set(FACTS.natural_key))))
+    draft.commit()
+    return counts

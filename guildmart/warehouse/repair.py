@@ -13,7 +13,7 @@ from guildmart.functions.dates import instant
 from guildmart.operators.joins import lookup
 from guildmart.session import concurrently
 from guildmart.sources.scratch import scratch_scope
-from guildmart.tables import DIMENSIONS, FACTS, WarehouseTable
+from guildmart.tables import DIMENSIONS, FACTS, WAREHOUSE_TABLES, WarehouseTable
 from guildmart.warehouse.audit import rows_with_repeated_key
 from guildmart.warehouse.star import Star
 from guildmart.warehouse.writer import WarehouseWriter, open_warehouse
@@ -42,6 +42,7 @@ def repair_warehouse(spark: SparkSession, warehouse: str, stamp: datetime) -> Da
         draft.upsert(table.name, star.rows(table).limit(0), [table.id_column], remove=_survivors(removed, table))
 
     concurrently(spark, partial(writer.write, FACTS, moved), *(partial(shrink, table) for table in DIMENSIONS))
+    concurrently(spark, *(partial(draft.settle, table.name) for table in WAREHOUSE_TABLES))
     draft.commit()
     ids = [table.id_column for table in DIMENSIONS]
     return moved.selectExpr("order_id", *(side for name in ids for side in (f"old_{name}", f"{name} AS new_{name}")))
@@ -62,7 +63,7 @@ def repointed_facts(facts: DataFrame, removed: DataFrame) -> DataFrame:
     rows = facts
     for table in DIMENSIONS:
         name = table.id_column
-        rows = lookup(rows, _survivors(removed, table), name, skew_of=facts)
+        rows = lookup(rows, _survivors(removed, table), name, keys_from=facts)
         rows = rows.withColumns({f"old_{name}": F.col(name), name: F.coalesce("surviving_id", name)})
         rows = rows.drop("surviving_id")
     return rows.where(" OR ".join(f"{table.id_column} != old_{table.id_column}" for table in DIMENSIONS))

@@ -7,12 +7,13 @@ customer is worked out per account, and only the verdict or the id is joined to
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildmart.functions.columns import all_set, first_label, named
-from guildmart.operators.joins import lookup, measured
+from guildmart.operators.joins import lookup, measured, unknown_keys
 from guildmart.operators.ranking import greatest_per_key
 from guildmart.sources.store import read_tables
 from guildmart.tables import (
@@ -35,6 +36,18 @@ KEY_COLUMNS = ("dimension", "key_name", "key_detail", "key_price")
 Dimensions = Mapping[WarehouseTable, DataFrame]
 
 
+class StagedSource(NamedTuple):
+    """The source tables, the customer ids that occur in orders only, and the orders of all other ids.
+
+    Unknown ids are far fewer than known ones, so they can usually be broadcast when those cannot.
+    """
+
+    orders: DataFrame
+    customers: DataFrame
+    unknown_ids: DataFrame
+    orders_with_customer: DataFrame
+
+
 def read_source(spark: SparkSession, source: str) -> list[DataFrame]:
     """The source's orders and customers."""
     return read_tables(spark, source, SOURCE_ORDERS, SOURCE_CUSTOMERS)
@@ -45,22 +58,18 @@ def accounts(customers: DataFrame, columns: Sequence[str] = ACCOUNT_COLUMNS) ->
     return greatest_per_key(customers.where("customer_id IS NOT NULL"), ["customer_id"], columns)
 
 
-def unknown_accounts(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """The customer ids that occur in orders only. They are usually far fewer than the known ones."""
-    ordering, known = (rows.select("customer_id").dropna().distinct() for rows in (orders, customers))
-    return measured(ordering.join(known, "customer_id", "anti"))
-
-
-def of_known_accounts(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """The orders whose customer id occurs among the source's customers."""
-    return lookup(orders.where("customer_id IS NOT NULL"), unknown_accounts(orders, customers), "customer_id", "anti")
+def stage_source(orders: DataFrame, customers: DataFrame) -> StagedSource:
+    """Check the orders against the customers once, for all that follows."""
+    unknown_ids = unknown_keys(orders, customers, "customer_id")
+    with_customer = lookup(orders.where("customer_id IS NOT NULL"), unknown_ids, "customer_id", "anti")
+    return StagedSource(orders, customers, unknown_ids, with_customer)
 
 
-def unloadable_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def unloadable_orders(source: StagedSource) -> DataFrame:
     """The order rows that cannot become facts, each with the first ``reason`` that applies."""
-    keyless = accounts(customers, CUSTOMERS.natural_key).where(~all_set(CUSTOMERS.natural_key))
-    unknown = unknown_accounts(orders, customers).selectExpr("customer_id", "true AS is_unknown")
-    faulty = measured(unknown.union(keyless.selectExpr("customer_id", "false")))
+    keyless = accounts(source.customers, CUSTOMERS.natural_key).where(~all_set(CUSTOMERS.natural_key))
+    unknown = source.unknown_ids.selectExpr("customer_id", "true AS is_unknown")
+    faulty = measured(unknown.union(keyless.selectExpr("customer_id", "false AS is_unknown")))
     reason = first_label(
         {
             "no_customer": "customer_id IS NULL OR is_unknown",
@@ -70,7 +79,7 @@ def unloadable_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
             "null_created_date": "order_created_date IS NULL",
         }
     )
-    judged = lookup(orders, faulty, "customer_id").select(*orders.columns, reason.alias("reason"))
+    judged = lookup(source.orders, faulty, "customer_id").select(*source.orders.columns, reason.alias("reason"))
     return judged.where("reason IS NOT NULL")
 
 
@@ -83,18 +92,17 @@ def order_rank() -> Column:
     return F.expr(f"{day} * {10**20} + coalesce(CAST(order_id AS decimal(20)), -{10**19})")
 
 
-def dimension_offers(orders: DataFrame, customers: DataFrame, table: WarehouseTable) -> DataFrame:
+def dimension_offers(source: StagedSource, table: WarehouseTable) -> DataFrame:
     """The distinct descriptions that the source gives of a dimension's members, with their ``last_order``.
 
     Only orders of known accounts count, and only accounts that have ordered.
     """
-    described = orders.withColumn("last_order", order_rank())
-    latest = named(last_order="max(last_order)")
-    if table is CUSTOMERS:
-        described = described.groupBy("customer_id").agg(*latest).join(accounts(customers), "customer_id")
-    else:
-        described = of_known_accounts(described, customers)
-    return described.groupBy(*table.natural_key, *table.overwritten).agg(*latest)
+    description = [*table.natural_key, *table.overwritten]
+    last_order = F.max(order_rank()).alias("last_order")
+    if table is not CUSTOMERS:
+        return source.orders_with_customer.groupBy(*description).agg(last_order)
+    buyers = source.orders.groupBy("customer_id").agg(last_order).join(accounts(source.customers), "customer_id")
+    return buyers.groupBy(*description).agg(*named(last_order="max(last_order)"))
 
 
 def smallest_ids(dimension: DataFrame, table: WarehouseTable, alias: str) -> DataFrame:
@@ -107,9 +115,9 @@ def with_warehouse_ids(rows: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add ``dwh_<entity>_id`` columns; a key that its dimension lacks is kept as ``unmatched_<entity>``."""
     resolved = rows
     for table, dimension in dimensions.items():
-        name = f"dwh_{table.id_column}"
-        resolved = lookup(resolved, smallest_ids(dimension, table, name), table.natural_key, skew_of=rows)
-        resolved = resolved.withColumn(f"unmatched_{table.entity}", F.when(F.isnull(name), F.struct(*table.natural_key)))
+        name, key = f"dwh_{table.id_column}", table.natural_key
+        resolved = lookup(resolved, smallest_ids(dimension, table, name), key, keys_from=rows)
+        resolved = resolved.withColumn(f"unmatched_{table.entity}", F.when(F.isnull(name), F.struct(*key)))
     return resolved
 
 
@@ -118,7 +126,7 @@ def resolved_orders(orders: DataFrame, customers: DataFrame, dimensions: Dimensi
     named_in_orders = {table: rows for table, rows in dimensions.items() if table is not CUSTOMERS}
     matched = with_warehouse_ids(accounts(customers, CUSTOMERS.natural_key), {CUSTOMERS: dimensions[CUSTOMERS]})
     account_ids = measured(matched.drop(*CUSTOMERS.natural_key))
-    return lookup(with_warehouse_ids(orders, named_in_orders), account_ids, "customer_id", skew_of=orders)
+    return lookup(with_warehouse_ids(orders, named_in_orders), account_ids, "customer_id", keys_from=orders)
 
 
 def fact_offers(resolved: DataFrame, *extra: str) -> DataFrame:

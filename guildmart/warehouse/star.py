@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from guildmart.functions.columns import all_set
 from guildmart.functions.dates import month_number
-from guildmart.operators.joins import fits_broadcast, lookup
+from guildmart.operators.joins import fits_broadcast, lookup, with_known_key
 from guildmart.sources.scratch import materialize
 from guildmart.sources.store import Snapshot, Store
 from guildmart.tables import DIMENSIONS, FACTS, WAREHOUSE_TABLES, WarehouseTable
@@ -39,6 +39,11 @@ class Star(NamedTuple):
         """The same dimensions around other facts."""
         return self._replace(facts=facts)
 
+    def of_customers(self, ids: DataFrame) -> Star:
+        """The part of the star that concerns some distinct, stored customer ids: their whole history."""
+        facts = self.reusable(lookup(self.facts, ids, "customer_id", "semi"))
+        return self._replace(facts=facts, customers=self.customers.join(ids, "customer_id", "semi"))
+
     def reusable(self, joined: DataFrame) -> DataFrame:
         """Prepare facts that were joined to the dimensions for being read more than once.
 
@@ -64,13 +69,13 @@ def sold_facts(star: Star) -> DataFrame:
     has aggregated, which spares the most skewed join of all.
     """
     dated = star.facts.where(all_set(FACTS.natural_key)).withColumn("month", month_number("order_created_date"))
-    made = lookup(dated, star.craftsmen.select("craftsman_id"), "craftsman_id", "semi")
-    return lookup(made, star.products.select(*_PRODUCT_FIGURES), "product_id", "inner", skew_of=dated)
+    made = with_known_key(dated, star.craftsmen, "craftsman_id", keys_from=star.facts)
+    return lookup(made, star.products.select(*_PRODUCT_FIGURES), "product_id", "inner", keys_from=star.facts)
 
 
 def counted_facts(star: Star) -> DataFrame:
     """The facts that the marts count: dated, and matching a row of all three dimensions."""
-    return lookup(sold_facts(star), star.customers.select("customer_id"), "customer_id", "semi", skew_of=star.facts)
+    return with_known_key(sold_facts(star), star.customers, "customer_id", keys_from=star.facts)
 
 
 def of_known_customers(summary: DataFrame, star: Star) -> DataFrame:

@@ -110,7 +110,7 @@ class WarehouseWriter:
         """Stamp rows and store them under their ids; ``remove`` lists ids to drop."""
         id_column, last_id = table.id_column, self._high_water[table.id_column]
         stamped = rows.withColumn("load_dttm", instant(self.stamp)).select(*table.columns)
-        written = self.draft.upsert(table.name, stamped, [id_column], remove)
+        written = self.draft.upsert(table.name, stamped, [id_column], remove, table.clustered_by)
         figures = named(
             inserted=f"count_if({id_column} > {last_id})",
             updated=f"count_if({id_column} <= {last_id})",
@@ -136,5 +136,5 @@ class WarehouseWriter:
         return self.write(table, self._merged(table, winners).changes)
 
     def _merged(self, table: WarehouseTable, offers: DataFrame, recency: Sequence[str] = ()) -> Merge:
-        stored = self.draft.read_for(table.name, offers, table.natural_key, table.clustered_by)
+        stored = self.draft.read_for(table.name, offers, table.natural_key)
         return merge(table, stored, offers, self._high_water[table.id_column], recency)

@@ -13,12 +13,17 @@ from guildmart.session import build_session
 from tests.support.sessions import at_scale
 from tests.support.tables import awkward_tables, write_tables
 
-# On tiny tables nearly all time goes into compiling, so sessions share generated code and the JIT stays light.
+# On tiny tables nearly all time would go into compiling, so code is only generated where a test asks for it.
 TEST_SETTINGS = {
+    "spark.buffer.pageSize": "1m",
+    "spark.default.parallelism": "2",
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+    "spark.sql.codegen.wholeStage": "false",
     "spark.sql.shuffle.partitions": "8",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",
 }
 

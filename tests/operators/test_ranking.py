@@ -4,7 +4,8 @@ from tests.support.sessions import plan_of
 
 def test_greatest_row_treats_null_as_least_and_text_as_bytes(spark):
     rows = [(1, None, 9), (1, "Zeal", 5), (1, "apple", None), (2, "～", 1), (2, "😀", 0), (None, None, None)]
-    best = greatest_per_key(spark.createDataFrame(rows, "key int, text string, number int"), ["key"], ["text", "number"])
+    offers = spark.createDataFrame(rows, "key int, text string, number int")
+    best = greatest_per_key(offers, ["key"], ["text", "number"])
     assert set(best.collect()) == {(1, "apple", None), (2, "😀", 0), (None, None, None)}
 
 

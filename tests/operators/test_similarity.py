@@ -5,6 +5,7 @@ import random
 import pytest
 
 from guildmart.operators.similarity import within_edits
+from tests.support.sessions import with_generated_code
 
 LETTERS = "abc é́я😀"
 
@@ -37,5 +38,6 @@ def test_pairs_equal_those_of_comparing_all_texts_of_a_block(spark, max_edits):
         for other_block, other in right
         if block == other_block and None not in (block, one, other) and edit_distance(one, other) <= max_edits
     }
-    frames = (spark.createDataFrame(rows, "block int, text string") for rows in (left, right))
+    session = with_generated_code(spark)
+    frames = (session.createDataFrame(rows, "block int, text string") for rows in (left, right))
     assert sorted(within_edits(*frames, "block", "text", max_edits).collect()) == sorted(expected)

@@ -96,7 +96,7 @@ def test_a_small_batch_finds_current_rows_without_shuffling_a_large_table(spark,
     store = Store(session, str(tmp_path))
     store.publish("notes", session.range(20_000).selectExpr("id", "'base' AS note"))
     upsert(store, (1, "changed"), remove=notes(session, (2, None)))
-    found = store.snapshot().read_for("notes", session.range(4), ["id"], clustered_by="id")
+    found = store.snapshot().read_for("notes", session.range(4), ["id"])
     assert "SortMergeJoin" not in plan_of(found)
     assert sorted(found.collect()) == [(0, "base"), (1, "changed"), (3, "base")]
 

@@ -16,6 +16,11 @@ def with_settings(spark: SparkSession, settings: dict[str, object]) -> SparkSess
     return session
 
 
+def with_generated_code(spark: SparkSession) -> SparkSession:
+    """A session that compiles its queries, as Spark does by default."""
+    return with_settings(spark, {"spark.sql.codegen.factoryMode": "FALLBACK", "spark.sql.codegen.wholeStage": True})
+
+
 def at_scale(spark: SparkSession) -> SparkSession:
     """A session in which no table counts as small and no shuffle shrinks to a single task.
 

@@ -77,7 +77,7 @@ class _AwkwardData:
         self.random = random.Random(seed)
         self.pick = self.random.choice
         self.people = [(self.pick(self.NAMES), self.pick(self.EMAILS)) for _ in range(14)]
-        self.goods = [(self.pick(("Mug", "mug")), self.pick(('"Blue"\t', "")), self.pick(self.PRICES)) for _ in range(9)]
+        self.goods = [tuple(map(self.pick, (("Mug", "mug"), ('"Blue"\t', ""), self.PRICES))) for _ in range(9)]
 
     def tables(self) -> dict[Table, list[dict]]:
         orders = [self.order() for _ in range(400)]
@@ -103,7 +103,8 @@ class _AwkwardData:
 
     def person(self, role: str, people: list[tuple]) -> dict:
         name, email = self.pick(people)
-        values = {"name": name, "email": email, "address": self.pick(self.ADDRESSES), "birthday": self.pick(self.BIRTHDAYS)}
+        address, birthday = self.pick(self.ADDRESSES), self.pick(self.BIRTHDAYS)
+        values = {"name": name, "email": email, "address": address, "birthday": birthday}
         return self.with_gaps(**{f"{role}_{column}": value for column, value in values.items()})
 
     def account(self) -> dict:

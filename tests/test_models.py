@@ -103,7 +103,8 @@ def test_categories_follow_from_the_text(spark, samples, scale, accuracy):
 
 
 def test_the_saved_category_model_reads_whole_texts_in_any_case(spark, tmp_path):
-    known = [product(1, "Straße kite", "toy", "1"), product(2, "Linen tote", "bag", "1"), product(3, "Tote", "bag", "1")]
+    examples = [("Straße kite", "toy"), ("Linen tote", "bag"), ("Tote", "bag")]
+    known = [product(number, *example, price="1") for number, example in enumerate(examples)]
     output = Store(spark, str(tmp_path / "model"))
     jobs.predict_product_type(spark, write_tables(tmp_path, {PRODUCTS: known}), output.location)
     model = PipelineModel.load(output.snapshot().properties["category_model"])

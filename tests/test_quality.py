@@ -12,7 +12,8 @@ from tests.support.tables import awkward_tables, write_tables
 
 
 def test_the_profile_publishes_both_tables_of_duplicates_in_key_order(scaled_spark, awkward_data, tmp_path):
-    profile = {row.source_table: row for row in jobs.source_profile(scaled_spark, awkward_data, str(tmp_path)).collect()}
+    report = jobs.source_profile(scaled_spark, awkward_data, str(tmp_path))
+    profile = {row.source_table: row for row in report.collect()}
     for check in (ORDER_CHECK, CUSTOMER_CHECK):
         files = sorted(Store(scaled_spark, str(tmp_path)).read(check.duplicates_report).inputFiles())
         rows = [row for file in files for row in pq.read_table(file).to_pylist()]
@@ -26,7 +27,8 @@ def test_the_sample_shows_every_status_and_no_row_more_often_than_the_source(spa
     source, sample = read_table(spark, awkward_data, SOURCE_ORDERS), jobs.source_sample(spark, awkward_data, 45)
     sizes = rows_of(source, "order_status")
     assert min(sizes.values()) < 45 < max(sizes.values())
-    assert rows_of(sample, "order_status", "stratum_rows") == {(*key, size): min(size, 45) for key, size in sizes.items()}
+    wanted = {(status, size): min(size, 45) for (status,), size in sizes.items()}
+    assert rows_of(sample, "order_status", "stratum_rows") == wanted
     assert rows_of(sample, *source.columns) <= rows_of(source)
 
 

@@ -3,11 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import Row
 
 from guildmart.mart import delta
 from guildmart.mart.report import customer_report
+from guildmart.operators.joins import with_known_key
 from guildmart.tables import PRODUCTS
-from guildmart.warehouse.staging import dimension_offers, read_source, unloadable_orders
+from guildmart.warehouse.staging import dimension_offers, read_source, stage_source, unloadable_orders
 from guildmart.warehouse.star import read_star
 from tests.support.sessions import plan_of
 from tests.support.shop import NOON
@@ -23,6 +25,11 @@ def star(spark, awkward_data):
     return read_star(spark, awkward_data)
 
 
+@pytest.fixture
+def source(spark, awkward_data):
+    return stage_source(*read_source(spark, awkward_data))
+
+
 def test_the_report_aggregates_facts_before_it_shuffles_them(star):
     shuffles = steps(plan_of(customer_report(star)), "Exchange")
     assert 0 < len(shuffles) <= 4
@@ -34,17 +41,30 @@ def test_the_report_reads_no_text_that_it_does_not_show(star):
     assert not re.search("product_description|craftsman_address|Python|Cartesian|NestedLoop", plan)
 
 
-@pytest.mark.parametrize(("question", "filtered_scans"), [(delta.new_rows, 4), (delta.flagged_facts, 3)])
-def test_the_mark_reaches_the_parquet_scans(star, question, filtered_scans):
-    scans = steps(plan_of(question(star, NOON)), "Scan parquet")
-    assert sum("GreaterThan(load_dttm," in scan for scan in scans) == filtered_scans
+def test_the_mark_reaches_the_scan_of_every_table(star):
+    scans = steps(plan_of(delta.new_rows(star, NOON)), "Scan parquet")
+    assert ["GreaterThan(load_dttm," in scan for scan in scans] == [True] * 4
+
+
+@pytest.mark.parametrize("new_products", [0, 1])
+def test_old_facts_are_read_only_if_a_dimension_behind_them_changed(star, new_products):
+    changed = delta.changed_customers(star, NOON, Row(new_products=new_products, new_craftsmen=0))
+    (facts,) = [scan for scan in steps(plan_of(changed), "Scan parquet") if "order_created_date" in scan]
+    assert ("GreaterThan(load_dttm," in facts) == (new_products == 0)
+
+
+def test_references_to_a_large_dimension_are_checked_without_shuffling_the_rows(spark):
+    facts = spark.range(100).selectExpr("id AS order_id", "nullif(id, 50) - 3 AS customer_id")
+    known = with_known_key(facts, spark.range(5_000_000).toDF("customer_id"), "customer_id", keys_from=facts)
+    assert not any("order_id" in shuffle for shuffle in steps(plan_of(known), "Exchange"))
+    assert known.count() == 96
 
 
-def test_orders_are_screened_without_being_shuffled(spark, awkward_data):
-    shuffles = steps(plan_of(unloadable_orders(*read_source(spark, awkward_data))), "Exchange")
+def test_orders_are_screened_without_being_shuffled(source):
+    shuffles = steps(plan_of(unloadable_orders(source)), "Exchange")
     assert shuffles
     assert not any("order_id" in shuffle for shuffle in shuffles)
 
 
-def test_orders_shrink_to_offers_without_being_sorted(spark, awkward_data):
-    assert "Sort" not in plan_of(dimension_offers(*read_source(spark, awkward_data), PRODUCTS))
+def test_orders_shrink_to_offers_without_being_sorted(source):
+    assert "Sort" not in plan_of(dimension_offers(source, PRODUCTS))
