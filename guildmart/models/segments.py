@@ -36,7 +36,8 @@ def with_segments(points: DataFrame, segments: int) -> DataFrame:
     if points.isEmpty():
         return points.withColumn("segment", F.lit(0))
     vectors = points.select(array_to_vector("features").alias("features"))
-    trials = (partial(KMeans(k=segments, seed=seed, tol=0.01).fit, vectors) for seed in SEEDS)
+    # The default block solver fails when it finds fewer distinct starting points than segments.
+    trials = (partial(KMeans(k=segments, seed=seed, tol=0.01, solver="row").fit, vectors) for seed in SEEDS)
     model = min(concurrently(points.sparkSession, *trials), key=lambda trial: round(trial.summary.trainingCost, 6))
     centres = _occupied_centres(points, [centre.tolist() for centre in model.clusterCenters()], segments)
     return points.withColumn("segment", _nearest(sorted(centres))["segment"])

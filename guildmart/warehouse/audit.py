@@ -1,16 +1,12 @@
-"""Checks of the warehouse against its own rules and against the source."""
+"""Checks of the warehouse against the constraints that Parquet cannot enforce."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from guildmart.functions.columns import all_set, named, stacked
-from guildmart.functions.dates import month_label, month_number
-from guildmart.functions.money import total_money
 from guildmart.operators.joins import lookup, measured, unknown_keys
-from guildmart.tables import CRAFTSMEN, CUSTOMERS, DIMENSIONS, FACTS, PRODUCTS, WAREHOUSE_TABLES, WarehouseTable
-from guildmart.warehouse.staging import key_columns, resolved_orders, with_warehouse_ids
+from guildmart.tables import DIMENSIONS, FACTS, WAREHOUSE_TABLES, WarehouseTable
 from guildmart.warehouse.star import Star
 
 
@@ -41,82 +37,3 @@ def integrity_findings(star: Star) -> DataFrame:
         dangling = lookup(star.facts, missing_ids, table.id_column, "semi")
         findings.append(finding(dangling.select("order_id"), FACTS, f"missing_{table.entity}"))
     return stacked(findings).select("table_name", "row_id", "rule", "first_row_id")
-
-
-def discarded_values(offers: DataFrame, table: WarehouseTable) -> DataFrame:
-    """The dimension offers that lose to a later one; the ``value`` is an address or a category."""
-    key, values = table.natural_key, F.struct(*table.overwritten)
-    keyed = offers.where(all_set(key))
-    contests = keyed.groupBy(*key).agg(*named(kept=F.max_by(values, F.struct("last_order", values)), offers="count(*)"))
-    rivals = lookup(keyed, measured(contests.where("offers > 1")), key, "inner").where(values != F.col("kept"))
-    value, *birthday = table.overwritten
-    lost_birthday, kept_birthday = (birthday[0], f"kept.{birthday[0]}") if birthday else ("date(NULL)",) * 2
-    return rivals.select(
-        *key_columns(table),
-        *named(lost_value=value, kept_value=f"kept.{value}", lost_birthday=lost_birthday, kept_birthday=kept_birthday),
-    )
-
-
-def id_links(source_rows: DataFrame, dimension: DataFrame, table: WarehouseTable) -> DataFrame:
-    """Distinct pairs of a source id and a warehouse id with the same natural key, and each source id with null."""
-    key = table.natural_key
-    claims = source_rows.select(*key, *named(source_id=table.id_column)).where("source_id IS NOT NULL")
-    known = dimension.select(*key, *named(warehouse_id=table.id_column))
-    links = stacked([lookup(known, claims.distinct(), key, "inner"), claims])
-    return links.select(*named(dimension=F.lit(table.entity)), "source_id", "warehouse_id").distinct()
-
-
-def with_link_counts(links: DataFrame) -> DataFrame:
-    """Count the partners of both ids of each link; a source id keeps its null link only if it has no other."""
-    source, warehouse = ["dimension", "source_id"], ["dimension", "warehouse_id"]
-    per_source = links.groupBy(*source).agg(*named(warehouse_ids="count(warehouse_id)"))
-    per_warehouse = links.groupBy(*warehouse).agg(*named(source_ids="count(*)"))
-    kept = lookup(links, per_source, source).where("warehouse_id IS NOT NULL OR warehouse_ids = 0")
-    return lookup(kept, per_warehouse, warehouse, keys_from=links).selectExpr(
-        *source, "warehouse_id", "warehouse_ids", "coalesce(source_ids, 0) AS source_ids"
-    )
-
-
-def reconciliation(source_orders: DataFrame, customers: DataFrame, star: Star) -> DataFrame:
-    """Per month, how many orders are ``equal`` or ``different`` on the two sides, or on one side only.
-
-    An order is identified by its three natural keys and its day. It is equal if some source row and
-    some fact with that identity agree in completion date and status. A key that the warehouse
-    knows is compared by its smallest id, which keeps the long texts out of the aggregation.
-    """
-    keys = [column for table in DIMENSIONS for column in (f"dwh_{table.id_column}", f"unmatched_{table.entity}")]
-    identity = [*keys, "product_price", "order_created_date"]
-    both_sides = stacked(
-        [
-            _identified_orders(source_orders, customers, star).selectExpr("*", "1 AS source_rows", "0 AS fact_rows"),
-            _identified_facts(star).selectExpr("*", "0 AS source_rows", "1 AS fact_rows"),
-        ]
-    )
-    row_counts = named(source_rows="sum(source_rows)", fact_rows="sum(fact_rows)")
-    states = both_sides.groupBy(*identity, *FACTS.overwritten).agg(*row_counts)
-    orders = states.groupBy(*identity).agg(*row_counts, *named(agree="bool_or(source_rows > 0 AND fact_rows > 0)"))
-    outcome = """CASE WHEN fact_rows = 0 THEN 'source_only' WHEN source_rows = 0 THEN 'warehouse_only'
-                      WHEN agree THEN 'equal' ELSE 'different' END"""
-    return (
-        orders.groupBy(*named(month=month_number("order_created_date"), outcome=outcome))
-        .agg(*named(orders="count(*)", money=total_money()), *row_counts)
-        .select(*named(report_period=month_label("month")), "outcome", "orders", "money", "source_rows", "fact_rows")
-    )
-
-
-def _identified_orders(orders: DataFrame, customers: DataFrame, star: Star) -> DataFrame:
-    """The resolved source orders that have a day and no null in their natural keys."""
-    complete = orders.where(all_set([*PRODUCTS.natural_key, *CRAFTSMEN.natural_key, "order_created_date"]))
-    is_new_customer = all_set(f"unmatched_customer.{column}" for column in CUSTOMERS.natural_key)
-    resolved = resolved_orders(complete, customers, star.dimensions())
-    return resolved.where(F.isnotnull("dwh_customer_id") | is_new_customer)
-
-
-def _identified_facts(star: Star) -> DataFrame:
-    """The dated facts whose dimension rows have complete keys, with those keys' smallest ids and the price."""
-    facts = star.facts.where("order_created_date IS NOT NULL")
-    for table, rows in star.dimensions().items():
-        kept = [table.id_column, f"dwh_{table.id_column}", *(["product_price"] if table is PRODUCTS else [])]
-        smallest = measured(with_warehouse_ids(rows, {table: rows}).select(*kept).dropna())
-        facts = lookup(facts, smallest, table.id_column, "inner", keys_from=star.facts)
-    return facts

@@ -31,7 +31,7 @@ from guildmart.tables import (
     SOURCE_ORDERS,
     WarehouseTable,
 )
-from guildmart.warehouse import audit, staging
+from guildmart.warehouse import audit, comparison, staging
 from guildmart.warehouse.load import load_source, merge_dimension, merge_facts
 from guildmart.warehouse.repair import repair_warehouse
 from guildmart.warehouse.staging import read_source, stage_source
@@ -119,7 +119,7 @@ def merge_conflict_losers(spark: SparkSession, data: str) -> DataFrame:
     source = stage_source(*read_source(spark, data))
 
     def discarded(table: WarehouseTable) -> DataFrame:
-        return audit.discarded_values(materialize(staging.dimension_offers(source, table)), table)
+        return staging.discarded_values(materialize(staging.dimension_offers(source, table)), table)
 
     return stacked(concurrently(spark, *(partial(discarded, table) for table in DIMENSIONS)))
 
@@ -164,15 +164,22 @@ def source_id_crosswalk(spark: SparkSession, data: str, output: str | None = Non
     """Map each source id to the warehouse ids with its natural key, exposing unknown, split and shared ids."""
     orders, customers, *dimensions = read_tables(spark, data, SOURCE_ORDERS, SOURCE_CUSTOMERS, *DIMENSIONS)
     links = stacked(
-        audit.id_links(customers if table is CUSTOMERS else orders, dimension, table)
+        comparison.id_links(customers if table is CUSTOMERS else orders, dimension, table)
         for table, dimension in zip(DIMENSIONS, dimensions, strict=True)
     )
-    return output_store(spark, output).publish("id_crosswalk", audit.with_link_counts(materialize(links)))
+    return output_store(spark, output).publish("id_crosswalk", comparison.with_link_counts(materialize(links)))
+
+
+def source_order_lineage(spark: SparkSession, data: str) -> DataFrame:
+    """Trace each source order to its fact, which keeps no source id, and say whether the two agree."""
+    star = read_star(spark, data)
+    offers = staging.fact_offers(staging.resolved_orders(*read_source(spark, data), star.dimensions()))
+    return comparison.order_lineage(materialize(offers), star.facts)
 
 
 def source_warehouse_reconciliation(spark: SparkSession, data: str) -> DataFrame:
     """Compare source and warehouse by month: orders that agree, disagree or exist on one side only."""
-    return audit.reconciliation(*read_source(spark, data), read_star(spark, data))
+    return comparison.reconciliation(*read_source(spark, data), read_star(spark, data))
 
 
 def _upsert_dimension(store: Store, table: WarehouseTable, source: str, stamp: datetime) -> DataFrame:

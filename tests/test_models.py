@@ -54,9 +54,9 @@ def test_segments_explain_most_of_the_spread(spark, sample, tmp_path):
     assert Store(spark, str(tmp_path)).read("segment_centres").count() == 5
 
 
-@pytest.mark.parametrize("points", [1, 3, 5])
-def test_few_distinct_customers_get_a_segment_each_even_beside_a_crowd(spark, tmp_path, points):
-    days = [1] * 200 + list(range(1, points + 1))
+@pytest.mark.parametrize(("points", "crowd"), [(1, 200), (2, 0), (3, 200), (5, 200)])
+def test_few_distinct_customers_get_a_segment_each_even_beside_a_crowd(spark, tmp_path, points, crowd):
+    days = [1] * crowd + list(range(1, points + 1))
     facts = [fact(number, (1, 1, number), f"2024-01-0{day}", None, None) for number, day in enumerate(days)]
     segments = jobs.customer_segments(spark, write_tables(tmp_path, {FACTS: facts}))
     assert sorted(segment for segment, _ in rows_of(segments, "segment", "recency_days")) == list(range(points))
