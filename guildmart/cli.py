@@ -40,6 +40,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.write.parquet(save)
     elif isinstance(result, DataFrame):
         result.show()
+    elif isinstance(result, list):
+        print(*result, sep="\n")
     elif result is not None:
         print(result)
 

@@ -53,9 +53,12 @@ def craftsman_report(star: Star) -> DataFrame:
     """The same figures per craftsman and month, with distinct customers, best category and best customer."""
     facts = _reported(star, counted_facts(star))
     liked = favourites(facts, ["craftsman_id"], top_product_category="product_type", top_customer_id="customer_id")
-    months = _monthly_figures(facts, "craftsman_id", count_customer="count(DISTINCT customer_id)")
+    # Counted apart, or the median's histograms would be built per customer as well.
+    buyers = facts.groupBy("craftsman_id", "month").agg(*named(count_customer="count(DISTINCT customer_id)"))
     return (
-        months.join(liked, "craftsman_id")
+        _monthly_figures(facts, "craftsman_id")
+        .join(buyers, ["craftsman_id", "month"])
+        .join(liked, "craftsman_id")
         .join(star.craftsmen, "craftsman_id")
         .selectExpr(
             "craftsman_id",
@@ -138,7 +141,7 @@ def _reported(star: Star, facts: DataFrame) -> DataFrame:
     return star.reusable(facts.select(*columns, completion_days().alias("days")))
 
 
-def _monthly_figures(facts: DataFrame, owner: str, **further: str) -> DataFrame:
+def _monthly_figures(facts: DataFrame, owner: str) -> DataFrame:
     """The figures both marts share. All combine before the shuffle, the median as a histogram of days."""
     totals = named(
         turnover="sum(product_price)",
@@ -146,7 +149,6 @@ def _monthly_figures(facts: DataFrame, owner: str, **further: str) -> DataFrame:
         count_order="count(*)",
         median_time_order_completed="CAST(median(days) AS decimal(10,1))",
         **{counter: f"count_if({condition})" for counter, condition in STATUS_COUNTERS.items()},
-        **further,
     )
     derived = named(
         report_period=month_label("month"),

@@ -31,7 +31,7 @@ EM_STEPS = 200
 
 _SHAPE = tuple(len(levels) for levels in AGREEMENT_LEVELS.values())
 _PATTERNS = list(np.ndindex(_SHAPE))
-_GROUP = ("pattern", *AGREEMENT_LEVELS)
+_GROUP = ("shared_values", "pattern")
 
 
 @dataclass(frozen=True)
@@ -126,18 +126,18 @@ def _comparable(customers: DataFrame, id_name: str) -> DataFrame:
         "address_equal": normalised_or_null("customer_address"),
         "birthday_equal": F.col("customer_birthday"),
     }
-    hashes = {level: F.when(value.isNotNull(), F.xxhash64(value)) for level, value in values.items()}
+    hashes = {level: F.when(value.isNotNull(), F.xxhash64(F.lit(level), value)) for level, value in values.items()}
     return customers.select(F.col("customer_id").alias(id_name), *named(**hashes))
 
 
 def _per_pattern(records: DataFrame) -> DataFrame:
-    """Repeat each record for every pattern it has the values for; a field that may differ becomes 0."""
+    """Repeat each record for every pattern it has the values for, with a hash of those values."""
 
     def required_values(pattern: tuple[int, ...]) -> str:
         fields = zip(AGREEMENT_LEVELS.items(), pattern, strict=True)
-        return ", ".join(f"{field}_{levels[level]}" if level else "0L" for (field, levels), level in fields)
+        return " ^ ".join(["0L", *(f"{field}_{levels[level]}" for (field, levels), level in fields if level)])
 
-    rows = ", ".join(f"{number}, {required_values(pattern)}" for number, pattern in enumerate(_PATTERNS))
+    rows = ", ".join(f"{required_values(pattern)}, {number}" for number, pattern in enumerate(_PATTERNS))
     ids = [column for column in records.columns if column.endswith("_id")]
     return records.selectExpr(*ids, f"stack({len(_PATTERNS)}, {rows}) AS ({', '.join(_GROUP)})").where(all_set(_GROUP))
 

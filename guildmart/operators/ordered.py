@@ -89,8 +89,10 @@ class OrderedRows:
     sliced: DataFrame
     group: Sequence[str]
     order: Sequence[str]
-    # Holds for the few groups that may reach into several slices; None if there is only one slice.
-    is_cut: Column | None
+    slices: int
+    # Holds for the few groups that may reach into several slices.
+    is_cut: Column
+    is_arranged: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> OrderedRows:
@@ -98,8 +100,8 @@ class OrderedRows:
         sliced = materialize(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
         # A group that was cut is the first of some slice. One hash per slice is fetched.
         name = F.struct(*group, F.lit(0))
-        firsts = [row[1] for row in sliced.groupBy("_slice").agg(F.xxhash64(F.min(name))).collect()]
-        return cls(sliced, group, order, F.xxhash64(name).isin(*set(firsts)) if len(firsts) > 1 else None)
+        firsts = dict(sliced.groupBy("_slice").agg(F.xxhash64(F.min(name))).collect())
+        return cls(sliced, group, order, max(firsts, default=0) + 1, F.xxhash64(name).isin(set(firsts.values())))
 
     @property
     def rows(self) -> DataFrame:
@@ -114,13 +116,15 @@ class OrderedRows:
         part = [*self.group, "_slice"]
         within = Window.partitionBy(*part).orderBy(*self.order)
         inside = {name: scan.over(F.expr(scan.expression), within) for name, scan in scans.items()}
-        scanned, carried = self.sliced.withColumns(inside), dict.fromkeys(scans, F.lit(None))
-        if self.is_cut is not None:
+        # One slice per task; hashing would heap several on some tasks and none on others.
+        arranged = self.sliced if self.is_arranged else self.sliced.repartitionById(self.slices, "_slice")
+        scanned, carried = arranged.withColumns(inside), dict.fromkeys(scans, F.lit(None))
+        if self.slices > 1:
             # Only a group that crosses a cut has something to carry: at most two rows per cut.
             scanned = scanned.join(F.broadcast(self._carried(scans)), F.struct(*part) == F.col("_part"), "left")
             carried = {name: F.col(f"_carried.{name}") for name in scans}
         results = {name: scan.combine(F.col(name), carried[name]) for name, scan in scans.items()}
-        return replace(self, sliced=scanned.withColumns(results).drop("_part", "_carried"))
+        return replace(self, sliced=scanned.withColumns(results).drop("_part", "_carried"), is_arranged=True)
 
     def _carried(self, scans: dict[str, Scan]) -> DataFrame:
         """What each part of a cut group gets from the group's other slices."""

@@ -7,15 +7,27 @@ those that meet are compared (a refinement of the segment filter of Li et al., 2
 
 from __future__ import annotations
 
-from itertools import accumulate, combinations, product
+from itertools import accumulate, combinations, pairwise, product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guildmart.session import shuffle_partitions
 
-# Texts meet only if three quarters of them agree, so a common first name alone pairs nobody.
-SEGMENTS_PER_EDIT = 4
+# Texts meet only if two thirds of them agree, so a common first name alone pairs nobody.
+SEGMENTS_PER_EDIT = 3
+
+
+class _Damage(NamedTuple):
+    """One way in which edits can change a text.
+
+    The intact stretches lie strictly between consecutive ``bounds``, which are segment numbers. Each
+    has moved by its entry in ``shifts``; the last entry is also the growth of the whole text.
+    """
+
+    bounds: tuple[int, ...]
+    shifts: tuple[int, ...]
 
 
 def within_edits(left: DataFrame, right: DataFrame, block: str, text: str, max_edits: int) -> DataFrame:
@@ -31,34 +43,40 @@ def within_edits(left: DataFrame, right: DataFrame, block: str, text: str, max_e
         distinct = rows.select(block, F.col(text).alias(name)).dropna().distinct()
         return distinct.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(block, name))
 
-    growths = product(range(-max_edits, max_edits + 1), repeat=max_edits)
-    possible = [growth for growth in growths if sum(map(abs, growth)) <= max_edits]
-    probes = _with_signatures(texts(left, "left_text"), "left_text", possible)
-    index = _with_signatures(texts(right, "right_text"), "right_text", [(0,) * max_edits])
+    damages = _possible_damages(max_edits)
+    probes = _with_signatures(texts(left, "left_text"), "left_text", damages)
+    unmoved = [damage for damage in damages if not any(damage.shifts)]
+    index = _with_signatures(texts(right, "right_text"), "right_text", unmoved)
     # The planner's sizes ignore the expansion into signatures, so it must not choose a broadcast.
-    met = probes.hint("merge").join(index, [block, "signature"])
+    met = probes.hint("merge").join(index, ["signature", block])
     return met.where(F.levenshtein("left_text", "right_text", max_edits) >= 0).drop("signature").distinct()
 
 
-def _with_signatures(texts: DataFrame, text: str, growths: list[tuple[int, ...]]) -> DataFrame:
-    """Repeat each text for every choice of damaged segments and of the ``growths`` of those segments.
+def _possible_damages(edits: int) -> list[_Damage]:
+    """Every choice of ``edits`` segments, each shrinking or growing by at most one.
 
-    The ``signature`` hashes the length the text had before, the choice, and the stretches in between.
+    Several edits in one segment are covered too: they are booked on the segments next to it.
     """
-    edits = len(growths[0])
-    segments = SEGMENTS_PER_EDIT * edits
-    choices = [(-1, *damaged, segments) for damaged in combinations(range(segments), edits)]
-    shifts = [tuple(accumulate(growth, initial=0)) for growth in growths]
-    length = f"(length({text}) - shift[{edits}])"
+    segments, found = SEGMENTS_PER_EDIT * edits, set()
+    for damaged, growths in product(combinations(range(segments), edits), product((-1, 0, 1), repeat=edits)):
+        bounds, shifts = (-1, *damaged, segments), list(accumulate(growths, initial=0))
+        for stretch, (before, after) in enumerate(pairwise(bounds[:-1])):
+            if after == before + 1:
+                shifts[stretch] = 0
+        found.add(_Damage(bounds, tuple(shifts)))
+    return sorted(found)
 
-    def stretch(number: int) -> str:
-        first, after = f"(damaged[{number}] + 1)", f"damaged[{number + 1}]"
-        start, end = (f"int({edge} * {length} div {segments})" for edge in (first, after))
-        return f"substring({text}, {start} + shift[{number}] + 1, {end} - {start})"
 
-    def each(options: list[tuple[int, ...]]) -> str:
-        return f"explode(array({', '.join(f'array{option}' for option in options)}))"
+def _with_signatures(texts: DataFrame, text: str, damages: list[_Damage]) -> DataFrame:
+    """Repeat each text per damage, with a ``signature`` of its former length and its intact stretches."""
+    length = f"(length({text}) - element_at(shifts, -1))"
 
-    signature = f"xxhash64({length}, damaged, {', '.join(map(stretch, range(edits + 1)))}) AS signature"
-    expanded = texts.selectExpr("*", f"{each(choices)} AS damaged").selectExpr("*", f"{each(shifts)} AS shift")
-    return expanded.selectExpr(*texts.columns, signature)
+    def stretch(number: int) -> str:
+        first, after = f"(bounds[{number}] + 1)", f"bounds[{number + 1}]"
+        start, end = (f"int({edge} * {length} div element_at(bounds, -1))" for edge in (first, after))
+        return f"substring({text}, {start} + shifts[{number}] + 1, {end} - {start})"
+
+    options = ", ".join(f"struct(array{damage.bounds}, array{damage.shifts})" for damage in damages)
+    stretches = ", ".join(map(stretch, range(len(damages[0].shifts))))
+    expanded = texts.selectExpr("*", f"inline(array({options})) AS (bounds, shifts)")
+    return expanded.selectExpr(*texts.columns, f"xxhash64({length}, bounds, {stretches}) AS signature")

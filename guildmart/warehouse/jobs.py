@@ -31,10 +31,18 @@ from guildmart.tables import (
     SOURCE_ORDERS,
     WarehouseTable,
 )
-from guildmart.warehouse import audit, comparison, staging
-from guildmart.warehouse.load import load_source, merge_dimension, merge_facts
+from guildmart.warehouse import audit, comparison
+from guildmart.warehouse.load import load_source, merge_offers
 from guildmart.warehouse.repair import repair_warehouse
-from guildmart.warehouse.staging import read_source, stage_source
+from guildmart.warehouse.staging import (
+    dimension_offers,
+    discarded_values,
+    fact_offers,
+    key_columns,
+    read_source,
+    resolved_orders,
+    stage_source,
+)
 from guildmart.warehouse.star import Star, read_star
 from guildmart.warehouse.writer import WarehouseWriter, branch_warehouse, high_water
 
@@ -55,7 +63,7 @@ def stage_order_facts(spark: SparkSession, data: str, stamp: datetime = EXTRACT_
 def resolve_fact_keys(spark: SparkSession, data: str) -> DataFrame:
     """Each source order with the warehouse ids of its natural keys, showing which are still missing."""
     ids = [f"dwh_{table.id_column}" for table in DIMENSIONS]
-    resolved = staging.resolved_orders(*read_source(spark, data), read_star(spark, data).dimensions())
+    resolved = resolved_orders(*read_source(spark, data), read_star(spark, data).dimensions())
     return resolved.select("order_id", "order_created_date", *FACTS.overwritten, *ids, *named(resolved=all_set(ids)))
 
 
@@ -67,7 +75,7 @@ def assign_dimension_ids(spark: SparkSession, data: str) -> DataFrame:
     def new_keys(table: WarehouseTable) -> DataFrame:
         key = list(table.natural_key)
         known = snapshot.read_declared(table).select(*key).distinct()
-        offered = staging.dimension_offers(source, table).select(*key).dropna().distinct()
+        offered = dimension_offers(source, table).select(*key).dropna().distinct()
         return materialize(offered.join(known, key, "anti"))
 
     last_ids, *fresh = concurrently(
@@ -75,7 +83,7 @@ def assign_dimension_ids(spark: SparkSession, data: str) -> DataFrame:
     )
     return stacked(
         with_consecutive_ids(keys, table.natural_key, "new_id", last_ids[table.id_column]).select(
-            *staging.key_columns(table), *named(last_used_id=f"bigint({last_ids[table.id_column]})"), "new_id"
+            *key_columns(table), *named(last_used_id=f"bigint({last_ids[table.id_column]})"), "new_id"
         )
         for table, keys in zip(DIMENSIONS, fresh, strict=True)
     )
@@ -106,12 +114,9 @@ def upsert_order_facts(
     spark: SparkSession, data: str, output: str | None = None, stamp: datetime = EXTRACT_TIME
 ) -> DataFrame:
     """Merge source orders into the facts, holding back those whose dimension rows have not arrived."""
-    writer = WarehouseWriter(branch_warehouse(spark, data, output).draft(), stamp)
-    before = writer.draft.read(FACTS.name)
-    offers = materialize(staging.fact_offers(staging.resolved_orders(*read_source(spark, data), writer.dimensions())))
-    merge_facts(writer, offers)
-    writer.draft.commit()
-    return merge_outcome(FACTS, before, writer.draft.read(FACTS.name), offers)
+    store = branch_warehouse(spark, data, output)
+    resolved = resolved_orders(*read_source(spark, data), Star.of(store.snapshot()).dimensions())
+    return _upsert(store, FACTS, fact_offers(resolved), stamp)
 
 
 def merge_conflict_losers(spark: SparkSession, data: str) -> DataFrame:
@@ -119,7 +124,7 @@ def merge_conflict_losers(spark: SparkSession, data: str) -> DataFrame:
     source = stage_source(*read_source(spark, data))
 
     def discarded(table: WarehouseTable) -> DataFrame:
-        return staging.discarded_values(materialize(staging.dimension_offers(source, table)), table)
+        return discarded_values(materialize(dimension_offers(source, table)), table)
 
     return stacked(concurrently(spark, *(partial(discarded, table) for table in DIMENSIONS)))
 
@@ -173,7 +178,7 @@ def source_id_crosswalk(spark: SparkSession, data: str, output: str | None = Non
 def source_order_lineage(spark: SparkSession, data: str) -> DataFrame:
     """Trace each source order to its fact, which keeps no source id, and say whether the two agree."""
     star = read_star(spark, data)
-    offers = staging.fact_offers(staging.resolved_orders(*read_source(spark, data), star.dimensions()))
+    offers = fact_offers(resolved_orders(*read_source(spark, data), star.dimensions()))
     return comparison.order_lineage(materialize(offers), star.facts)
 
 
@@ -183,12 +188,13 @@ def source_warehouse_reconciliation(spark: SparkSession, data: str) -> DataFrame
 
 
 def _upsert_dimension(store: Store, table: WarehouseTable, source: str, stamp: datetime) -> DataFrame:
-    writer, offers = concurrently(
-        store.spark,
-        lambda: WarehouseWriter(store.draft(), stamp),
-        lambda: materialize(staging.dimension_offers(stage_source(*read_source(store.spark, source)), table)),
-    )
-    before = writer.draft.read(table.name)
-    merge_dimension(writer, table, offers)
-    writer.draft.commit()
-    return merge_outcome(table, before, writer.draft.read(table.name), offers)
+    return _upsert(store, table, dimension_offers(stage_source(*read_source(store.spark, source)), table), stamp)
+
+
+def _upsert(store: Store, table: WarehouseTable, offers: DataFrame, stamp: datetime) -> DataFrame:
+    draft = store.draft()
+    before = draft.read(table.name)
+    writer, offers = concurrently(store.spark, partial(WarehouseWriter, draft, stamp), partial(materialize, offers))
+    merge_offers(writer, table, offers)
+    draft.commit()
+    return merge_outcome(table, before, draft.read(table.name), offers)

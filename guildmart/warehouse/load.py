@@ -46,14 +46,13 @@ def load_source(
     return counts
 
 
-def merge_dimension(writer: WarehouseWriter, table: WarehouseTable, offers: DataFrame) -> MergeCounts:
-    """Merge craftsmen, products or customers. An order shows them as they were that day, so the latest wins."""
-    return writer.merge(table, offers, recency=["last_order"])
+def merge_offers(writer: WarehouseWriter, table: WarehouseTable, offers: DataFrame) -> MergeCounts:
+    """Merge what the source offers for one table; the latest order wins.
 
-
-def merge_facts(writer: WarehouseWriter, offers: DataFrame) -> MergeCounts:
-    """Merge resolved orders. The fact key omits the order id, so the greatest of colliding orders wins."""
-    return writer.merge(FACTS, offers, recency=["source_order_id"])
+    An order shows its craftsman, product and customer as they were that day. The fact key omits the
+    order id, so two orders for the same thing on the same day also compete.
+    """
+    return writer.merge(table, offers, recency=["source_order_id" if table is FACTS else "last_order"])
 
 
 def _load_dimensions(draft: Draft, staged: StagedSource, stamp: datetime) -> dict[str, MergeCounts]:
@@ -67,7 +66,7 @@ def _load_dimensions(draft: Draft, staged: StagedSource, stamp: datetime) -> dic
         lambda: draft.replace(QUARANTINE, unloadable_orders(staged)),
         *(partial(offers_for, table) for table in DIMENSIONS),
     )
-    merges = (partial(merge_dimension, writer, *pair) for pair in zip(DIMENSIONS, offers, strict=True))
+    merges = (partial(merge_offers, writer, *pair) for pair in zip(DIMENSIONS, offers, strict=True))
     counts = concurrently(spark, *merges)
     draft.commit()
     return {table.name: merged for table, merged in zip(DIMENSIONS, counts, strict=True)}
@@ -77,6 +76,6 @@ def _load_facts(draft: Draft, orders: DataFrame, customers: DataFrame, stamp: da
     writer = WarehouseWriter(draft, stamp)
     offers = fact_offers(resolved_orders(orders, customers, writer.dimensions()))
     # The orders that are still unresolved are those in the quarantine.
-    counts = merge_facts(writer, materialize(offers.where(all_set(FACTS.natural_key))))
+    counts = merge_offers(writer, FACTS, materialize(offers.where(all_set(FACTS.natural_key))))
     draft.commit()
     return counts

@@ -37,11 +37,8 @@ def repair_warehouse(spark: SparkSession, warehouse: str, stamp: datetime) -> Da
             lambda: draft.append(REMOVED_IDS, surplus_rows(star).withColumn("load_dttm", instant(stamp))),
         )
     moved = draft.replace(MOVED_FACTS, repointed_facts(star.facts, removed))
-
-    def shrink(table: WarehouseTable) -> None:
-        draft.upsert(table.name, star.rows(table).limit(0), [table.id_column], remove=_survivors(removed, table))
-
-    concurrently(spark, partial(writer.write, FACTS, moved), *(partial(shrink, table) for table in DIMENSIONS))
+    removals = (partial(writer.remove, table, _survivors(removed, table)) for table in DIMENSIONS)
+    concurrently(spark, partial(writer.write, FACTS, moved), *removals)
     concurrently(spark, *(partial(draft.settle, table.name) for table in WAREHOUSE_TABLES))
     draft.commit()
     ids = [table.id_column for table in DIMENSIONS]

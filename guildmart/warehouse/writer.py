@@ -98,25 +98,33 @@ class WarehouseWriter:
         self.draft = draft
         self.stamp = stamp
         self._high_water = high_water(draft)
-        newest = max(stamp, datetime.fromisoformat(self._high_water["newest_stamp"]))
-        self._high_water["newest_stamp"] = newest.isoformat()
-        draft.properties["last_write"] = {"version": draft.version + 1, "stamp": stamp.isoformat()}
 
     def dimensions(self) -> dict[WarehouseTable, DataFrame]:
         """The dimensions, including what this writer has merged into them."""
         return Star.of(self.draft).dimensions()
 
-    def write(self, table: WarehouseTable, rows: DataFrame, remove: DataFrame | None = None) -> MergeCounts:
-        """Stamp rows and store them under their ids; ``remove`` lists ids to drop."""
+    def remove(self, table: WarehouseTable, ids: DataFrame) -> None:
+        """Drop the rows with the given ids."""
+        no_rows = self.draft.read(table.name).limit(0)
+        self.draft.upsert(table.name, no_rows, [table.id_column], remove=ids, clustered_by=table.clustered_by)
+
+    def write(self, table: WarehouseTable, rows: DataFrame) -> MergeCounts:
+        """Stamp rows and store them under their ids."""
         id_column, last_id = table.id_column, self._high_water[table.id_column]
         stamped = rows.withColumn("load_dttm", instant(self.stamp)).select(*table.columns)
-        written = self.draft.upsert(table.name, stamped, [id_column], remove, table.clustered_by)
+        before = self.draft.tables[table.name]
+        written = self.draft.upsert(table.name, stamped, [id_column], clustered_by=table.clustered_by)
         figures = named(
             inserted=f"count_if({id_column} > {last_id})",
             updated=f"count_if({id_column} <= {last_id})",
             last_id=f"greatest(max({id_column}), {last_id})",
         )
         inserted, updated, self._high_water[id_column] = written.agg(*figures).first()
+        if inserted or updated:
+            self._record_stamp()
+        else:
+            # An empty folder would only slow down every later read.
+            self.draft.tables[table.name] = before
         logger.info("%s: %d rows inserted, %d updated", table.name, inserted, updated)
         return MergeCounts(inserted, updated)
 
@@ -135,6 +143,11 @@ class WarehouseWriter:
         """Merge a stream's batch, whose rows already have one complete natural key each."""
         return self.write(table, self._merged(table, winners).changes)
 
+    def _record_stamp(self) -> None:
+        newest = max(self.stamp, datetime.fromisoformat(self._high_water["newest_stamp"]))
+        self._high_water["newest_stamp"] = newest.isoformat()
+        self.draft.properties["last_write"] = {"version": self.draft.version + 1, "stamp": self.stamp.isoformat()}
+
     def _merged(self, table: WarehouseTable, offers: DataFrame, recency: Sequence[str] = ()) -> Merge:
         stored = self.draft.read_for(table.name, offers, table.natural_key)
         return merge(table, stored, offers, self._high_water[table.id_column], recency)

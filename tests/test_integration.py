@@ -7,11 +7,13 @@ import pytest
 from guildmart.catalog import OPERATIONS, jobs
 from guildmart.cli import build_parser, main
 from guildmart.mart.audit import verify_mart
+from guildmart.mart.refresh import refresh_mart
 from guildmart.mart.storage import MART
 from guildmart.plans.drills import run_until
 from guildmart.plans.integration import integrate
 from guildmart.sources.store import Store
 from guildmart.tables import SOURCE_CUSTOMERS, SOURCE_ORDERS
+from guildmart.warehouse.load import load_source
 from tests.support.shop import NOON, WAREHOUSE, account, order
 from tests.support.tables import write_tables
 
@@ -42,6 +44,13 @@ def test_the_run_can_stop_after_every_stage_and_even_an_old_stamp_reaches_the_ma
     assert Store(spark, f"{locations['mart']}/source_checks").read("source_profile").count() == 2
 
 
+def test_repeating_a_load_with_its_stamp_causes_no_refresh(spark, locations):
+    source, warehouse, mart = locations.values()
+    integrate(spark, source, warehouse, mart, NOON)
+    load_source(spark, source, warehouse, NOON)
+    assert refresh_mart(spark, warehouse, mart).untouched == 3
+
+
 def test_the_command_line_runs_the_integration_and_exports_the_mart(spark, locations, tmp_path, capsys):
     main(["integrate", *(f"--{name}={path}" for name, path in locations.items()), "--stamp", NOON.isoformat()])
     assert "new=1, updated=1, removed=0, untouched=1" in capsys.readouterr().out

@@ -10,7 +10,7 @@ from guildmart.mart.report import customer_report
 from guildmart.operators.joins import with_known_key
 from guildmart.tables import PRODUCTS
 from guildmart.warehouse.staging import dimension_offers, read_source, stage_source, unloadable_orders
-from guildmart.warehouse.star import read_star
+from guildmart.warehouse.star import priced, purchases, read_star
 from tests.support.sessions import plan_of
 from tests.support.shop import NOON
 
@@ -41,6 +41,15 @@ def test_the_report_reads_no_text_that_it_does_not_show(star):
     assert not re.search("product_description|craftsman_address|Python|Cartesian|NestedLoop", plan)
 
 
+def test_a_salted_join_still_prunes_the_scan_and_pushes_its_filters(scaled_spark, awkward_data):
+    star = read_star(scaled_spark, awkward_data)
+    plan = plan_of(priced(purchases(star.facts), star.products).select("customer_id", "product_price"))
+    (facts,) = [scan for scan in steps(plan, "Scan parquet") if "order_created_date" in scan]
+    assert "_salt" in plan
+    assert "IsNotNull(order_created_date)" in facts
+    assert "order_status" not in facts
+
+
 def test_the_mark_reaches_the_scan_of_every_table(star):
     scans = steps(plan_of(delta.new_rows(star, NOON)), "Scan parquet")
     assert ["GreaterThan(load_dttm," in scan for scan in scans] == [True] * 4
