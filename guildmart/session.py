@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
 
@@ -50,6 +50,27 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
         return [step.result() for step in running]
 
 
+class Background:
+    """Runs one step at a time while the caller goes on. A failure is raised when the caller next waits.
+
+    The steps stay outside the caller's job group, so they also finish if a stream that started them ends.
+    """
+
+    def __init__(self) -> None:
+        self._thread = ThreadPoolExecutor(1)
+        self._running: Future | None = None
+
+    def start(self, step: Callable[..., object], *arguments: object) -> None:
+        """Start a step as soon as the one before it has finished."""
+        self.wait()
+        self._running = self._thread.submit(step, *arguments)
+
+    def wait(self) -> None:
+        running, self._running = self._running, None
+        if running:
+            running.result()
+
+
 def log_stage(stage: str) -> None:
     """The default :data:`StageListener`."""
     logger.info("finished stage: %s", stage)

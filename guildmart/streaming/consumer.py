@@ -52,6 +52,10 @@ class Consumer(ABC):
         """Follow up on a committed batch. It may be called again for the same one."""
         return None
 
+    def after_run(self) -> None:
+        """Finish whatever :meth:`after_batch` left running, also if the stream failed."""
+        return None
+
     @abstractmethod
     def result(self, snapshot: Snapshot) -> DataFrame:
         """The consumer's product, read from its tables."""
@@ -76,13 +80,13 @@ class Consumer(ABC):
 
         A replay lands the recording in several deliveries, and stops and resumes the query between them.
         """
-        if landing:
-            self.start(landing).awaitTermination()
-        else:
-            folder = f"{self.store.location}/_streams/{self.name}/replay"
-            replay = recorded_deliveries(self.spark, recording, self.feeds, self.arrival_column, folder, deliveries)
-            for landed in replay:
+        folder = f"{self.store.location}/_streams/{self.name}/replay"
+        replay = recorded_deliveries(self.spark, recording, self.feeds, self.arrival_column, folder, deliveries)
+        try:
+            for landed in [landing] if landing else replay:
                 self.start(landed).awaitTermination()
+        finally:
+            self.after_run()
 
         tables = self.store.draft()
         if self.name not in tables.properties:

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from guildmart.functions.columns import all_set, named, stacked
-from guildmart.mart.refresh import refresh_mart
+from guildmart.mart.refresh import refresh_mart, restore_mart
 from guildmart.mart.storage import mart_rows
 from guildmart.operators.joins import lookup, measured, possible_matches
-from guildmart.session import concurrently
+from guildmart.session import Background, concurrently
 from guildmart.sources.scratch import materialize
 from guildmart.sources.store import Draft, Snapshot, Store
 from guildmart.streaming.consumer import Consumer
@@ -31,7 +31,7 @@ class FeedsToMart(Consumer):
     before that, the source extract. The choice is made once per customer and day and then kept, so
     a change of email never turns an order under way into a second fact. An order whose customer is
     not known yet waits, and is loaded by the batch that brings the customer. Rows that could never
-    be loaded are quarantined.
+    be loaded are quarantined. A refresh runs while the next batch is being merged.
     """
 
     name = "feeds_to_mart"
@@ -44,12 +44,17 @@ class FeedsToMart(Consumer):
     def __init__(self, warehouse: Store, mart: Store, extract: DataFrame):
         super().__init__(warehouse)
         self.mart = mart
+        self.mart_work = Background()
         self.version = F.struct(*CHANGE_ORDER, *ACCOUNT_COLUMNS).alias("version")
         usable = accounts(extract).where(all_set(CUSTOMERS.natural_key))
         # Without a time, an extracted account is older than any change in the feed.
         undated = usable.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS changed_at", "bigint(NULL) AS feed_seq")
         self.extract = measured(undated.select("customer_id", self.version))
 
+    def restore_mart(self, logged: str) -> None:
+        """Begin to set up a missing mart for the load log at ``logged``; the first refresh waits for it."""
+        self.mart_work.start(restore_mart, self.spark, self.store.location, logged, self.mart.location)
+
     def prepare(self, orders: DataFrame, customers: DataFrame) -> DataFrame:
         return stacked([orders.selectExpr("*", "true AS is_order"), customers.selectExpr("*", "false AS is_order")])
 
@@ -68,11 +73,8 @@ class FeedsToMart(Consumer):
             orders = orders.unionByName(retried)
 
         new_buyers = self._choose_buyers(draft, orders)
-        buyer_key = (f"state.version.{column}" for column in CUSTOMERS.natural_key)
-        buyers = draft.read_for(self.BUYERS, orders, _ORDER_DAY).select(*_ORDER_DAY, *buyer_key)
-        staged, has_buyer = materialize(lookup(orders, buyers, _ORDER_DAY)), all_set(CUSTOMERS.natural_key)
-        ready, waiting = staged.where(has_buyer), staged.where(~has_buyer).select(*ORDER_FEED.columns)
         customers = edits.select("version.*").union(new_buyers.select("state.version.*"))
+        ready, waiting = self._split_by_buyer(draft, orders)
         concurrently(
             self.spark,
             partial(merge_changes, writer, CRAFTSMEN, ready),
@@ -84,10 +86,14 @@ class FeedsToMart(Consumer):
         merge_changes(writer, FACTS, materialize(fact_offers(resolved, *CHANGE_ORDER)))
 
     def after_batch(self) -> None:
-        refresh_mart(self.spark, self.store.location, self.mart.location)
+        self.mart_work.start(refresh_mart, self.spark, self.store.location, self.mart.location)
+
+    def after_run(self) -> None:
+        self.mart_work.wait()
 
     def result(self, snapshot: Snapshot) -> DataFrame:
-        self.after_batch()
+        # A run that found no new batch has not refreshed yet.
+        refresh_mart(self.spark, self.store.location, self.mart.location)
         return mart_rows(self.mart.snapshot())
 
     def _choose_buyers(self, draft: Draft, orders: DataFrame) -> DataFrame:
@@ -105,3 +111,10 @@ class FeedsToMart(Consumer):
         chosen = days.withColumn("version", version).where("has_orders AND version IS NOT NULL")
         choices = chosen.selectExpr(*_ORDER_DAY, f"struct({draft.version} AS chosen_in, version) AS state")
         return fold_states(draft, self.BUYERS, choices, _ORDER_DAY, "min(state)", clustered_by="order_created_date")
+
+    def _split_by_buyer(self, draft: Draft, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The orders that have a buyer, with the buyer's natural key, and those that must wait for one."""
+        buyer_key = (f"state.version.{column}" for column in CUSTOMERS.natural_key)
+        buyers = draft.read_for(self.BUYERS, orders, _ORDER_DAY).select(*_ORDER_DAY, *buyer_key)
+        staged, has_buyer = materialize(lookup(orders, buyers, _ORDER_DAY)), all_set(CUSTOMERS.natural_key)
+        return staged.where(has_buyer), staged.where(~has_buyer).select(*ORDER_FEED.columns)

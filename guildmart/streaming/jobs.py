@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from guildmart.mart.refresh import restore_mart
 from guildmart.sources.store import Store, output_store, read_table
 from guildmart.streaming.counters import CustomerMonths, DailyStatusCounts, FeedChecks, PopularCraftsmen
 from guildmart.streaming.integration import FeedsToMart
@@ -117,5 +116,6 @@ def stream_source_to_mart(
     """Run the integration continuously, from both feeds through the warehouse, and return the mart."""
     root = output_store(spark, output).location
     warehouse, mart = branch_warehouse(spark, data, f"{root}/warehouse"), Store(spark, f"{root}/mart")
-    restore_mart(spark, warehouse.location, logged=data, mart=mart.location)
-    return FeedsToMart(warehouse, mart, read_table(spark, data, SOURCE_CUSTOMERS)).run(data, landing)
+    consumer = FeedsToMart(warehouse, mart, read_table(spark, data, SOURCE_CUSTOMERS))
+    consumer.restore_mart(logged=data)
+    return consumer.run(data, landing)

@@ -2,16 +2,25 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from guildmart.catalog import jobs, reference_sql
-from guildmart.sources.store import Draft, Store
-from guildmart.streaming.jobs import stream_daily_status_counts, stream_order_state, stream_source_checks
+from guildmart.mart.audit import verify_mart
+from guildmart.sources.store import Draft, Store, read_table
+from guildmart.streaming import integration
+from guildmart.streaming.jobs import (
+    stream_daily_status_counts,
+    stream_order_state,
+    stream_source_checks,
+    stream_source_to_mart,
+)
 from guildmart.streaming.orders import OrderChanges
-from guildmart.tables import CUSTOMER_FEED, FACTS, ORDER_FEED
-from tests.support.compare import assert_matches_sql
+from guildmart.tables import CRAFTSMEN, CUSTOMER_FEED, FACTS, ORDER_FEED, PRODUCTS
+from guildmart.warehouse.star import Star
+from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.tables import awkward_tables, write_rows, write_tables
 
 STREAMS = [job for name, job in jobs().items() if name.startswith("stream_") and reference_sql(job)]
@@ -55,6 +64,28 @@ def test_a_crash_in_the_second_batch_loses_and_doubles_nothing(
     assert_matches_sql(job(spark, awkward_data, str(tmp_path)), reference_sql(job), awkward_data)
 
 
+def test_the_continuous_integration_accounts_for_every_order_after_a_failed_refresh(
+    spark, samples, tmp_path, monkeypatch
+):
+    data, warehouse = str(samples / "sf0.001"), Store(spark, str(tmp_path / "warehouse"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        patch.setattr(integration, "refresh_mart", Mock(side_effect=RuntimeError("made-up crash")))
+        stream_source_to_mart(spark, data, str(tmp_path))
+    stream_source_to_mart(spark, data, str(tmp_path))
+    assert verify_mart(spark, warehouse.location, str(tmp_path / "mart")).isEmpty()
+
+    star = Star.of(warehouse.snapshot())
+    facts = star.facts.join(star.products, "product_id").join(star.craftsmen, "craftsman_id")
+    quarantined = warehouse.read(integration.FeedsToMart.QUARANTINE).where("is_order")
+    loaded = (
+        read_table(spark, data, ORDER_FEED)
+        .join(quarantined, "feed_seq", "anti")
+        .join(warehouse.read(integration.FeedsToMart.WAITING), "feed_seq", "anti")
+    )
+    identity = [*PRODUCTS.natural_key, *CRAFTSMEN.natural_key, "order_created_date"]
+    assert set() < set(rows_of(loaded, *identity)) <= set(rows_of(facts, *identity))
+
+
 def test_a_running_query_picks_up_files_as_they_arrive(spark, tmp_path):
     feed, consumer = awkward_tables()[ORDER_FEED], OrderChanges(Store(spark, str(tmp_path / "output")))
     write_rows(tmp_path / ORDER_FEED.name / "first.parquet", ORDER_FEED, feed[:1])
