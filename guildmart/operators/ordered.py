@@ -92,6 +92,7 @@ class OrderedRows:
     slices: int
     # Holds for the few groups that may reach into several slices.
     is_cut: Column
+    # Whether an earlier scan has already put each slice into its own task.
     is_arranged: bool = False
 
     @classmethod
@@ -116,12 +117,14 @@ class OrderedRows:
         part = [*self.group, "_slice"]
         within = Window.partitionBy(*part).orderBy(*self.order)
         inside = {name: scan.over(F.expr(scan.expression), within) for name, scan in scans.items()}
-        # One slice per task; hashing would heap several on some tasks and none on others.
-        arranged = self.sliced if self.is_arranged else self.sliced.repartitionById(self.slices, "_slice")
-        scanned, carried = arranged.withColumns(inside), dict.fromkeys(scans, F.lit(None))
-        if self.slices > 1:
-            # Only a group that crosses a cut has something to carry: at most two rows per cut.
-            scanned = scanned.join(F.broadcast(self._carried(scans)), F.struct(*part) == F.col("_part"), "left")
+        if self.slices == 1:
+            scanned, carried = self.sliced.withColumns(inside), dict.fromkeys(scans, F.lit(None))
+        else:
+            # One slice per task; hashing would heap several on some tasks and none on others.
+            arranged = self.sliced if self.is_arranged else self.sliced.repartitionById(self.slices, "_slice")
+            # Only a group that crosses a cut has something to carry: at most two rows per slice.
+            summaries = F.broadcast(self._carried(scans))
+            scanned = arranged.withColumns(inside).join(summaries, F.struct(*part) == F.col("_part"), "left")
             carried = {name: F.col(f"_carried.{name}") for name in scans}
         results = {name: scan.combine(F.col(name), carried[name]) for name, scan in scans.items()}
         return replace(self, sliced=scanned.withColumns(results).drop("_part", "_carried"), is_arranged=True)

@@ -14,7 +14,7 @@ from guildmart.mart.refresh import log_store, refresh_mart, restore_mart
 from guildmart.mart.storage import refreshed_customers, stored_report
 from guildmart.plans.drills import run_until
 from guildmart.plans.integration import integrate
-from guildmart.sources.store import Snapshot, Store, output_store
+from guildmart.sources.store import Snapshot, Store, output_store, read_table
 from guildmart.tables import CUSTOMERS, EXTRACT_TIME, WAREHOUSE_TABLES
 from guildmart.warehouse.load import load_source
 from guildmart.warehouse.writer import branch_warehouse
@@ -29,7 +29,7 @@ def source_to_mart(
     """
     root = output_store(spark, output).location
     warehouse, mart = branch_warehouse(spark, data, f"{root}/warehouse"), Store(spark, f"{root}/mart")
-    last_prior_id = warehouse.read(CUSTOMERS.name).select(F.max("customer_id")).scalar()
+    last_prior_id = read_table(spark, data, CUSTOMERS).select(F.max("customer_id")).scalar()
     integrate(spark, data, warehouse.location, mart.location, stamp)
     return stored_report(mart.snapshot()).select(
         F.when(F.col("customer_id") <= last_prior_id, F.col("customer_id")).alias("prior_customer_id"),

@@ -137,7 +137,7 @@ def warehouse_load(
     ``prior_order_id`` is the id a fact had before the load, and null for a new one.
     """
     store = branch_warehouse(spark, data, output)
-    last_prior_id = store.read(FACTS.name).select(F.max("order_id")).scalar()
+    last_prior_id = read_table(spark, data, FACTS).select(F.max("order_id")).scalar()
     load_source(spark, data, store.location, stamp)
 
     star = Star.of(store.snapshot())

@@ -70,8 +70,8 @@ def test_the_continuous_integration_accounts_for_every_order_after_a_failed_refr
     data, warehouse = str(samples / "sf0.001"), Store(spark, str(tmp_path / "warehouse"))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
         patch.setattr(integration, "refresh_mart", Mock(side_effect=RuntimeError("made-up crash")))
-        stream_source_to_mart(spark, data, str(tmp_path))
-    stream_source_to_mart(spark, data, str(tmp_path))
+        stream_source_to_mart(spark, data, str(tmp_path), deliveries=3)
+    stream_source_to_mart(spark, data, str(tmp_path), deliveries=3)
     assert verify_mart(spark, warehouse.location, str(tmp_path / "mart")).isEmpty()
 
     star = Star.of(warehouse.snapshot())
