@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from guildmart.functions.columns import named, stacked
 from guildmart.operators.joins import lookup, salted_join, salts_by_frequency
-from guildmart.sources.scratch import materialize
+from guildmart.sources.scratch import materialize, scratch_scope
 
 # PageRank steps between two stored results; they share one shuffle of the edges.
 STEPS_PER_CHECKPOINT = 5
@@ -23,13 +23,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     def smallest_neighbours(links: DataFrame, of: str) -> DataFrame:
         return links.groupBy(F.col("high").alias(of)).agg(*named(smallest="min(low)"))
 
-    edges = materialize(edges)
-    while not _is_forest_of_stars(edges):
-        hooked = lookup(edges, smallest_neighbours(edges, "low"), "low")
-        hooked = hooked.selectExpr("high", "coalesce(smallest, low) AS low")
-        merged = lookup(hooked, smallest_neighbours(hooked, "high"), "high", keys_from=edges)
-        edges = materialize(merged.selectExpr("if(low = smallest, high, low) AS high", "smallest AS low").distinct())
-    return edges.selectExpr("high AS node", "low AS component")
+    with scratch_scope() as scope:
+        edges = materialize(edges)
+        while not _is_forest_of_stars(edges):
+            hooked = lookup(edges, smallest_neighbours(edges, "low"), "low")
+            hooked = hooked.selectExpr("high", "coalesce(smallest, low) AS low")
+            merged = lookup(hooked, smallest_neighbours(hooked, "high"), "high", keys_from=edges)
+            merged = merged.selectExpr("if(low = smallest, high, low) AS high", "smallest AS low")
+            previous, edges = edges, materialize(merged.distinct())
+            scope.free(previous)
+        return scope.keep(edges).selectExpr("high AS node", "low AS component")
 
 
 def page_rank(edges: DataFrame, nodes: DataFrame, steps: int, damping: float) -> DataFrame:

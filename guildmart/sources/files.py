@@ -38,13 +38,16 @@ class Files:
         if not self._system.rename(self._path(path), self._path(target)):
             raise OSError(f"could not rename {path} to {target}")
 
-    def read_text(self, path: str) -> str:
+    def read_bytes(self, path: str) -> bytes:
         stream = self._system.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self, path: str) -> str:
+        return self.read_bytes(path).decode()
+
     def write_text(self, path: str, text: str) -> None:
         """Create a file; fails if it exists."""
         stream = self._system.create(self._path(path), False)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from guildmart.sources.files import TemporaryFolder
 
-_SCOPE: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
+_SCOPE: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,21 +37,44 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark))
-    scope = _SCOPE.get()
-    if scope is not None:
-        scope.append(folder)
-    rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    try:
+        rows.write.mode("append").parquet(folder.path)
+    except BaseException:
+        folder.remove()
+        raise
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    if scope := _SCOPE.get():
+        scope.folders[table] = folder
+    return table
+
+
+class ScratchScope:
+    """The tables materialized inside one :func:`scratch_scope` block."""
+
+    def __init__(self, outer: ScratchScope | None):
+        self._outer = outer
+        self.folders: dict[DataFrame, TemporaryFolder] = {}
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table outlive this block; it then belongs to the enclosing one, if there is any."""
+        folder = self.folders.pop(table)
+        if self._outer:
+            self._outer.folders[table] = folder
+        return table
+
+    def free(self, table: DataFrame) -> None:
+        """Free a table before the block ends."""
+        self.folders.pop(table).remove()
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[ScratchScope]:
     """Free the tables materialized inside the block when it ends, not when the application does."""
-    made: list[TemporaryFolder] = []
-    token = _SCOPE.set(made)
+    scope = ScratchScope(_SCOPE.get())
+    token = _SCOPE.set(scope)
     try:
-        yield
+        yield scope
     finally:
         _SCOPE.reset(token)
-        for folder in made:
-            folder.remove()
+        for table in list(scope.folders):
+            scope.free(table)
