@@ -12,61 +12,58 @@ _SMOOTHING = 0.05
 
 
 class LabelModel(NamedTuple):
-    """Each voter fires or abstains depending on the hidden label and on one other voter, its parent.
+    """Given the hidden label, voters fire or abstain independently, except for the ``pairs`` that are correlated.
 
-    The parents form the tree of the strongest correlations that the label does not explain (Chow and Liu,
-    1968), so a voter that merely copies another adds no evidence. ``joint[y, a, b, i, j]`` is the probability
-    of label y with voter i saying a and voter j saying b.
+    The pairs form a forest (Chow and Liu, 1968), so a voter that merely copies another adds no evidence.
+    ``joint[y, a, b, i, j]`` is the probability of label y with voter i saying a and voter j saying b.
     """
 
     joint: np.ndarray
-    parents: np.ndarray
+    pairs: list[tuple[int, int]]
 
     @classmethod
-    def fit(cls, votes: np.ndarray, counts: np.ndarray, known: np.ndarray, steps: int = 30) -> LabelModel:
-        """Expectation-maximisation over distinct rows of boolean ``votes``; ``known`` labels are NaN if absent."""
+    def fit(cls, votes: np.ndarray, counts: np.ndarray, known: np.ndarray, steps: int = 50) -> LabelModel:
+        """Expectation-maximisation over distinct rows of boolean ``votes``; ``known`` labels are NaN if absent.
+
+        After each fit, the strongest correlation left unexplained is added if it is worth its two parameters.
+        """
         said = np.stack([~votes, votes]).astype(np.float64)
-        posterior = 1 - 0.3 ** votes.sum(axis=1)
-        for _ in range(steps):
-            posterior = np.where(np.isnan(known), posterior, known)
-            weights = counts * np.stack([1 - posterior, posterior])
-            joint = _SMOOTHING + np.array([[[(a.T * weight) @ b for b in said] for a in said] for weight in weights])
-            joint /= joint.sum(axis=(0, 1, 2))
-            model = cls(joint, _strongest_tree(_dependence(joint)))
-            posterior = model.posterior(votes)
-        return model
+        posterior, pairs, tree_of = 1 - 0.3 ** votes.sum(axis=1), [], np.arange(votes.shape[1])
+        while True:
+            for _ in range(steps):
+                posterior = np.where(np.isnan(known), posterior, known)
+                weights = counts * np.stack([1 - posterior, posterior])
+                joint = _SMOOTHING + np.array([[[(a.T * of_y) @ b for b in said] for a in said] for of_y in weights])
+                model = cls(joint / joint.sum(axis=(0, 1, 2)), pairs)
+                posterior = model.posterior(votes)
+            gains = counts.sum() * model.correlations * (tree_of[:, None] < tree_of)
+            if gains.max() <= np.log1p(counts.sum()):
+                return model
+            one, other = sorted(divmod(int(gains.argmax()), len(gains)))
+            pairs.append((one, other))
+            tree_of[tree_of == tree_of[other]] = tree_of[one]
 
     @property
     def accuracies(self) -> np.ndarray:
         """For each voter, the probability that the label is 1 when it fires."""
-        fired = self.joint[:, 1].sum(axis=1)[:, :, 0]
+        fired = self.joint[:, 1, :, :, 0].sum(axis=1)
         return fired[1] / fired.sum(axis=0)
 
     @property
     def correlations(self) -> np.ndarray:
         """For each two voters, their mutual information given the label."""
-        return _dependence(self.joint)
+        return (self.joint * self._log_lifts()).sum(axis=(0, 1, 2))
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row of votes."""
-        said = votes.astype(np.int64)
-        likelihood = np.log(self.joint[..., 0, 0].sum(axis=2))[:, said[:, 0]]
-        for voter, parent in enumerate(self.parents[1:], 1):
-            pair = self.joint[..., voter, parent]
-            likelihood += np.log(pair / pair.sum(axis=1, keepdims=True))[:, said[:, voter], said[:, parent]]
+        said, alone, lifts = votes.astype(np.int64), self.joint[..., 0].sum(axis=2), self._log_lifts()
+        prior = alone[:, :, :1].sum(axis=1, keepdims=True)
+        likelihood = np.log(prior[:, 0]) + np.log(alone / prior)[:, said, range(said.shape[1])].sum(axis=2)
+        for one, other in self.pairs:
+            likelihood += lifts[:, said[:, one], said[:, other], one, other]
         return sigmoid(likelihood[1] - likelihood[0])
 
-
-def _dependence(joint: np.ndarray) -> np.ndarray:
-    one, other, label = (joint.sum(axis=axes, keepdims=True) for axes in (2, 1, (1, 2)))
-    return (joint * np.log(joint * label / (one * other))).sum(axis=(0, 1, 2))
-
-
-def _strongest_tree(weights: np.ndarray) -> np.ndarray:
-    """The parent of each node in the maximum spanning tree that grows from node 0."""
-    parents, is_joined = np.zeros(len(weights), np.int64), np.arange(len(weights)) == 0
-    while not is_joined.all():
-        leaving = np.where(np.outer(is_joined, ~is_joined), weights, -np.inf)
-        parent, child = np.unravel_index(leaving.argmax(), leaving.shape)
-        parents[child], is_joined[child] = parent, True
-    return parents
+    def _log_lifts(self) -> np.ndarray:
+        """How much likelier two votes are together than if they were independent given the label."""
+        one, other, label = (self.joint.sum(axis=axes, keepdims=True) for axes in (2, 1, (1, 2)))
+        return np.log(self.joint * label / (one * other))

@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from guildmart.llm.corpus import let, row_key, whole_text
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# The same words as one class without negation, which the JVM matches faster.
-_JVM_WORD = r"[0123456789abcdefghijklmnopqrstuvwxyz\x{80}-\x{10FFFF}]+"
+# A word of lower-cased text, in a form that Python and the JVM read alike.
+_WORD = "[a-z0-9\x80-\U0010ffff]+"
 # A block ends with a sentence or a paragraph, so a notice may be wrapped over several lines.
 _BLOCK_END = r"[.!?\n](?:(?<!\n)\s|\r?\n)"
 
@@ -130,7 +129,7 @@ def matching_blocks(
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(_JVM_WORD), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
 def _by_falling_frequency(docs: DataFrame, vocabulary: list[str]) -> list[str]:

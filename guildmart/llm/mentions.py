@@ -23,7 +23,7 @@ INTRODUCTIONS = {
     ).split("|"),
     "secret": (
         'token = "{}"|api_key = "{}"|secret = "{}"|password = "{}"|"token": "{}"|token={}|key={}|token: {}|key: {}|'
-        "password: {}|Bearer {}"
+        "password={}|password: {}|Bearer {}"
     ).split("|"),
     "local_phone": "call {}|call me at {}|phone: {}|Tel. {}|Tel: {}|mobile {}|fax {}|Telefon {}|teléfono {}".split("|"),
 }
@@ -44,7 +44,8 @@ _WORDS_PER_EXAMPLE = 120
 def planted_examples(backgrounds: Sequence[str], count: int) -> list[tuple[str, list[Span]]]:
     """``count`` repeatable texts with their spans, each made from a stretch of one of the ``backgrounds``."""
     random = Random(0)
-    word_lists = [text.split(" ") for text in (*backgrounds, " ".join([_PLAIN_TEXT] * 3)) if text]
+    # Digits are dropped, because a real key or number in the background would pass for a harmless one.
+    word_lists = [re.sub("[0-9]", "", text).split(" ") for text in (*backgrounds, _PLAIN_TEXT) if text]
     return [_example(words, random) for words in islice(cycle(word_lists), count)]
 
 
@@ -59,6 +60,10 @@ def _example(words: list[str], random: Random) -> tuple[str, list[Span]]:
         parts.insert(random.randint(0, len(parts)), (before, value, kind, after))
 
     plant("{}", _digits(random.choice(_NUMBERS), random), None)
+    if random.random() < 0.3:
+        # A heading, a shout or a stutter: many capitalised words in a row are no name.
+        heading = " ".join(random.choices(random.choices(words, k=random.choice([1, 3, 20])), k=random.randint(4, 12)))
+        plant("{}", random.choice([heading.title(), heading.title(), heading.upper()]), None)
     for phrases in (INTRODUCTIONS, INTRODUCTIONS, HARMLESS, HARMLESS, HARMLESS):
         form = random.choice(["name", "name", "secret", "local_phone"])
         value, kind = _invented(form, random), form if phrases is INTRODUCTIONS else None

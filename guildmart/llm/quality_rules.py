@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from guildmart.llm.corpus import let, whole_text
 
-_WORD = r"[^\x20\x09-\x0D]+"
+# On the JVM, only the space and the characters from tab to carriage return are white space.
+_WORD = r"\S+"
 
 
 class Rule(NamedTuple):

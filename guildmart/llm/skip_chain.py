@@ -30,7 +30,7 @@ _CLASSES = np.array(
 _FOLDED = np.array([ord(char.lower()[0]) for char in _BASIC_PLANE], np.uint16)
 # Two plain words between texts, so that no feature looks from one text into another.
 _FENCE = "\nx\nx\n"
-_MIN_SKIP_LENGTH, _MIN_FEATURE_COUNT, _PENALTY = 3, 3, 0.3
+_MIN_SKIP_LENGTH, _MIN_FEATURE_COUNT, _PENALTY = 3, 5, 0.1
 
 
 class Span(NamedTuple):
@@ -61,7 +61,8 @@ class TokenGraph:
 
         def shape(step: int) -> np.ndarray:
             token = at + step
-            length = np.digitize(ends[token] - starts[token], (2, 3, 4, 5, 9, 16)) * (holds[token] >= _DIGIT)
+            length = np.digitize(ends[token] - starts[token], (2, 3, 4, 5, 9, 16))
+            length = np.where(holds[token] < _DIGIT, np.minimum(length, 2), length)
             return (length << 6 | classes[starts[token]] << 3 | holds[token]).astype(np.uint64)
 
         own, previous, form = word(0), word(-1), shape(0)
@@ -77,6 +78,8 @@ class TokenGraph:
             [after, word(1)],
             [shape(-1), before],
             [after, shape(1)],
+            [shape(-1), before, after, shape(1)],
+            [own == previous, own == word(1)],
         )
         self.features = np.array(
             [
@@ -94,7 +97,7 @@ class TokenGraph:
         spelling = scrambled(own) + self.rows.astype(np.uint64)
         alike = np.flatnonzero(self.ends - self.starts >= _MIN_SKIP_LENGTH)
         alike = alike[np.argsort(spelling[alike], kind="stable")]
-        skips = np.flatnonzero(np.diff(spelling[alike]) == 0)
+        skips = np.flatnonzero((np.diff(spelling[alike]) == 0) & (np.diff(at[alike]) > 1))
         self.edges = [(first, first + 1) for first in (chain[is_tight], chain[~is_tight])]
         self.edges.append((alike[skips], alike[skips + 1]))
 
@@ -108,8 +111,12 @@ class SkipChainTagger(NamedTuple):
     potentials: np.ndarray
 
     @classmethod
-    def fit(cls, examples: Sequence[tuple[str, Sequence[Span]]], steps: int = 80) -> SkipChainTagger:
-        """Maximise the penalised likelihood of texts with their spans, with loopy beliefs for the marginals."""
+    def fit(cls, examples: Sequence[tuple[str, Sequence[Span]]], steps: int = 120) -> SkipChainTagger:
+        """Maximise the penalised likelihood of texts with their spans, with loopy beliefs for the marginals.
+
+        Potentials may only penalise disagreement. If they could reward agreement on an entity, a long enough
+        run of repeated words would become one without any evidence.
+        """
         kinds = sorted({span.kind for _, spans in examples for span in spans})
         graph = TokenGraph([text for text, _ in examples])
         labels = np.zeros(len(graph.rows), np.int64)
@@ -131,6 +138,7 @@ class SkipChainTagger(NamedTuple):
             by_weight = np.array([np.bincount(columns.ravel(), error, len(features) + 1) for error in errors])
             by_weight[:, -1] = 0
             optimiser.step([by_weight + _PENALTY * weights, expected - observed + _PENALTY * tagger.potentials])
+            tagger.potentials[:] = np.minimum(tagger.potentials, 0) * (1 - np.eye(len(truth)))
         return tagger
 
     def beliefs(self, graph: TokenGraph) -> np.ndarray:

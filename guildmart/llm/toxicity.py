@@ -125,7 +125,7 @@ def _telling_terms(sample: DataFrame, min_precision: float, max_terms: int) -> l
     Each toxic text may name only its best few. Otherwise a text with many copies would name all its rare words.
     """
     share = sample.selectExpr("(coalesce(sum(label), 0) + 1) / (count(*) + 2)").first()[0]
-    terms = F.array_compact(F.array_distinct(text_function(terms_of, "array<string>")("text")))
+    terms = text_function(terms_of, "array<string>", _SLICE_BYTES)("text")
     occurrences = stored(sample.select("doc_id", "label", F.explode(terms).alias("term")))
     counts = occurrences.groupBy("term").agg(F.sum("label").alias("toxic"), F.count("*").alias("texts"))
     # The log-likelihood ratio of "toxic in nine texts of ten" against "toxic as often as any text".

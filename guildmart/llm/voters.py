@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from guildmart.llm.batches import binary_array, flat_bytes, list_array, offsets_of, true_runs
+from guildmart.llm.batches import binary_array, changes, flat_bytes, list_array, offsets_of, true_runs
 
 # Common terms of abuse, by kind and language.
 LEXICONS = {
@@ -69,25 +69,35 @@ class Voters(NamedTuple):
 
 
 def terms_of(texts: pa.Array) -> pa.Array:
-    """The words and stems of each text, in lower case and with repeats."""
+    """The distinct words and stems of each text, in lower case."""
     offsets, words = _words(texts)
-    terms = _with_stems(words.dictionary)
-    forms = words.indices.to_numpy()[:, None] + len(words.dictionary) * np.arange(1 + len(STEM_LETTERS))
-    return list_array(terms.take(forms.ravel()), offsets * forms.shape[1])
+    terms = _with_stems(words.dictionary).dictionary_encode()
+    rows, numbers = _distinct_pairs(_occurrences(offsets, words, terms.indices))
+    return list_array(terms.dictionary.take(numbers), rows.searchsorted(np.arange(len(offsets))))
 
 
 def find_cues(texts: pa.Array, terms: Sequence[str], patterns: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct, sorted pairs of a text's row and a cue in it. The terms are numbered first, then the patterns."""
     offsets, words = _words(texts)
-    numbers = pc.index_in(_with_stems(words.dictionary), pa.array(terms, pa.string())).fill_null(-1).to_numpy()
-    n_cues, pairs = len(terms) + len(patterns), []
-    for of_form in numbers.reshape(1 + len(STEM_LETTERS), -1):
-        cues = of_form[words.indices.to_numpy()]
-        found = np.flatnonzero(cues >= 0)
-        pairs.append((offsets.searchsorted(found, "right") - 1) * n_cues + cues[found])
+    pairs = _occurrences(offsets, words, pc.index_in(_with_stems(words.dictionary), pa.array(terms, pa.string())))
     for cue, pattern in enumerate(patterns, len(terms)):
-        pairs.append(np.flatnonzero(pc.match_substring_regex(texts, pattern)) * n_cues + cue)
-    return np.divmod(np.unique(np.concatenate(pairs)), n_cues)
+        pairs.append(np.flatnonzero(pc.match_substring_regex(texts, pattern)) << 32 | cue)
+    return _distinct_pairs(pairs)
+
+
+def _occurrences(offsets: np.ndarray, words: pa.DictionaryArray, numbers: pa.Array) -> list[np.ndarray]:
+    """Row and number, packed together, wherever a form of :func:`_with_stems` occurs that has a number."""
+    pairs = []
+    for of_form in numbers.fill_null(-1).to_numpy().reshape(1 + len(STEM_LETTERS), -1):
+        by_word = of_form[words.indices.to_numpy()]
+        found = np.flatnonzero(by_word >= 0)
+        pairs.append((offsets.searchsorted(found, "right") - 1) << 32 | by_word[found])
+    return pairs
+
+
+def _distinct_pairs(pairs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    packed = np.sort(np.concatenate(pairs))
+    return np.divmod(packed[changes(packed)], 1 << 32)
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:

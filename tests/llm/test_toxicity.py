@@ -30,7 +30,7 @@ def test_accuracies_and_an_echo_are_found_without_labels():
     model = LabelModel.fit(patterns, counts, np.full(len(counts), np.nan))
 
     assert model.accuracies == pytest.approx([truth[fired].mean() for fired in votes.T], abs=0.03)
-    assert np.unravel_index(np.triu(model.correlations, 1).argmax(), (7, 7)) == (4, 6)
+    assert model.pairs == [(4, 6)]
     alone, echoed = model.posterior(np.array([[0, 0, 0, 0, 1, 0, 0], [0, 0, 0, 0, 1, 0, 1]], bool))
     assert echoed == pytest.approx(alone, abs=0.05)
 
@@ -47,9 +47,10 @@ def test_the_classifier_learns_a_word_that_no_voter_knows(spark):
     abuse = ["idiot", "pathetic", "crap", "shut up", "zorblat"]
     rows = [(n, " ".join([prose(30, n), *random.sample(abuse, 4 * (n % 4 == 0))])) for n in range(300)]
     model = fit_toxicity_model(documents(spark, rows), labels_of(spark, []))
-    clean, new_word, at_the_end = scores_of(spark, model, [prose(30), "zorblat", prose(9000) + " pathetic idiot"])
+    texts = [prose(30), "crap", "crap zorblat", prose(9000) + " pathetic idiot"]
+    clean, one_hint, with_new_word, at_the_end = scores_of(spark, model, texts)
     assert "zorblat" not in model.voters.terms
-    assert clean < THRESHOLD < min(new_word, at_the_end)
+    assert clean < one_hint < with_new_word / 5 and clean < THRESHOLD < at_the_end
 
 
 def test_labels_teach_a_new_language_amid_odd_rows(scaled_spark):
