@@ -9,11 +9,12 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guildmart.llm.corpus import let, row_key, whole_text
+from guildmart.llm.corpus import row_key, stored, whole_text
 
 # A word of lower-cased text, in a form that Python and the JVM read alike.
 _WORD = "[a-z0-9\x80-\U0010ffff]+"
@@ -63,6 +64,14 @@ TEMPLATES = (
 )
 
 
+class _Template(NamedTuple):
+    """A template's distinct words, and how many of them a block must hold."""
+
+    label: str
+    words: set[str]
+    needed: int
+
+
 def scan_licenses(
     docs: DataFrame,
     templates: Sequence[tuple[str, str]] = TEMPLATES,
@@ -75,13 +84,15 @@ def scan_licenses(
     those of :func:`matching_blocks`, and ``score`` is their best containment: 1 with a phrase, 0 without
     any label. A null or empty text has no words and no labels. Null and repeated ids pass through,
     each row being judged by its own text of any length, and an empty table gives no rows.
+    The texts are read once and never shuffled.
     """
-    worded = docs.select("doc_id", row_key(), _words(whole_text()).alias("words"))
-    places = let(F.col("words"), lambda words: _phrase_places(words, phrases))
-    placed = worded.select("doc_id", "row_key", F.size("words").alias("n_words"), places.alias("places"))
-    matched = matching_blocks(docs, templates, threshold).groupBy("row_key")
+    compiled = _compiled(templates, threshold)
+    worded = docs.select("doc_id", row_key(), _blocks().alias("blocks")).withColumn("words", F.flatten("blocks"))
+    places = _phrase_places(F.col("words"), phrases).alias("places")
+    digests = stored(worded.select("doc_id", "row_key", F.size("words").alias("n_words"), places, _word_sets(compiled)))
+    matched = _containment_join(digests, compiled).groupBy("row_key")
     matched = matched.agg(F.collect_set("label").alias("matched"), F.max("containment").alias("containment"))
-    return placed.join(matched, "row_key", "left").selectExpr(
+    return digests.join(matched, "row_key", "left").selectExpr(
         "doc_id",
         "bigint(n_words) AS n_words",
         "bigint(size(places)) AS n_base",
@@ -98,28 +109,57 @@ def matching_blocks(
 ) -> DataFrame:
     """Every ``block`` of a text that holds at least ``threshold`` of the distinct words of a ``template``.
 
-    Words are ranked from rare to frequent over the whole corpus. Two sets that must share n words
-    share one before the last n - 1 of each, so only those prefixes are joined. The length filter drops
-    blocks of fewer than n words, and the positional filter pairs with too few left after that word.
     The templates are broadcast and so may have :data:`MAX_TEMPLATE_WORDS` words in all.
     """
-    word_sets = [set(re.findall(_WORD, text.lower())) for _, text in templates]
-    if not 0 < threshold <= 1 or not all(word_sets) or not 0 < sum(map(len, word_sets)) <= MAX_TEMPLATE_WORDS:
+    compiled = _compiled(templates, threshold)
+    blocks = docs.select(row_key(), _blocks().alias("blocks"))
+    return _containment_join(stored(blocks.select("row_key", _word_sets(compiled))), compiled)
+
+
+def _compiled(templates: Sequence[tuple[str, str]], threshold: float) -> list[_Template]:
+    worded = [(label, set(re.findall(_WORD, text.lower()))) for label, text in templates]
+    sizes = [len(words) for _, words in worded]
+    if not 0 < threshold <= 1 or not all(sizes) or not 0 < sum(sizes) <= MAX_TEMPLATE_WORDS:
         raise ValueError(f"need a threshold in (0, 1] and templates with words, {MAX_TEMPLATE_WORDS} at most")
-    needed = [math.ceil(Fraction(str(threshold)) * len(words)) for words in word_sets]
-    vocabulary = _by_falling_frequency(docs, sorted(set().union(*word_sets)))
-    index = _prefix_index(docs.sparkSession, [label for label, _ in templates], word_sets, needed, vocabulary)
+    return [_Template(label, words, math.ceil(Fraction(str(threshold)) * len(words))) for label, words in worded]
 
-    blocks = docs.select(row_key(), "text").select(
-        "row_key", F.posexplode(F.split(whole_text(), _BLOCK_END)).alias("block", "sentence")
-    )
-    # Words of no template add nothing to any overlap. A rank is negative, so the rarest word sorts first.
-    known = F.filter(_words(F.col("sentence")), lambda word: word.isin(vocabulary))
-    ranks = F.transform(known, lambda word: -F.array_position(F.lit(vocabulary), word))
-    ranked = blocks.select("row_key", "block", F.sort_array(F.array_distinct(ranks)).alias("ranks"))
-    prefix = f"slice(ranks, 1, greatest(size(ranks) - {min(needed)} + 1, 0))"
+
+def _vocabulary(templates: list[_Template]) -> list[str]:
+    return sorted(set().union(*(template.words for template in templates)))
+
+
+def _blocks() -> Column:
+    """The words of each block of a ``text``."""
+    sentences = F.split(F.lower(whole_text()), _BLOCK_END)
+    return F.transform(sentences, lambda sentence: F.regexp_extract_all(sentence, F.lit(_WORD), 0))
+
+
+def _word_sets(templates: list[_Template]) -> Column:
+    """Each of the ``blocks`` as a set. Words of no template add nothing to any overlap and are left out."""
+    vocabulary = _vocabulary(templates)
+    sets = F.transform("blocks", lambda words: F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary))))
+    return sets.alias("word_sets")
+
+
+def _containment_join(texts: DataFrame, templates: list[_Template]) -> DataFrame:
+    """Join the ``word_sets`` of texts to the templates that they contain.
+
+    Words are ranked from rare to frequent over all blocks. Two sets that must share n words share one
+    before the last n - 1 of each, so only those prefixes are joined. The length filter drops blocks of
+    fewer than n words, and the positional filter pairs with too few left after that word.
+    """
+    blocks = texts.select("row_key", F.posexplode("word_sets").alias("block", "words"))
+    frequencies = dict(blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect())
+    vocabulary = sorted(_vocabulary(templates), key=lambda word: -frequencies.get(word, 0))
+    index = _prefix_index(texts.sparkSession, templates, vocabulary)
+
+    # A rank is negative, so the rarest word sorts first although the search for a frequent one ends soonest.
+    ranks = F.sort_array(F.transform("words", lambda word: -F.array_position(F.lit(vocabulary), word)))
+    fewest = min(template.needed for template in templates)
     return (
-        ranked.selectExpr("*", f"posexplode({prefix}) AS (position, rank)")
+        blocks.where(F.size("words") >= fewest)
+        .select("row_key", "block", ranks.alias("ranks"))
+        .selectExpr("*", f"posexplode(slice(ranks, 1, size(ranks) - {fewest} + 1)) AS (position, rank)")
         .join(F.broadcast(index), "rank")
         .where("size(ranks) >= needed AND size(ranks) - position >= needed")
         .withColumn("shared", F.array_intersect("ranks", "template_ranks"))
@@ -128,27 +168,15 @@ def matching_blocks(
     )
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
-
-
-def _by_falling_frequency(docs: DataFrame, vocabulary: list[str]) -> list[str]:
-    occurrences = docs.select(F.explode(_words(whole_text())).alias("word")).where(F.col("word").isin(vocabulary))
-    counts = dict(occurrences.groupBy("word").count().collect())
-    return sorted(vocabulary, key=lambda word: -counts.get(word, 0))
-
-
-def _prefix_index(
-    spark: SparkSession, labels: list[str], word_sets: list[set[str]], needed: list[int], vocabulary: list[str]
-) -> DataFrame:
+def _prefix_index(spark: SparkSession, templates: list[_Template], vocabulary: list[str]) -> DataFrame:
     """One row per template and word of its prefix."""
     rank_of = {word: -place for place, word in enumerate(vocabulary, 1)}
     entries = []
-    for template, (label, words, overlap) in enumerate(zip(labels, word_sets, needed, strict=True)):
+    for number, (label, words, needed) in enumerate(templates):
         ranks = sorted(rank_of[word] for word in words)
         entries += [
-            {"rank": rank, "template": template, "label": label, "needed": overlap, "template_ranks": ranks}
-            for rank in ranks[: len(ranks) - overlap + 1]
+            {"rank": rank, "template": number, "label": label, "needed": needed, "template_ranks": ranks}
+            for rank in ranks[: len(ranks) - needed + 1]
         ]
     schema = "array<struct<rank: bigint, template: int, label: string, needed: int, template_ranks: array<bigint>>>"
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(entries)), schema)))
