@@ -3,7 +3,7 @@
 A suffix's bucket is its *anchor*: the smallest hash of a short seed within its first ``length`` bytes.
 Suffixes that agree that far share their anchor, and so do long runs of neighbours, which travel as one
 piece of text. Anchors are counted first, so text that can match nothing is never sent to a bucket.
-Each bucket is sorted deep-shallow, and suffixes that tie are repeats.
+Each bucket is sorted deep-shallow, equal pieces only once, and suffixes that tie are repeats.
 
 A bucket too large for a task is sorted in salted parts. Each part passes one suffix per distinct string
 on to another pass with a longer seed, until no bucket is too large.
@@ -43,7 +43,7 @@ from guildmart.sources.scratch import scratch_scope
 BUCKET_SUFFIXES = 1 << 19
 
 _PIECE_SUFFIXES = 4096
-_SORTED_AT_ONCE = 1 << 16
+_HELD_AT_ONCE, _SORTED_AT_ONCE = 1 << 20, 1 << 16
 _SLICE_BYTES = 1 << 16
 
 _ANCHORS = "array<struct<anchor: bigint, suffixes: int, recurs: boolean>>"
@@ -80,10 +80,9 @@ def _repeated_ranges(segments: DataFrame, length: int, bucket_suffixes: int) ->
         segments = segments.withColumn("segment", F.xxhash64("row_key", "start"))
         shared = _shared_anchors(segments, length, seed, bucket_suffixes)
         pieces = segments.join(shared, "segment").mapInArrow(partial(_cut_pieces, length=length, seed=seed), _PIECES)
-        bucket = F.expr("xxhash64(anchor, pmod(xxhash64(row_key, start), parts))")
-        buckets = pieces.withColumn("bucket", bucket).drop("anchor").repartition("bucket")
-        findings = buckets.sortWithinPartitions("bucket").mapInArrow(partial(_sort_buckets, length=length), _FINDINGS)
-        passes.append(stored(findings))
+        part = F.expr("pmod(xxhash64(row_key, start), parts)")
+        buckets = pieces.repartition("anchor", part).sortWithinPartitions("anchor")
+        passes.append(stored(buckets.mapInArrow(partial(_sort_buckets, length=length), _FINDINGS)))
         segments, seed = passes[-1].where("data IS NOT NULL").drop("end"), length - (length - seed) // 3
     return reduce(DataFrame.union, passes).where("data IS NULL").drop("data").distinct()
 
@@ -157,25 +156,41 @@ def _sort_buckets(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
     """Repeated ranges, without ``data``, and with it the segments that the parts of a bucket pass on."""
 
     def may_start(pieces: pa.RecordBatch) -> np.ndarray:
-        return changes(pieces["bucket"].to_numpy()) | (pieces["parts"].to_numpy() > 1)
-
-    for pieces in regrouped(batches, may_start, "suffixes", _SORTED_AT_ONCE):
-        text, offsets = flat_bytes(pieces["data"])
-        counts = pieces["suffixes"].to_numpy()
-        starts, piece_bounds = ranges(offsets[:-1], counts), offsets_of(counts)
-        buckets = np.repeat(changes(pieces["bucket"].to_numpy()).cumsum(), counts)
-        order, differs = sort_suffixes(text, starts, buckets, length)
-        repeated, passed_on = np.empty((2, len(starts)), bool)
-        repeated[order], passed_on[order] = is_tied(differs), differs
-        passed_on &= np.repeat(pieces["parts"].to_numpy() > 1, counts)
-
-        for chosen in (repeated, passed_on):
-            first, end = true_runs(chosen, piece_bounds)
-            piece, sizes = piece_bounds.searchsorted(first, "right") - 1, end - first + length - 1
-            start = pieces["start"].to_numpy()[piece] + first - piece_bounds[piece]
-            data = _substrings(text, starts[first], sizes) if chosen is passed_on else pa.nulls(len(first), pa.binary())
-            columns = {"row_key": pieces["row_key"].take(piece), "start": start, "end": start + sizes, "data": data}
-            yield pa.record_batch(columns)
+        return changes(pieces["anchor"].to_numpy()) | (pieces["parts"].to_numpy() > 1)
+
+    for pieces in regrouped(batches, may_start, "suffixes", _HELD_AT_ONCE):
+        content = pieces["data"].dictionary_encode().indices.to_numpy()
+        _, originals, copies = np.unique(content, return_index=True, return_counts=True)
+        copied = np.flatnonzero(copies[content] > 1)
+        yield _findings(pieces, copied, 0, pieces["suffixes"].to_numpy()[copied] + length - 1)
+        for distinct in regrouped([pieces.take(originals)], may_start, "suffixes", _SORTED_AT_ONCE):
+            yield from _sort_pieces(distinct, length)
+
+
+def _sort_pieces(pieces: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
+    text, offsets = flat_bytes(pieces["data"])
+    counts = pieces["suffixes"].to_numpy()
+    starts, piece_bounds = ranges(offsets[:-1], counts), offsets_of(counts)
+    buckets = np.repeat(changes(pieces["anchor"].to_numpy()).cumsum(), counts)
+    order, differs = sort_suffixes(text, starts, buckets, length)
+    repeated, passed_on = np.empty((2, len(starts)), bool)
+    repeated[order], passed_on[order] = is_tied(differs), differs
+    passed_on &= np.repeat(pieces["parts"].to_numpy() > 1, counts)
+
+    for chosen in (repeated, passed_on):
+        first, end = true_runs(chosen, piece_bounds)
+        piece, sizes = piece_bounds.searchsorted(first, "right") - 1, end - first + length - 1
+        data = _substrings(text, starts[first], sizes) if chosen is passed_on else None
+        yield _findings(pieces, piece, first - piece_bounds[piece], sizes, data)
+
+
+def _findings(
+    pieces: pa.RecordBatch, piece: np.ndarray, skip: np.ndarray | int, sizes: np.ndarray, data: pa.Array | None = None
+) -> pa.RecordBatch:
+    """Ranges that begin ``skip`` bytes into some pieces, as places in their texts."""
+    start = pieces["start"].to_numpy()[piece] + skip
+    columns = {"row_key": pieces["row_key"].take(piece), "start": start, "end": start + sizes}
+    return pa.record_batch({**columns, "data": pa.nulls(len(piece), pa.binary()) if data is None else data})
 
 
 def _substrings(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
