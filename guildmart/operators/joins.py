@@ -3,34 +3,58 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Sequence
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from guildmart.session import shuffle_partitions
 from guildmart.sources.scratch import materialize
 
+# How much larger than its Parquet files a table may be in memory, with and without text or lists.
+TEXT_EXPANSION, NUMBER_EXPANSION = 128, 8
+
 SAMPLE_FRACTION = 0.01
-# A key is hot if it would fill this much of an average task.
-HOT_TASK_SHARE = 1 / 8
-# Only this many of the hottest keys are salted, so any other key holds under 0.4% of the rows.
-SALTED_KEYS = 256
-# Salts per task's worth of rows. They are hashed to tasks, so it takes many to even those out.
-SALTS_PER_TASK = 128
+# A key is hot if it would fill this much of an average task, so there are few hot keys per task.
+HOT_TASK_SHARE = 1 / 4
+# Salts are hashed to tasks, so it takes several per task, and many in all, to even those out.
+SALTS_PER_TASK, MIN_SALTS_IN_ALL = 8, 1024
+# No table row is copied more often than this.
+MAX_SALTS = 4096
+
+# A batch's values are covered by at most this many ranges, which a Parquet scan can use.
+COVERING_RANGES = 64
 
 _ROW_PRESERVING_JOINS = ("inner", "left", "semi", "anti")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
+def looks_small(rows: DataFrame) -> bool:
     """Whether the planner's size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return _planned_bytes(rows) <= _broadcast_limit(rows)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold`` once they are decompressed.
+
+    The planner knows only the size of the files. Where that leaves doubt, the values are measured.
+    """
+    planned, limit = _planned_bytes(rows), _broadcast_limit(rows)
+    if planned > limit:
+        return False
+    has_text = any(kind in sql_type for _, sql_type in rows.dtypes for kind in ("string", "binary", "array"))
+    if planned * (TEXT_EXPANSION if has_text else NUMBER_EXPANSION) <= limit:
+        return True
+    width = " + ".join(_width(f"`{field.name}`", field.dataType) for field in rows.schema)
+    return rows.selectExpr(f"coalesce(sum({width}), 0)").first()[0] <= limit
 
 
 def measured(rows: DataFrame) -> DataFrame:
     """Give the planner the real size of a selective result, which it would take to be its input's."""
-    return rows if fits_broadcast(rows) else materialize(rows)
+    return rows if looks_small(rows) else materialize(rows)
 
 
 def lookup(
@@ -42,8 +66,8 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, in which a key may be arbitrarily frequent, to a table with few rows per key.
 
-    A table that passes the size check is broadcast. Otherwise the most frequent keys of ``rows``
-    are spread over all tasks and only their table rows are copied to each. The keys are found in
+    A table that passes the size check is broadcast. Otherwise all frequent keys of ``rows`` are
+    spread over many tasks and only their table rows are copied to each. The keys are found in
     a sample, which affects the balance and never the result. If ``rows`` is costly to compute,
     ``keys_from`` names a cheaper frame to look at, which must hold all of its keys.
     """
@@ -85,24 +109,30 @@ def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str,
     other_ids = [column for column, sql_type in rows.dtypes if sql_type == "bigint" and column not in key]
     spread = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *other_ids[:1]), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [*key, "_salt"], how).drop("_salt")
+    # Left to itself, the planner would broadcast a table whose files merely look small.
+    return spread.join(copied.hint("merge") if looks_small(table) else copied, [*key, "_salt"], how).drop("_salt")
 
 
 def salts_by_frequency(keys: DataFrame) -> Column:
-    """A number of salts per key: in proportion to its share of ``keys`` for a hot one, null too, else 1."""
+    """A number of salts per key: about in proportion to its share of ``keys`` for a hot one, null too, else 1.
+
+    A key gets at most two salts per sampled row. So even if the table repeats that key too, its copies
+    are a small fraction of the rows that the join has to return anyway.
+    """
+    tasks = shuffle_partitions(keys.sparkSession)
     key_hash = f"xxhash64({', '.join(f'CAST({column} AS {sql_type})' for column, sql_type in keys.dtypes)})"
     counts = keys.sample(SAMPLE_FRACTION, seed=0).selectExpr(f"{key_hash} AS key_hash").rollup("key_hash").count()
-    frequent = dict(counts.where("count > 1").orderBy(F.desc("count")).take(SALTED_KEYS + 1))
-    per_task = frequent.pop(None, 0) / shuffle_partitions(keys.sparkSession)
-    salts = {
-        f"{value}L": math.ceil(SALTS_PER_TASK * count / per_task)
-        for value, count in frequent.items()
-        if count > HOT_TASK_SHARE * per_task
-    }
-    if not salts:
-        return F.lit(1)
-    entries = ", ".join(f"{value}, {count}" for value, count in salts.items())
-    return F.expr(f"if({key_hash} IN ({', '.join(salts)}), map({entries})[{key_hash}], 1)")
+    frequent = dict(counts.where("count > 1").orderBy(F.desc("count")).take(math.ceil(tasks / HOT_TASK_SHARE) + 1))
+    sampled, salts_in_all = frequent.pop(None, 0), max(SALTS_PER_TASK * tasks, MIN_SALTS_IN_ALL)
+
+    # Rounding up to powers of two leaves a dozen set lookups, however many keys are hot.
+    by_salts = defaultdict(list)
+    for value, count in frequent.items():
+        if count > HOT_TASK_SHARE * sampled / tasks:
+            wanted = min(salts_in_all * count / sampled, count, MAX_SALTS)
+            by_salts[1 << math.ceil(math.log2(wanted))].append(f"{value}L")
+    cases = [f"WHEN {key_hash} IN ({', '.join(values)}) THEN {salts}" for salts, values in by_salts.items()]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else F.lit(1)
 
 
 def possible_matches(
@@ -112,18 +142,46 @@ def possible_matches(
 
     All matches stay, null keys included. This keeps a small batch from shuffling a large table.
     ``clustered_by`` names a key column, never null in ``batch``, that follows the table's file
-    order, so that its range also skips Parquet row groups.
+    order, so that the ranges of its values also skip Parquet row groups.
     """
+    wanted = batch.select(F.struct(*key).alias("_wanted"))
+    is_small, in_ranges = cache(lambda: fits_broadcast(wanted)), cache(lambda: covering_ranges(batch, clustered_by))
 
     def narrow(table: DataFrame) -> DataFrame:
-        if fits_broadcast(table):
+        if looks_small(table):
             return table
         if clustered_by:
-            first, last = (batch.select(edge(clustered_by)).scalar() for edge in (F.min, F.max))
-            table = table.where(F.col(clustered_by).between(first, last))
-        wanted = batch.select(F.struct(*key).alias("_wanted"))
-        if fits_broadcast(wanted):
+            table = table.where(in_ranges())
+        if is_small():
             table = table.join(F.broadcast(wanted.distinct()), F.struct(*key) == F.col("_wanted"), "semi")
         return table
 
     return narrow
+
+
+def covering_ranges(rows: DataFrame, column: str) -> Column:
+    """A condition that holds for all values of a number, date or time column, but not in wide gaps between them."""
+    sql_type = dict(rows.dtypes)[column]
+    place = F.expr(f"double(unix_date(date({column})))" if sql_type[:4] in ("date", "time") else f"double({column})")
+    low, high = (rows.select(edge(place)).scalar() for edge in (F.min, F.max))
+    cells = rows.select(column, F.width_bucket(place, low, high, COVERING_RANGES - 1).alias("cell"))
+    bounds = cells.groupBy("cell").agg(*(edge(column).cast("string") for edge in (F.min, F.max))).drop("cell").collect()
+    ranges = (F.col(column).between(*(F.lit(value).cast(sql_type) for value in pair)) for pair in bounds)
+    return reduce(or_, ranges, F.lit(False))
+
+
+def _planned_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _width(value: str, kind: DataType) -> str:
+    """SQL for the bytes that a value takes in a row."""
+    if isinstance(kind, StructType):
+        return " + ".join(["8", *(_width(f"{value}.`{field.name}`", field.dataType) for field in kind)])
+    if isinstance(kind, ArrayType):
+        return f"coalesce(aggregate({value}, 16L, (total, item) -> total + {_width('item', kind.elementType)}), 8)"
+    return f"8 + coalesce(octet_length({value}), 0)" if isinstance(kind, StringType | BinaryType) else "8"

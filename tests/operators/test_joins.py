@@ -1,7 +1,17 @@
 import pytest
 from pyspark.sql import functions as F
 
-from guildmart.operators.joins import fits_broadcast, lookup, measured, possible_matches
+from guildmart.operators.joins import (
+    MAX_SALTS,
+    covering_ranges,
+    fits_broadcast,
+    looks_small,
+    lookup,
+    measured,
+    possible_matches,
+    salts_by_frequency,
+)
+from guildmart.sources.scratch import materialize
 from tests.support.compare import rows_of
 from tests.support.sessions import plan_of, with_settings
 
@@ -54,3 +64,39 @@ def test_narrowing_keeps_exactly_the_keys_of_a_small_batch(spark):
     batch = session.range(10, 12).selectExpr("id AS day", "bigint(NULL) AS key")
     narrowed = table.transform(possible_matches(batch, ["day", "key"], clustered_by="day"))
     assert rows_of(narrowed, "id") == {(32,): 1, (35,): 1}
+
+
+@pytest.mark.parametrize("value", ["text", "struct(text)", "array(text)"])
+def test_long_descriptions_in_small_files_are_not_broadcast(spark, value):
+    session = with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "256k"})
+    texts = session.range(2000, numPartitions=1).selectExpr("id AS key", "repeat('handmade ', 500) AS text")
+    table = materialize(texts.selectExpr("key", f"{value} AS description"))
+    assert looks_small(table) and fits_broadcast(table.where("key < 10"))
+    assert not fits_broadcast(table)
+    assert "BroadcastHashJoin LeftOuter" not in plan_of(lookup(skewed_rows(session), table, "key"))
+
+
+def test_every_hot_key_is_salted_and_none_without_bound(spark):
+    session = with_settings(spark, {"spark.sql.shuffle.partitions": 20_000})
+    keys = session.range(3_000_000).selectExpr("if(id % 3 = 0, -1, id div 3 % 600) AS key")
+    salts = dict(session.range(-1, 602).toDF("key").select("key", salts_by_frequency(keys)).collect())
+    assert salts.pop(-1) == MAX_SALTS
+    assert [key for key, count in salts.items() if count == 1] == [600, 601]
+
+
+def test_a_key_that_both_sides_repeat_is_copied_far_less_than_it_is_joined(scaled_spark):
+    rows, table = skewed_rows(scaled_spark), scaled_spark.range(20).selectExpr("7L AS key", "id AS label")
+    copies = table.select(F.sum(salts_by_frequency(rows.select("key")))).first()[0]
+    pairs = lookup(rows, table, "key", "inner").selectExpr("count(*)", "count(DISTINCT id, label)").first()
+    assert pairs == (20 * rows.where("key = 7").count(),) * 2
+    assert copies < pairs[0] / 40
+
+
+@pytest.mark.parametrize("day", ["id", "date_from_unix_date(int(id))", "to_timestamp_ntz(timestamp_seconds(id * 9e4))"])
+def test_one_straggler_does_not_widen_the_range_that_is_read(spark, day):
+    table = materialize(spark.range(1000).selectExpr("id", f"{day} AS day"))
+    narrowed = table.where(covering_ranges(table.where("id IN (3, 990, 991)"), "day"))
+    assert rows_of(narrowed, "id") == {(3,): 1, (990,): 1, (991,): 1}
+    assert "Or(And(GreaterThanOrEqual(day," in plan_of(narrowed)
+    assert table.where(covering_ranges(table.where("id = 5"), "day")).count() == 1
+    assert table.where(covering_ranges(table.limit(0), "day")).isEmpty()
