@@ -1,4 +1,4 @@
-"""Consecutive ids, as an identity column hands them out, without a global sort."""
+"""New ids, as an identity column hands them out, without a global sort."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Fixed, so that ids don't depend on the cluster. It also bounds the broadcast table of offsets.
-ID_BUCKETS = 4096
+# Fixed, so that ids don't depend on the cluster, and far above any cluster's number of tasks.
+# It also bounds the broadcast table of offsets, to 4 MB.
+ID_BUCKETS = 1 << 18
 
 
 def with_consecutive_ids(rows: DataFrame, key: Sequence[str], id_column: str, last_id: int) -> DataFrame:
@@ -27,3 +28,17 @@ def with_consecutive_ids(rows: DataFrame, key: Sequence[str], id_column: str, la
         .withColumn(id_column, F.col("_offset") + place)
         .drop("_bucket", "_offset")
     )
+
+
+def with_missing_ids(rows: DataFrame, key: Sequence[str], id_column: str, last_id: int) -> DataFrame:
+    """Fill in null ids with distinct ones above ``last_id``, in one pass but with gaps.
+
+    An id pairs the number of the task with a count within it (Cantor's pairing), in the order of the
+    distinct keys so that a retried task counts alike. The result must be written before it is used.
+    """
+    count = F.when(F.isnull(id_column), F.monotonically_increasing_id() % (1 << 33))
+    counted = rows.sortWithinPartitions(*key).withColumn("_count", count)
+    task = F.spark_partition_id()
+    diagonal = F.col("_count") + task
+    fresh = last_id + 1 + F.shiftright(diagonal * (diagonal + 1), 1) + task
+    return counted.withColumn(id_column, F.coalesce(id_column, fresh)).drop("_count")

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from guildmart.operators.numbering import with_consecutive_ids
+from guildmart.operators.numbering import with_consecutive_ids, with_missing_ids
 
 
 def test_ids_are_consecutive_and_independent_of_order_and_partitioning(spark, scaled_spark):
@@ -10,3 +10,10 @@ def test_ids_are_consecutive_and_independent_of_order_and_partitioning(spark, sc
     first = ids(spark.range(10_000, numPartitions=1).toDF("key"))
     assert sorted(first.values()) == list(range(41, 10_041))
     assert ids(scaled_spark.range(10_000).toDF("key").repartition(7).sortWithinPartitions(F.desc("key"))) == first
+
+
+def test_only_missing_ids_are_filled_in_and_all_differently(spark):
+    rows = spark.range(3000, numPartitions=7).selectExpr("id AS key", "if(id % 100 = 0, id div 100, NULL) AS id")
+    ids = dict(with_missing_ids(rows, ["key"], "id", last_id=40).collect())
+    assert len(set(ids.values())) == 3000
+    assert all(number > 40 if key % 100 else number == key // 100 for key, number in ids.items())
