@@ -19,6 +19,7 @@ from guildmart.models.completion import fit_completion_model, predict_completion
 from guildmart.models.recommendations import recommend
 from guildmart.models.repeat_purchase import fit_repeat_model, predict_repeats
 from guildmart.models.segments import segment_centres, with_features, with_segments
+from guildmart.sources.scratch import scratch_scope
 from guildmart.sources.store import Store, output_store, read_table, read_tables
 from guildmart.tables import FACTS, PRODUCTS
 
@@ -36,7 +37,8 @@ def predict_repeat_purchase(
 ) -> DataFrame:
     """Predict which customers order again within three months of the cutoff."""
     facts, products = read_tables(spark, data, FACTS, PRODUCTS)
-    model = fit_repeat_model(facts, products, cutoff)
+    with scratch_scope():
+        model = fit_repeat_model(facts, products, cutoff)
     _publish_model(output_store(spark, output), "repeat_purchase_model", model)
     return predict_repeats(model, facts, products, cutoff)
 
@@ -47,7 +49,8 @@ def predict_completion_days(
     """Predict the days to completion of each order placed from the cutoff on, from what is known when it is."""
     facts, products = read_tables(spark, data, FACTS, PRODUCTS)
     model = output_store(spark, output).draft()
-    fit_completion_model(model, facts, products, cutoff)
+    with scratch_scope():
+        fit_completion_model(model, facts, products, cutoff)
     model.commit()
     return predict_completion(model, facts.where(F.col("order_created_date") >= cutoff), products)
 
@@ -58,12 +61,10 @@ def predict_product_type(
     """Suggest a category for products that lack one, and a second opinion on those loaded since the cutoff."""
     products = read_table(spark, data, PRODUCTS)
     is_trusted = F.isnotnull("product_type") & (F.col("load_dttm") < instant(cutoff))
-    trusted, doubtful = products.where(is_trusted), products.where(~is_trusted)
-    if trusted.isEmpty():
-        return doubtful.selectExpr("product_id", "product_type", "string(NULL) AS predicted_type")
-    model = fit_category_model(trusted)
-    _publish_model(output_store(spark, output), "category_model", model)
-    return predict_categories(model, doubtful)
+    model = output_store(spark, output).draft()
+    fit_category_model(model, products.where(is_trusted))
+    model.commit()
+    return predict_categories(model, products.where(~is_trusted))
 
 
 def recommend_craftsmen(

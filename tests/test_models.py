@@ -5,13 +5,12 @@ from datetime import date, datetime
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 
 from guildmart.models import jobs
 from guildmart.models.categories import predict_categories
 from guildmart.sources.store import Store
 from guildmart.tables import FACTS, PRODUCTS
-from tests.support.compare import database, rows_of
+from tests.support.compare import assert_matches_sql, database, rows_of
 from tests.support.shop import fact, product
 from tests.support.tables import awkward_tables, write_tables
 
@@ -70,6 +69,20 @@ def test_repeat_buyers_rank_above_the_others(spark, sample):
     assert (rank_sum - again * (again + 1) / 2) / (again * others) >= 0.8
 
 
+def test_the_outcomes_that_models_are_scored_against_equal_plain_sql(spark, awkward_data):
+    customers = """
+        SELECT customer_id, count(*) FILTER (order_created_date < DATE '2025-09-01') AS past_orders,
+               count(*) FILTER (order_created_date BETWEEN DATE '2025-09-01' AND DATE '2025-11-30') > 0 AS ordered_again
+        FROM f_order WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING past_orders > 0"""
+    orders = """
+        SELECT order_id, if(order_status = 'done' AND order_completion_date >= order_created_date,
+                            order_completion_date - order_created_date, NULL) AS actual_days
+        FROM f_order WHERE order_created_date >= DATE '2025-07-01'"""
+    repeats, days = (job(spark, awkward_data) for job in (jobs.predict_repeat_purchase, jobs.predict_completion_days))
+    assert assert_matches_sql(repeats, customers, awkward_data) == ["probability"]
+    assert assert_matches_sql(days, orders, awkward_data) == ["predicted_days"]
+
+
 def test_orders_after_the_cutoff_do_not_leak_into_the_probabilities(spark, awkward_data, tmp_path):
     tables = awkward_tables()
     past = [row for row in tables[FACTS] if row.get("order_created_date", date.min) < date(2025, 9, 1)]
@@ -107,14 +120,21 @@ def test_the_saved_category_model_reads_whole_texts_in_any_case(spark, tmp_path)
     known = [product(number, *example, price="1") for number, example in enumerate(examples)]
     output = Store(spark, str(tmp_path / "model"))
     jobs.predict_product_type(spark, write_tables(tmp_path, {PRODUCTS: known}), output.location)
-    model = PipelineModel.load(output.snapshot().properties["category_model"])
 
     texts = [("STRASSE", None), (None, "filler " * 5000 + "KITE"), (None, None)]
     rows = [(number, *text, None, None, datetime(2025, 1, 1)) for number, text in enumerate(texts)]
-    predicted = predict_categories(model, spark.createDataFrame(rows, PRODUCTS.schema))
+    predicted = predict_categories(output.snapshot(), spark.createDataFrame(rows, PRODUCTS.schema))
     assert [row.predicted_type for row in sorted(predicted.collect())] == ["toy", "toy", "bag"]
 
 
+def test_a_rare_word_decides_the_category_amid_a_very_large_vocabulary(spark, tmp_path):
+    filler = " ".join(f"w{number}" for number in range(66_000))
+    examples = [("Kite", "toy"), ("Tote", "bag"), ("Purse", "bag"), ("Doll", "toy"), ("Kite", None), ("Tote", None)]
+    rows = [(n, name, kind and filler, kind, None, datetime(2024, 1, 1)) for n, (name, kind) in enumerate(examples)]
+    predicted = jobs.predict_product_type(spark, write_tables(tmp_path, {PRODUCTS: rows}))
+    assert sorted(predicted.collect()) == [(4, None, "toy"), (5, None, "bag")]
+
+
 def test_recommendations_beat_the_most_popular_craftsmen(spark, sample):
     known, later = craftsmen_by_customer(sample, "<"), craftsmen_by_customer(sample, ">=")
     customers_of = Counter(craftsman for craftsmen in known.values() for craftsman in craftsmen)
