@@ -36,38 +36,34 @@ def new_rows(star: Star, mark: datetime) -> DataFrame:
     return stamps.agg(*named(newest_stamp="max(load_dttm)", **counts))
 
 
-def with_change_flags(
-    facts: DataFrame, star: Star, mark: datetime, dimensions: Sequence[WarehouseTable] = DIMENSIONS
-) -> DataFrame:
+def with_change_flags(facts: DataFrame, star: Star, mark: datetime) -> DataFrame:
     """Add :data:`CHANGE_FLAGS`: whether a fact of the star, or a row it refers to, is stamped after ``mark``.
 
     A condition over four joined tables cannot be pushed to any scan. Joining only the changed ids
     of each dimension can, and these are usually few enough to leave the facts unshuffled.
     """
-    rows = facts.withColumn("fact_changed", stamped_after(mark))
-    for table in dimensions:
-        flag, changed = f"{table.entity}_changed", star.rows(table).where(stamped_after(mark))
-        ids = measured(changed.selectExpr(table.id_column, f"true AS {flag}"))
-        rows = lookup(rows, ids, table.id_column, keys_from=star.facts).withColumn(flag, F.isnotnull(flag))
-    return rows
+    return _with_dimension_flags(facts.withColumn("fact_changed", stamped_after(mark)), star, mark, DIMENSIONS)
 
 
-def changed_facts(star: Star, mark: datetime, dimensions: Sequence[WarehouseTable] = DIMENSIONS) -> DataFrame:
-    """The sold facts that are stamped after ``mark``, or refer to such a row in one of the ``dimensions``."""
-    flagged = with_change_flags(star.facts, star, mark, dimensions)
-    changed = flagged.where(" OR ".join(flag for flag in CHANGE_FLAGS if flag in flagged.columns))
+def changed_facts(star: Star, mark: datetime) -> DataFrame:
+    """The sold facts that are stamped after ``mark``, or refer to such a dimension row."""
+    changed = with_change_flags(star.facts, star, mark).where(_ANY_CHANGE)
     return sold_facts(star.with_facts(star.reusable(changed)))
 
 
 def changed_customers(star: Star, mark: datetime, news: Row) -> DataFrame:
-    """The ids of the customers whose report rows a refresh has to recompute, given the :func:`new_rows`.
+    """The ids, with repeats, of the customers whom a refresh has to recompute, given the :func:`new_rows`.
 
-    A changed customer row names its customer, and new facts are found by a filter on the scan. Old
-    facts are therefore read only if a product or a craftsman changed.
+    A changed customer row names its customer, and new facts are found by a filter on the scan. Of old
+    facts only the keys are read, and only if a product or a craftsman changed.
     """
-    indirect = [table for table in (PRODUCTS, CRAFTSMEN) if news[NEW_ROW_COUNTS[table]]]
-    buyers = changed_facts(star, mark, indirect).select("customer_id")
-    return buyers.union(star.customers.where(stamped_after(mark)).select("customer_id")).distinct()
+    changed = star.facts.where(stamped_after(mark)).select(*FACTS.natural_key)
+    if indirect := [table for table in (PRODUCTS, CRAFTSMEN) if news[NEW_ROW_COUNTS[table]]]:
+        flagged = _with_dimension_flags(star.facts.select(*FACTS.natural_key), star, mark, indirect)
+        reached = flagged.where(" OR ".join(f"{table.entity}_changed" for table in indirect))
+        changed = changed.union(reached.select(*FACTS.natural_key))
+    buyers = sold_facts(star.with_facts(star.reusable(changed))).select("customer_id")
+    return buyers.union(star.customers.where(stamped_after(mark)).select("customer_id"))
 
 
 def refresh_plan(star: Star, mark: datetime) -> DataFrame:
@@ -151,3 +147,11 @@ def settling_times(facts: DataFrame, products: DataFrame) -> DataFrame:
     return lateness.select(
         *named(report_period=month_label("month")), "months_late", "facts", "money", *named(settled_share=settled)
     )
+
+
+def _with_dimension_flags(rows: DataFrame, star: Star, mark: datetime, tables: Sequence[WarehouseTable]) -> DataFrame:
+    for table in tables:
+        flag, changed = f"{table.entity}_changed", star.rows(table).where(stamped_after(mark))
+        ids = measured(changed.selectExpr(table.id_column, f"true AS {flag}"))
+        rows = lookup(rows, ids, table.id_column, keys_from=star.facts).withColumn(flag, F.isnotnull(flag))
+    return rows

@@ -36,14 +36,18 @@ class LoadLog:
     def rows(self) -> DataFrame:
         return self._draft.read(LOAD_LOG.name)
 
+    def oldest_unseen(self, warehouse: Snapshot) -> datetime | None:
+        """The oldest stamp of the commits to ``warehouse`` since the last refresh, if they changed anything."""
+        seen = self._draft.properties.get("warehouse_seen", {})
+        return oldest_stamp_since(warehouse, seen.get(warehouse.store.location, 0))
+
     def covered_until(self, warehouse: Snapshot) -> datetime:
         """The stamp up to which the mart reflects ``warehouse``.
 
         That is the mark, unless a load committed after the last refresh with a stamp that the mark
         had already passed. Going by the mark alone would skip such a load for good.
         """
-        seen = self._draft.properties.get("warehouse_seen", {})
-        oldest = oldest_stamp_since(warehouse, seen.get(warehouse.store.location, 0))
+        oldest = self.oldest_unseen(warehouse)
         return self.mark if oldest is None else min(self.mark, oldest - TICK)
 
     def advance(self, stamp: datetime | None, warehouse: Snapshot) -> None:

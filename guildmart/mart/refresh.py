@@ -7,20 +7,24 @@ correct mart and an old mark, so the next run merely repeats the same work.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from datetime import datetime
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
+from guildmart.functions.columns import stacked
 from guildmart.mart.delta import changed_customers, new_rows, stamped_after
 from guildmart.mart.load_log import LoadLog
 from guildmart.mart.report import customer_report
-from guildmart.mart.storage import MART, RefreshCounts, customer_count, write_report
+from guildmart.mart.storage import MART, RefreshCounts, customer_count, update_report, write_report
 from guildmart.session import StageListener, concurrently, log_stage
 from guildmart.sources.scratch import materialize, scratch_scope
 from guildmart.sources.store import Draft, Snapshot, Store
 from guildmart.tables import LOAD_LOG
 from guildmart.warehouse.repair import REMOVED_IDS
 from guildmart.warehouse.star import Star, read_star
+from guildmart.warehouse.writer import REMOVED_FACTS
 
 logger = logging.getLogger(__name__)
 
@@ -59,12 +63,12 @@ def refresh_mart(
     star, load_log = Star.of(pinned), LoadLog(log_store(spark, mart, log))
     covered = load_log.covered_until(pinned)
     news = new_rows(star, covered).first()
-    if news.newest_stamp is None:
+    if news.newest_stamp is None and load_log.oldest_unseen(pinned) is None:
         return RefreshCounts(new=0, updated=0, removed=0, untouched=customer_count(draft))
 
     with scratch_scope():
-        affected = _with_removed_customers(changed_customers(star, covered, news), pinned, covered)
-        counts = recompute_customers(draft, star, affected)
+        affected = stacked([changed_customers(star, covered, news), *_customers_of_removals(pinned, covered)])
+        counts = recompute_customers(draft, star, materialize(affected.distinct()))
     draft.commit()
     on_stage("mart")
     load_log.advance(news.newest_stamp, pinned)
@@ -73,6 +77,21 @@ def refresh_mart(
     return counts
 
 
+def follow_warehouse(spark: SparkSession, warehouse: str, mart: str, stop: Event, poll_seconds: float = 1) -> None:
+    """Refresh the mart whenever the warehouse has a new version; once ``stop`` is set, catch up and return.
+
+    Loads need not wait for it, nor commit in the order of their stamps. Every version of the mart is the
+    whole report of one version of the warehouse.
+    """
+    store, seen, is_last = Store(spark, warehouse), None, False
+    while not is_last:
+        is_last = seen is not None and stop.wait(poll_seconds)
+        version = store.snapshot().version
+        if version != seen:
+            refresh_mart(spark, warehouse, mart)
+        seen = version
+
+
 def restore_mart(spark: SparkSession, warehouse: str, logged: str, mart: str, log: str | None = None) -> None:
     """Set up a mart for a load log that exists without one, from the facts stamped up to its mark.
 
@@ -88,10 +107,10 @@ def restore_mart(spark: SparkSession, warehouse: str, logged: str, mart: str, lo
         draft.commit()
 
 
-def recompute_customers(draft: Draft, star: Star, customer_ids: DataFrame) -> RefreshCounts:
-    """Replace the report rows of some distinct customers from their full history."""
-    customers = materialize(customer_ids)
-    return write_report(draft, customer_report(star.of_customers(customers)), customers)
+def recompute_customers(draft: Draft, star: Star, customers: DataFrame) -> RefreshCounts:
+    """Replace the report rows of some distinct, stored customer ids from their full history."""
+    reported = star.with_facts(star.facts.drop("order_id", "load_dttm"))
+    return update_report(draft, customer_report(reported.of_customers(customers)), customers)
 
 
 def log_store(spark: SparkSession, mart: str, log: str | None = None) -> Store:
@@ -99,9 +118,10 @@ def log_store(spark: SparkSession, mart: str, log: str | None = None) -> Store:
     return Store(spark, log or f"{mart}/load_log")
 
 
-def _with_removed_customers(changed: DataFrame, warehouse: Snapshot, covered: datetime) -> DataFrame:
-    """Add the customers that a repair folded into others, because their rows must go."""
-    if REMOVED_IDS not in warehouse:
-        return changed
-    removed = warehouse.read(REMOVED_IDS).where(stamped_after(covered)).where("dimension = 'customer'")
-    return changed.union(removed.select("removed_id")).distinct()
+def _customers_of_removals(warehouse: Snapshot, covered: datetime) -> Iterator[DataFrame]:
+    """The customers that a repair folded into others, and those who lost a fact."""
+    if REMOVED_IDS in warehouse:
+        folded = warehouse.read(REMOVED_IDS).where(stamped_after(covered)).where("dimension = 'customer'")
+        yield folded.selectExpr("removed_id AS customer_id")
+    if REMOVED_FACTS in warehouse:
+        yield warehouse.read(REMOVED_FACTS).where(stamped_after(covered)).select("customer_id")

@@ -13,25 +13,11 @@ from guildmart.functions.money import mean_price, platform_income
 from guildmart.functions.statuses import STATUS_COUNTERS
 from guildmart.operators.joins import lookup, measured
 from guildmart.operators.ranking import favourites
+from guildmart.tables import CUSTOMER_MART
 from guildmart.warehouse.star import Star, counted_facts, of_known_customers, sold_facts
 
 GRAIN = ("customer_id", "report_period")
-REPORT_COLUMNS = (
-    "customer_id",
-    "customer_name",
-    "customer_address",
-    "customer_birthday",
-    "customer_email",
-    "customer_money",
-    "platform_money",
-    "count_order",
-    "avg_price_order",
-    "median_time_order_completed",
-    "top_product_category",
-    "top_craftsman_id",
-    *STATUS_COUNTERS,
-    "report_period",
-)
+REPORT_COLUMNS = tuple(column for column in CUSTOMER_MART.columns if column != "id")
 # A month in which nothing was completed has no median; every other column must be set.
 REQUIRED_COLUMNS = tuple(column for column in REPORT_COLUMNS if column != "median_time_order_completed")
 

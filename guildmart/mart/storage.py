@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,12 +9,12 @@ from pyspark.sql import functions as F
 
 from guildmart.functions.columns import all_set, named, stacked
 from guildmart.mart.report import GRAIN, REPORT_COLUMNS, REQUIRED_COLUMNS
+from guildmart.operators.numbering import with_missing_ids
 from guildmart.session import concurrently
-from guildmart.sources.scratch import materialize
-from guildmart.sources.store import Draft, Snapshot
+from guildmart.sources.store import Draft, Snapshot, empty_table
+from guildmart.tables import CUSTOMER_MART, MART_REJECTS
 
-MART = "customer_report"
-REJECTS = "customer_report_rejects"
+MART, REJECTS = CUSTOMER_MART.name, MART_REJECTS.name
 # The customers that the latest write recomputed, each with its kind: new, updated or removed.
 REFRESHED = "refreshed_customers"
 
@@ -53,44 +52,56 @@ def customer_count(snapshot: Snapshot) -> int:
     return snapshot.properties.get("report_customers", 0)
 
 
-def write_report(draft: Draft, report: DataFrame, customers: DataFrame | None = None) -> RefreshCounts:
-    """Replace all rows of ``customers``, or the whole mart, by ``report``; nothing is written for others.
-
-    Rows with a null in a required column go to the rejects table. A row's ``id`` is made of its
-    customer and month, so it is unique and survives every refresh without a lookup.
-    """
-    rows, complete = materialize(report), all_set(REQUIRED_COLUMNS)
-    if customers is None or MART not in draft:
-        store, earlier = draft.replace, rows.limit(0)
-        draft.properties["report_customers"] = 0
+def write_report(draft: Draft, report: DataFrame, former: DataFrame | None = None) -> RefreshCounts:
+    """Make ``report`` the whole mart. A row keeps the smallest id that a ``former`` mart has for it."""
+    for table in (CUSTOMER_MART, MART_REJECTS):
+        draft.create(table)
+    if former is None:
+        ids, last_id = empty_table(report.sparkSession, CUSTOMER_MART).select("id", *GRAIN).limit(0), 0
     else:
-        store = partial(draft.upsert, key=["customer_id"], remove=customers)
-        stored = stacked(draft.read_for(name, customers, ["customer_id"]) for name in (MART, REJECTS))
-        earlier = stored.select("customer_id").distinct().join(customers, "customer_id", "semi")
-
-    counts, *_ = concurrently(
-        rows.sparkSession,
-        lambda: _record_customers(draft, rows, earlier),
-        lambda: store(MART, rows.where(complete).select(F.concat_ws("/", *GRAIN).alias("id"), *REPORT_COLUMNS)),
-        lambda: store(REJECTS, rows.where(~complete)),
-        lambda: _check_grain(rows),
+        ids, last_id = former.groupBy(*GRAIN).agg(*named(id="min(id)")), former.selectExpr("max(id)").first()[0] or 0
+    return _store_report(draft, report, ids, last_id, customers=None)
+
+
+def update_report(draft: Draft, report: DataFrame, customers: DataFrame) -> RefreshCounts:
+    """Replace all rows of ``customers`` by ``report``, keeping their ids. Nothing is written for others."""
+    if MART not in draft:
+        return write_report(draft, report)
+    stored = stacked(draft.read_for(name, customers, ["customer_id"]) for name in (MART, REJECTS))
+    ids = stored.select("id", *GRAIN).join(customers, "customer_id", "semi")
+    return _store_report(draft, report, ids, draft.properties["last_report_id"], customers)
+
+
+def _store_report(
+    draft: Draft, report: DataFrame, ids: DataFrame, last_id: int, customers: DataFrame | None
+) -> RefreshCounts:
+    """Write the report once, rows with a null in a required column as rejects, and check what was written."""
+    is_complete = all_set(REQUIRED_COLUMNS)
+    rows = with_missing_ids(report.join(ids, list(GRAIN), "left"), GRAIN, "id", last_id).select(
+        F.when(is_complete, F.col("id")).alias("id"),
+        *REPORT_COLUMNS,
+        F.when(is_complete, MART).otherwise(REJECTS).alias("part"),
+    )
+    written = draft.upsert_parts([MART, REJECTS], rows, ["customer_id"], remove=customers)
+    (new, updated, removed), greatest_id = concurrently(
+        report.sparkSession, lambda: _record_customers(draft, written, ids), lambda: _check_grain(written)
     )
-    return counts
+    untouched = 0 if customers is None else customer_count(draft) - updated - removed
+    draft.properties.update(report_customers=new + updated + untouched, last_report_id=max(last_id, greatest_id))
+    return RefreshCounts(new, updated, removed, untouched)
 
 
-def _check_grain(rows: DataFrame) -> None:
-    """Parquet has no primary key, so it is checked before anything is published."""
-    repeated = rows.groupBy(*GRAIN).count().where("count > 1").count()
+def _check_grain(rows: DataFrame) -> int:
+    """Parquet has no primary key, so it is checked before anything is published. Returns the greatest id."""
+    months = rows.groupBy(*GRAIN).agg(*named(rows="count(*)", id="max(id)"))
+    repeated, greatest_id = months.selectExpr("count_if(rows > 1)", "coalesce(max(id), 0)").first()
     if repeated:
         raise MartConstraintError(f"{repeated} customer months occur more than once; does a dimension repeat an id?")
+    return greatest_id
 
 
-def _record_customers(draft: Draft, rows: DataFrame, earlier: DataFrame) -> RefreshCounts:
+def _record_customers(draft: Draft, rows: DataFrame, earlier: DataFrame) -> tuple[int, int, int]:
     both = rows.selectExpr("customer_id", "true AS is_fresh").union(earlier.selectExpr("customer_id", "false"))
     kind = "CASE WHEN bool_and(is_fresh) THEN 'new' WHEN bool_or(is_fresh) THEN 'updated' ELSE 'removed' END"
     refreshed = draft.replace(REFRESHED, both.groupBy("customer_id").agg(*named(kind=kind)))
-    counts = (f"count_if(kind = '{name}')" for name in ("new", "updated", "removed"))
-    new, updated, removed = refreshed.selectExpr(*counts).first()
-    untouched = customer_count(draft) - updated - removed
-    draft.properties["report_customers"] = new + updated + untouched
-    return RefreshCounts(new, updated, removed, untouched)
+    return refreshed.selectExpr(*(f"count_if(kind = '{name}')" for name in ("new", "updated", "removed"))).first()

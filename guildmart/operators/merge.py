@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from guildmart.functions.columns import all_set, named, stacked
+from guildmart.functions.columns import all_set, first_label, named, stacked
 from guildmart.operators.joins import lookup, measured
 from guildmart.operators.numbering import with_consecutive_ids
 from guildmart.sources.scratch import materialize
@@ -54,25 +54,23 @@ def merge(
     return Merge(stacked(rows.selectExpr(*columns) for rows in written), stacked([keyless, losers]))
 
 
-def merge_outcome(table: WarehouseTable, before: DataFrame, after: DataFrame, offers: DataFrame) -> DataFrame:
+def merge_outcome(
+    table: WarehouseTable, merged: DataFrame, offers: DataFrame, altered: DataFrame, last_prior_id: int
+) -> DataFrame:
     """The merged table with each row's ``prior_id`` (null if new) and the ``action`` taken on it.
 
-    The action is ``inserted``, ``updated``, ``unchanged`` if an offer confirmed the row as it was,
-    or ``untouched`` if nothing was offered for its key.
+    The action is ``inserted``, ``updated`` for the ``altered`` ids, ``unchanged`` if an offer confirmed
+    the row as it was, or ``untouched`` if nothing was offered for its key.
     """
-    key, values = list(table.natural_key), F.struct(*table.overwritten)
-    offered = offers.where(all_set(key)).select(*key).distinct().selectExpr("*", "true AS offered")
-    prior = before.select(*named(prior_id=table.id_column, prior_values=values))
-    action = (
-        F.when(F.isnull("prior_id"), "inserted")
-        .when(F.col("prior_values") != values, "updated")
-        .when(F.col("offered"), "unchanged")
-        .otherwise("untouched")
+    key, row_id = list(table.natural_key), F.col(table.id_column)
+    offered = offers.where(all_set(key)).select(*key).distinct().selectExpr("*", "true AS is_offered")
+    action = first_label(
+        {"inserted": row_id > last_prior_id, "updated": "is_altered", "unchanged": "is_offered", "untouched": "true"}
     )
     return (
-        lookup(after, offered, key)
-        .join(prior, F.expr(f"{table.id_column} = prior_id"), "left")
-        .select("prior_id", *table.columns, action.alias("action"))
+        lookup(merged, offered, key)
+        .join(altered.selectExpr(table.id_column, "true AS is_altered"), table.id_column, "left")
+        .select(F.when(row_id <= last_prior_id, row_id).alias("prior_id"), *table.columns, action.alias("action"))
     )
 
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildmart.functions.columns import stacked
+from guildmart.sources.buckets import read_buckets
+from guildmart.tables import Table
 
 Filter = Callable[[DataFrame], DataFrame]
 
@@ -19,35 +21,100 @@ def everything(rows: DataFrame) -> DataFrame:
 
 
 class TableFolders(NamedTuple):
-    """Where a table's rows lie, oldest folder first.
+    """Where a table's rows lie: in the ``base``, and in ``later`` folders, oldest first.
 
     Without a ``key``, later folders add rows. With one, the last change that names a key decides
-    that key's rows; ``changes_made`` numbers the changes. New files are sorted by ``clustered_by``,
-    so that a filter on its range skips most of their pages.
+    that key's rows; ``changes_made`` numbers the changes. Spark arranges the files in one of three ways:
+
+    - sorted by ``clustered_by``, so that a filter on its range skips most of their pages;
+    - partitioned by the month of ``monthly_by``, where ``months`` has each month's folder, or null
+      for a month that still lies in a base that was taken over;
+    - in ``buckets`` of ``bucketed_by``, so that folders join without a shuffle. A base that was
+      taken over has no buckets.
     """
 
     schema: str
-    paths: Sequence[str] = ()
+    base: Sequence[str] = ()
+    later: Sequence[str] = ()
     key: Sequence[str] = ()
-    clustered_by: str | None = None
     changes_made: int = 0
+    clustered_by: str | None = None
+    monthly_by: str | None = None
+    months: Mapping[str, str | None] = {}
+    bucketed_by: Sequence[str] = ()
+    buckets: int = 0
+
+    @classmethod
+    def declared(cls, table: Table, *base: str) -> TableFolders:
+        """A declared table, empty or in plain Parquet."""
+        day = table.monthly_by
+        return cls(table.schema, base, clustered_by=day, monthly_by=day, bucketed_by=table.bucketed_by)
 
     @property
-    def has_changes(self) -> bool:
-        return bool(self.key) and len(self.paths) > 1
+    def paths(self) -> list[str]:
+        return [*self.base, *filter(None, self.months.values()), *self.later]
+
+    @property
+    def is_compact(self) -> bool:
+        """Whether all rows lie in the table's own layout, with no changes beside them."""
+        is_foreign = self.monthly_by or (self.bucketed_by and not self.buckets)
+        return not self.later and not (self.base and is_foreign)
+
+    @property
+    def month(self) -> Column:
+        """A row's month as a number like 202501, and 0 if it has no date."""
+        return F.expr(f"coalesce(year({self.monthly_by}) * 100 + month({self.monthly_by}), 0)")
+
+    def months_in(self, rows: DataFrame) -> list[str]:
+        return [str(month) for (month,) in rows.select(self.month).distinct().collect()]
+
+    def of_months(self, wanted: Collection[str]) -> TableFolders:
+        """The table without the folders of other months."""
+        months = {month: folder for month, folder in self.months.items() if month in wanted}
+        return self._replace(months=months, base=self.base if None in months.values() else ())
+
+    def emptied(self) -> TableFolders:
+        return self._replace(base=(), later=(), key=(), months={})
+
+    def with_folder(self, path: str) -> TableFolders:
+        if not self.paths:
+            return self._replace(base=[path])
+        return self._replace(later=[*self.later, path], changes_made=self.changes_made + 1)
 
     def read(self, spark: SparkSession, of_rows: Filter = everything, of_keys: Filter = everything) -> DataFrame:
         """The current rows. ``of_rows`` and ``of_keys`` thin out the two sides before they are joined."""
-        if not self.has_changes:
-            return of_rows(spark.read.schema(self.schema).parquet(*self.paths))
-        base, changes = of_rows(spark.read.schema(self.schema).parquet(self.paths[0])), self.changes(spark)
+        if not self.key or not self.later:
+            return of_rows(self.base_rows(spark, *self.later))
+        if self.buckets:
+            return self.read_by_bucket(spark, of_rows)
+        base, changes = of_rows(self.base_rows(spark)), self.changes(spark)
         changed_keys = of_keys(changes)
         kept = base.alias("older").join(changed_keys.alias("newer"), self._same_key(), "anti")
         return kept.union(_added(self._newest(of_rows(changes), changed_keys)))
 
+    def read_by_bucket(self, spark: SparkSession, of_rows: Filter) -> DataFrame:
+        """The current rows of a bucketed table. Nothing is shuffled, nor is it if ``of_rows`` joins on the key."""
+        key = list(self.bucketed_by)
+        folders = [read_buckets(spark, path, self._change_schema, key, self.buckets) for path in self.paths]
+        parts = []
+        for folder in folders:
+            if self.key:
+                parts = [older.join(folder.hint("shuffle_hash"), key, "anti") for older in parts]
+            parts.append(of_rows(_added(folder)))
+        return stacked(parts)
+
+    def base_rows(self, spark: SparkSession, *further: str) -> DataFrame:
+        """The rows before any later folder, and those of some ``further`` folders."""
+        reader = spark.read.schema(self.schema)
+        if not self.months:
+            return reader.parquet(*self.base, *further)
+        rows = reader.parquet(*filter(None, self.months.values()), *further)
+        in_base = [int(month) for month, folder in self.months.items() if not folder]
+        return rows.union(reader.parquet(*self.base).where(self.month.isin(in_base))) if in_base else rows
+
     def changes(self, spark: SparkSession) -> DataFrame:
         """All rows and removals written since the base, in one scan."""
-        return self._scan(spark, *self.paths[1:])
+        return spark.read.schema(self._change_schema).parquet(*self.later)
 
     def later_rows(self, spark: SparkSession) -> DataFrame:
         """What a single folder must hold to stand for all those after the base."""
@@ -55,24 +122,22 @@ class TableFolders(NamedTuple):
         return self._newest(changes, changes) if self.key else _added(changes)
 
     def last_written(self, spark: SparkSession) -> DataFrame:
-        """The rows that the newest folder brought."""
-        return _added(self._scan(spark, self.paths[-1]))
+        """The rows that the latest write brought."""
+        return _added(self._replace(later=self.later[-1:]).changes(spark)) if self.later else self.base_rows(spark)
 
     def as_next_change(self, rows: DataFrame, remove: DataFrame | None) -> DataFrame:
-        """New rows, and the keys to ``remove``, in the shape of :meth:`changes`."""
+        """New rows, and the keys to ``remove`` with any ``monthly_by`` date, in the shape of :meth:`changes`."""
         if remove is not None:
-            rows = stacked([rows, remove.selectExpr(*self.key, "true AS _removed")])
+            rows = stacked([rows, remove.selectExpr(*filter(None, [*self.key, self.monthly_by]), "true AS _removed")])
         return rows.selectExpr("*", f"{self.changes_made + 1} AS _change")
 
-    def with_folder(self, path: str) -> TableFolders:
-        return self._replace(paths=[*self.paths, path], changes_made=self.changes_made + 1)
-
-    def _scan(self, spark: SparkSession, *paths: str) -> DataFrame:
-        return spark.read.schema(f"{self.schema}, _removed boolean, _change int").parquet(*paths)
+    @property
+    def _change_schema(self) -> str:
+        return f"{self.schema}, _removed boolean, _change int"
 
     def _newest(self, changes: DataFrame, others: DataFrame) -> DataFrame:
         """Those of the ``changes`` whose key no later one of the ``others`` names again."""
-        if len(self.paths) == 2:
+        if len(self.later) == 1:
             return changes
         is_superseded = self._same_key() & F.expr("older._change < newer._change")
         return changes.alias("older").join(others.alias("newer"), is_superseded, "anti")

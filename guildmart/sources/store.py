@@ -4,7 +4,7 @@ Plain Parquet has no MERGE and no transaction, and overwriting a table that is b
 data. So a job writes only the rows it changes, into new folders, and then publishes a small
 manifest that lists the folders of each table::
 
-    <location>/<table>/<version>-<random>/part-*.parquet
+    <location>/<table>/<version>-<random>/[<partition>/]part-*.parquet
     <location>/_versions/<version>/manifest.json
 
 Readers start from a manifest, so they see all of a job's writes or none, and a job that dies
@@ -20,17 +20,24 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from guildmart.operators.joins import fits_broadcast, possible_matches
+from guildmart.functions.columns import stacked
+from guildmart.operators.joins import looks_small, possible_matches
+from guildmart.session import concurrently, shuffle_partitions
+from guildmart.sources.buckets import write_buckets
 from guildmart.sources.files import Files
 from guildmart.sources.folders import TableFolders, everything
 from guildmart.sources.scratch import shared_folder
+from guildmart.sources.views import update_views
 from guildmart.tables import Table
 
 logger = logging.getLogger(__name__)
 
 # A table spread over more folders than this is tidied, so that a stream doesn't pile up small files.
 MAX_FOLDERS = 12
+# Bucketed folders are joined in pairs when they are read, so fewer of them are kept.
+MAX_BUCKETED_FOLDERS = 5
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -113,9 +120,13 @@ class Snapshot:
 
     def read_for(self, name: str, batch: DataFrame, on: Sequence[str]) -> DataFrame:
         """A part of a table that includes every row which matches ``batch``; see :func:`possible_matches`."""
-        table = self.tables[name]
+        spark, table = self.store.spark, self.tables[name]
+        if table.buckets and list(on) == list(table.bucketed_by) and not looks_small(table.base_rows(spark)):
+            return table.read_by_bucket(spark, lambda rows: rows.join(batch.select(*on).distinct(), list(on), "semi"))
+        if table.months and table.monthly_by in on:
+            table = table.of_months(table.months_in(batch))
         wanted = possible_matches(batch, on, table.clustered_by if table.clustered_by in on else None)
-        return table.read(self.store.spark, wanted, wanted if set(on) <= set(table.key) else everything)
+        return table.read(spark, wanted, wanted if set(on) <= set(table.key) else everything)
 
     def holds(self, table: Table) -> bool:
         """Whether :meth:`read_declared` would find the table."""
@@ -126,8 +137,7 @@ class Snapshot:
         return self.locate(table).read(self.store.spark)
 
     def locate(self, table: Table) -> TableFolders:
-        plain = f"{self.store.location}/{table.name}.parquet"
-        return self.tables.get(table.name, TableFolders(table.schema, [plain], clustered_by=table.clustered_by))
+        return self.tables.get(table.name, TableFolders.declared(table, f"{self.store.location}/{table.name}.parquet"))
 
 
 class Draft(Snapshot):
@@ -137,13 +147,17 @@ class Draft(Snapshot):
     """
 
     def create(self, table: Table) -> None:
-        """Make a table empty."""
-        self.tables[table.name] = TableFolders(table.schema, clustered_by=table.clustered_by)
+        """Make a table empty, and let later writes use its declared layout."""
+        self.tables[table.name] = TableFolders.declared(table)
 
     def replace(self, name: str, rows: DataFrame, clustered_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table."""
-        folder = self._write(name, rows, clustered_by)
-        self.tables[name] = TableFolders(_schema_of(rows), [folder], clustered_by=clustered_by)
+        table = self.tables[name].emptied() if name in self else TableFolders("", clustered_by=clustered_by)
+        table = self._with_buckets(table._replace(schema=_schema_of(rows)))
+        if table.monthly_by:
+            self.tables[name] = table._replace(months=self._write_months(name, rows, table))
+        else:
+            self.tables[name] = table.with_folder(self._write(name, rows, table))
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame, clustered_by: str | None = None) -> DataFrame:
@@ -161,25 +175,46 @@ class Draft(Snapshot):
         """Drop the stored rows whose key occurs in ``rows`` or in ``remove``, then add ``rows``."""
         if name not in self or not self.tables[name].paths:
             return self.replace(name, rows, clustered_by)
-        table = self.tables[name]
-        if len(table.paths) > 1 and list(table.key) != list(key):
-            raise ValueError(f"{name} was written with key {list(table.key)}, not {list(key)}")
-        table = table._replace(key=key, clustered_by=clustered_by)
-        change = table.as_next_change(rows, remove) if key else rows
-        self.tables[name] = table = table.with_folder(self._write(name, change, clustered_by))
-        if len(table.paths) > MAX_FOLDERS:
-            self._tidy(name)
-        return table.last_written(self.store.spark)
+        if self.tables[name].later and list(self.tables[name].key) != list(key):
+            raise ValueError(f"{name} was written with key {list(self.tables[name].key)}, not {list(key)}")
+        table = self.tables[name]._replace(key=key)
+        return self._add(name, table, self._write(name, table.as_next_change(rows, remove) if key else rows, table))
+
+    def upsert_parts(
+        self, names: Sequence[str], rows: DataFrame, key: Sequence[str], remove: DataFrame | None = None
+    ) -> DataFrame:
+        """Upsert with one write into tables that were created alike. A row's ``part`` names its table."""
+        layout = self._with_buckets(self.tables[names[0]]._replace(key=key))
+        if layout.paths:
+            parts = F.when(F.isnull("part"), F.lit(list(names))).otherwise(F.array("part"))
+            rows = layout.as_next_change(rows, remove).withColumn("part", F.explode(parts))
+        folder, written = self._write(names[0], rows, layout, "part"), []
+        for name in names:
+            self.store.files.make_folder(path := f"{folder}/part={name}")
+            written.append(self._add(name, self.tables[name]._replace(key=key, buckets=layout.buckets), path))
+        return stacked(written)
 
     def compact(self, name: str) -> None:
-        """Rewrite a table as one folder of plain Parquet."""
-        self.replace(name, self.read(name), self.tables[name].clustered_by)
+        """Rewrite a whole table as plain Parquet in its layout."""
+        self.replace(name, self.read(name))
 
     def settle(self, name: str) -> None:
-        """Compact a table whose changed keys are too many to broadcast, or every reader would shuffle it."""
-        table = self.tables[name]
-        if table.has_changes and not fits_broadcast(table.changes(self.store.spark).select(*table.key)):
-            self.compact(name)
+        """Rewrite those months of a monthly table that have changes, so that its readers need no join.
+
+        All other months keep their files. A row's date must be the same in all its versions.
+        """
+        spark, table = self.store.spark, self.tables[name]
+        if not table.monthly_by or not table.later:
+            return
+        stored, changed = concurrently(
+            spark,
+            lambda: table.months or dict.fromkeys(table.months_in(table.base_rows(spark))),
+            lambda: table.months_in(table.changes(spark)),
+        )
+        table = table._replace(months=stored)
+        rewritten = self._write_months(name, table.of_months(changed).read(spark), table)
+        kept = table.of_months(stored.keys() - changed)
+        self.tables[name] = kept._replace(months={**kept.months, **rewritten}, later=())
 
     def link(self, origin: Snapshot, tables: Iterable[Table]) -> None:
         """Refer to tables of another snapshot, and inherit the properties that describe them."""
@@ -207,21 +242,46 @@ class Draft(Snapshot):
             raise ConcurrentCommitError(f"{target} was published by another job; run this one again")
         self.version += 1
         logger.info("published version %d of %s", self.version, self.store.location)
+        update_views(self)
 
-    def _write(self, name: str, rows: DataFrame, clustered_by: str | None) -> str:
+    def _with_buckets(self, table: TableFolders) -> TableFolders:
+        """Fix the number of buckets before a table's first write."""
+        is_open = table.bucketed_by and not table.buckets and not table.paths
+        return table._replace(buckets=shuffle_partitions(self.store.spark)) if is_open else table
+
+    def _write(self, name: str, rows: DataFrame, table: TableFolders, *partition_by: str) -> str:
         folder = self.new_folder(name)
-        (rows.sortWithinPartitions(clustered_by) if clustered_by else rows).write.parquet(folder)
+        if table.buckets:
+            write_buckets(rows, folder, table.bucketed_by, table.buckets, *partition_by)
+        else:
+            rows = rows.sortWithinPartitions(*partition_by, table.clustered_by) if table.clustered_by else rows
+            rows.write.partitionBy(*partition_by).parquet(folder)
         return folder
 
+    def _write_months(self, name: str, rows: DataFrame, table: TableFolders) -> dict[str, str]:
+        # Rebalancing spreads a large month over many tasks and gives a small one a single file.
+        folder = self._write(name, rows.withColumn("month", table.month).hint("rebalance", "month"), table, "month")
+        return {part.removeprefix("month="): f"{folder}/{part}" for part in self.store.files.subfolders(folder)}
+
+    def _add(self, name: str, table: TableFolders, folder: str) -> DataFrame:
+        self.tables[name] = table = table.with_folder(folder)
+        if len(table.later) >= (MAX_BUCKETED_FOLDERS if table.buckets else MAX_FOLDERS):
+            self._tidy(name)
+        return table.last_written(self.store.spark)
+
     def _tidy(self, name: str) -> None:
         """Rewrite the later folders as one; the base is included only once they outweigh it."""
         spark, table = self.store.spark, self.tables[name]
-        base_size, *later_sizes = (Files(spark, path).size(path) for path in table.paths)
-        if sum(later_sizes) > base_size:
+
+        def size(paths: Sequence[str]) -> int:
+            return sum(Files(spark, path).size(path) for path in paths)
+
+        if table.monthly_by:
+            self.settle(name)
+        elif size(table.later) > size(table.base):
             self.compact(name)
         else:
-            later = self._write(name, table.later_rows(spark), table.clustered_by)
-            self.tables[name] = table._replace(paths=[table.paths[0], later])
+            self.tables[name] = table._replace(later=[self._write(name, table.later_rows(spark), table)])
 
 
 def output_store(spark: SparkSession, location: str | None) -> Store:

@@ -13,9 +13,9 @@ def stored_table(spark: SparkSession, location: str, table: str) -> DataFrame:
 
 
 def compact_tables(spark: SparkSession, location: str) -> None:
-    """Rewrite each table of a location as one folder of plain Parquet, which any tool can read."""
+    """Rewrite the tables of a location as plain Parquet: facts by month, dimensions and marts in buckets."""
     draft = Store(spark, location).draft()
-    spread = [name for name, table in draft.tables.items() if len(table.paths) > 1]
+    spread = [name for name, table in draft.tables.items() if not table.is_compact]
     for name in spread:
         draft.compact(name)
     if spread:
@@ -32,6 +32,8 @@ def unused_folders(spark: SparkSession, location: str, keep_versions: int = 1) -
     kept = range(max(newest.version - keep_versions, 0) + 1, newest.version)
     snapshots = [newest, *map(store.snapshot, kept)]
     used = {path for snapshot in snapshots for table in snapshot.tables.values() for path in table.paths}
+    # A folder is also in use if one of its partitions is.
+    used |= {path.rpartition("/")[0] for path in used}
     homes = (f"{store.location}/{name}" for name in sorted(newest.tables))
     finished = (
         f"{home}/{folder}"

@@ -15,29 +15,37 @@ from guildmart.session import Background, concurrently
 from guildmart.sources.scratch import materialize
 from guildmart.sources.store import Draft, Snapshot, Store
 from guildmart.streaming.consumer import Consumer
-from guildmart.streaming.merges import batch_writer, merge_changes
-from guildmart.streaming.state import fold_states
-from guildmart.tables import CHANGE_ORDER, CRAFTSMEN, CUSTOMER_FEED, CUSTOMERS, FACTS, ORDER_FEED, PRODUCTS
-from guildmart.warehouse.staging import ACCOUNT_COLUMNS, accounts, fact_offers, with_warehouse_ids
-
+from guildmart.streaming.merges import batch_writer, key_map_for, merge_changes
+from guildmart.streaming.state import fold_states, rows_since
+from guildmart.tables import CHANGE_ORDER, CUSTOMER_FEED, CUSTOMERS, DIMENSIONS, FACTS, ORDER_FEED, WarehouseTable
+from guildmart.warehouse.staging import ACCOUNT_COLUMNS, KeyMaps, accounts, with_warehouse_ids
+from guildmart.warehouse.writer import WarehouseWriter
+
+_NAMED_IN_ORDER = tuple(table for table in DIMENSIONS if table is not CUSTOMERS)
+# In this module ``customer_id`` is the source's account, and ``dwh_customer_id`` the warehouse's customer.
 _ORDER_DAY = ("customer_id", "order_created_date")
-_NEEDED_IN_ORDER = (*_ORDER_DAY, *CRAFTSMEN.natural_key, *PRODUCTS.natural_key)
+_PURCHASE = ("dwh_product_id", "dwh_craftsman_id", "order_created_date")
+_NEEDED_IN_ORDER = (*_ORDER_DAY, *(column for table in _NAMED_IN_ORDER for column in table.natural_key))
+# An order shows its craftsman and product as on the day it was placed, however late its status changes.
+_ORDER_RECENCY = ("order_created_date", "order_id", *CHANGE_ORDER)
 
 
 class FeedsToMart(Consumer):
     """Merges both feeds into the dimensions and facts, and refreshes the mart after every batch.
 
-    An order belongs to its customer as they were on the day it was placed, going by the feed and,
-    before that, the source extract. The choice is made once per customer and day and then kept, so
-    a change of email never turns an order under way into a second fact. An order whose customer is
-    not known yet waits, and is loaded by the batch that brings the customer. Rows that could never
-    be loaded are quarantined. A refresh runs while the next batch is being merged.
+    An order belongs to its customer as they were when the day of the order began, going by the feed and,
+    before that, the source extract; failing that, to the earliest version known. If an edit arrives late
+    and changes the choice, the order's fact moves. So apart from new ids and stamps, the warehouse depends
+    only on what the feeds have delivered, and not on the order or the batches.
+
+    An order whose customer is not known yet waits, and is loaded by the batch that brings the customer.
+    Rows that could never be loaded are quarantined. A refresh runs while the next batch is being merged.
     """
 
     name = "feeds_to_mart"
     feeds = (ORDER_FEED, CUSTOMER_FEED)
     VERSIONS = "account_versions"
-    BUYERS = "order_buyers"
+    BOOKINGS = "order_bookings"
     WAITING = "orders_awaiting_customer"
     QUARANTINE = "unloadable_deliveries"
 
@@ -61,29 +69,28 @@ class FeedsToMart(Consumer):
     def apply(self, draft: Draft, batch: DataFrame) -> None:
         is_loadable = F.when(F.col("is_order"), all_set(_NEEDED_IN_ORDER)).otherwise(all_set(CUSTOMERS.natural_key))
         loadable = batch.where(is_loadable)
-        writer, edits, _ = concurrently(
-            self.spark,
-            partial(batch_writer, draft, batch),
-            partial(draft.append, self.VERSIONS, loadable.where("NOT is_order").select("customer_id", self.version)),
-            partial(draft.append, self.QUARANTINE, batch.where(~is_loadable)),
-        )
+        edits = loadable.where("NOT is_order").select("customer_id", self.version)
         orders, retried = loadable.where("is_order").select(*ORDER_FEED.columns), None
         if self.WAITING in draft:
             retried = lookup(draft.read(self.WAITING), edits.select("customer_id").distinct(), "customer_id", "semi")
             orders = orders.unionByName(retried)
+        writer, orders, versions, _ = concurrently(
+            self.spark,
+            partial(batch_writer, draft, batch),
+            partial(materialize, orders),
+            partial(self._add_versions, draft, edits, loadable),
+            partial(draft.append, self.QUARANTINE, batch.where(~is_loadable)),
+        )
 
-        new_buyers = self._choose_buyers(draft, orders)
-        customers = edits.select("version.*").union(new_buyers.select("state.version.*"))
-        ready, waiting = self._split_by_buyer(draft, orders)
-        concurrently(
+        known = versions.select("customer_id").distinct()
+        ready, waiting = (lookup(orders, known, "customer_id", how) for how in ("semi", "anti"))
+        maps, reopened, _ = concurrently(
             self.spark,
-            partial(merge_changes, writer, CRAFTSMEN, ready),
-            partial(merge_changes, writer, PRODUCTS, ready),
-            partial(merge_changes, writer, CUSTOMERS, customers),
+            partial(self._merge_dimensions, writer, ready, versions),
+            partial(self._reopened_bookings, draft, versions),
             partial(draft.upsert, self.WAITING, waiting, ["feed_seq"], remove=retried),
         )
-        resolved = with_warehouse_ids(ready, writer.dimensions())
-        merge_changes(writer, FACTS, materialize(fact_offers(resolved, *CHANGE_ORDER)))
+        self._merge_facts(writer, self._book(draft, ready, reopened, versions, maps))
 
     def after_batch(self) -> None:
         self.mart_work.start(refresh_mart, self.spark, self.store.location, self.mart.location)
@@ -96,25 +103,94 @@ class FeedsToMart(Consumer):
         refresh_mart(self.spark, self.store.location, self.mart.location)
         return mart_rows(self.mart.snapshot())
 
-    def _choose_buyers(self, draft: Draft, orders: DataFrame) -> DataFrame:
-        """Tie each new customer day to the account version of that day, or to the first known if none is so old."""
-        versions = stacked([self.extract, draft.read(self.VERSIONS)])
-        versions = versions.transform(possible_matches(orders, ["customer_id"]))
-        entries = [
-            orders.selectExpr(*_ORDER_DAY, "true AS has_orders"),
-            versions.selectExpr("*", "date(version.changed_at) AS order_created_date"),
-        ]
-        days = stacked(entries).groupBy(*_ORDER_DAY).agg(*named(version="max(version)", has_orders="max(has_orders)"))
-        account = Window.partitionBy("customer_id")
-        of_that_day = F.max("version").over(account.orderBy("order_created_date"))
-        version = F.coalesce(of_that_day, F.min("version").over(account))
-        chosen = days.withColumn("version", version).where("has_orders AND version IS NOT NULL")
-        choices = chosen.selectExpr(*_ORDER_DAY, f"struct({draft.version} AS chosen_in, version) AS state")
-        return fold_states(draft, self.BUYERS, choices, _ORDER_DAY, "min(state)", clustered_by="order_created_date")
-
-    def _split_by_buyer(self, draft: Draft, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The orders that have a buyer, with the buyer's natural key, and those that must wait for one."""
-        buyer_key = (f"state.version.{column}" for column in CUSTOMERS.natural_key)
-        buyers = draft.read_for(self.BUYERS, orders, _ORDER_DAY).select(*_ORDER_DAY, *buyer_key)
-        staged, has_buyer = materialize(lookup(orders, buyers, _ORDER_DAY)), all_set(CUSTOMERS.natural_key)
-        return staged.where(has_buyer), staged.where(~has_buyer).select(*ORDER_FEED.columns)
+    def _add_versions(self, draft: Draft, edits: DataFrame, batch: DataFrame) -> DataFrame:
+        """Store the edits, and return every version of the batch's accounts; an edit ``is_new``."""
+        earlier = [self.extract.transform(possible_matches(batch, ["customer_id"]))]
+        if self.VERSIONS in draft:
+            earlier.append(draft.read_for(self.VERSIONS, batch, ["customer_id"]))
+        of_batch = lookup(stacked(earlier), batch.select("customer_id").distinct(), "customer_id", "semi")
+        new = draft.append(self.VERSIONS, edits).selectExpr("*", "true AS is_new")
+        return materialize(of_batch.selectExpr("*", "false AS is_new").unionByName(new))
+
+    def _merge_dimensions(self, writer: WarehouseWriter, orders: DataFrame, versions: DataFrame) -> KeyMaps:
+        """Merge the edits, and what the orders name. An extracted account is loaded once it orders."""
+
+        def merged(table: WarehouseTable) -> DataFrame:
+            if table is not CUSTOMERS:
+                merge_changes(writer, table, orders, _ORDER_RECENCY)
+                return key_map_for(writer.draft, table, orders)
+            extracted = versions.where("version.changed_at IS NULL")
+            buyers = extracted.join(orders.select("customer_id").distinct(), "customer_id", "semi")
+            merge_changes(writer, table, versions.where("is_new").unionByName(buyers).select("version.*"))
+            return key_map_for(writer.draft, table, versions.select("version.*"))
+
+        maps = concurrently(self.spark, *(partial(merged, table) for table in DIMENSIONS))
+        return dict(zip(DIMENSIONS, maps, strict=True))
+
+    def _reopened_bookings(self, draft: Draft, versions: DataFrame) -> DataFrame | None:
+        """The bookings that an edit may affect: those from its day on, or all if it is the earliest version."""
+        if self.BOOKINGS not in draft:
+            return None
+        earliest = named(new="min(version) FILTER (WHERE is_new)", old="min(version) FILTER (WHERE NOT is_new)")
+        edited = versions.groupBy("customer_id").agg(*earliest).dropna()
+        moments = edited.selectExpr("customer_id", "if(new < old, DATE '0001-01-01', date(new.changed_at)) AS moment")
+        stored = draft.read(self.BOOKINGS).select("customer_id", *_PURCHASE, "state.progress")
+        return rows_since(moments, stored, "order_created_date")
+
+    def _book(
+        self, draft: Draft, orders: DataFrame, reopened: DataFrame | None, versions: DataFrame, maps: KeyMaps
+    ) -> DataFrame:
+        """Keep the latest progress and the buyer of each purchase of an account; return those that changed."""
+        resolved = with_warehouse_ids(orders, {table: maps[table] for table in _NAMED_IN_ORDER})
+        progress = F.struct(*CHANGE_ORDER, *FACTS.overwritten).alias("progress")
+        purchases = resolved.select("customer_id", *_PURCHASE, progress)
+        purchases = materialize(purchases if reopened is None else purchases.unionByName(reopened))
+
+        identified = with_warehouse_ids(versions.select("customer_id", "version.*"), {CUSTOMERS: maps[CUSTOMERS]})
+        booked = lookup(purchases, buyers_by_day(purchases, identified), _ORDER_DAY)
+        booked = materialize(booked.withColumn("state", F.struct("progress", "dwh_customer_id")))
+        newest = "struct(max(state.progress) AS progress, min_by(state.dwh_customer_id, is_stored) AS dwh_customer_id)"
+        return fold_states(draft, self.BOOKINGS, booked, ["customer_id", *_PURCHASE], newest, "order_created_date")
+
+    def _merge_facts(self, writer: WarehouseWriter, changed: DataFrame) -> None:
+        """Give each fact that a changed booking joined or left the latest progress of all its bookings."""
+
+        def by_fact(bookings: DataFrame, state: str, value: str) -> DataFrame:
+            ids = [f"dwh_{table.id_column} AS {table.id_column}" for table in _NAMED_IN_ORDER]
+            buyer = f"{state}.dwh_customer_id AS customer_id"
+            return bookings.where(f"{state} IS NOT NULL").selectExpr(*ids, buyer, "order_created_date", value)
+
+        touched = [by_fact(changed, state, "true AS is_touched") for state in ("state", "previous")]
+        rivals = by_fact(writer.draft.read_for(self.BOOKINGS, changed, _PURCHASE), "state", "state.progress")
+        verdicts = named(progress="max(progress)", is_touched="bool_or(is_touched)")
+        facts = materialize(stacked([*touched, rivals]).groupBy(*FACTS.natural_key).agg(*verdicts).where("is_touched"))
+        writer.merge_winners(FACTS, facts.where("progress IS NOT NULL").select(*FACTS.natural_key, "progress.*"))
+        vacated = facts.where("progress IS NULL").select(*FACTS.natural_key)
+        if not vacated.isEmpty():
+            self._take_back(writer, vacated)
+
+    def _take_back(self, writer: WarehouseWriter, keys: DataFrame) -> None:
+        """Return the facts with some keys to how the stream found them, which for most is not to exist."""
+
+        def facts_in(tables: Snapshot) -> DataFrame:
+            return lookup(tables.read_for(FACTS.name, keys, FACTS.natural_key), keys, FACTS.natural_key, "semi")
+
+        given = materialize(facts_in(self.initial_tables(writer.draft)))
+        writer.remove(FACTS, facts_in(writer.draft).join(given, "order_id", "anti"))
+        writer.write(FACTS, given)
+
+
+def buyers_by_day(orders: DataFrame, versions: DataFrame) -> DataFrame:
+    """For each account and day with orders, the ``dwh_customer_id`` of its last version before that day.
+
+    Without such a version, the earliest counts. The window runs over an account's days, not its orders.
+    """
+    version = F.struct(*CHANGE_ORDER, "dwh_customer_id")
+    entries = [
+        orders.selectExpr(*_ORDER_DAY, "true AS has_orders"),
+        versions.select("customer_id", *named(version=version, order_created_date="date(changed_at) + 1")),
+    ]
+    days = stacked(entries).groupBy(*_ORDER_DAY).agg(*named(version="max(version)", has_orders="max(has_orders)"))
+    account = Window.partitionBy("customer_id")
+    chosen = F.coalesce(F.max("version").over(account.orderBy("order_created_date")), F.min("version").over(account))
+    return days.withColumn("version", chosen).where("has_orders").select(*_ORDER_DAY, "version.dwh_customer_id")

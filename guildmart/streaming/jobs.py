@@ -111,12 +111,9 @@ def stream_mart_refresh(
 
 
 def stream_source_to_mart(
-    spark: SparkSession, data: str, output: str | None = None, landing: str | None = None, deliveries: int = 2
+    spark: SparkSession, data: str, output: str | None = None, landing: str | None = None, deliveries: int = 3
 ) -> DataFrame:
-    """Run the integration continuously, from both feeds through the warehouse, and return the mart.
-
-    Each batch costs four merges and a refresh, so a replay is cut into few ``deliveries``.
-    """
+    """Run the integration continuously, from both feeds through the warehouse, and return the mart."""
     root = output_store(spark, output).location
     warehouse, mart = branch_warehouse(spark, data, f"{root}/warehouse"), Store(spark, f"{root}/mart")
     consumer = FeedsToMart(warehouse, mart, read_table(spark, data, SOURCE_CUSTOMERS))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from guildmart.functions.columns import all_set
+from guildmart.functions.columns import all_set, stacked
 from guildmart.mart.refresh import recompute_customers
 from guildmart.mart.storage import mart_rows
 from guildmart.operators.joins import possible_matches
@@ -17,10 +19,10 @@ from guildmart.sources.scratch import materialize
 from guildmart.sources.store import Draft, Snapshot, Store
 from guildmart.streaming.consumer import Consumer
 from guildmart.streaming.state import fold_states
-from guildmart.tables import CHANGE_ORDER, CUSTOMER_FEED, CUSTOMERS, FACTS, WarehouseTable
-from guildmart.warehouse.staging import fact_offers, resolved_orders
+from guildmart.tables import CHANGE_ORDER, CUSTOMER_FEED, CUSTOMERS, DIMENSIONS, FACTS, Table, WarehouseTable
+from guildmart.warehouse.staging import fact_offers, resolved_orders, smallest_ids
 from guildmart.warehouse.star import Star
-from guildmart.warehouse.writer import WarehouseWriter, fresh_stamp
+from guildmart.warehouse.writer import WarehouseWriter, fresh_stamp, high_water
 
 
 def batch_writer(draft: Draft, batch: DataFrame) -> WarehouseWriter:
@@ -29,17 +31,37 @@ def batch_writer(draft: Draft, batch: DataFrame) -> WarehouseWriter:
     return WarehouseWriter(draft, fresh_stamp(draft, arrived or datetime.min))
 
 
-def merge_changes(writer: WarehouseWriter, table: WarehouseTable, changes: DataFrame) -> None:
-    """Merge the changes that are newer than any earlier one of their natural key.
+def merge_changes(
+    writer: WarehouseWriter, table: WarehouseTable, changes: DataFrame, recency: Sequence[str] = CHANGE_ORDER
+) -> None:
+    """Merge the changes that are greater by ``recency`` than any earlier one of their natural key.
 
     The warehouse doesn't know when a value changed, so ``<table>_feed_state`` remembers it per key.
     """
     key = table.natural_key
-    offers = changes.where(all_set(key)).select(*key, F.struct(*CHANGE_ORDER, *table.overwritten).alias("state"))
-    winners = fold_states(writer.draft, f"{table.name}_feed_state", offers, key, "max(state)", table.clustered_by)
+    offers = changes.where(all_set(key)).select(*key, F.struct(*recency, *table.overwritten).alias("state"))
+    winners = fold_states(writer.draft, f"{table.name}_feed_state", offers, key, "max(state)", table.monthly_by)
     writer.merge_winners(table, winners.select(*key, "state.*"))
 
 
+def key_map_for(draft: Draft, table: WarehouseTable, batch: DataFrame) -> DataFrame:
+    """The :func:`smallest_ids` of a dimension, at least for the natural keys in ``batch``.
+
+    The map is stored once, bucketed by key. An id never changes its key and a new key gets a greater id,
+    so from then on the dimension is read only above the last id that the map covers, if there is any.
+    """
+    name, last_id = f"{table.name}_ids", high_water(draft)[table.id_column]
+    if name not in draft:
+        ids = smallest_ids(draft.read(table.name), table)
+        draft.create(Table(name, dict(ids.dtypes), bucketed_by=table.natural_key))
+        draft.append(name, ids)
+    elif last_id > draft.properties[name]:
+        added = draft.read(table.name).where(F.col(table.id_column) > draft.properties[name])
+        draft.append(name, smallest_ids(added, table))
+    draft.properties[name] = last_id
+    return draft.read_for(name, batch, table.natural_key)
+
+
 class _TableUpsert(Consumer):
     """Merges a feed into one warehouse table; changes without a complete natural key are set aside."""
 
@@ -59,9 +81,12 @@ class _TableUpsert(Consumer):
         )
 
     def result(self, snapshot: Snapshot) -> DataFrame:
-        name = self.table.name
-        before, offered = self.initial_tables(snapshot).read(name), snapshot.read(f"{name}_feed_state")
-        return merge_outcome(self.table, before, snapshot.read(name), offered).drop("load_dttm")
+        table, initial = self.table, self.initial_tables(snapshot)
+        merged, offered = snapshot.read(table.name), snapshot.read(f"{table.name}_feed_state")
+        # A row that one batch changed and a later one changed back is not altered.
+        compared = [table.id_column, *table.overwritten]
+        altered = merged.select(*compared).subtract(initial.read(table.name).select(*compared))
+        return merge_outcome(table, merged, offered, altered, high_water(initial)[table.id_column]).drop("load_dttm")
 
 
 class CustomerUpsert(_TableUpsert):
@@ -84,27 +109,40 @@ class FactUpsert(_TableUpsert):
 
     def changes(self, writer: WarehouseWriter, batch: DataFrame) -> DataFrame:
         buyers = self.customers.transform(possible_matches(batch, ["customer_id"]))
-        return materialize(fact_offers(resolved_orders(batch, buyers, writer.dimensions()), *CHANGE_ORDER))
+        wanted = {table: buyers if table is CUSTOMERS else batch for table in DIMENSIONS}
+        maps = concurrently(self.spark, *(partial(key_map_for, writer.draft, *pair) for pair in wanted.items()))
+        resolved = resolved_orders(batch, buyers, dict(zip(wanted, maps, strict=True)))
+        return materialize(fact_offers(resolved, *CHANGE_ORDER))
 
 
 class MartFromFacts(Consumer):
-    """Keeps the customer mart current from a stream in which each fact arrives once.
+    """Keeps the customer mart current from a stream of facts. Of an ``order_id`` the latest stamp counts.
 
-    The facts are kept beside the mart, because a batch's customers are recomputed from their whole history.
+    The facts are kept beside the mart twice: by id, to find the version that a delivery supersedes, and
+    by customer, because a batch's customers are recomputed from their whole history.
     """
 
     name = "mart_from_facts"
     feeds = (FACTS,)
     arrival_column = "load_dttm"
-    HISTORY = "received_facts"
+    VERSIONS = "fact_versions"
+    HISTORY = "customer_facts"
 
     def __init__(self, store: Store, dimensions: Star):
         super().__init__(store)
         self.dimensions = dimensions
 
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return feed.select("order_id", F.struct("load_dttm", *FACTS.natural_key, *FACTS.overwritten).alias("state"))
+
     def apply(self, draft: Draft, batch: DataFrame) -> None:
-        customers = draft.append(self.HISTORY, batch).select("customer_id").dropna().distinct()
-        recompute_customers(draft, self.dimensions.with_facts(draft.read(self.HISTORY)), customers)
+        changed = fold_states(draft, self.VERSIONS, batch, ["order_id"], "max(state)", clustered_by="order_id")
+        facts = changed.select("order_id", "state.*")
+        superseded = changed.where("previous IS NOT NULL").select("order_id", "previous.customer_id")
+        draft.upsert(self.HISTORY, facts, ["customer_id", "order_id"], superseded, clustered_by="customer_id")
+        customers = materialize(stacked([facts, superseded]).select("customer_id").dropna().distinct())
+        history = draft.read_for(self.HISTORY, customers, ["customer_id"])
+        recompute_customers(draft, self.dimensions.with_facts(history), customers)
 
     def result(self, snapshot: Snapshot) -> DataFrame:
         return mart_rows(snapshot)

@@ -24,7 +24,8 @@ def fold_states(
     """Fold the ``state`` of each row into its key's stored state, and return the keys that changed.
 
     ``combine`` is an aggregate of ``state`` that is indifferent to order and grouping, such as
-    ``max(state)``. The result has the new ``state`` and the ``previous`` one, null for a new key.
+    ``max(state)``; it can tell the old state by ``is_stored``. The result has the new ``state`` and
+    the ``previous`` one, null for a new key.
     """
     states = rows.selectExpr(*key, "state", "false AS is_stored")
     if table in draft:

@@ -1,4 +1,4 @@
-"""Declared schemas and keys of the source, the warehouse, the load log and the change feeds."""
+"""Declared schemas and keys of the source, the warehouse, the mart, its load log and the change feeds."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 
+from guildmart.functions.statuses import STATUS_COUNTERS
+
 # When the source was extracted: the default load stamp, and the day on which ages are judged.
 EXTRACT_TIME = datetime(2026, 1, 1)
 
@@ -14,12 +16,13 @@ EXTRACT_TIME = datetime(2026, 1, 1)
 class Table:
     """A named table and the Spark SQL type of each of its columns.
 
-    ``clustered_by`` is a column that grows from load to load, by which a merge can skip old rows.
+    Its files are partitioned by the month of the date ``monthly_by``, or else bucketed by ``bucketed_by``.
     """
 
     name: str
     types: Mapping[str, str]
-    clustered_by: str | None = field(default=None, kw_only=True)
+    monthly_by: str | None = field(default=None, kw_only=True)
+    bucketed_by: tuple[str, ...] = field(default=(), kw_only=True)
 
     @property
     def columns(self) -> list[str]:
@@ -92,6 +95,7 @@ CRAFTSMEN = WarehouseTable(
     entity="craftsman",
     natural_key=("craftsman_name", "craftsman_email"),
     overwritten=("craftsman_address", "craftsman_birthday"),
+    bucketed_by=("craftsman_id",),
 )
 PRODUCTS = WarehouseTable(
     "d_product",
@@ -99,6 +103,7 @@ PRODUCTS = WarehouseTable(
     entity="product",
     natural_key=("product_name", "product_description", "product_price"),
     overwritten=("product_type",),
+    bucketed_by=("product_id",),
 )
 CUSTOMERS = WarehouseTable(
     "d_customer",
@@ -106,6 +111,7 @@ CUSTOMERS = WarehouseTable(
     entity="customer",
     natural_key=("customer_name", "customer_email"),
     overwritten=("customer_address", "customer_birthday"),
+    bucketed_by=("customer_id",),
 )
 FACTS = WarehouseTable(
     "f_order",
@@ -113,11 +119,30 @@ FACTS = WarehouseTable(
     entity="order",
     natural_key=("product_id", "craftsman_id", "customer_id", "order_created_date"),
     overwritten=("order_completion_date", "order_status"),
-    clustered_by="order_created_date",
+    monthly_by="order_created_date",
 )
 
 # Products come first so that a chain of key lookups sheds the long descriptions after one join.
 DIMENSIONS = (PRODUCTS, CRAFTSMEN, CUSTOMERS)
 WAREHOUSE_TABLES = (FACTS, *DIMENSIONS)
 
+_REPORT = {
+    "id": "bigint",
+    **_CUSTOMER,
+    "customer_birthday": "timestamp_ntz",
+    "customer_money": "decimal(15,2)",
+    "platform_money": "bigint",
+    "count_order": "bigint",
+    "avg_price_order": "decimal(10,2)",
+    "median_time_order_completed": "decimal(10,1)",
+    "top_product_category": "string",
+    "top_craftsman_id": "bigint",
+    **dict.fromkeys(STATUS_COUNTERS, "bigint"),
+    "report_period": "string",
+}
+CUSTOMER_MART = Table("customer_report", _REPORT, bucketed_by=("customer_id",))
+MART_REJECTS = Table("customer_report_rejects", _REPORT, bucketed_by=("customer_id",))
+# A customer mart that was kept elsewhere and is to be taken over.
+FOREIGN_MART = Table("stored_customer_mart", _REPORT)
+
 LOAD_LOG = Table("mart_load_dates", {"id": "bigint", **_STAMP})

@@ -10,7 +10,7 @@ from guildmart.functions.dates import month_label, month_number
 from guildmart.functions.money import total_money
 from guildmart.operators.joins import lookup, measured
 from guildmart.tables import CRAFTSMEN, CUSTOMERS, DIMENSIONS, FACTS, PRODUCTS, WarehouseTable
-from guildmart.warehouse.staging import resolved_orders, with_warehouse_ids
+from guildmart.warehouse.staging import key_maps, resolved_orders, with_warehouse_ids
 from guildmart.warehouse.star import Star
 
 
@@ -91,7 +91,7 @@ def _identified_orders(orders: DataFrame, customers: DataFrame, star: Star) -> D
     """The resolved source orders that have a day and no null in their natural keys."""
     complete = orders.where(all_set([*PRODUCTS.natural_key, *CRAFTSMEN.natural_key, "order_created_date"]))
     is_new_customer = all_set(f"unmatched_customer.{column}" for column in CUSTOMERS.natural_key)
-    resolved = resolved_orders(complete, customers, star.dimensions())
+    resolved = resolved_orders(complete, customers, key_maps(star.dimensions()))
     return resolved.where(F.isnotnull("dwh_customer_id") | is_new_customer)
 
 
@@ -100,6 +100,6 @@ def _identified_facts(star: Star) -> DataFrame:
     facts = star.facts.where("order_created_date IS NOT NULL")
     for table, rows in star.dimensions().items():
         kept = [table.id_column, f"dwh_{table.id_column}", *(["product_price"] if table is PRODUCTS else [])]
-        smallest = measured(with_warehouse_ids(rows, {table: rows}).select(*kept).dropna())
+        smallest = measured(with_warehouse_ids(rows, key_maps({table: rows})).select(*kept).dropna())
         facts = lookup(facts, smallest, table.id_column, "inner", keys_from=star.facts)
     return facts

@@ -6,6 +6,7 @@ Jobs that merge or repair leave ``data`` as it is: they work on a branch of the
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -18,7 +19,7 @@ from guildmart.operators.joins import lookup
 from guildmart.operators.merge import merge_outcome
 from guildmart.operators.numbering import with_consecutive_ids
 from guildmart.session import concurrently
-from guildmart.sources.scratch import materialize
+from guildmart.sources.scratch import materialize, scratch_scope
 from guildmart.sources.store import Store, output_store, read_table, read_tables
 from guildmart.tables import (
     CRAFTSMEN,
@@ -39,6 +40,7 @@ from guildmart.warehouse.staging import (
     discarded_values,
     fact_offers,
     key_columns,
+    key_maps,
     read_source,
     resolved_orders,
     stage_source,
@@ -63,7 +65,7 @@ def stage_order_facts(spark: SparkSession, data: str, stamp: datetime = EXTRACT_
 def resolve_fact_keys(spark: SparkSession, data: str) -> DataFrame:
     """Each source order with the warehouse ids of its natural keys, showing which are still missing."""
     ids = [f"dwh_{table.id_column}" for table in DIMENSIONS]
-    resolved = resolved_orders(*read_source(spark, data), read_star(spark, data).dimensions())
+    resolved = _resolved_source(spark, data, read_star(spark, data))
     return resolved.select("order_id", "order_created_date", *FACTS.overwritten, *ids, *named(resolved=all_set(ids)))
 
 
@@ -115,8 +117,7 @@ def upsert_order_facts(
 ) -> DataFrame:
     """Merge source orders into the facts, holding back those whose dimension rows have not arrived."""
     store = branch_warehouse(spark, data, output)
-    resolved = resolved_orders(*read_source(spark, data), Star.of(store.snapshot()).dimensions())
-    return _upsert(store, FACTS, fact_offers(resolved), stamp)
+    return _upsert(store, FACTS, lambda: fact_offers(_resolved_source(spark, data, Star.of(store.snapshot()))), stamp)
 
 
 def merge_conflict_losers(spark: SparkSession, data: str) -> DataFrame:
@@ -162,7 +163,9 @@ def repair_duplicate_dimensions(
 
 def warehouse_integrity_audit(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Find rows that the mart would lose or a merge would hit twice: dangling, null and repeated keys."""
-    return output_store(spark, output).publish("integrity_findings", audit.integrity_findings(read_star(spark, data)))
+    with scratch_scope():
+        findings = audit.integrity_findings(read_star(spark, data))
+        return output_store(spark, output).publish("integrity_findings", findings)
 
 
 def source_id_crosswalk(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
@@ -172,14 +175,16 @@ def source_id_crosswalk(spark: SparkSession, data: str, output: str | None = Non
         comparison.id_links(customers if table is CUSTOMERS else orders, dimension, table)
         for table, dimension in zip(DIMENSIONS, dimensions, strict=True)
     )
-    return output_store(spark, output).publish("id_crosswalk", comparison.with_link_counts(materialize(links)))
+    with scratch_scope():
+        return output_store(spark, output).publish("id_crosswalk", comparison.with_link_counts(materialize(links)))
 
 
 def source_order_lineage(spark: SparkSession, data: str) -> DataFrame:
     """Trace each source order to its fact, which keeps no source id, and say whether the two agree."""
     star = read_star(spark, data)
-    offers = fact_offers(resolved_orders(*read_source(spark, data), star.dimensions()))
-    return comparison.order_lineage(materialize(offers), star.facts)
+    with scratch_scope() as scope:
+        offers = scope.keep(materialize(fact_offers(_resolved_source(spark, data, star))))
+    return comparison.order_lineage(offers, star.facts)
 
 
 def source_warehouse_reconciliation(spark: SparkSession, data: str) -> DataFrame:
@@ -187,14 +192,22 @@ def source_warehouse_reconciliation(spark: SparkSession, data: str) -> DataFrame
     return comparison.reconciliation(*read_source(spark, data), read_star(spark, data))
 
 
+def _resolved_source(spark: SparkSession, source: str, star: Star) -> DataFrame:
+    return resolved_orders(*read_source(spark, source), key_maps(star.dimensions()))
+
+
 def _upsert_dimension(store: Store, table: WarehouseTable, source: str, stamp: datetime) -> DataFrame:
-    return _upsert(store, table, dimension_offers(stage_source(*read_source(store.spark, source)), table), stamp)
+    def offers() -> DataFrame:
+        return dimension_offers(stage_source(*read_source(store.spark, source)), table)
+
+    return _upsert(store, table, offers, stamp)
 
 
-def _upsert(store: Store, table: WarehouseTable, offers: DataFrame, stamp: datetime) -> DataFrame:
+def _upsert(store: Store, table: WarehouseTable, stage: Callable[[], DataFrame], stamp: datetime) -> DataFrame:
     draft = store.draft()
-    before = draft.read(table.name)
-    writer, offers = concurrently(store.spark, partial(WarehouseWriter, draft, stamp), partial(materialize, offers))
-    merge_offers(writer, table, offers)
+    with scratch_scope() as scope:
+        writer, offers = concurrently(store.spark, partial(WarehouseWriter, draft, stamp), lambda: materialize(stage()))
+        last_prior_id = high_water(draft)[table.id_column]
+        merge_offers(writer, table, scope.keep(offers))
     draft.commit()
-    return merge_outcome(table, before, draft.read(table.name), offers)
+    return merge_outcome(table, draft.read(table.name), offers, writer.written[table], last_prior_id)

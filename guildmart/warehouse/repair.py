@@ -13,7 +13,7 @@ from guildmart.functions.dates import instant
 from guildmart.operators.joins import lookup
 from guildmart.session import concurrently
 from guildmart.sources.scratch import scratch_scope
-from guildmart.tables import DIMENSIONS, FACTS, WAREHOUSE_TABLES, WarehouseTable
+from guildmart.tables import DIMENSIONS, FACTS, WarehouseTable
 from guildmart.warehouse.audit import rows_with_repeated_key
 from guildmart.warehouse.star import Star
 from guildmart.warehouse.writer import WarehouseWriter, open_warehouse
@@ -39,7 +39,7 @@ def repair_warehouse(spark: SparkSession, warehouse: str, stamp: datetime) -> Da
     moved = draft.replace(MOVED_FACTS, repointed_facts(star.facts, removed))
     removals = (partial(writer.remove, table, _survivors(removed, table)) for table in DIMENSIONS)
     concurrently(spark, partial(writer.write, FACTS, moved), *removals)
-    concurrently(spark, *(partial(draft.settle, table.name) for table in WAREHOUSE_TABLES))
+    draft.settle(FACTS.name)
     draft.commit()
     ids = [table.id_column for table in DIMENSIONS]
     return moved.selectExpr("order_id", *(side for name in ids for side in (f"old_{name}", f"{name} AS new_{name}")))

@@ -34,6 +34,8 @@ ACCOUNT_COLUMNS = (*CUSTOMERS.natural_key, *CUSTOMERS.overwritten)
 KEY_COLUMNS = ("dimension", "key_name", "key_detail", "key_price")
 
 Dimensions = Mapping[WarehouseTable, DataFrame]
+# Per dimension, its :func:`smallest_ids`.
+KeyMaps = Mapping[WarehouseTable, DataFrame]
 
 
 class StagedSource(NamedTuple):
@@ -119,26 +121,31 @@ def discarded_values(offers: DataFrame, table: WarehouseTable) -> DataFrame:
     )
 
 
-def smallest_ids(dimension: DataFrame, table: WarehouseTable, alias: str) -> DataFrame:
-    """One id per null-free natural key; earlier loads may have stored a key under several."""
+def smallest_ids(dimension: DataFrame, table: WarehouseTable) -> DataFrame:
+    """One ``dwh_<entity>_id`` per null-free natural key; earlier loads may have stored a key under several."""
     keyed = dimension.where(all_set(table.natural_key))
-    return keyed.groupBy(*table.natural_key).agg(F.min(table.id_column).alias(alias))
+    return keyed.groupBy(*table.natural_key).agg(F.min(table.id_column).alias(f"dwh_{table.id_column}"))
 
 
-def with_warehouse_ids(rows: DataFrame, dimensions: Dimensions) -> DataFrame:
+def key_maps(dimensions: Dimensions) -> KeyMaps:
+    """The maps of whole dimensions."""
+    return {table: smallest_ids(rows, table) for table, rows in dimensions.items()}
+
+
+def with_warehouse_ids(rows: DataFrame, maps: KeyMaps) -> DataFrame:
     """Add ``dwh_<entity>_id`` columns; a key that its dimension lacks is kept as ``unmatched_<entity>``."""
     resolved = rows
-    for table, dimension in dimensions.items():
+    for table, ids in maps.items():
         name, key = f"dwh_{table.id_column}", table.natural_key
-        resolved = lookup(resolved, smallest_ids(dimension, table, name), key, keys_from=rows)
+        resolved = lookup(resolved, ids, key, keys_from=rows)
         resolved = resolved.withColumn(f"unmatched_{table.entity}", F.when(F.isnull(name), F.struct(*key)))
     return resolved
 
 
-def resolved_orders(orders: DataFrame, customers: DataFrame, dimensions: Dimensions) -> DataFrame:
+def resolved_orders(orders: DataFrame, customers: DataFrame, maps: KeyMaps) -> DataFrame:
     """Every order row once, with the warehouse ids of its product, its craftsman and its account."""
-    named_in_orders = {table: rows for table, rows in dimensions.items() if table is not CUSTOMERS}
-    matched = with_warehouse_ids(accounts(customers, CUSTOMERS.natural_key), {CUSTOMERS: dimensions[CUSTOMERS]})
+    named_in_orders = {table: ids for table, ids in maps.items() if table is not CUSTOMERS}
+    matched = with_warehouse_ids(accounts(customers, CUSTOMERS.natural_key), {CUSTOMERS: maps[CUSTOMERS]})
     account_ids = measured(matched.drop(*CUSTOMERS.natural_key))
     return lookup(with_warehouse_ids(orders, named_in_orders), account_ids, "customer_id", keys_from=orders)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +15,16 @@ from guildmart.functions.columns import named, stacked
 from guildmart.functions.dates import instant
 from guildmart.operators.merge import Merge, merge
 from guildmart.session import concurrently
-from guildmart.sources.store import Draft, Snapshot, Store, output_store
-from guildmart.tables import DIMENSIONS, WAREHOUSE_TABLES, WarehouseTable
+from guildmart.sources.store import Draft, Snapshot, Store, empty_table, output_store
+from guildmart.tables import DIMENSIONS, FACTS, WAREHOUSE_TABLES, WarehouseTable
 from guildmart.warehouse.star import Star
 
 logger = logging.getLogger(__name__)
 
 # The resolution of load_dttm.
 TICK = timedelta(microseconds=1)
+# A removed fact leaves no stamp behind, so whatever was computed from it learns of its removal here.
+REMOVED_FACTS = "removed_facts"
 
 
 class MergeCounts(NamedTuple):
@@ -92,28 +95,34 @@ def oldest_stamp_since(snapshot: Snapshot, seen_version: int) -> datetime | None
 
 
 class WarehouseWriter:
-    """Changes warehouse tables within one draft. Written rows get ``stamp``; all others keep theirs."""
+    """Changes warehouse tables within one draft. Written rows get ``stamp``; all others keep theirs.
+
+    ``written`` has the rows of each table's latest write.
+    """
 
     def __init__(self, draft: Draft, stamp: datetime):
         self.draft = draft
         self.stamp = stamp
+        self.written: dict[WarehouseTable, DataFrame] = {}
         self._high_water = high_water(draft)
 
     def dimensions(self) -> dict[WarehouseTable, DataFrame]:
         """The dimensions, including what this writer has merged into them."""
         return Star.of(self.draft).dimensions()
 
-    def remove(self, table: WarehouseTable, ids: DataFrame) -> None:
-        """Drop the rows with the given ids."""
-        no_rows = self.draft.read(table.name).limit(0)
-        self.draft.upsert(table.name, no_rows, [table.id_column], remove=ids, clustered_by=table.clustered_by)
+    def remove(self, table: WarehouseTable, rows: DataFrame) -> None:
+        """Drop dimension rows, given their ids, or whole facts."""
+        if table is FACTS:
+            rows = self.draft.append(REMOVED_FACTS, rows.withColumn("load_dttm", instant(self.stamp)))
+            self._record_stamp()
+        self.draft.upsert(table.name, empty_table(rows.sparkSession, table), [table.id_column], remove=rows)
 
     def write(self, table: WarehouseTable, rows: DataFrame) -> MergeCounts:
         """Stamp rows and store them under their ids."""
         id_column, last_id = table.id_column, self._high_water[table.id_column]
         stamped = rows.withColumn("load_dttm", instant(self.stamp)).select(*table.columns)
         before = self.draft.tables[table.name]
-        written = self.draft.upsert(table.name, stamped, [id_column], clustered_by=table.clustered_by)
+        self.written[table] = written = self.draft.upsert(table.name, stamped, [id_column])
         figures = named(
             inserted=f"count_if({id_column} > {last_id})",
             updated=f"count_if({id_column} <= {last_id})",
@@ -129,15 +138,19 @@ class WarehouseWriter:
         return MergeCounts(inserted, updated)
 
     def merge(self, table: WarehouseTable, offers: DataFrame, recency: Sequence[str]) -> MergeCounts:
-        """Merge stored offers by natural key, and keep the unused ones in :func:`set_aside_table`."""
+        """Merge stored offers by natural key, and keep the unused ones in :func:`set_aside_table`.
+
+        Of the facts, only the offered months are read and only the changed ones are replaced.
+        """
         changes, set_aside = self._merged(table, offers, recency)
-        counts, _ = concurrently(
-            offers.sparkSession,
-            lambda: self.write(table, changes),
-            lambda: self.draft.replace(set_aside_table(table), set_aside),
-        )
-        self.draft.settle(table.name)
-        return counts
+
+        def apply() -> MergeCounts:
+            counts = self.write(table, changes)
+            self.draft.settle(table.name)
+            return counts
+
+        keep_unused = partial(self.draft.replace, set_aside_table(table), set_aside)
+        return concurrently(offers.sparkSession, apply, keep_unused)[0]
 
     def merge_winners(self, table: WarehouseTable, winners: DataFrame) -> MergeCounts:
         """Merge a stream's batch, whose rows already have one complete natural key each."""

@@ -1,19 +1,24 @@
 import random
+import re
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import groupby
 from pathlib import Path
+from threading import Event, Timer
 
 import pytest
 
 from guildmart.functions.statuses import STATUS_COUNTERS
 from guildmart.mart.audit import verify_mart
 from guildmart.mart.load_log import LoadLog
-from guildmart.mart.refresh import build_mart, log_store, refresh_mart
+from guildmart.mart.refresh import build_mart, follow_warehouse, log_store, refresh_mart
 from guildmart.mart.storage import MART, REFRESHED, REJECTS, MartConstraintError, RefreshCounts
 from guildmart.plans.drills import run_until
 from guildmart.sources.store import Store
 from guildmart.tables import CRAFTSMEN, CUSTOMERS, FACTS, PRODUCTS, WAREHOUSE_TABLES
 from guildmart.warehouse.writer import WarehouseWriter, open_warehouse
+from tests.support.sessions import plan_of
 from tests.support.shop import LATER_FACTS, MORNING, NEXT_DAY, NOON, WAREHOUSE, fact, person, product
 from tests.support.tables import awkward_tables, write_tables
 
@@ -107,6 +112,43 @@ def test_a_refresh_with_nothing_new_writes_nothing(shop, tmp_path: Path):
     assert set(tmp_path.rglob("*")) == files
 
 
+def test_a_refreshed_mart_is_read_without_a_shuffle_or_a_sort(scaled_spark, tmp_path):
+    shop = Shop(scaled_spark, tmp_path)
+    built = set(shop.mart.read(MART).inputFiles())
+    for stamp, facts in ((NOON, LATER_FACTS[:2]), (NEXT_DAY, LATER_FACTS[2:])):
+        shop.load(stamp, FACTS, facts)
+        shop.refresh()
+        assert not re.search("Exchange|Sort", plan_of(shop.mart.read(MART)))
+    assert shop.report() == SECOND_REPORT
+    assert built < set(shop.mart.read(MART).inputFiles())
+
+
+def test_a_reader_sees_only_whole_versions_while_loads_commit_out_of_order(shop):
+    def customers():
+        version = shop.mart.snapshot()
+        return [sorted(row.customer_id for row in version.read(name).collect()) for name in (MART, REJECTS)]
+
+    def poll_until(wanted, following):
+        while seen[-1] != wanted and not following.done():
+            seen.append(customers())
+
+    # The first load moves Ada to the rejects. The second commits after its stamp has been passed.
+    states, stop = [[[1, 2], []], [[2], [1]], [[2, 3], [1, 1]]], Event()
+    seen = [customers()]
+    with ThreadPoolExecutor(1) as pool:
+        following, watchdog = pool.submit(follow_warehouse, *shop.arguments, stop, 0.05), Timer(300, stop.set)
+        watchdog.start()
+        shop.load(NEXT_DAY, CUSTOMERS, [person(1, "Ada", None)])
+        poll_until(states[1], following)
+        shop.load(NOON, FACTS, LATER_FACTS)
+        poll_until(states[2], following)
+        stop.set()
+        watchdog.cancel()
+    following.result()
+    assert [state for state, _ in groupby(seen)] == states and len(seen) > len(states)
+    assert shop.log() == [(1, MORNING), (2, NEXT_DAY)]
+
+
 def test_rows_move_to_the_rejects_and_back(shop):
     shop.load(NOON, CUSTOMERS, [person(1, "Ada", None)])
     shop.refresh()

@@ -1,5 +1,7 @@
 import random
 from collections import Counter
+from dataclasses import replace
+from datetime import date
 
 import pytest
 
@@ -12,6 +14,7 @@ from tests.support.sessions import plan_of, with_settings
 from tests.support.tables import write_rows
 
 NOTES = Table("notes", {"id": "bigint", "note": "string"})
+DIARY = Table("diary", {"id": "bigint", "day": "date", "note": "string"}, monthly_by="day")
 
 
 @pytest.fixture
@@ -101,14 +104,51 @@ def test_a_small_batch_finds_current_rows_without_shuffling_a_large_table(spark,
     assert sorted(found.collect()) == [(0, "base"), (1, "changed"), (3, "base")]
 
 
-def test_changes_too_large_to_broadcast_are_settled(spark, scaled_spark, store):
-    upsert(store, (1, "old"), (2, "old"))
-    upsert(store, (1, "new"))
-    for session, folders in ((spark, 2), (scaled_spark, 1)):
-        draft = Store(session, store.location).draft()
-        draft.settle("notes")
-        assert len(draft.tables["notes"].paths) == folders
-        assert sorted(draft.read("notes").collect()) == [(1, "new"), (2, "old")]
+def test_settling_replaces_only_the_changed_months(scaled_spark, tmp_path):
+    january, february, march = (date(2024, month, 9) for month in (1, 2, 3))
+    write_rows(tmp_path / "diary.parquet", DIARY, [(1, january, "given"), (2, february, "given"), (3, None, "given")])
+    store = Store(scaled_spark, str(tmp_path))
+    store.adopt(store.location, [DIARY])
+
+    def months_after(rows, removed):
+        draft = store.draft()
+        written, gone = (scaled_spark.createDataFrame(part, DIARY.schema) for part in (rows, removed))
+        draft.upsert("diary", written, ["id"], gone)
+        draft.settle("diary")
+        draft.commit()
+        assert "Join" not in plan_of(store.read("diary"))
+        return store.snapshot().tables["diary"].months
+
+    first = months_after([(1, january, "edited"), (4, march, "added")], removed=[])
+    assert {month for month, folder in first.items() if folder} == {"202401", "202403"}
+    assert dict(store.read("diary").select("id", "note").collect()) == {1: "edited", 2: "given", 3: "given", 4: "added"}
+
+    second = months_after([(3, None, "edited")], removed=[(2, february, None)])
+    assert second == {"0": second["0"], "202401": first["202401"], "202403": first["202403"]}
+    assert dict(store.read("diary").select("id", "note").collect()) == {1: "edited", 3: "edited", 4: "added"}
+    assert store.snapshot().tables["diary"].is_compact
+
+    in_march = store.snapshot().read_for("diary", scaled_spark.createDataFrame([(march,)], "day date"), ["day"])
+    assert [path.split("/")[-2] for path in in_march.inputFiles()] == ["month=202403"]
+    unused = tuple(unused_folders(scaled_spark, store.location))
+    assert len(unused) == 2 and not any(folder.startswith(unused) for folder in second.values())
+
+
+def test_a_bucketed_table_is_read_without_a_shuffle_however_often_it_changes(scaled_spark, tmp_path):
+    draft, expected = Store(scaled_spark, str(tmp_path)).draft(), dict.fromkeys(range(9000), "base")
+    draft.create(replace(NOTES, bucketed_by=("id",)))
+    draft.replace("notes", notes(scaled_spark, *expected.items()))
+    for step in range(7):
+        written = dict.fromkeys([step, step + 2], f"step {step}")
+        draft.upsert("notes", notes(scaled_spark, *written.items()), ["id"], notes(scaled_spark, (step + 1, None)))
+        expected = {key: note for key, note in expected.items() if key != step + 1} | written
+        assert "Exchange" not in plan_of(draft.read("notes"))
+
+    assert rows_of(draft.read("notes")) == Counter(expected.items())
+    wanted = draft.read_for("notes", scaled_spark.range(20), ["id"])
+    assert rows_of(wanted) == Counter(entry for entry in expected.items() if entry[0] < 20)
+    assert rows_of(wanted.union(wanted).groupBy("id").count(), "count") == {(2,): 19}
+    assert scaled_spark.catalog.listTables() == []
 
 
 def test_a_branch_never_changes_its_origin(spark, store, tmp_path):

@@ -1,16 +1,20 @@
 """Short stories in which a later batch corrects what an earlier one concluded."""
 
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 from itertools import count
+from unittest.mock import Mock
 
 import pytest
 
 from guildmart.mart.audit import verify_mart
 from guildmart.sources.store import Store
-from guildmart.streaming import jobs
+from guildmart.streaming import jobs, merges
 from guildmart.streaming.integration import FeedsToMart
-from guildmart.tables import CUSTOMER_FEED, CUSTOMERS, LOAD_LOG, ORDER_FEED, SOURCE_CUSTOMERS
-from tests.support.shop import MORNING, WAREHOUSE, account, order
+from guildmart.tables import CUSTOMER_FEED, CUSTOMERS, FACTS, LOAD_LOG, ORDER_FEED, SOURCE_CUSTOMERS, SOURCE_ORDERS
+from guildmart.warehouse.load import load_source
+from tests.support.compare import rows_of
+from tests.support.shop import MORNING, NEXT_DAY, NOON, WAREHOUSE, account, fact, order
 from tests.support.tables import write_rows, write_tables
 
 START = datetime(2024, 3, 1, 13)
@@ -88,3 +92,57 @@ def test_an_order_waits_for_its_customer_and_survives_their_new_email(spark, del
     ]
     assert warehouse.read(FeedsToMart.WAITING).isEmpty()
     assert verify_mart(spark, warehouse.location, str(tmp_path / "output" / "mart")).isEmpty()
+
+
+def test_finishing_an_old_order_does_not_bring_back_its_craftsman_and_product(spark, deliver, tmp_path):
+    first = order(1, 2, craftsman_address="OLD", product_type="oldtype")
+    second = order(2, 2, craftsman_address="NEW", product_type="newtype", order_created_date=date(2024, 3, 5))
+    done = first | {"order_status": "done"}
+    deliver(jobs.stream_source_to_mart, at(first), at(second, days=4))
+    mart = deliver(jobs.stream_source_to_mart, at(done, days=9))
+    assert mart.where("report_period = '2024-03'").first().top_product_category == "newtype"
+
+    source = {SOURCE_CUSTOMERS: [account(2, "Ada")], SOURCE_ORDERS: [done, second]}
+    nightly = write_tables(tmp_path / "nightly", WAREHOUSE | source)
+    load_source(spark, nightly, nightly, NOON)
+    for name in ("d_craftsman", "d_product"):
+        loaded, streamed = (Store(spark, str(path)).read(name) for path in (nightly, tmp_path / "output" / "warehouse"))
+        assert rows_of(streamed.drop("load_dttm")) == rows_of(loaded.drop("load_dttm"))
+
+
+def test_a_late_change_of_email_moves_the_orders_after_it(spark, deliver, tmp_path):
+    def orders_after(*changes):
+        mart = deliver(jobs.stream_source_to_mart, *changes).where("customer_name = 'Ada'")
+        return sorted(mart.select("customer_email", "report_period", "count_order", "count_order_done").collect())
+
+    # The warehouse already has the January order, as not done, under the old email.
+    tote = {"product_name": "Tote", "product_type": "bag", "product_price": Decimal("5.50")}
+    known = order(1, 2, order_created_date=date(2024, 1, 20), order_status="done", **tote)
+    old, new = "ada@shop.example", "ada@post.example"
+    assert orders_after(at(known), at(order(2, 2))) == [(old, "2024-01", 2, 2), (old, "2024-03", 1, 0)]
+    assert orders_after(at(account(2, "Ada", customer_email=new), days=-50)) == [
+        (new, "2024-01", 1, 1),
+        (new, "2024-03", 1, 0),
+        (old, "2024-01", 2, 1),
+    ]
+
+
+def test_unchanged_dimensions_are_not_aggregated_again_for_a_batch(deliver, monkeypatch):
+    monkeypatch.setattr(merges, "smallest_ids", aggregated := Mock(wraps=merges.smallest_ids))
+    deliver(jobs.stream_fact_upsert, at(order(1, 2)))
+    assert aggregated.call_count == 3
+    facts = deliver(jobs.stream_fact_upsert, at(order(2, 2, order_created_date=date(2024, 3, 2)), days=1))
+    assert aggregated.call_count == 3
+    assert rows_of(facts.where("action = 'inserted'"), "product_id", "craftsman_id", "customer_id") == {(100, 10, 1): 2}
+
+
+def test_a_redelivered_fact_counts_once_and_for_its_latest_customer(spark, tmp_path):
+    def mart_after(customer, status, stamp):
+        row = (*fact(1, (102, 10, customer), "2024-01-20", None, status)[:-1], stamp)
+        write_rows(tmp_path / "landing" / FACTS.name / f"{status}.parquet", FACTS, [row])
+        mart = jobs.stream_mart_refresh(spark, data, str(tmp_path / "output"), str(tmp_path / "landing"))
+        return mart.select("customer_id", "customer_money", "count_order", "count_order_done").collect()
+
+    data = write_tables(tmp_path / "data", WAREHOUSE)
+    assert mart_after(1, "created", MORNING) == [(1, Decimal("5.50"), 1, 0)]
+    assert mart_after(2, "done", NEXT_DAY) == mart_after(3, "delivery", NOON) == [(2, Decimal("5.50"), 1, 1)]

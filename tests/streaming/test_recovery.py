@@ -18,8 +18,9 @@ from guildmart.streaming.jobs import (
     stream_source_to_mart,
 )
 from guildmart.streaming.orders import OrderChanges
-from guildmart.tables import CRAFTSMEN, CUSTOMER_FEED, FACTS, ORDER_FEED, PRODUCTS
+from guildmart.tables import CRAFTSMEN, CUSTOMER_FEED, DIMENSIONS, FACTS, ORDER_FEED, PRODUCTS
 from guildmart.warehouse.star import Star
+from guildmart.warehouse.writer import REMOVED_FACTS
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.tables import awkward_tables, write_rows, write_tables
 
@@ -86,6 +87,36 @@ def test_the_continuous_integration_accounts_for_every_order_after_a_failed_refr
     assert set() < set(rows_of(loaded, *identity)) <= set(rows_of(facts, *identity))
 
 
+def test_the_continuous_integration_does_not_depend_on_arrival_order_or_batches(spark, tmp_path):
+    tables, rng = awkward_tables(seed=7), random.Random(7)
+    # Orders placed while their accounts are being edited, so that late edits change who bought them.
+    for row in tables[ORDER_FEED][::2]:
+        row["order_created_date"] = row["changed_at"].date()
+    data = write_tables(tmp_path / "data", tables)
+    shuffled = {feed: rng.sample(tables[feed], len(tables[feed])) for feed in (ORDER_FEED, CUSTOMER_FEED)}
+
+    def consume(name, feeds, deliveries):
+        session, folder = spark.newSession(), tmp_path / name
+        for number in range(deliveries):
+            for feed in shuffled:
+                first, end = (len(feeds[feed]) * edge // deliveries for edge in (number, number + 1))
+                write_rows(folder / "landing" / feed.name / f"{number}.parquet", feed, feeds[feed][first:end])
+            mart = stream_source_to_mart(session, data, str(folder), str(folder / "landing"))
+        assert verify_mart(session, str(folder / "warehouse"), str(folder / "mart")).isEmpty()
+
+        warehouse = Store(session, str(folder / "warehouse")).snapshot()
+        assert (REMOVED_FACTS in warehouse) == (deliveries > 1)
+        facts, *dimensions = (rows.drop("load_dttm") for rows in Star.of(warehouse))
+        for table, rows in zip(DIMENSIONS, dimensions, strict=True):
+            facts = facts.join(rows, table.id_column, "left")
+        ids = ["order_id", "top_craftsman_id", *(table.id_column for table in DIMENSIONS)]
+        return [rows_of(rows.drop(*ids)) for rows in (mart, facts, *dimensions)]
+
+    with ThreadPoolExecutor(3) as pool:
+        at_once, *others = pool.map(consume, ("once", "thrice", "shuffled"), (tables, tables, shuffled), (1, 3, 3))
+    assert others == [at_once, at_once]
+
+
 def test_a_running_query_picks_up_files_as_they_arrive(spark, tmp_path):
     feed, consumer = awkward_tables()[ORDER_FEED], OrderChanges(Store(spark, str(tmp_path / "output")))
     write_rows(tmp_path / ORDER_FEED.name / "first.parquet", ORDER_FEED, feed[:1])

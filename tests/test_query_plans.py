@@ -58,8 +58,9 @@ def test_the_mark_reaches_the_scan_of_every_table(star):
 @pytest.mark.parametrize("new_products", [0, 1])
 def test_old_facts_are_read_only_if_a_dimension_behind_them_changed(star, new_products):
     changed = delta.changed_customers(star, NOON, Row(new_products=new_products, new_craftsmen=0))
-    (facts,) = [scan for scan in steps(plan_of(changed), "Scan parquet") if "order_created_date" in scan]
-    assert ("GreaterThan(load_dttm," in facts) == (new_products == 0)
+    new, *old = [scan for scan in steps(plan_of(changed), "Scan parquet") if "order_created_date" in scan]
+    assert "GreaterThan(load_dttm," in new
+    assert [bool(re.search("load_dttm|order_status", scan)) for scan in old] == [False] * new_products
 
 
 def test_references_to_a_large_dimension_are_checked_without_shuffling_the_rows(spark):

@@ -5,12 +5,14 @@ import pytest
 
 from guildmart.plans.drills import run_until
 from guildmart.sources.store import Store
+from guildmart.sources.upkeep import compact_tables
 from guildmart.tables import CRAFTSMEN, CUSTOMERS, FACTS, PRODUCTS, SOURCE_CUSTOMERS, SOURCE_ORDERS, WAREHOUSE_TABLES
 from guildmart.warehouse.jobs import assign_dimension_ids
 from guildmart.warehouse.load import QUARANTINE, load_source
 from guildmart.warehouse.staging import order_rank
 from guildmart.warehouse.writer import branch_warehouse, create_warehouse, set_aside_table
 from tests.support.compare import rows_of
+from tests.support.sessions import plan_of
 from tests.support.shop import MORNING, NEXT_DAY, NOON, WAREHOUSE, account, fact, order
 from tests.support.tables import write_tables
 
@@ -105,6 +107,23 @@ def test_a_stopped_and_then_repeated_load_ends_like_an_uninterrupted_one(spark,
         assert contents(stopped) == wanted != given
 
 
+def test_a_new_month_and_one_very_old_order_leave_all_other_months_untouched(scaled_spark, tmp_path):
+    history = [fact(month, (100, 10, 1), f"2023-{month:02}-05", None, "created") for month in range(1, 13)]
+    orders = [order(50, 2, order_created_date=date(2023, 1, 5), order_status="done"), order(51, 5)]
+    source = {SOURCE_CUSTOMERS: SOURCE[SOURCE_CUSTOMERS], SOURCE_ORDERS: orders}
+    data = write_tables(tmp_path, {**WAREHOUSE, **source, FACTS: history})
+    store = branch_warehouse(scaled_spark, data)
+    compact_tables(scaled_spark, store.location)
+    before = set(store.read(FACTS.name).inputFiles())
+
+    assert load_source(scaled_spark, data, store.location, NOON)[FACTS.name] == (1, 1)
+    after = set(store.read(FACTS.name).inputFiles())
+    assert [path.split("/")[-2] for path in before - after] == ["month=202301"]
+    assert sorted(path.split("/")[-2] for path in after - before) == ["month=202301", "month=202403"]
+    assert rows_of(store.read(FACTS.name), "order_status") == {("created",): 12, ("done",): 1}
+    assert not any("Exchange" in plan_of(store.read(table.name)) for table in WAREHOUSE_TABLES)
+
+
 def test_a_new_warehouse_numbers_its_rows_from_one(spark, data, tmp_path):
     create_warehouse(spark, str(tmp_path))
     load_source(spark, data, str(tmp_path), NOON)
