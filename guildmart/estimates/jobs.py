@@ -5,24 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from guildmart.estimates import sketches
+from guildmart.estimates.upkeep import update_sketches
 from guildmart.functions.columns import stacked
-from guildmart.sources.store import output_store, read_table, read_tables
-from guildmart.tables import CUSTOMERS, DIMENSIONS, FACTS, PRODUCTS, SOURCE_CUSTOMERS, SOURCE_ORDERS
+from guildmart.sources.store import Store, output_store, read_table, read_tables
+from guildmart.tables import CUSTOMERS, DIMENSIONS, SOURCE_CUSTOMERS, SOURCE_ORDERS
 
-CUSTOMER_SKETCHES = "customer_sketches"
 PRICE_PERCENTS = (1, 25, 50, 75, 99)
 
 
 def approx_active_customers(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Estimate each category's distinct customers per month and trailing year from stored sketches.
 
-    Running it again with the same ``output`` extends the sketches by the facts loaded since.
+    Running it again with the same ``output`` brings the sketches up to date with the loads since.
     """
-    store = output_store(spark, output)
-    stored = store.snapshot()
-    earlier = stored.read(CUSTOMER_SKETCHES) if CUSTOMER_SKETCHES in stored else None
-    summaries = sketches.customer_sketches(*read_tables(spark, data, FACTS, PRODUCTS), earlier)
-    return sketches.active_customers(store.publish(CUSTOMER_SKETCHES, summaries))
+    return sketches.active_customers(update_sketches(Store(spark, data).snapshot(), output_store(spark, output)))
 
 
 def approx_price_quantiles(spark: SparkSession, data: str) -> DataFrame:

@@ -22,25 +22,17 @@ QUANTILE_ACCURACY = 10_000
 MERGE_GROUPS = 256
 
 
-def customer_sketches(facts: DataFrame, products: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """One HyperLogLog sketch of customers, and the exact order count, per month and category.
-
-    Given ``earlier`` summaries, only the facts inserted since are read; fact ids only grow. A fact
-    stays in the category its product had when it was summarised.
-    """
-    if earlier is not None:
-        last_id = earlier.selectExpr("max(last_order_id)").first()[0]
-        facts = facts if last_id is None else facts.where(F.col("order_id") > last_id)
-    cell = ["month", "product_type"]
+def customer_sketches(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """One HyperLogLog sketch of customers, and the exact order count, per month and category."""
     typed = lookup(purchases(facts), products.select("product_id", "product_type"), "product_id", "inner")
     customers = F.hll_sketch_agg("customer_id", SKETCH_BITS)
-    fresh = typed.groupBy(*cell).agg(*named(count_order="count(*)", last_order_id="max(order_id)", customers=customers))
-    if earlier is None:
-        return fresh
-    merged = named(
-        count_order="sum(count_order)", last_order_id="max(last_order_id)", customers="hll_union_agg(customers)"
-    )
-    return stacked([earlier, fresh]).groupBy(*cell).agg(*merged)
+    return typed.groupBy("month", "product_type").agg(*named(count_order="count(*)", customers=customers))
+
+
+def merged_sketches(*parts: DataFrame) -> DataFrame:
+    """The :func:`customer_sketches` of several disjoint sets of facts together."""
+    merged = named(count_order="sum(count_order)", customers="hll_union_agg(customers)")
+    return stacked(parts).groupBy("month", "product_type").agg(*merged)
 
 
 def active_customers(sketches: DataFrame) -> DataFrame:

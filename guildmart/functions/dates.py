@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -18,6 +19,12 @@ def month_label(month: str) -> Column:
     return F.expr(f"date_format(make_date(int({month} div 12), {month} % 12 + 1, 1), 'yyyy-MM')")
 
 
+def in_months(day: str, months: Collection[int]) -> Column:
+    """Whether a day lies in one of some month numbers. Their first day is a bound that reaches the scan."""
+    year, month = divmod(min(months, default=0), 12)
+    return F.expr(f"{day} >= make_date({year}, {month + 1}, 1)") & month_number(day).isin(list(months))
+
+
 def completion_days() -> Column:
     """Days from an order's creation to its completion; negative if the dates are reversed."""
     return F.expr("datediff(order_completion_date, order_created_date)")

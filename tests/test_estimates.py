@@ -4,7 +4,10 @@ import pytest
 
 from guildmart.estimates import jobs, sketches
 from guildmart.tables import CUSTOMERS, DIMENSIONS, FACTS, PRODUCTS
+from guildmart.warehouse.repair import repair_warehouse
+from guildmart.warehouse.writer import WarehouseWriter, open_warehouse
 from tests.support.compare import database, rows_of
+from tests.support.shop import LATER_FACTS, MORNING, NEXT_DAY, NOON, WAREHOUSE, fact, product
 from tests.support.tables import awkward_tables, write_tables
 
 
@@ -42,6 +45,32 @@ def test_extending_stored_sketches_equals_sketching_everything(spark, tmp_path):
     assert rows_of(extended) == rows_of(jobs.approx_active_customers(spark, later))
 
 
+def test_extended_sketches_follow_retyped_and_late_products_and_moved_and_removed_facts(spark, tmp_path):
+    twin = product(103, "Kite", "kites", "10.00")
+    others = [fact(-n, (100 + n, 10, 1), f"2023-0{n}-01", None, "created") for n in (1, 3, 4)]
+    tables = {**WAREHOUSE, PRODUCTS: [*WAREHOUSE[PRODUCTS], twin], FACTS: WAREHOUSE[FACTS] + others}
+    data, output = write_tables(tmp_path / "data", tables), str(tmp_path / "sketches")
+
+    def change(stamp, action, table, rows):
+        writer = WarehouseWriter(open_warehouse(spark, data).draft(), stamp)
+        action(writer, table, spark.createDataFrame(rows, table.schema))
+        writer.draft.commit()
+
+    steps = [
+        lambda: change(NOON, WarehouseWriter.write, PRODUCTS, [product(100, "Kite", "outdoor", "10.00")]),
+        lambda: change(MORNING, WarehouseWriter.write, PRODUCTS, [product(104, "Cap", "wear", "3.00")]),
+        lambda: change(NOON, WarehouseWriter.write, FACTS, LATER_FACTS),
+        lambda: repair_warehouse(spark, data, NEXT_DAY),
+        lambda: change(NEXT_DAY, WarehouseWriter.remove, FACTS, others[:1]),
+    ]
+    before = rows_of(jobs.approx_active_customers(spark, data, output))
+    for step in steps:
+        step()
+        extended = rows_of(jobs.approx_active_customers(spark, data, output))
+        assert before != extended == rows_of(jobs.approx_active_customers(spark, data))
+        before = extended
+
+
 def test_quantiles_are_real_prices_within_one_percent_of_their_rank(spark, data):
     sql = "SELECT product_type, list(product_price) FROM craft_products_orders WHERE product_price NOTNULL GROUP BY 1"
     prices = dict(database(data).sql(sql).fetchall())
@@ -60,6 +89,18 @@ def test_hot_keys_stand_out_from_more_values_than_the_sketch_tracks(spark):
     assert found == ("key", -1, pytest.approx(3000, abs=1500), 300_000)
 
 
+def test_hot_keys_of_the_source_agree_with_exact_counts(spark, data):
+    [(total,)] = database(data).sql("SELECT count(*) FROM craft_products_orders").fetchall()
+    values = "(UNPIVOT craft_products_orders ON customer_id, craftsman_id, product_id)"
+    counted = database(data).sql(f"SELECT name, value, count(*) FROM {values} GROUP BY ALL").fetchall()
+    exact = {(name, value): count for name, value, count in counted}
+    found = {row[:2]: row[2:] for row in jobs.approx_hot_keys(spark, data).collect()}
+    assert set() < {key for key, count in exact.items() if count >= total / 100} <= set(found)
+    for key, figures in found.items():
+        assert exact[key] >= total / 200
+        assert figures == (pytest.approx(exact[key], abs=total / 500), total)
+
+
 def test_overlap_is_within_five_percent(spark, data):
     estimated = {row.dimension: row[1:] for row in jobs.approx_source_overlap(spark, data).collect()}
     for table in DIMENSIONS:
