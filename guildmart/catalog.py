@@ -8,7 +8,9 @@ from importlib import import_module, resources
 
 from guildmart.mart.audit import verify_mart
 from guildmart.mart.refresh import build_mart, refresh_mart, restore_mart
+from guildmart.mart.repair import repair_mart
 from guildmart.plans.integration import integrate
+from guildmart.plans.sql_names import run_sql
 from guildmart.sources.upkeep import compact_tables, stored_table, unused_folders
 from guildmart.warehouse.load import load_source
 from guildmart.warehouse.repair import repair_warehouse
@@ -24,6 +26,8 @@ OPERATIONS = (
     restore_mart,
     refresh_mart,
     verify_mart,
+    repair_mart,
+    run_sql,
     stored_table,
     compact_tables,
     unused_folders,

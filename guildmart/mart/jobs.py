@@ -16,7 +16,9 @@ from guildmart.mart import delta, report
 from guildmart.mart.audit import refresh_summary, verify_mart
 from guildmart.mart.load_log import LoadLog, read_mark
 from guildmart.mart.refresh import build_mart, refresh_mart, restore_mart
+from guildmart.mart.repair import repair_mart
 from guildmart.mart.storage import mart_rows, refreshed_customers, stored_report
+from guildmart.sources.scratch import scratch_scope
 from guildmart.sources.store import Snapshot, Store, output_store, read_table, read_tables
 from guildmart.tables import FACTS, LOAD_LOG, PRODUCTS
 from guildmart.warehouse.star import Star, read_star, sold_facts
@@ -52,6 +54,11 @@ def mart_drift_audit(spark: SparkSession, data: str, output: str | None = None)
     return verify_mart(spark, data, mart)
 
 
+def mart_drift_repair(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+    """Take over a stored mart that has drifted, mend it under its old row ids, and show what became of each row."""
+    return repair_mart(spark, warehouse=data, stored=data, mart=output_store(spark, output).location)
+
+
 def mart_order_details(spark: SparkSession, data: str) -> DataFrame:
     """List the orders behind the mart's figures, each with its customer, price, duration and month."""
     star = read_star(spark, data)
@@ -60,13 +67,15 @@ def mart_order_details(spark: SparkSession, data: str) -> DataFrame:
 
 def craftsman_report_mart(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Build the customer mart's counterpart: sales, completion time and statuses per craftsman and month."""
-    return output_store(spark, output).publish("craftsman_report", report.craftsman_report(read_star(spark, data)))
+    with scratch_scope():
+        return output_store(spark, output).publish("craftsman_report", report.craftsman_report(read_star(spark, data)))
 
 
 def mart_rejects(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Name the customer months that the mart leaves out, and the required columns they lack."""
-    findings = report.missing_values(report.customer_report(read_star(spark, data)))
-    return output_store(spark, output).publish("missing_report_values", findings)
+    with scratch_scope():
+        findings = report.missing_values(report.customer_report(read_star(spark, data)))
+        return output_store(spark, output).publish("missing_report_values", findings)
 
 
 def advance_load_mark(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:

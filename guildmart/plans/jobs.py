@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +12,16 @@ from pyspark.sql import functions as F
 from guildmart.functions.columns import named, stacked
 from guildmart.functions.dates import instant
 from guildmart.mart.load_log import LoadLog
-from guildmart.mart.refresh import log_store, refresh_mart, restore_mart
-from guildmart.mart.storage import refreshed_customers, stored_report
+from guildmart.mart.refresh import build_mart, follow_warehouse, log_store, refresh_mart, restore_mart
+from guildmart.mart.storage import mart_rows, refreshed_customers, stored_report
 from guildmart.plans.drills import run_until
 from guildmart.plans.integration import integrate
+from guildmart.plans.sql_names import LOG_VIEW, MART_VIEW, register_tables
+from guildmart.session import concurrently
 from guildmart.sources.store import Snapshot, Store, output_store, read_table
-from guildmart.tables import CUSTOMERS, EXTRACT_TIME, WAREHOUSE_TABLES
+from guildmart.tables import CUSTOMERS, DIMENSIONS, EXTRACT_TIME, FACTS, WAREHOUSE_TABLES
 from guildmart.warehouse.load import load_source
-from guildmart.warehouse.writer import branch_warehouse
+from guildmart.warehouse.writer import branch_warehouse, fresh_stamp
 
 
 def source_to_mart(
@@ -83,6 +87,59 @@ def mart_refresh_restart(spark: SparkSession, data: str, output: str | None = No
     return stacked(_describe_run(run_no, *states[run_no - 1], *states[run_no]) for run_no in range(1, len(states)))
 
 
+def mart_refresh_during_load(
+    spark: SparkSession, data: str, output: str | None = None, stamp: datetime = EXTRACT_TIME
+) -> DataFrame:
+    """Keep refreshing the mart while the source is being loaded, and return it once it has caught up.
+
+    The load commits its dimensions and, later, its facts under one stamp. If a refresh logs that stamp
+    in between, the facts are a late commit, which the next refresh still picks up.
+    """
+    root, loaded = output_store(spark, output).location, Event()
+    warehouse, mart = branch_warehouse(spark, data, f"{root}/warehouse").location, f"{root}/mart"
+    restore_mart(spark, warehouse, logged=data, mart=mart)
+
+    def load() -> None:
+        try:
+            load_source(spark, data, warehouse, stamp)
+        finally:
+            loaded.set()
+
+    concurrently(spark, load, partial(follow_warehouse, spark, warehouse, mart, loaded))
+    return mart_rows(Store(spark, mart).snapshot())
+
+
+def warehouse_sql_tables(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+    """Build the mart, load the source and refresh, and show what plain SQL reads by name after each stage."""
+    root = output_store(spark, output).location
+    warehouse, mart = branch_warehouse(spark, data, f"{root}/warehouse"), f"{root}/mart"
+    stamp = fresh_stamp(warehouse.snapshot(), EXTRACT_TIME)
+    register_tables(spark, warehouse.location, mart)
+
+    build_mart(spark, warehouse.location, mart)
+    built = _figures_by_name(spark, "built", stamp)
+    load_source(spark, data, warehouse.location, stamp)
+    loaded = _figures_by_name(spark, "loaded", stamp)
+    refresh_mart(spark, warehouse.location, mart)
+    return stacked([built, loaded, _figures_by_name(spark, "refreshed", stamp)])
+
+
+def _figures_by_name(spark: SparkSession, stage: str, stamp: datetime) -> DataFrame:
+    """A query keeps the versions that its names stood for when it was made, whenever it runs."""
+    stamped = f"count_if(load_dttm = TIMESTAMP_NTZ '{stamp}')"
+    figures = {
+        **dict.fromkeys([*(table.name for table in DIMENSIONS), LOG_VIEW], (stamped, "NULL", "NULL")),
+        FACTS.name: (stamped, "count_if(order_status = 'done')", "NULL"),
+        MART_VIEW: ("NULL", "coalesce(sum(count_order_done), 0)", "coalesce(sum(customer_money), 0)"),
+    }
+    selections = (
+        f"""SELECT '{stage}' AS stage, '{name}' AS table_name, count(*) AS row_count, bigint({rows}) AS stamped_rows,
+                   bigint({done}) AS done_orders, CAST({money} AS decimal(20,2)) AS money FROM {name}"""
+        for name, (rows, done, money) in figures.items()
+    )
+    return spark.sql(" UNION ALL ".join(selections))
+
+
 def _describe_run(run_no: int, mart_before: Snapshot, log_before: LoadLog, mart: Snapshot, log: LoadLog) -> DataFrame:
     stored = [
         log.rows().select("id"),

@@ -16,6 +16,7 @@ from guildmart.tables import (
     CUSTOMER_FEED,
     CUSTOMERS,
     FACTS,
+    FOREIGN_MART,
     LOAD_LOG,
     ORDER_FEED,
     PRODUCTS,
@@ -25,13 +26,15 @@ from guildmart.tables import (
     Table,
 )
 
-ALL_TABLES = (SOURCE_ORDERS, SOURCE_CUSTOMERS, *WAREHOUSE_TABLES, LOAD_LOG, ORDER_FEED, CUSTOMER_FEED)
+ALL_TABLES = (SOURCE_ORDERS, SOURCE_CUSTOMERS, *WAREHOUSE_TABLES, LOAD_LOG, FOREIGN_MART, ORDER_FEED, CUSTOMER_FEED)
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "string": pa.string(),
     "date": pa.date32(),
+    "decimal(10,1)": pa.decimal128(10, 1),
     "decimal(10,2)": pa.decimal128(10, 2),
+    "decimal(15,2)": pa.decimal128(15, 2),
     "timestamp_ntz": pa.timestamp("us"),
 }
 
@@ -93,6 +96,7 @@ class _AwkwardData:
             LOAD_LOG: [{"id": number, "load_dttm": stamp} for number, stamp in enumerate(log)],
             ORDER_FEED: self.feed([self.order() for _ in range(500)]),
             CUSTOMER_FEED: self.feed(self.random.choices([self.account() for _ in range(30)], k=90)),
+            FOREIGN_MART: [self.report_row(number) for number in range(-5, 200, 3)],
         }
 
     def with_gaps(self, **row: object) -> dict:
@@ -129,6 +133,10 @@ class _AwkwardData:
         maker = self.person("craftsman", self.people[:5])
         return self.with_gaps(order_id=self.skewed_id(12)) | self.fact() | maker | self.product(self.goods)
 
+    def report_row(self, number: int) -> dict:
+        grain = {"customer_id": self.skewed_id(22), "report_period": f"{self.pick(self.DAYS):%Y-%m}"}
+        return {"id": number} | grain | self.with_gaps(customer_name=self.pick(self.NAMES), count_order=1)
+
     def stored(self, table: Table, rows: list[dict]) -> list[dict]:
         ages = [timedelta(days=days) for days in (0, 0, 1, 30, 30, 200, 200, 400, 400, -9)] + [-timedelta.resolution]
         return [

@@ -11,8 +11,10 @@ from guildmart.mart.refresh import refresh_mart
 from guildmart.mart.storage import MART
 from guildmart.plans.drills import run_until
 from guildmart.plans.integration import integrate
+from guildmart.plans.jobs import mart_refresh_during_load
+from guildmart.plans.sql_names import LOG_VIEW, MART_VIEW, register_tables, run_sql
 from guildmart.sources.store import Store
-from guildmart.tables import SOURCE_CUSTOMERS, SOURCE_ORDERS
+from guildmart.tables import CUSTOMER_MART, LOAD_LOG, SOURCE_CUSTOMERS, SOURCE_ORDERS, WAREHOUSE_TABLES
 from guildmart.warehouse.load import load_source
 from tests.support.shop import NOON, WAREHOUSE, account, order
 from tests.support.tables import write_tables
@@ -51,6 +53,24 @@ def test_repeating_a_load_with_its_stamp_causes_no_refresh(spark, locations):
     assert refresh_mart(spark, warehouse, mart).untouched == 3
 
 
+def test_a_mart_that_is_refreshed_during_a_load_ends_like_a_full_build(spark, awkward_data, tmp_path):
+    mart_refresh_during_load(spark, awkward_data, str(tmp_path), NOON)
+    assert Store(spark, str(tmp_path / "warehouse")).read("f_order").where(f"load_dttm = '{NOON}'").count() > 100
+    assert verify_mart(spark, str(tmp_path / "warehouse"), str(tmp_path / "mart")).isEmpty()
+
+
+def test_sql_names_follow_a_load_and_a_refresh_and_a_new_session_gets_the_same(spark, locations):
+    (source, warehouse, mart), session = locations.values(), spark.newSession()
+    register_tables(session, warehouse, mart)
+    counts = "SELECT " + ", ".join(f"(SELECT count(*) FROM {name})" for name in ("f_order", MART_VIEW, LOG_VIEW))
+    assert session.sql(counts).first() == (4, 0, 0)
+    integrate(session, source, warehouse, mart, NOON)
+    assert session.sql(counts).first() == run_sql(spark.newSession(), warehouse, mart, counts).first() == (6, 4, 2)
+    assert orders_per_month(session.table(MART_VIEW)) == ORDERS_PER_MONTH
+    declared = {table.name: table for table in WAREHOUSE_TABLES} | {MART_VIEW: CUSTOMER_MART, LOG_VIEW: LOAD_LOG}
+    assert all(session.table(name).dtypes == list(table.types.items()) for name, table in declared.items())
+
+
 def test_the_command_line_runs_the_integration_and_exports_the_mart(spark, locations, tmp_path, capsys):
     main(["integrate", *(f"--{name}={path}" for name, path in locations.items()), "--stamp", NOON.isoformat()])
     assert "new=1, updated=1, removed=0, untouched=1" in capsys.readouterr().out
