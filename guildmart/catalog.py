@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 from importlib import import_module, resources
+from types import ModuleType
 
 from guildmart.mart.audit import verify_mart
 from guildmart.mart.refresh import build_mart, refresh_mart, restore_mart
@@ -39,7 +40,11 @@ JOB_PACKAGES = ("quality", "warehouse", "mart", "plans", "analytics", "matching"
 
 def jobs() -> dict[str, Callable]:
     """The jobs that take a session and a ``data`` location and return a DataFrame, by name."""
-    modules = [import_module(f"guildmart.{package}.jobs") for package in JOB_PACKAGES]
+    return jobs_in(*(import_module(f"guildmart.{package}.jobs") for package in JOB_PACKAGES))
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions that some modules define, by name."""
     return {
         name: member
         for module in modules

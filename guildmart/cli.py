@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime
 from typing import get_type_hints
 
@@ -17,20 +17,21 @@ from guildmart.session import build_session
 _OPTION_TYPES = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("guildmart", description="Order warehouse and customer mart jobs on Spark.")
+def build_parser(offered: Iterable[Callable] = ()) -> argparse.ArgumentParser:
+    """One command per ``offered`` job, by default all those of the warehouse and the mart."""
+    parser = argparse.ArgumentParser("guildmart", description="Run a job on Spark.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for job in (*OPERATIONS, *jobs().values()):
+    for job in offered or (*OPERATIONS, *jobs().values()):
         description = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
         _add_options(command, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, offered: Iterable[Callable] = ()) -> None:
     """Run one job; show the first rows of its result, or save all of them."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(offered).parse_args(arguments))
     job, master, save = options.pop("job"), options.pop("master"), options.pop("save", None)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("guildmart").setLevel(logging.INFO)
