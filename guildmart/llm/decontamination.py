@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import partial
+from functools import cached_property
 
 import ahocorasick
 import numpy as np
@@ -13,68 +14,78 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from guildmart.functions.columns import stacked
 from guildmart.llm.batches import text_function, true_runs
-from guildmart.llm.corpus import whole_text
+from guildmart.llm.corpus import row_key, stored, whole_text
 
 WINDOW_WORDS = 10
-MAX_BENCHMARK_BYTES = 128 << 20
-# An automaton takes about 3 KB per window.
-WINDOWS_PER_AUTOMATON = 100_000
+# The benchmark text behind one automaton, which takes about 400 times as much memory.
+AUTOMATON_BYTES = 1 << 20
 
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 # For each byte: A-Z in lower case, and a space for whatever separates words.
 _NORMAL_BYTES = bytes(byte if _WORD.match(chr(byte)) else 0x20 for byte in range(256)).lower()
 
-_OVERLAP = "struct<n_words: bigint, n_hit: bigint, item_ids: array<string>, spans: array<struct<start: int, end: int>>>"
-_SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
+_SPAN = "struct<first_word: int, end_word: int, start: int, end: int>"
+_OVERLAP = f"struct<n_words: bigint, n_hit: bigint, item_ids: array<string>, spans: array<{_SPAN}>>"
+_ARROW_SPAN = pa.struct(dict.fromkeys(("first_word", "end_word", "start", "end"), pa.int32()))
 _ARROW_OVERLAP = pa.struct(
-    {"n_words": pa.int64(), "n_hit": pa.int64(), "item_ids": pa.list_(pa.string()), "spans": _SPANS}
+    {"n_words": pa.int64(), "n_hit": pa.int64(), "item_ids": pa.list_(pa.string()), "spans": pa.list_(_ARROW_SPAN)}
 )
 
-Item = tuple[str | None, str]
 
+def find_contamination(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    fields: Sequence[str] = ("text",),
+    window_words: int = WINDOW_WORDS,
+    automaton_bytes: int = AUTOMATON_BYTES,
+) -> DataFrame:
+    """One row per input row: what its text shares with the ``fields``, such as question and answer, of the items.
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, **options: object) -> DataFrame:
-    """One row per input row: ``doc_id`` and the fields of :func:`benchmark_overlap`, which takes the options."""
-    return docs.select("doc_id", benchmark_overlap(benchmark, **options).alias("overlap")).select("doc_id", "overlap.*")
-
+    A window is ``window_words`` consecutive words of a field, or all of a shorter one; the case of A-Z and
+    ASCII punctuation are ignored. A row has ``doc_id``, ``n_words``, the ``n_hit`` of them inside a window,
+    the sorted distinct ``item_ids``, and the hit ``spans`` in words and in code points of the original text.
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: object) -> DataFrame:
-    """The rows, unchanged, whose text holds no window of the benchmark. Null and empty texts stay."""
-    return docs.where(benchmark_overlap(benchmark, **options)["n_hit"] == 0)
+    Null and empty texts have no words on either side, and an item without an id hits but is not listed.
+    Texts of any length are scanned whole and on their own, so ids may be null or repeat, and an empty
+    table gives no rows. Each task builds one automaton and nothing is shuffled. A benchmark beyond
+    ``automaton_bytes`` is hashed into parts of about that size, with one scan each and the same result.
+    """
+    return _with_overlap(docs, benchmark, fields, window_words, automaton_bytes).select("row.doc_id", "overlap.*")
 
 
-def benchmark_overlap(
+def drop_contaminated(
+    docs: DataFrame,
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     window_words: int = WINDOW_WORDS,
-    max_benchmark_bytes: int = MAX_BENCHMARK_BYTES,
-    windows_per_automaton: int = WINDOWS_PER_AUTOMATON,
-) -> Column:
-    """What a ``text`` shares with the ``fields``, such as question and answer, of the benchmark's items.
+    automaton_bytes: int = AUTOMATON_BYTES,
+) -> DataFrame:
+    """The rows, unchanged, in which :func:`find_contamination` finds nothing. Null and empty texts stay."""
+    rows = _with_overlap(docs, benchmark, fields, window_words, automaton_bytes)
+    return rows.where("overlap.n_hit = 0").select("row.*")
 
-    A window is ``window_words`` consecutive words of a field, or all of a shorter one; the case of A-Z
-    and ASCII punctuation are ignored. The struct has ``n_words``, the ``n_hit`` of them inside a window,
-    the sorted distinct ``item_ids``, and the hit ``spans`` in code points of the original text.
 
-    Null and empty texts have no words on either side, and an item without an id hits but is not listed.
-    Texts of any length are scanned whole and on their own, without a shuffle. The benchmark goes to every
-    task, so one beyond ``max_benchmark_bytes`` is refused. If its windows would not fit one automaton,
-    several take turns, with the same result.
-    """
+def _with_overlap(
+    docs: DataFrame, benchmark: DataFrame, fields: Sequence[str], window_words: int, automaton_bytes: int
+) -> DataFrame:
     texts = F.explode(F.array(*map(whole_text, fields))).alias("text")
     items = benchmark.select(F.col("item_id").cast("string"), texts).distinct()
-    size = items.selectExpr("coalesce(sum(octet_length(concat_ws(' ', item_id, text))), 0)").first()[0]
-    if size > max_benchmark_bytes:
-        raise ValueError(f"the benchmark has {size} bytes; scan it in parts of at most {max_benchmark_bytes}")
+    size = items.selectExpr("sum(octet_length(concat_ws(' ', item_id, text)))").first()[0]
+    parts = math.ceil((size or 1) / automaton_bytes)
 
-    shards, windows = defaultdict(list), 0
-    for item_id, text in items.collect():
-        normal = _normalised(text)
-        shards[windows // windows_per_automaton].append((item_id, normal))
-        windows += normal.count(" ") - 1
-    scan = partial(_scan, shards=list(shards.values()), window_words=window_words)
-    return text_function(scan, _OVERLAP, slice_bytes=16 << 20)(whole_text())
+    def overlap(part: int, earlier: Column) -> Column:
+        scanner = _Scanner(items.where(F.pmod(F.xxhash64("item_id", "text"), parts) == part).collect(), window_words)
+        return text_function(scanner.overlaps, _OVERLAP)(whole_text("row.text"), earlier).alias("overlap")
+
+    rows, earlier = docs.select(row_key(), F.struct("*").alias("row")), F.lit(None).cast(f"array<{_OVERLAP}>")
+    if parts > 1:
+        scans = (rows.select("row_key", overlap(part, earlier)) for part in range(1, parts))
+        hits = stacked(stored(scan.where("overlap.n_hit > 0")) for scan in scans).groupBy("row_key")
+        rows = rows.join(hits.agg(F.collect_set("overlap").alias("earlier")), "row_key", "left")
+        earlier = F.col("earlier")
+    return rows.select("row", overlap(0, earlier))
 
 
 def _normalised(text: str) -> str:
@@ -82,40 +93,47 @@ def _normalised(text: str) -> str:
     return b" ".join([b"", *text.encode().translate(_NORMAL_BYTES).split(), b""]).decode("latin-1")
 
 
-def _automaton(items: list[Item], window_words: int) -> ahocorasick.Automaton:
-    """Maps each window, with a space at either end, to its number of words and its items."""
-    owners = defaultdict(set)
-    for item_id, normal in items:
-        words = normal.split(" ")[1:-1]
-        for first in range(max(len(words) - window_words + 1, bool(words))):
-            owners[" ".join(words[first : first + window_words])].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for window, item_ids in owners.items():
-        automaton.add_word(f" {window} ", (window.count(" ") + 1, frozenset(item_ids - {None})))
-    automaton.make_automaton()
-    return automaton
-
-
-def _scan(texts: pa.Array, shards: list[list[Item]], window_words: int) -> pa.Array:
-    normals = [_normalised(text.as_py()) for text in texts]
-    overlaps = [{"n_words": normal.count(" ") - 1, "n_hit": 0, "item_ids": [], "spans": []} for normal in normals]
-    hit_words, hit_items = {}, defaultdict(set)
-    for automaton in filter(len, (_automaton(shard, window_words) for shard in shards)):
-        for row, normal in enumerate(normals):
-            if matches := list(automaton.iter(normal)):
-                spaces = np.flatnonzero(np.frombuffer(normal.encode("latin-1"), np.uint8) == 0x20)
-                is_hit = hit_words.setdefault(row, np.zeros(len(spaces) - 1, bool))
-                last_spaces, windows = zip(*matches, strict=True)
-                for end, (length, item_ids) in zip(spaces.searchsorted(last_spaces), windows, strict=True):
-                    is_hit[end - length : end] = True
-                    hit_items[row].add(item_ids)
-
-    for row, is_hit in hit_words.items():
-        places = [word.span() for word in _WORD.finditer(texts[row].as_py())]
-        runs = zip(*true_runs(is_hit, np.array([0])), strict=True)
-        overlaps[row].update(
-            n_hit=is_hit.sum(),
-            item_ids=sorted(frozenset().union(*hit_items[row])),
-            spans=[(places[first][0], places[end - 1][1]) for first, end in runs],
-        )
-    return pa.array(overlaps, _ARROW_OVERLAP)
+class _Scanner:
+    """Finds the windows of some items (id and text). Only these travel to a task, which builds the automaton once."""
+
+    def __init__(self, items: Sequence[tuple[str | None, str]], window_words: int):
+        self._items, self._window_words = list(map(tuple, items)), window_words
+
+    def overlaps(self, texts: pa.Array, earlier: pa.Array) -> pa.Array:
+        """The overlap of each text, including any ``earlier`` ones with other items."""
+        return pa.array(list(map(self._overlap, texts.to_pylist(), earlier.to_pylist())), _ARROW_OVERLAP)
+
+    @cached_property
+    def _automaton(self) -> ahocorasick.Automaton:
+        """Maps each window, with a space at either end, to its number of words and its items."""
+        owners = defaultdict(set)
+        for item_id, text in self._items:
+            words = _normalised(text).split(" ")[1:-1]
+            for first in range(max(len(words) - self._window_words + 1, bool(words))):
+                owners[" ".join(words[first : first + self._window_words])].add(item_id)
+        automaton = ahocorasick.Automaton()
+        for window, item_ids in owners.items():
+            automaton.add_word(f" {window} ", (window.count(" ") + 1, frozenset(item_ids - {None})))
+        automaton.make_automaton()
+        return automaton
+
+    def _overlap(self, text: str, earlier: list[dict] | None) -> tuple:
+        normal = _normalised(text)
+        n_words, matches = normal.count(" ") - 1, list(self._automaton.iter(normal)) if self._automaton else []
+        if not matches and not earlier:
+            return n_words, 0, [], []
+
+        is_hit, owners = np.zeros(n_words, bool), set()
+        spaces = np.flatnonzero(np.frombuffer(normal.encode("latin-1"), np.uint8) == 0x20)
+        for last_space, (length, item_ids) in matches:
+            end = spaces.searchsorted(last_space)
+            is_hit[end - length : end] = True
+            owners.add(item_ids)
+        for overlap in earlier or ():
+            owners.add(frozenset(overlap["item_ids"]))
+            for span in overlap["spans"]:
+                is_hit[span["first_word"] : span["end_word"]] = True
+
+        places, runs = [word.span() for word in _WORD.finditer(text)], true_runs(is_hit, np.array([0]))
+        spans = [(first, end, places[first][0], places[end - 1][1]) for first, end in zip(*runs, strict=True)]
+        return n_words, is_hit.sum(), sorted(frozenset().union(*owners)), spans

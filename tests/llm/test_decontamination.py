@@ -34,8 +34,8 @@ def benchmark_of(spark, items):
     return spark.createDataFrame(items, "item_id bigint, text string")
 
 
-@pytest.mark.parametrize("windows_per_automaton", [1000, 9])
-def test_equals_brute_force(spark, windows_per_automaton):
+@pytest.mark.parametrize("automaton_bytes", [10_000, 200], ids=["one automaton", "several"])
+def test_equals_brute_force(spark, automaton_bytes):
     random = Random(0)
 
     def text(length):
@@ -44,16 +44,16 @@ def test_equals_brute_force(spark, windows_per_automaton):
     items = [(n % 11, text(random.randint(3, 8))) for n in range(12)]
     items += [(None, prose(70, 901)), (20, None), (21, "?!"), (22, "ho hum"), (22, "ho hum"), (23, "nul line\x85next")]
     rows = [(n, text(n)) for n in range(60)] + list(ODD_ROWS)
-    options = {"window_words": 5, "windows_per_automaton": windows_per_automaton}
-    found = find_contamination(documents(spark, rows), benchmark_of(spark, items), **options)
-    assert Counter((*row[:3], tuple(row.item_ids)) for row in found.collect()) == Counter(overlaps_by_hand(rows, items, 5))
+    options = {"window_words": 5, "automaton_bytes": automaton_bytes}
+    found = find_contamination(documents(spark, rows), benchmark_of(spark, items), **options).collect()
+    assert Counter((*row[:3], tuple(row.item_ids)) for row in found) == Counter(overlaps_by_hand(rows, items, 5))
 
 
 def test_questions_and_answers_map_to_the_original_text(spark):
     text = "🧶 Quiz:  WHAT is the   capital?? It's (Ulan-Bator)."
     benchmark = spark.createDataFrame([("q1", "What is the capital", "Ulan Bator")], ["item_id", "question", "answer"])
     found = find_contamination(documents(spark, [(1, text)]), benchmark, fields=["question", "answer"]).first()
-    assert [text[start:end] for start, end in found.spans] == ["WHAT is the   capital", "Ulan-Bator"]
+    assert [text[span.start : span.end] for span in found.spans] == ["WHAT is the   capital", "Ulan-Bator"]
     assert found.item_ids == ["q1"]
 
 
@@ -65,17 +65,20 @@ def test_dropping_leaves_other_rows_as_they_are(spark):
     assert drop_contaminated(documents(spark, []), benchmark_of(spark, [(1, "a")])).collect() == []
 
 
-def test_an_oversized_benchmark_is_refused(spark):
-    with pytest.raises(ValueError, match="in parts"):
-        find_contamination(documents(spark, []), benchmark_of(spark, [(1, prose(50))]), max_benchmark_bytes=100)
+def test_hits_from_different_parts_of_a_large_benchmark_join_into_one_span(spark):
+    items = list(enumerate(["red green", "green blue", "black", "white grey"]))
+    docs = documents(spark, [(1, "no: Red, green, blue, black, white, grey. No")])
+    found = find_contamination(docs, benchmark_of(spark, items), automaton_bytes=15)
+    assert found.collect() == [(1, 8, 6, ["0", "1", "2", "3"], [(1, 7, 4, 40)])]
 
 
 def test_report_on_the_samples(spark, samples):
     folder = samples / "sf0.01"
     report = contamination_report(spark, str(folder))
+    overlaps = overlaps_by_hand(sample_rows(folder), sample_rows(folder, "benchmark", "item_id"))
     expected = [
         (doc_id, n_words, n_hit, len(ids), sha256(",".join(ids).encode()).hexdigest(), n_hit > 0)
-        for doc_id, n_words, n_hit, ids in overlaps_by_hand(sample_rows(folder), sample_rows(folder, "benchmark", "item_id"))
+        for doc_id, n_words, n_hit, ids in overlaps
     ]
     assert "Exchange" not in plan_of(report)
     assert any(row[-1] for row in expected) and rows_of(report.drop("spans")) == Counter(expected)
