@@ -55,12 +55,15 @@ class ToxicityClassifier(NamedTuple):
     def learn(self, cue_lists: pa.Array, n_bytes: np.ndarray, targets: np.ndarray) -> None:
         """Fit the weights to probabilistic labels."""
         rows = np.arange(len(targets)).repeat(cue_lists.value_lengths())
-        cues, sizes = cue_lists.flatten().to_numpy(), _scaled(n_bytes)
+        # Lengths are centred, or their weight would stand in for the bias and excuse any very long text.
+        typical = _scaled(n_bytes).sum() / max(len(n_bytes), 1)
+        cues, sizes = cue_lists.flatten().to_numpy(), _scaled(n_bytes) - typical
         optimiser = Adam([self.weights], 0.2, _STEPS)
         for _ in range(_STEPS):
             errors = self._predict(rows, cues, sizes) - targets
             by_cue = np.bincount(cues, errors[rows], len(self.weights) - 2)
             optimiser.step([np.append(by_cue, [errors @ sizes, errors.sum()]) + _PENALTY * self.weights])
+        self.weights[-1] -= self.weights[-2] * typical
 
     def _predict(self, rows: np.ndarray, cues: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         return sigmoid(np.bincount(rows, self.weights[cues], len(sizes)) + self.weights[-2] * sizes + self.weights[-1])
@@ -81,12 +84,11 @@ def fit_toxicity_model(
     patterns: Mapping[str, str] = PATTERNS,
     max_rows: int = 20_000,
     max_text_bytes: int = 1 << 20,
-    max_terms: int = 2000,
 ) -> ToxicityModel:
     """Learn from all ``docs`` and any ``labels`` (``doc_id``, and ``label`` 1 for a toxic text), even none.
 
     The label model counts the votes on every row. Mining and the classifier each use a sample of at most
-    ``max_rows`` whole texts of up to ``max_text_bytes``, and each keep at most ``max_terms`` terms.
+    ``max_rows`` whole texts of up to ``max_text_bytes``, which also bounds the number of terms.
     Null texts are empty, null ids and labels are unlabelled, and conflicting labels go by their majority.
     An empty table gives a model that says 0.5.
     """
@@ -99,7 +101,7 @@ def fit_toxicity_model(
 
     with scratch_scope():
         known = stored(labels_by_document(labels).withColumn("label", F.round("label")))
-        mined = _telling_terms(stored(sample_of(known)), 0.8, max_terms)
+        mined = _telling_terms(stored(sample_of(known)), 0.8)
         dealt = {f"mined_{hand}": mined[hand::_MINED_LEXICONS] for hand in range(_MINED_LEXICONS)}
         voters = Voters({**lexicons, **dealt}, patterns)
         label_model = _fit_label_model(docs, known, voters)
@@ -110,7 +112,7 @@ def fit_toxicity_model(
         sample = sample_of(docs.select("doc_id").distinct().join(known, "doc_id", "left"))
         guess = text_function(posterior, "double", _SLICE_BYTES)("text")
         sample = stored(sample.withColumn("label", F.coalesce("label", guess)))
-        terms = sorted({*voters.terms, *_telling_terms(sample, 0.6, max_terms)})
+        terms = sorted({*voters.terms, *_telling_terms(sample, 0.6)})
         return ToxicityModel(voters, label_model, _fit_classifier(sample, terms, list(patterns.values())))
 
 
@@ -119,7 +121,7 @@ def toxicity_score(model: ToxicityModel) -> Column:
     return text_function(model.classifier.probabilities, "double", _SLICE_BYTES)(whole_text())
 
 
-def _telling_terms(sample: DataFrame, min_precision: float, max_terms: int) -> list[str]:
+def _telling_terms(sample: DataFrame, min_precision: float) -> list[str]:
     """The terms, best first, whose texts are toxic too often for chance.
 
     Each toxic text may name only its best few. Otherwise a text with many copies would name all its rare words.
@@ -131,13 +133,12 @@ def _telling_terms(sample: DataFrame, min_precision: float, max_terms: int) -> l
     # The log-likelihood ratio of "toxic in nine texts of ten" against "toxic as often as any text".
     evidence = F.expr(f"toxic * ln(0.9 / {share}D) + (texts - toxic) * ln(0.1 / (1 - {share}D))")
     candidates = counts.where(F.col("toxic") >= min_precision * F.col("texts")).withColumn("evidence", evidence)
-    best_first = F.desc(F.round("evidence", 6)), "term"
-    candidates = candidates.where("evidence >= 8").orderBy(*best_first).limit(max_terms)
+    telling = stored(candidates.where("evidence >= 8").select("term", F.round("evidence", 6).alias("evidence")))
 
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(*best_first))
-    named = occurrences.where("label > 0.5").join(F.broadcast(candidates), "term").withColumn("place", place)
-    named = named.where(F.col("place") <= _TERMS_PER_TEXT).select("term", "evidence").distinct()
-    return [row.term for row in named.orderBy(*best_first).take(max_terms)]
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("evidence"), "term"))
+    named = lookup(occurrences.where("label > 0.5"), telling, "term", "inner").withColumn("place", place)
+    named = named.where(F.col("place") <= _TERMS_PER_TEXT).select(-F.col("evidence"), "term").distinct()
+    return [term for _, term in sorted(named.collect())]
 
 
 def _fit_label_model(docs: DataFrame, known: DataFrame, voters: Voters) -> LabelModel:
