@@ -25,7 +25,9 @@ INTRODUCTIONS = {
         'token = "{}"|api_key = "{}"|secret = "{}"|password = "{}"|"token": "{}"|token={}|key={}|token: {}|key: {}|'
         "password={}|password: {}|Bearer {}"
     ).split("|"),
-    "local_phone": "call {}|call me at {}|phone: {}|Tel. {}|Tel: {}|mobile {}|fax {}|Telefon {}|teléfono {}".split("|"),
+    "local_phone": (
+        "call {}|call me at {}|phone: {}|Tel. {}|Tel: {}|mobile {}|fax {}|Telefon {}|teléfono {}"
+    ).split("|"),
 }
 # Phrases after which the same forms are harmless.
 HARMLESS = {
@@ -41,9 +43,9 @@ _PLAIN_TEXT = "The workshop opens in the morning. It sells bowls and scarves, an
 _WORDS_PER_EXAMPLE = 120
 
 
-def planted_examples(backgrounds: Sequence[str], count: int) -> list[tuple[str, list[Span]]]:
+def planted_examples(backgrounds: Sequence[str], count: int, seed: int = 0) -> list[tuple[str, list[Span]]]:
     """``count`` repeatable texts with their spans, each made from a stretch of one of the ``backgrounds``."""
-    random = Random(0)
+    random = Random(seed)
     # Digits are dropped, because a real key or number in the background would pass for a harmless one.
     word_lists = [re.sub("[0-9]", "", text).split(" ") for text in (*backgrounds, _PLAIN_TEXT) if text]
     return [_example(words, random) for words in islice(cycle(word_lists), count)]

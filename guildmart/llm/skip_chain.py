@@ -28,9 +28,13 @@ _CLASSES = np.array(
     [_CAPITAL if char.isupper() else _DIGIT if char.isdigit() else char.isalpha() for char in _BASIC_PLANE], np.uint8
 )
 _FOLDED = np.array([ord(char.lower()[0]) for char in _BASIC_PLANE], np.uint16)
+# Digits with one of these between them form one token.
+_DIGIT_SEPARATORS = list(b" .-")
 # Two plain words between texts, so that no feature looks from one text into another.
 _FENCE = "\nx\nx\n"
-_MIN_SKIP_LENGTH, _MIN_FEATURE_COUNT, _PENALTY = 3, 5, 0.1
+_MIN_SKIP_LENGTH, _MIN_FEATURE_COUNT = 3, 5
+# Penalties on the size and the square of a weight. The first keeps chance neighbours of entities at zero.
+_LASSO, _RIDGE = 0.7, 0.01
 
 
 class Span(NamedTuple):
@@ -51,6 +55,8 @@ class TokenGraph:
     def __init__(self, texts: Sequence[str]):
         points = np.frombuffer(_FENCE.join(["", *texts, ""]).encode("utf-32-le"), np.uint32)
         classes = _CLASSES.take(points, mode="clip")
+        between_digits = 1 + np.flatnonzero((classes[:-2] == _DIGIT) & (classes[2:] == _DIGIT))
+        classes[between_digits[np.isin(points[between_digits], _DIGIT_SEPARATORS)]] = _DIGIT
         starts, ends = true_runs(classes > 0, np.array([0]))
         holds = np.bitwise_or.reduceat(classes, starts)
         hashes = RangeHashes(_FOLDED.take(points, mode="clip"))
@@ -65,10 +71,14 @@ class TokenGraph:
             length = np.where(holds[token] < _DIGIT, np.minimum(length, 2), length)
             return (length << 6 | classes[starts[token]] << 3 | holds[token]).astype(np.uint64)
 
-        own, previous, form = word(0), word(-1), shape(0)
+        # Each context is learnt apart for words, numbers and mixtures, the last two also by whether they are long.
+        is_mixed, is_long = holds[at] > _DIGIT, ends[at] - starts[at] >= 8
+        form = np.where(holds[at] < _DIGIT, 0, 1 + is_mixed + 2 * is_long).astype(np.uint64)
+        own, previous = word(0), word(-1)
         before, after = hashes.of(ends[at - 1], starts[at]), hashes.of(ends[at], starts[at + 1])
         contexts = (
             [],
+            [shape(0)],
             [own],
             [before],
             [after],
@@ -78,7 +88,8 @@ class TokenGraph:
             [after, word(1)],
             [shape(-1), before],
             [after, shape(1)],
-            [shape(-1), before, after, shape(1)],
+            [shape(-1), before, shape(0), after, shape(1)],
+            [word(-2), shape(-1), before],
             [own == previous, own == word(1)],
         )
         self.features = np.array(
@@ -137,7 +148,8 @@ class SkipChainTagger(NamedTuple):
             errors = np.tile(beliefs - truth, len(columns))
             by_weight = np.array([np.bincount(columns.ravel(), error, len(features) + 1) for error in errors])
             by_weight[:, -1] = 0
-            optimiser.step([by_weight + _PENALTY * weights, expected - observed + _PENALTY * tagger.potentials])
+            by_weight += _LASSO * np.sign(weights) + _RIDGE * weights
+            optimiser.step([by_weight, expected - observed + _RIDGE * tagger.potentials])
             tagger.potentials[:] = np.minimum(tagger.potentials, 0) * (1 - np.eye(len(truth)))
         return tagger
 
@@ -149,7 +161,8 @@ class SkipChainTagger(NamedTuple):
         """The spans of each text: neighbouring tokens whose belief in one kind exceeds ``confidence``."""
         graph, spans = TokenGraph(texts), [[] for _ in texts]
         for token, label in zip(*np.nonzero(self.beliefs(graph)[1:].T > confidence), strict=True):
-            own, span = spans[graph.rows[token]], Span(self.kinds[label], int(graph.starts[token]), int(graph.ends[token]))
+            own = spans[graph.rows[token]]
+            span = Span(self.kinds[label], int(graph.starts[token]), int(graph.ends[token]))
             if own and own[-1].kind == span.kind and span.start - own[-1].end <= 2:
                 span = span._replace(start=own.pop().start)
             own.append(span)

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from guildmart.llm.jobs import personal_data_report
+from guildmart.llm.mentions import planted_examples
 from guildmart.llm.personal_data import PATTERN_KINDS, find_personal_data, fit_tagger, redact_personal_data
 from guildmart.llm.skip_chain import SkipChainTagger, TokenGraph
 from tests.llm.corpora import ODD_ROWS, documents, prose, sample_rows
@@ -20,17 +21,20 @@ def spans_by_hand(text):
     def digits(match):
         return [int(char) for char in re.sub("[^0-9]", "", match)]
 
-    def passes_luhn(number):
-        return sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(number[::-1])) % 10 == 0
+    def is_card(number):
+        checksum = sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(number[::-1]))
+        return 12 <= len(number) <= 19 and checksum % 10 == 0
 
     rules = (
         ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda match: max(map(int, match.split("."))) <= 255),
-        ("card", r"[0-9]([\x20-]?[0-9])+", lambda match: 12 <= len(digits(match)) <= 19 and passes_luhn(digits(match))),
+        ("card", r"[0-9]([\x20-]?[0-9])+", lambda match: is_card(digits(match))),
         ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
     )
-    matches = ((kind, match, check) for kind, rule, check in rules["@" not in text :] for match in re.finditer(rule, text))
-    return sorted(((kind, *match.span()) for kind, match, check in matches if check(match[0])), key=lambda span: span[1])
+    # Without an @ the first pattern would take quadratic time to find nothing.
+    rules = rules if "@" in text else rules[1:]
+    spans = ((kind, *hit.span()) for kind, rule, check in rules for hit in re.finditer(rule, text) if check(hit[0]))
+    return sorted(spans, key=lambda span: span[1])
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +48,7 @@ def tagged(tagger, text):
 
 def test_pattern_spans_equal_brute_force(spark, tagger):
     random = Random(0)
-    parts = ["a@b.c", "_", "@", ".", " ", "-", "+1", "255", "256", "0", "1.2.3", "4111 1111 1111 1111", "é🧶", "(55) 567"]
+    parts = [*"_@. -0", "a@b.c", "+1", "255", "256", "1.2.3", "4111 1111 1111 1111", "é🧶", "(55) 567"]
     rows = [(n, "".join(random.choices(parts, k=25))) for n in range(400)] + list(ODD_ROWS)
     found = find_personal_data(documents(spark, rows), tagger).collect()
     actual = Counter((row.doc_id, *(tuple(span) for span in row.spans if span.kind in PATTERN_KINDS)) for row in found)
@@ -70,6 +74,15 @@ def test_context_tells_secrets_and_phones_from_their_look_alikes(tagger):
     assert tagged(tagger, f"see commit {key} of order 555-010-4477 under the Apache License") == []
 
 
+def test_accuracy_on_held_out_mentions(tagger):
+    def characters(span_lists):
+        return {(row, kind, at) for row, spans in enumerate(span_lists) for kind, *ends in spans for at in range(*ends)}
+
+    texts, truth = zip(*planted_examples([prose(100, n) for n in range(500, 600)], 300, seed=1), strict=True)
+    found, wanted = characters(tagger.tag(texts)), characters(truth)
+    assert len(found & wanted) > 0.95 * len(found) and len(found & wanted) > 0.85 * len(wanted)
+
+
 def test_beliefs_are_exact_without_loops_and_close_with_them():
     random = np.random.default_rng(0)
     for text, tolerance in (("Abe Bob and Abe, Cyd", 1e-5), ("Abe Bob and Abe Bob", 0.02)):
