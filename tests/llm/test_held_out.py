@@ -11,7 +11,7 @@ from guildmart.llm.jobs import quality_scores, toxicity_scores
 from tests.support.sessions import with_generated_code
 
 MODELS = [(quality_scores, "quality", 3, 1, 0.5), (toxicity_scores, "toxic", 4, 2, 0.3)]
-each_model = pytest.mark.parametrize(("job", "column", "folds", "fold", "threshold"), MODELS, ids=["quality", "toxicity"])
+each_model = pytest.mark.parametrize(("job", "column", "folds", "fold", "threshold"), MODELS, ids=["quality", "toxic"])
 
 
 @each_model
@@ -23,7 +23,8 @@ def test_accuracy(spark, samples, job, column, folds, fold, threshold):
     assert all(row.held_out == (crc32(b"%d" % row.doc_id) % folds == fold) for row in scores)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= threshold) for row in scores)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in scores if row.held_out and labels.get(row.doc_id) == label]) > 0.9
+        unseen = [row for row in scores if row.held_out and labels.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in unseen]) > 0.9
 
 
 @each_model
@@ -33,6 +34,7 @@ def test_held_out_labels_change_nothing(spark, samples, tmp_path, job, column, f
     for row in labels:
         row[column] ^= crc32(b"%d" % row["doc_id"]) % folds == fold
     pq.write_table(pa.Table.from_pylist(labels), tmp_path / "labels.parquet")
-    pq.write_table(pq.read_table(folder / "documents.parquet", columns=["doc_id", "text"]), tmp_path / "documents.parquet")
+    texts = pq.read_table(folder / "documents.parquet", columns=["doc_id", "text"])
+    pq.write_table(texts, tmp_path / "documents.parquet")
     given, flipped = (dict(job(spark, str(data)).select("doc_id", "score").collect()) for data in (folder, tmp_path))
     assert given == pytest.approx(flipped, abs=1e-6)

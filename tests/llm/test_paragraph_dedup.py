@@ -50,7 +50,7 @@ def test_paragraph_components_equal_all_pairs(scaled_spark, group_weight):
             groups = [min(joined) if group in joined else group for group in groups]
     result = remove_repeated_passages(documents(scaled_spark, list(enumerate(texts))), group_weight=group_weight)
     assert 10 < len(set(groups)) < 60
-    assert dict(result.select("doc_id", "text").collect()) == {n: text * (groups[n] == n) for n, text in enumerate(texts)}
+    assert rows_of(result, "doc_id", "text") == Counter((n, text * (groups[n] == n)) for n, text in enumerate(texts))
 
 
 def test_paragraphs_and_pasted_passages_go_and_the_rest_stays(spark):

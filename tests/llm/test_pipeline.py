@@ -27,9 +27,9 @@ def test_redaction_keeps_the_length_true(spark):
 def test_every_stage_takes_effect(spark, samples, tmp_path):
     folder = samples / "sf0.01"
     good = read_corpus(spark, str(folder)).join(read_corpus(spark, str(folder), "labels"), "doc_id")
-    good = good.where("quality = 1 AND n_chars BETWEEN 3000 AND 6000 AND NOT text RLIKE '[0-9]'").sort("n_chars").collect()
+    good = good.where("quality = 1 AND n_chars BETWEEN 3000 AND 6000 AND NOT text RLIKE '[0-9]'").sort("n_chars")
     # Sentences in reverse order give texts that the samples lack. The address is made up for the test.
-    fresh = [". ".join(row.text.split(". ")[::-2]) for row in good[::8]]
+    fresh = [". ".join(row.text.split(". ")[::-2]) for row in good.collect()[::8]]
     planted = [
         (5000, fresh[0]),
         (5001, fresh[0].replace(" ", "  ", 1)),

@@ -48,7 +48,8 @@ def test_each_rule_catches_its_fault_and_spares_prose(spark):
 
 def test_the_table_decides_and_bounds_are_inclusive(spark):
     docs = documents(spark, [(1, "a b"), (2, "a b c"), (3, "a b c d")])
-    assert rows_of(apply_quality_rules(docs, [Rule("three", "n_words", None, 3, 3)]).where("kept"), "doc_id") == {(2,): 1}
+    three_words = Rule("three", "n_words", at_least=3, at_most=3)
+    assert rows_of(apply_quality_rules(docs, [three_words]).where("kept"), "doc_id") == {(2,): 1}
     assert apply_quality_rules(docs, []).where("kept").count() == 3
     assert apply_quality_rules(documents(spark, [])).collect() == []
 

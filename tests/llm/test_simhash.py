@@ -37,7 +37,7 @@ def test_the_code_is_perfect():
     assert (nearby_codewords(codewords ^ 0b100_0000_0001_0000_0000_0010)[:, 0] == np.arange(4096)).all()
 
 
-@pytest.mark.parametrize("fingerprint", [0, 2**64 - 1, *np.random.default_rng(0).integers(2**64, size=6, dtype=np.uint64)])
+@pytest.mark.parametrize("fingerprint", [0, 2**64 - 1, *np.random.default_rng(0).integers(2**64, size=6, dtype="u8")])
 def test_every_fingerprint_within_three_bits_shares_a_key(fingerprint):
     errors = [sum(1 << bit for bit in bits) for weight in range(4) for bits in combinations(range(64), weight)]
     keys = fuzzy_keys(pa.array((np.array(errors, np.uint64) ^ np.uint64(fingerprint)).view(np.int64)))
