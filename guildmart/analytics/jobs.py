@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from guildmart.analytics import activity, fulfilment, history, preferences, sales, value
+from guildmart.sources.scratch import frees_scratch
 from guildmart.sources.store import output_store, read_table, read_tables
 from guildmart.tables import CUSTOMER_FEED, FACTS, ORDER_FEED, PRODUCTS, SOURCE_ORDERS
 from guildmart.warehouse.star import read_star
@@ -15,6 +16,7 @@ def customer_top_categories(spark: SparkSession, data: str) -> DataFrame:
     return preferences.top_categories(read_star(spark, data))
 
 
+@frees_scratch
 def customer_top_craftsmen(spark: SparkSession, data: str, places: int = 3) -> DataFrame:
     """Rank each customer's most used craftsmen, with the orders and money that went to each."""
     return preferences.top_craftsmen(read_star(spark, data), places)
@@ -45,6 +47,7 @@ def customer_monthly_flows(spark: SparkSession, data: str) -> DataFrame:
     return activity.monthly_flows(read_table(spark, data, FACTS))
 
 
+@frees_scratch
 def customer_rfm_scores(spark: SparkSession, data: str) -> DataFrame:
     """Score every customer from 1 to 5 on recency, frequency and money, relative to all customers."""
     return value.rfm_scores(value.customer_totals(*read_tables(spark, data, FACTS, PRODUCTS)))
@@ -60,16 +63,19 @@ def platform_income_rollup(spark: SparkSession, data: str) -> DataFrame:
     return sales.income_rollup(read_star(spark, data))
 
 
+@frees_scratch
 def category_top_craftsmen(spark: SparkSession, data: str, places: int = 10) -> DataFrame:
     """Name the best-selling craftsmen of each category in each month, with their share of its turnover."""
     return sales.category_leaders(read_star(spark, data), places)
 
 
+@frees_scratch
 def craftsman_affinity_pairs(spark: SparkSession, data: str, min_shared: int = 3) -> DataFrame:
     """Find pairs of craftsmen who share customers, and how much more than by chance, for cross-promotion."""
     return sales.affinity_pairs(read_table(spark, data, FACTS), min_shared)
 
 
+@frees_scratch
 def craftsman_network_rank(spark: SparkSession, data: str, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """Rank craftsmen by where customers go next after ordering from others, rather than by order counts."""
     return sales.network_rank(read_table(spark, data, FACTS), steps, damping)
@@ -90,11 +96,13 @@ def daily_order_backlog(spark: SparkSession, data: str) -> DataFrame:
     return fulfilment.daily_backlog(*read_tables(spark, data, FACTS, PRODUCTS))
 
 
+@frees_scratch
 def order_status_transitions(spark: SparkSession, data: str) -> DataFrame:
     """Measure how order lines move between statuses and how fast, exposing skipped and backward steps."""
     return fulfilment.status_transitions(read_table(spark, data, ORDER_FEED))
 
 
+@frees_scratch
 def customer_history(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Keep what the overwriting customer merge discards: each version of a customer and when it was valid."""
     versions = history.customer_versions(read_table(spark, data, CUSTOMER_FEED))

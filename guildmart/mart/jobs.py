@@ -18,7 +18,7 @@ from guildmart.mart.load_log import LoadLog, read_mark
 from guildmart.mart.refresh import build_mart, refresh_mart, restore_mart
 from guildmart.mart.repair import repair_mart
 from guildmart.mart.storage import mart_rows, refreshed_customers, stored_report
-from guildmart.sources.scratch import scratch_scope
+from guildmart.sources.scratch import frees_scratch
 from guildmart.sources.store import Snapshot, Store, output_store, read_table, read_tables
 from guildmart.tables import FACTS, LOAD_LOG, PRODUCTS
 from guildmart.warehouse.star import Star, read_star, sold_facts
@@ -47,6 +47,7 @@ def mart_refresh_summary(spark: SparkSession, data: str, output: str | None = No
     return refresh_summary(stored_report(mart), refreshed)
 
 
+@frees_scratch
 def mart_drift_audit(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Compare the mart at ``output``, or else the mart as of the logged mark, with a full rebuild."""
     mart = output_store(spark, output).location
@@ -65,17 +66,17 @@ def mart_order_details(spark: SparkSession, data: str) -> DataFrame:
     return report.order_details(sold_facts(star), star)
 
 
+@frees_scratch
 def craftsman_report_mart(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Build the customer mart's counterpart: sales, completion time and statuses per craftsman and month."""
-    with scratch_scope():
-        return output_store(spark, output).publish("craftsman_report", report.craftsman_report(read_star(spark, data)))
+    return output_store(spark, output).publish("craftsman_report", report.craftsman_report(read_star(spark, data)))
 
 
+@frees_scratch
 def mart_rejects(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Name the customer months that the mart leaves out, and the required columns they lack."""
-    with scratch_scope():
-        findings = report.missing_values(report.customer_report(read_star(spark, data)))
-        return output_store(spark, output).publish("missing_report_values", findings)
+    findings = report.missing_values(report.customer_report(read_star(spark, data)))
+    return output_store(spark, output).publish("missing_report_values", findings)
 
 
 def advance_load_mark(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
@@ -95,6 +96,7 @@ def advance_load_mark(spark: SparkSession, data: str, output: str | None = None)
     )
 
 
+@frees_scratch
 def star_delta(spark: SparkSession, data: str) -> DataFrame:
     """Extract every counted fact that changed since the mark, or whose craftsman, customer or product did."""
     star, mark = _star_and_mark(spark, data)
@@ -106,11 +108,13 @@ def affected_customers(spark: SparkSession, data: str) -> DataFrame:
     return delta.refresh_plan(*_star_and_mark(spark, data))
 
 
+@frees_scratch
 def dimension_change_impact(spark: SparkSession, data: str) -> DataFrame:
     """Show how many facts, customers and report rows each changed dimension row makes a refresh recompute."""
     return delta.change_reach(*_star_and_mark(spark, data))
 
 
+@frees_scratch
 def refresh_change_set(spark: SparkSession, data: str) -> DataFrame:
     """List the report rows that the facts after the mark insert or alter, with old and new values."""
     return report.report_changes(*_star_and_mark(spark, data))

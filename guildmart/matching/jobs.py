@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from guildmart.matching.identity import identity_clusters, match_candidates
 from guildmart.matching.linkage import link_customers
+from guildmart.sources.scratch import frees_scratch
 from guildmart.sources.store import output_store, read_tables
 from guildmart.tables import CUSTOMERS, FACTS, SOURCE_CUSTOMERS
 
@@ -15,11 +16,13 @@ def customer_match_candidates(spark: SparkSession, data: str, max_edits: int = 2
     return match_candidates(*read_tables(spark, data, SOURCE_CUSTOMERS, CUSTOMERS), max_edits)
 
 
+@frees_scratch
 def customer_identity_clusters(spark: SparkSession, data: str) -> DataFrame:
     """Group warehouse customers who are one person by chains of shared emails, or names and birthdays."""
     return identity_clusters(*read_tables(spark, data, CUSTOMERS, FACTS))
 
 
+@frees_scratch
 def learned_customer_linkage(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Learn what agreeing in each field is worth, and name each source customer's likeliest warehouse row.
 

@@ -19,7 +19,7 @@ from guildmart.models.completion import fit_completion_model, predict_completion
 from guildmart.models.recommendations import recommend
 from guildmart.models.repeat_purchase import fit_repeat_model, predict_repeats
 from guildmart.models.segments import segment_centres, with_features, with_segments
-from guildmart.sources.scratch import scratch_scope
+from guildmart.sources.scratch import frees_scratch
 from guildmart.sources.store import Store, output_store, read_table, read_tables
 from guildmart.tables import FACTS, PRODUCTS
 
@@ -32,25 +32,25 @@ def customer_segments(spark: SparkSession, data: str, output: str | None = None,
     return segmented.drop("features")
 
 
+@frees_scratch
 def predict_repeat_purchase(
     spark: SparkSession, data: str, output: str | None = None, cutoff: date = date(2025, 9, 1)
 ) -> DataFrame:
     """Predict which customers order again within three months of the cutoff."""
     facts, products = read_tables(spark, data, FACTS, PRODUCTS)
-    with scratch_scope():
-        model = fit_repeat_model(facts, products, cutoff)
+    model = fit_repeat_model(facts, products, cutoff)
     _publish_model(output_store(spark, output), "repeat_purchase_model", model)
     return predict_repeats(model, facts, products, cutoff)
 
 
+@frees_scratch
 def predict_completion_days(
     spark: SparkSession, data: str, output: str | None = None, cutoff: date = date(2025, 7, 1)
 ) -> DataFrame:
     """Predict the days to completion of each order placed from the cutoff on, from what is known when it is."""
     facts, products = read_tables(spark, data, FACTS, PRODUCTS)
     model = output_store(spark, output).draft()
-    with scratch_scope():
-        fit_completion_model(model, facts, products, cutoff)
+    fit_completion_model(model, facts, products, cutoff)
     model.commit()
     return predict_completion(model, facts.where(F.col("order_created_date") >= cutoff), products)
 
@@ -67,6 +67,7 @@ def predict_product_type(
     return predict_categories(model, products.where(~is_trusted))
 
 
+@frees_scratch
 def recommend_craftsmen(
     spark: SparkSession, data: str, output: str | None = None, cutoff: date = date(2025, 7, 1), places: int = 5
 ) -> DataFrame:

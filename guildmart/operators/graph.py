@@ -60,11 +60,18 @@ def page_rank(edges: DataFrame, nodes: DataFrame, steps: int, damping: float) ->
 
     key = ["node", "is_pool"]
     salts = salts_by_frequency(flows.select(*key))
-    for step in range(1, steps + 1):
+
+    def advanced(scores: DataFrame) -> DataFrame:
         passed = salted_join(flows, scores, key, "inner", salts)
-        scores = passed.groupBy("to_node", "to_pool").agg(F.expr("sum(base + share * score)")).toDF(*key, "score")
-        if step % STEPS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
+        return passed.groupBy("to_node", "to_pool").agg(F.expr("sum(base + share * score)")).toDF(*key, "score")
+
+    with scratch_scope() as scope:
+        for step in range(1, steps + 1):
+            scores = advanced(scores)
+            if step % STEPS_PER_CHECKPOINT == 0:
+                superseded, scores = scope.inputs_of(scores), materialize(scores)
+                scope.free(*superseded)
+        scope.keep(scores)
     return scores.where("NOT is_pool").drop("is_pool").join(nodes, "node")
 
 

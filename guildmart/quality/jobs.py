@@ -12,6 +12,7 @@ from guildmart.operators.joins import lookup
 from guildmart.quality import profile, rules
 from guildmart.quality.profile import CUSTOMER_CHECK, ORDER_CHECK, TableCheck
 from guildmart.session import concurrently
+from guildmart.sources.scratch import frees_scratch
 from guildmart.sources.store import output_store, read_table, read_tables
 from guildmart.tables import CRAFTSMEN, CUSTOMERS, EXTRACT_TIME, PRODUCTS, SOURCE_CUSTOMERS, SOURCE_ORDERS
 from guildmart.warehouse.load import QUARANTINE
@@ -20,6 +21,7 @@ from guildmart.warehouse.staging import read_source, stage_source, unloadable_or
 EXTRACT_DAY = EXTRACT_TIME.date()
 
 
+@frees_scratch
 def source_profile(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Check that each source table holds data, how many rows repeat their key, and how birthdays range.
 
@@ -38,11 +40,13 @@ def source_profile(spark: SparkSession, data: str, output: str | None = None) ->
     return report
 
 
+@frees_scratch
 def duplicate_orders(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """List the source order rows that repeat the key of craftsman, product, order and customer."""
     return _publish_duplicates(spark, data, output, ORDER_CHECK)
 
 
+@frees_scratch
 def duplicate_customers(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """List the source customer rows that repeat the key of id, email, name and birthday."""
     return _publish_duplicates(spark, data, output, CUSTOMER_CHECK)
@@ -71,6 +75,7 @@ def order_consistency_audit(spark: SparkSession, data: str) -> DataFrame:
     return rules.inconsistent_orders(read_table(spark, data, SOURCE_ORDERS))
 
 
+@frees_scratch
 def source_rejects(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Quarantine the source orders that cannot become facts: unknown customer, or a null in a match key."""
     return output_store(spark, output).publish(QUARANTINE, unloadable_orders(stage_source(*read_source(spark, data))))

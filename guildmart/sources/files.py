@@ -65,7 +65,8 @@ class TemporaryFolder(Files):
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, parent)
-        self.path = f"{parent}/scratch-{uuid4().hex}"
+        self.name = f"scratch-{uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
         self.make_folder(self.path)
         self._system.deleteOnExit(self._path(self.path))
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,16 +56,23 @@ class ScratchScope:
         self._outer = outer
         self.folders: dict[DataFrame, TemporaryFolder] = {}
 
-    def keep(self, table: DataFrame) -> DataFrame:
-        """Let a table outlive this block; it then belongs to the enclosing one, if there is any."""
-        folder = self.folders.pop(table)
-        if self._outer:
-            self._outer.folders[table] = folder
-        return table
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Let the tables that ``rows`` reads outlive this block; they then belong to the enclosing one, if any."""
+        for table in self.inputs_of(rows):
+            folder = self.folders.pop(table)
+            if self._outer:
+                self._outer.folders[table] = folder
+        return rows
 
-    def free(self, table: DataFrame) -> None:
-        """Free a table before the block ends."""
-        self.folders.pop(table).remove()
+    def inputs_of(self, rows: DataFrame) -> list[DataFrame]:
+        """Those of this block's tables that ``rows`` reads."""
+        roots = " ".join(_roots(rows)) if self.folders else ""
+        return [table for table, folder in self.folders.items() if folder.name in roots]
+
+    def free(self, *tables: DataFrame) -> None:
+        """Free tables before the block ends."""
+        for table in tables:
+            self.folders.pop(table).remove()
 
 
 @contextmanager
@@ -76,5 +84,25 @@ def scratch_scope() -> Iterator[ScratchScope]:
         yield scope
     finally:
         _SCOPE.reset(token)
-        for table in list(scope.folders):
-            scope.free(table)
+        scope.free(*scope.folders)
+
+
+def frees_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job free, when it returns, all scratch tables but those that its result reads."""
+
+    @wraps(job)
+    def run(*arguments: object, **options: object) -> DataFrame:
+        with scratch_scope() as scope:
+            return scope.keep(job(*arguments, **options))
+
+    return run
+
+
+def _roots(rows: DataFrame) -> Iterator[str]:
+    """The paths of every file scan. ``inputFiles`` would list all files, and miss those of subqueries."""
+    as_list = rows.sparkSession._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    query = rows._jdf.queryExecution().analyzed()
+    leaves = (leaf for plan in (query, *as_list(query.subqueriesAll())) for leaf in as_list(plan.collectLeaves()))
+    for source in (leaf.relation() for leaf in leaves if leaf.nodeName() == "LogicalRelation"):
+        if source.getClass().getSimpleName() == "HadoopFsRelation":
+            yield source.location().rootPaths().mkString(" ")

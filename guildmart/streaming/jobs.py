@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from guildmart.sources.scratch import frees_scratch
 from guildmart.sources.store import Store, output_store, read_table
 from guildmart.streaming.counters import CustomerMonths, DailyStatusCounts, FeedChecks, PopularCraftsmen
 from guildmart.streaming.integration import FeedsToMart
@@ -40,6 +41,7 @@ def stream_overdue_orders(
     return OverdueOrders(output_store(spark, output), days).run(data, landing)
 
 
+@frees_scratch
 def stream_orders_with_customer(
     spark: SparkSession, data: str, output: str | None = None, landing: str | None = None
 ) -> DataFrame:
@@ -48,6 +50,7 @@ def stream_orders_with_customer(
     return OrdersWithCustomer(output_store(spark, output), extract).run(data, landing)
 
 
+@frees_scratch
 def stream_source_checks(
     spark: SparkSession, data: str, output: str | None = None, landing: str | None = None
 ) -> DataFrame:
@@ -110,6 +113,7 @@ def stream_mart_refresh(
     return MartFromFacts(output_store(spark, output), read_star(spark, data)).run(data, landing)
 
 
+@frees_scratch
 def stream_source_to_mart(
     spark: SparkSession, data: str, output: str | None = None, landing: str | None = None, deliveries: int = 3
 ) -> DataFrame:

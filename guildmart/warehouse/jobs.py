@@ -19,7 +19,7 @@ from guildmart.operators.joins import lookup
 from guildmart.operators.merge import merge_outcome
 from guildmart.operators.numbering import with_consecutive_ids
 from guildmart.session import concurrently
-from guildmart.sources.scratch import materialize, scratch_scope
+from guildmart.sources.scratch import frees_scratch, materialize
 from guildmart.sources.store import Store, output_store, read_table, read_tables
 from guildmart.tables import (
     CRAFTSMEN,
@@ -69,6 +69,7 @@ def resolve_fact_keys(spark: SparkSession, data: str) -> DataFrame:
     return resolved.select("order_id", "order_created_date", *FACTS.overwritten, *ids, *named(resolved=all_set(ids)))
 
 
+@frees_scratch
 def assign_dimension_ids(spark: SparkSession, data: str) -> DataFrame:
     """The natural keys that a load would bring for the first time, and the ids it would give them."""
     snapshot = Store(spark, data).snapshot()
@@ -91,6 +92,7 @@ def assign_dimension_ids(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
+@frees_scratch
 def upsert_craftsmen(
     spark: SparkSession, data: str, output: str | None = None, stamp: datetime = EXTRACT_TIME
 ) -> DataFrame:
@@ -98,6 +100,7 @@ def upsert_craftsmen(
     return _upsert_dimension(branch_warehouse(spark, data, output), CRAFTSMEN, data, stamp)
 
 
+@frees_scratch
 def upsert_products(
     spark: SparkSession, data: str, output: str | None = None, stamp: datetime = EXTRACT_TIME
 ) -> DataFrame:
@@ -105,6 +108,7 @@ def upsert_products(
     return _upsert_dimension(branch_warehouse(spark, data, output), PRODUCTS, data, stamp)
 
 
+@frees_scratch
 def upsert_customers(
     spark: SparkSession, data: str, output: str | None = None, stamp: datetime = EXTRACT_TIME
 ) -> DataFrame:
@@ -112,14 +116,16 @@ def upsert_customers(
     return _upsert_dimension(branch_warehouse(spark, data, output), CUSTOMERS, data, stamp)
 
 
+@frees_scratch
 def upsert_order_facts(
     spark: SparkSession, data: str, output: str | None = None, stamp: datetime = EXTRACT_TIME
 ) -> DataFrame:
     """Merge source orders into the facts, holding back those whose dimension rows have not arrived."""
     store = branch_warehouse(spark, data, output)
-    return _upsert(store, FACTS, lambda: fact_offers(_resolved_source(spark, data, Star.of(store.snapshot()))), stamp)
+    return _upsert(store, FACTS, fact_offers(_resolved_source(spark, data, Star.of(store.snapshot()))), stamp)
 
 
+@frees_scratch
 def merge_conflict_losers(spark: SparkSession, data: str) -> DataFrame:
     """Preview the addresses, birthdays and categories that a load would discard, each beside the kept one."""
     source = stage_source(*read_source(spark, data))
@@ -161,13 +167,13 @@ def repair_duplicate_dimensions(
     return repair_warehouse(spark, branch_warehouse(spark, data, output).location, stamp)
 
 
+@frees_scratch
 def warehouse_integrity_audit(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Find rows that the mart would lose or a merge would hit twice: dangling, null and repeated keys."""
-    with scratch_scope():
-        findings = audit.integrity_findings(read_star(spark, data))
-        return output_store(spark, output).publish("integrity_findings", findings)
+    return output_store(spark, output).publish("integrity_findings", audit.integrity_findings(read_star(spark, data)))
 
 
+@frees_scratch
 def source_id_crosswalk(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Map each source id to the warehouse ids with its natural key, exposing unknown, split and shared ids."""
     orders, customers, *dimensions = read_tables(spark, data, SOURCE_ORDERS, SOURCE_CUSTOMERS, *DIMENSIONS)
@@ -175,16 +181,14 @@ def source_id_crosswalk(spark: SparkSession, data: str, output: str | None = Non
         comparison.id_links(customers if table is CUSTOMERS else orders, dimension, table)
         for table, dimension in zip(DIMENSIONS, dimensions, strict=True)
     )
-    with scratch_scope():
-        return output_store(spark, output).publish("id_crosswalk", comparison.with_link_counts(materialize(links)))
+    return output_store(spark, output).publish("id_crosswalk", comparison.with_link_counts(materialize(links)))
 
 
+@frees_scratch
 def source_order_lineage(spark: SparkSession, data: str) -> DataFrame:
     """Trace each source order to its fact, which keeps no source id, and say whether the two agree."""
     star = read_star(spark, data)
-    with scratch_scope() as scope:
-        offers = scope.keep(materialize(fact_offers(_resolved_source(spark, data, star))))
-    return comparison.order_lineage(offers, star.facts)
+    return comparison.order_lineage(materialize(fact_offers(_resolved_source(spark, data, star))), star.facts)
 
 
 def source_warehouse_reconciliation(spark: SparkSession, data: str) -> DataFrame:
@@ -197,17 +201,13 @@ def _resolved_source(spark: SparkSession, source: str, star: Star) -> DataFrame:
 
 
 def _upsert_dimension(store: Store, table: WarehouseTable, source: str, stamp: datetime) -> DataFrame:
-    def offers() -> DataFrame:
-        return dimension_offers(stage_source(*read_source(store.spark, source)), table)
+    return _upsert(store, table, dimension_offers(stage_source(*read_source(store.spark, source)), table), stamp)
 
-    return _upsert(store, table, offers, stamp)
 
-
-def _upsert(store: Store, table: WarehouseTable, stage: Callable[[], DataFrame], stamp: datetime) -> DataFrame:
+def _upsert(store: Store, table: WarehouseTable, offers: DataFrame, stamp: datetime) -> DataFrame:
     draft = store.draft()
-    with scratch_scope() as scope:
-        writer, offers = concurrently(store.spark, partial(WarehouseWriter, draft, stamp), lambda: materialize(stage()))
-        last_prior_id = high_water(draft)[table.id_column]
-        merge_offers(writer, table, scope.keep(offers))
+    writer, offers = concurrently(store.spark, partial(WarehouseWriter, draft, stamp), partial(materialize, offers))
+    last_prior_id = high_water(draft)[table.id_column]
+    merge_offers(writer, table, offers)
     draft.commit()
     return merge_outcome(table, draft.read(table.name), offers, writer.written[table], last_prior_id)

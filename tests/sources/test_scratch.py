@@ -4,7 +4,7 @@ import pytest
 
 from guildmart.session import concurrently
 from guildmart.sources.files import Files
-from guildmart.sources.scratch import materialize, scratch_scope, shared_folder
+from guildmart.sources.scratch import frees_scratch, materialize, scratch_scope, shared_folder
 
 
 def cluster_session(checkpoint_folder):
@@ -31,3 +31,14 @@ def test_a_scope_frees_its_own_tables_only(spark):
         assert Files(spark, inside).exists(inside)
     assert not Files(spark, inside).exists(inside)
     assert outside.count() == 3
+
+
+def test_a_job_keeps_just_the_tables_that_its_result_or_a_subquery_of_it_reads(spark):
+    @frees_scratch
+    def job():
+        numbers, total = materialize(materialize(spark.range(2))), materialize(spark.range(7, 8))
+        return numbers.withColumn("total", total.scalar())
+
+    with scratch_scope() as scope:
+        assert sorted(job().collect()) == [(0, 7), (1, 7)]
+        assert len(scope.folders) == 2
