@@ -8,6 +8,8 @@ table gives an empty one. Repeated rows are judged alike, until deduplication le
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from guildmart.llm.personal_data import fit_tagger, redact_personal_data
 from guildmart.llm.quality_classifier import drop_low_quality
 from guildmart.llm.simhash import drop_near_duplicates
 from guildmart.llm.tokenizer import encode_texts, load_piece_model
+from guildmart.session import build_session
 from guildmart.sources.scratch import scratch_scope
 
 
@@ -69,3 +72,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             scope.free(previous)
         scope.keep(docs)
     return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="location of the documents, labels and benchmark")
+    parser.add_argument("--save", required=True, help="new Parquet folder for the token ids")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.save)
+
+
+if __name__ == "__main__":
+    main()
