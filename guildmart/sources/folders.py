@@ -101,7 +101,7 @@ class TableFolders(NamedTuple):
             if self.key:
                 parts = [older.join(folder.hint("shuffle_hash"), key, "anti") for older in parts]
             parts.append(of_rows(_added(folder)))
-        return stacked(parts)
+        return stacked(parts).select(*_added(folders[0]).columns)
 
     def base_rows(self, spark: SparkSession, *further: str) -> DataFrame:
         """The rows before any later folder, and those of some ``further`` folders."""
