@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guildmart.llm.batches import changes, regrouped
@@ -18,15 +17,15 @@ from guildmart.operators.graph import connected_components
 from guildmart.operators.joins import lookup
 from guildmart.sources.scratch import scratch_scope
 
-# The weight of the members that are compared together; a member of ordinary size weighs 1.
-GROUP_WEIGHT = 1024
+# The weight of a group of members; two groups are compared at a time. A member of ordinary size weighs 1.
+GROUP_WEIGHT = 256
+# Where every group must meet every other, groups are up to this much larger, so that fewer rows are copied.
+_WIDENING = 4
 
+# For an array of values, the matrix of which two are close.
+Closeness = Callable[[pa.Array], np.ndarray]
 
-class Closeness(NamedTuple):
-    """One test of values in two forms: for a pair of columns, and as a matrix for an array against itself."""
-
-    of_pair: Callable[[Column, Column], Column]
-    of_all: Callable[[pa.Array], np.ndarray]
+_MEMBER = ["bucket", "node", "value", "weight"]
 
 
 def colliding(keys: DataFrame) -> DataFrame:
@@ -41,69 +40,89 @@ def colliding(keys: DataFrame) -> DataFrame:
         return scope.keep(stored(lookup(keys, shared, "key", "inner").select("bucket", "node").distinct()))
 
 
-def cluster(members: DataFrame, closeness: Closeness, group_weight: int = GROUP_WEIGHT) -> DataFrame:
+def cluster(members: DataFrame, are_close: Closeness, group_weight: int = GROUP_WEIGHT) -> DataFrame:
     """The ``component`` of each ``node`` that close pairs within buckets connect to a smaller node.
 
     ``members`` has the ``bucket``, ``node``, ``value``, the value's ``weight`` and the node's ``copies``.
-    No pair is missed, but none is listed either: a bucket of n members yields fewer than n links.
+    No pair is missed, but none is listed either: m members that are compared yield fewer than m links.
 
-    A bucket above ``group_weight`` is first joined to its most copied member, which settles a crowd of
-    near copies in linear time. The rest meet each other and the settled ones in tiles of two groups.
+    A bucket of more than two groups is a crowd. Its core, the members that a few landmarks show to be
+    connected, is found in linear time and need not be compared again; among near copies that is nearly
+    everyone. Only the rest meet each other and the core, in tiles of two groups.
     """
     with scratch_scope() as scope:
-        sizes = members.groupBy("bucket").agg(F.sum("weight").alias("weight"))
-        large = stored(sizes.where(F.col("weight") > group_weight).select("bucket"))
-        tiles = lookup(members, large, "bucket", "anti").selectExpr("bucket AS tile", "node", "value", "weight")
-        if large.isEmpty():
-            links = _spanning_links(tiles, closeness)
+        sizes = members.groupBy("bucket").agg(
+            F.ceil(F.sum("weight") / group_weight).alias("groups"),
+            F.max_by("node", F.struct("copies", "node")).alias("most_copied"),
+        )
+        crowded = stored(sizes.where("groups > 2"))
+        tiles = lookup(members, crowded, "bucket", "anti").selectExpr("bucket AS tile", "node", "value", "weight")
+        if crowded.isEmpty():
+            links = _spanning_links(tiles, are_close)
         else:
-            crowds = _against_pivots(lookup(members, large, "bucket", "semi"), closeness)
-            to_pivots = crowds.where("is_settled AND node != pivot").select("node", "pivot")
-            links = _spanning_links(tiles.union(_tiled(crowds, group_weight)), closeness).union(to_pivots)
+            crowds = stored(_with_cores(lookup(members, crowded, "bucket", "inner"), are_close))
+            to_cores = crowds.where("node != core").select("node", "core")
+            links = _spanning_links(tiles.union(_tiled(crowds, group_weight)), are_close).union(to_cores)
         edges = links.selectExpr("greatest(node, other) AS high", "least(node, other) AS low").distinct()
-        return scope.keep(stored(connected_components(edges)))
+        return scope.keep(connected_components(stored(edges)))
+
+
+def _with_cores(crowds: DataFrame, are_close: Closeness) -> DataFrame:
+    """Give each member of a crowd's core that ``core``'s node. Group 0, the landmarks, meets every other group."""
+    dealt = crowds.withColumn("own", F.expr("if(node = most_copied, 0, pmod(xxhash64(node), groups))"))
+    tiles = dealt.selectExpr(*_MEMBER, "own", "explode(if(own = 0, sequence(1, groups - 1), array(own))) AS tile")
+    in_order = tiles.repartition("bucket", "tile").sortWithinPartitions("bucket", "tile", "own", "node")
+    schema = crowds.selectExpr(*_MEMBER, "bigint(NULL) AS core").schema
+    return in_order.mapInArrow(partial(_find_cores, are_close=are_close), schema)
 
 
-def _against_pivots(members: DataFrame, closeness: Closeness) -> DataFrame:
-    best = F.max_by(F.struct("node", "value"), F.struct("copies", "node")).alias("best")
-    paired = lookup(members, stored(members.groupBy("bucket").agg(best)), "bucket", "inner")
-    is_settled = closeness.of_pair(F.col("value"), F.col("best.value"))
-    return stored(paired.withColumns({"pivot": F.col("best.node"), "is_settled": is_settled}).drop("best"))
+def _find_cores(batches: Iterator[pa.RecordBatch], are_close: Closeness) -> Iterator[pa.RecordBatch]:
+    """The core grows from the largest component of the landmarks alone, which is the same in every tile."""
+    for tile in (rows[part] for rows, parts in _whole_tiles(batches, "bucket", "tile") for part in parts):
+        close, landmarks = are_close(tile["value"]), np.count_nonzero(tile["own"].to_numpy() == 0)
+        seed, firsts = np.bincount(_first_reachable(close[:landmarks, :landmarks])).argmax(), _first_reachable(close)
+        core = pa.array(np.full(len(tile), tile["node"][seed].as_py()), mask=firsts != firsts[seed])
+        yield tile.select(_MEMBER).append_column("core", core)[0 if tile["tile"][0].as_py() == 1 else landmarks :]
 
 
 def _tiled(crowds: DataFrame, group_weight: int) -> DataFrame:
-    """Deal members into groups, the unsettled ones first, and pair each unsettled group with every group."""
-    groups = crowds.groupBy("bucket").agg(
-        F.expr(f"ceil(sum(if(is_settled, 0, weight)) / {group_weight}) AS open"),
-        F.expr(f"ceil(sum(if(is_settled, weight, 0)) / {group_weight}) AS settled"),
+    """Deal members into groups, those outside the core first, and pair each of these groups with every group."""
+    weights = crowds.groupBy("bucket").agg(
+        F.expr("sum(nvl2(core, 0, weight)) AS outside"), F.expr("sum(nvl2(core, weight, 0)) AS inside")
     )
+    size = f"least(greatest(outside, {group_weight}), {_WIDENING * group_weight})"
+    groups = weights.selectExpr("bucket", f"ceil(outside / {size}) AS open", f"ceil(inside / {size}) AS settled")
     dealt = lookup(crowds, stored(groups.where("open > 0")), "bucket", "inner").selectExpr(
         "*",
-        "if(is_settled, open + pmod(xxhash64(node), settled), pmod(xxhash64(node), open)) AS own",
-        "explode(sequence(0, if(is_settled, open, open + settled) - 1)) AS other",
+        "nvl2(core, open + pmod(xxhash64(node), settled), pmod(xxhash64(node), open)) AS own",
+        "explode(sequence(0, nvl2(core, open, open + settled) - 1)) AS other",
     )
     tile = "xxhash64(bucket, least(own, other), greatest(own, other)) AS tile"
     return dealt.selectExpr(tile, "node", "value", "weight")
 
 
-def _spanning_links(tiles: DataFrame, closeness: Closeness) -> DataFrame:
+def _spanning_links(tiles: DataFrame, are_close: Closeness) -> DataFrame:
     in_order = tiles.repartition("tile").sortWithinPartitions("tile", "node")
-    return in_order.mapInArrow(partial(_link_tiles, are_close=closeness.of_all), "node bigint, other bigint")
+    return in_order.mapInArrow(partial(_link_tiles, are_close=are_close), "node bigint, other bigint")
 
 
-def _link_tiles(
-    batches: Iterator[pa.RecordBatch], are_close: Callable[[pa.Array], np.ndarray]
-) -> Iterator[pa.RecordBatch]:
-    def starts_tile(rows: pa.RecordBatch) -> np.ndarray:
-        return changes(rows["tile"].to_numpy())
-
-    for rows in regrouped(batches, starts_tile, "weight", 8 * GROUP_WEIGHT):
+def _link_tiles(batches: Iterator[pa.RecordBatch], are_close: Closeness) -> Iterator[pa.RecordBatch]:
+    for rows, tiles in _whole_tiles(batches, "tile"):
         nodes, values = rows["node"].to_numpy(), rows["value"]
-        tiles = pairwise([*np.flatnonzero(starts_tile(rows)).tolist(), len(rows)])
-        others = nodes[np.concatenate([first + _first_reachable(are_close(values[first:end])) for first, end in tiles])]
+        others = nodes[np.concatenate([tile.start + _first_reachable(are_close(values[tile])) for tile in tiles])]
         yield pa.record_batch({"node": nodes[nodes != others], "other": others[nodes != others]})
 
 
+def _whole_tiles(batches: Iterator[pa.RecordBatch], *key: str) -> Iterator[tuple[pa.RecordBatch, list[slice]]]:
+    """Rows sorted by the ``key`` of their tile, in batches that split no tile, with the place of each tile."""
+
+    def starts_tile(rows: pa.RecordBatch) -> np.ndarray:
+        return np.logical_or.reduce([changes(rows[column].to_numpy()) for column in key])
+
+    for rows in regrouped(batches, starts_tile, "weight", 32 * GROUP_WEIGHT):
+        yield rows, [slice(*ends) for ends in pairwise([*np.flatnonzero(starts_tile(rows)).tolist(), len(rows)])]
+
+
 def _first_reachable(adjacent: np.ndarray) -> np.ndarray:
     """For each row of a symmetric matrix, the first row of its connected component."""
     firsts = np.full(len(adjacent), -1)

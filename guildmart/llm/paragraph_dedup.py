@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from guildmart.llm.batches import (
@@ -29,7 +29,7 @@ from guildmart.llm.batches import (
     true_runs,
 )
 from guildmart.llm.corpus import row_key, stored, whole_text
-from guildmart.llm.linking import GROUP_WEIGHT, Closeness, cluster, colliding
+from guildmart.llm.linking import GROUP_WEIGHT, cluster, colliding
 from guildmart.llm.shingles import SHINGLE_WORDS, Banding, Shingles, jaccard_matrix
 from guildmart.operators.joins import lookup
 from guildmart.sources.scratch import scratch_scope
@@ -72,16 +72,12 @@ def remove_repeated_passages(
 
 
 def _paragraph_cuts(texts: DataFrame, paragraphs: DataFrame, threshold: float, group_weight: int) -> DataFrame:
-    def is_close(one: Column, other: Column) -> Column:
-        return F.size(F.array_intersect(one, other)) / F.size(F.array_union(one, other)) >= threshold
-
     buckets = colliding(paragraphs.select("node", F.explode("bands").alias("key")))
     wanted = _first_occurrences(paragraphs).join(buckets.select("node").distinct(), "node", "semi")
     sets = _with_shingles(texts, wanted.select("node", "copies", "origin.*")).selectExpr(
         "node", "copies", "array_distinct(shingles) AS value", f"1 + size(shingles) div {_SHINGLES_PER_WEIGHT} AS weight"
     )
-    closeness = Closeness(is_close, lambda sets: jaccard_matrix(sets) >= threshold)
-    components = cluster(stored(buckets.join(sets, "node")), closeness, group_weight)
+    components = cluster(stored(buckets.join(sets, "node")), lambda tile: jaccard_matrix(tile) >= threshold, group_weight)
     clustered = lookup(paragraphs.drop("bands"), components, "node")
     later = _later_occurrences(stored(clustered.withColumn("node", F.coalesce("component", "node"))))
     return later.selectExpr("row_key", "first", "end", "array() AS before", "array() AS after")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from guildmart.llm.batches import text_function
 from guildmart.llm.corpus import row_key, stored, whole_text
 from guildmart.llm.golay import MAX_DISTANCE, fuzzy_keys
-from guildmart.llm.linking import GROUP_WEIGHT, Closeness, cluster, colliding
+from guildmart.llm.linking import GROUP_WEIGHT, cluster, colliding
 from guildmart.operators.joins import lookup
 from guildmart.sources.scratch import scratch_scope
 
@@ -34,10 +34,11 @@ def near_duplicate_groups(
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"Golay keys find distances from 0 to {MAX_DISTANCE}")
     fingerprint = text_function(partial(_fingerprints, shingle_words=shingle_words), "bigint")
-    closeness = Closeness(
-        lambda one, other: F.bit_count(one.bitwiseXOR(other)) <= max_distance,
-        lambda values: np.bitwise_count(np.bitwise_xor.outer(*[values.to_numpy().view(np.uint64)] * 2)) <= max_distance,
-    )
+
+    def are_close(fingerprints: pa.Array) -> np.ndarray:
+        bits = fingerprints.to_numpy().view(np.uint64)
+        return np.bitwise_count(bits[:, None] ^ bits) <= max_distance
+
     with scratch_scope() as scope:
         rows = stored(docs.select(row_key(), fingerprint(whole_text().cast("binary")).alias("node")))
         rank = F.struct(F.isnull("row_key.doc_id").alias("lacks_id"), "row_key")
@@ -46,7 +47,7 @@ def near_duplicate_groups(
         keys_of = F.arrow_udf(fuzzy_keys, "array<bigint>")
         buckets = colliding(nodes.select("node", F.explode(keys_of("node")).alias("key")))
         members = buckets.join(nodes, "node").selectExpr("bucket", "node", "node AS value", "1L AS weight", "copies")
-        nodes = nodes.join(cluster(stored(members), closeness, group_weight), "node", "left")
+        nodes = nodes.join(cluster(stored(members), are_close, group_weight), "node", "left")
         nodes = stored(nodes.select("node", "rank", F.coalesce("component", "node").alias("component")))
 
         firsts = nodes.groupBy("component").agg(F.min("rank")["row_key"].alias("first"))
