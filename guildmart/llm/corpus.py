@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from guildmart.operators.ranking import top_per_group
 from guildmart.sources.scratch import materialize
 
 ROW_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
@@ -59,10 +60,11 @@ def labels_by_document(labels: DataFrame) -> DataFrame:
 def training_sample(docs: DataFrame, ids: DataFrame, max_rows: int, max_text_bytes: int) -> DataFrame:
     """A repeatable random sample of the rows of ``ids`` (one per ``doc_id``), each with its whole ``text``.
 
-    It has at most ``max_rows`` rows and leaves out texts of more than ``max_text_bytes``.
+    It has at most ``max_rows`` rows and leaves out texts of more than ``max_text_bytes``. Of several texts
+    under one id the least is taken. Sorting by ``lot`` gives a repeatable random order.
     """
     present = ids.join(docs.select("doc_id").distinct(), "doc_id", "semi")
-    drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    drawn = present.withColumn("lot", F.xxhash64("doc_id")).orderBy("lot", "doc_id").limit(max_rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     texts = texts.where(F.coalesce(F.octet_length("text"), F.lit(0)) <= max_text_bytes)
-    return texts.withColumn("text", whole_text()).orderBy(F.xxhash64("doc_id"), "text").limit(max_rows)
+    return top_per_group(texts.withColumn("text", whole_text()), ["doc_id"], ["text"], 1).drop("position")

@@ -58,7 +58,8 @@ def fit_tagger(
     texts at hand, use :meth:`SkipChainTagger.fit` instead.
     """
     sample = training_sample(docs, docs.select("doc_id").distinct(), max_rows, max_text_bytes)
-    return SkipChainTagger.fit(planted_examples([row.text for row in sample.collect()], examples))
+    backgrounds = [text for _, text in sorted(sample.select("lot", "text").collect())]
+    return SkipChainTagger.fit(planted_examples(backgrounds, examples))
 
 
 def find_personal_data(docs: DataFrame, tagger: SkipChainTagger, confidence: float = CONFIDENCE) -> DataFrame:

@@ -20,7 +20,7 @@ def fit_quality_model(
     Null ids and labels are ignored, and of conflicting labels the majority counts, a tie as good. With no
     example of one class every text gets the same score, which is 0.5 for an empty table.
     """
-    sample = training_sample(docs, labels_by_document(labels), max_rows, max_text_bytes).toArrow()
+    sample = training_sample(docs, labels_by_document(labels), max_rows, max_text_bytes).toArrow().sort_by("lot")
     return ByteNetwork.fit(sample["text"].combine_chunks(), sample["label"].to_numpy() >= 0.5, steps)
 
 

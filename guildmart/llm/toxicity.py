@@ -23,7 +23,6 @@ from guildmart.llm.label_model import LabelModel
 from guildmart.llm.learning import Adam, sigmoid
 from guildmart.llm.voters import LEXICONS, PATTERNS, Voters, find_cues, terms_of
 from guildmart.operators.joins import lookup
-from guildmart.session import shuffle_partitions
 from guildmart.sources.scratch import scratch_scope
 
 THRESHOLD = 0.3
@@ -96,8 +95,7 @@ def fit_toxicity_model(
         raise ValueError(f"at most {MAX_VOTERS - _MINED_LEXICONS} lexicons and patterns can be given")
 
     def sample_of(ids: DataFrame) -> DataFrame:
-        sample = training_sample(docs, ids, max_rows, max_text_bytes)
-        return sample.repartition(min(shuffle_partitions(docs.sparkSession), 1 + max_rows // 1000))
+        return training_sample(docs, ids, max_rows, max_text_bytes)
 
     with scratch_scope():
         known = stored(labels_by_document(labels).withColumn("label", F.round("label")))
