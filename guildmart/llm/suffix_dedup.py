@@ -56,16 +56,15 @@ def remove_repeats(docs: DataFrame, length: int = 200, bucket_suffixes: int = BU
 
     One row per input row: ``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes, which may
     end inside a character. All occurrences go, the first too, so repeated rows erase each other. Null texts
-    are empty, texts shorter than ``length`` stay whole, and long ones are spread over many buckets. Ids may be
+    are empty, texts shorter than ``length`` stay whole, and long ones are spread over many tasks. Ids may be
     null or repeat, and an empty table gives no rows. ``bucket_suffixes`` bounds memory, never the result.
     """
     if length < 2 or bucket_suffixes < 4:
         raise ValueError("length must be at least 2 and bucket_suffixes at least 4")
     data = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     texts = docs.select("doc_id", row_key(), data.alias("data"))
-    segments = texts.selectExpr("row_key", "0L AS start", "data").where(F.length("data") >= length)
     with scratch_scope() as scope:
-        found = _repeated_ranges(segments, length, bucket_suffixes).groupBy("row_key")
+        found = _repeated_ranges(_segments(texts, length, bucket_suffixes), length, bucket_suffixes).groupBy("row_key")
         edges = found.agg(*(F.sort_array(F.collect_list(edge)).alias(f"{edge}s") for edge in ("start", "end")))
         spans = scope.keep(stored(edges.select("row_key", _merged(F.col("starts"), F.col("ends")).alias("spans"))))
     cut = texts.join(spans, "row_key", "left").withColumn("spans", F.coalesce("spans", F.array()))
@@ -73,6 +72,13 @@ def remove_repeats(docs: DataFrame, length: int = 200, bucket_suffixes: int = BU
     return cut.select("doc_id", F.length("data").cast("bigint").alias("n_bytes"), "spans", kept.alias("kept"))
 
 
+def _segments(texts: DataFrame, length: int, suffixes: int) -> DataFrame:
+    """Overlapping parts of the texts, each with up to this many ``suffixes`` of at least ``length`` bytes."""
+    starts = f"explode(sequence(0L, length(data) - {length}, {suffixes})) AS start"
+    started = texts.where(F.length("data") >= length).selectExpr("row_key", "data", starts)
+    return started.selectExpr("row_key", "start", f"substr(data, start + 1, {suffixes + length - 1}) AS data")
+
+
 def _repeated_ranges(segments: DataFrame, length: int, bucket_suffixes: int) -> DataFrame:
     """Distinct, possibly overlapping ranges (``row_key``, ``start``, ``end``) that cover exactly the repeats."""
     passes, seed = [], max(length // 4, 1)
