@@ -55,8 +55,8 @@ def jobs_in(*modules: ModuleType) -> dict[str, Callable]:
 
 def reference_sql(job: Callable) -> str | None:
     """DuckDB SQL that states a job's result, from ``sql/<job>.sql`` beside it; None if there is none."""
-    path = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
-    if not path.is_file():
+    package = job.__module__.rpartition(".")[0]
+    if not package or not (path := resources.files(package) / "sql" / f"{job.__name__}.sql").is_file():
         return None
     shared = resources.files("guildmart.warehouse") / "sql" / "shared_definitions.sql"
     return f"{shared.read_text('utf-8')}SELECT * FROM (\n{path.read_text('utf-8')})"
