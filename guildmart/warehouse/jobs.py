@@ -6,7 +6,6 @@ Jobs that merge or repair leave ``data`` as it is: they work on a branch of the
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
