@@ -26,9 +26,11 @@ def whole_text(column: str = "text") -> Column:
 
 
 def row_key() -> Column:
-    """What results are joined back on. It is never null, and tells apart different texts under one id."""
-    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64(F.col("text").cast("string")).alias("text_hash")).alias("row_key")
+    """What results are joined back on. It is never null, and tells apart different texts under one id.
+
+    It has the type of a stored key, nullable fields included, or a join would cast it and lose its partitioning.
+    """
+    return F.struct("doc_id", F.xxhash64(F.col("text").cast("string"))).cast(ROW_KEY_TYPE).alias("row_key")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

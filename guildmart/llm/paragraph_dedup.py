@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from guildmart.functions.columns import stacked
 from guildmart.llm.batches import (
     changes,
     list_array,
@@ -63,52 +64,72 @@ def remove_repeated_passages(
     with scratch_scope() as scope:
         units_of = text_function(partial(_units, min_words=min_words, banding=banding), _UNITS)
         units = stored(texts.select("row_key", F.inline(units_of("text"))))
-        paragraphs = _paragraph_cuts(texts, units.where("size(bands) > 0"), threshold, group_weight)
-        excerpts = _excerpt_cuts(texts, units.where("size(bands) = 0"), min_words)
-        cuts = paragraphs.union(excerpts).groupBy("row_key")
+        paragraphs = units.where("size(bands) > 0")
+        buckets = colliding(paragraphs.select("node", F.explode("bands").alias("key")))
+        excerpts = _outermost_repeats(units.where("size(bands) = 0"))
+
+        # Both kinds of repeat are verified against the words themselves, which one pass over the texts fetches.
+        wanted = stacked([_candidate_places(paragraphs, buckets), _origin_places(excerpts, min_words)])
+        places = stored(_with_shingles(texts, wanted))
+        whole = _paragraph_cuts(paragraphs, buckets, places.where("is_paragraph"), threshold, group_weight)
+        cuts = whole.union(_excerpt_cuts(excerpts, places.where("NOT is_paragraph"), min_words)).groupBy("row_key")
         cuts = scope.keep(stored(cuts.agg(F.collect_set(F.struct("first", "end", "before", "after")).alias("cuts"))))
     result = text_function(_apply_cuts, _RESULT)("text", "cuts").alias("result")
     return texts.join(cuts, "row_key", "left").select("doc_id", result).select("doc_id", "result.*")
 
 
-def _paragraph_cuts(texts: DataFrame, paragraphs: DataFrame, threshold: float, group_weight: int) -> DataFrame:
-    buckets = colliding(paragraphs.select("node", F.explode("bands").alias("key")))
-    wanted = _first_occurrences(paragraphs).join(buckets.select("node").distinct(), "node", "semi")
-    sets = _with_shingles(texts, wanted.select("node", "copies", "origin.*")).selectExpr(
-        "node", "copies", "array_distinct(shingles) AS value", f"1 + size(shingles) div {_SHINGLES_PER_WEIGHT} AS weight"
-    )
-    components = cluster(stored(buckets.join(sets, "node")), lambda tile: jaccard_matrix(tile) >= threshold, group_weight)
+def _candidate_places(paragraphs: DataFrame, buckets: DataFrame) -> DataFrame:
+    """One place for each distinct paragraph that collides with another."""
+    candidates = _first_occurrences(paragraphs).join(buckets.select("node").distinct(), "node", "semi")
+    return candidates.selectExpr("node", "true AS is_paragraph", "origin.*", "copies")
+
+
+def _paragraph_cuts(
+    paragraphs: DataFrame, buckets: DataFrame, candidates: DataFrame, threshold: float, group_weight: int
+) -> DataFrame:
+    """All paragraphs but the first of each component."""
+    weight = f"1 + size(shingles) div {_SHINGLES_PER_WEIGHT} AS weight"
+    members = buckets.join(candidates.selectExpr("node", "copies", "array_distinct(shingles) AS value", weight), "node")
+    components = cluster(stored(members), lambda sets: jaccard_matrix(sets) >= threshold, group_weight)
     clustered = lookup(paragraphs.drop("bands"), components, "node")
     later = _later_occurrences(stored(clustered.withColumn("node", F.coalesce("component", "node"))))
     return later.selectExpr("row_key", "first", "end", "array() AS before", "array() AS after")
 
 
-def _excerpt_cuts(texts: DataFrame, excerpts: DataFrame, min_words: int) -> DataFrame:
-    """Each chain of overlapping later excerpts, and its outermost excerpts with the surroundings of their origin."""
+def _outermost_repeats(excerpts: DataFrame) -> DataFrame:
+    """Of each chain of overlapping later excerpts, the one that ``opens`` it and the one that ``closes`` it."""
     in_text = Window.partitionBy("row_key").orderBy("first")
-    outermost = _later_occurrences(excerpts).withColumns(
+    later = _later_occurrences(excerpts).withColumns(
         {
             "opens": F.coalesce(F.lag("end").over(in_text) < F.col("first"), F.lit(True)),
             "closes": F.coalesce(F.lead("first").over(in_text) > F.col("end"), F.lit(True)),
         }
     )
     chain_end = F.when(~F.col("closes"), F.lead("end").over(in_text))
-    outermost = stored(outermost.where("opens OR closes").withColumn("chain_end", chain_end))
-    chains = outermost.where("NOT closes").selectExpr("row_key", "first", "chain_end", "array()", "array()")
+    return stored(later.where("opens OR closes").withColumn("chain_end", chain_end))
 
-    wanted = outermost.selectExpr(
+
+def _origin_places(excerpts: DataFrame, min_words: int) -> DataFrame:
+    """The first occurrence of each excerpt, with ``min_words`` on either side."""
+    return excerpts.selectExpr(
         "node",
+        "false AS is_paragraph",
         "origin.row_key",
         f"greatest(origin.first - {min_words}, 0) AS first",
         f"origin.end + {min_words} AS end",
         f"least(origin.first, {min_words}) AS leading",
-    )
-    surroundings = _with_shingles(texts, wanted.distinct()).selectExpr(
+    ).distinct()
+
+
+def _excerpt_cuts(excerpts: DataFrame, origins: DataFrame, min_words: int) -> DataFrame:
+    """Each chain, and its outermost excerpts with the shingles ``before`` and ``after`` their origin."""
+    chains = excerpts.where("NOT closes").selectExpr("row_key", "first", "chain_end", "array()", "array()")
+    surroundings = origins.selectExpr(
         "node",
         "reverse(slice(shingles, 1, leading)) AS before",
         f"slice(shingles, leading + {min_words - SHINGLE_WORDS + 2}, {min_words}) AS after",
     )
-    widened = lookup(outermost, stored(surroundings), "node", "inner")
+    widened = lookup(excerpts, surroundings, "node", "inner")
     return widened.select("row_key", "first", "end", "before", "after").union(chains)
 
 
