@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from math import inf
 from typing import NamedTuple
 
@@ -59,7 +59,8 @@ def apply_quality_rules(
         F.regexp_extract_all("text", F.lit(_WORD), 0).alias("words"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD)).alias("lines"),
     )
-    counts = _counts(F.col("text"), F.col("words"), F.col("lines"), stop_words)
+    parts = parts.withColumn("triples", _hashed_triples(F.col("words")))
+    counts = _counts(*map(F.col, ("text", "words", "triples", "lines")), stop_words)
     counted = parts.select("doc_id", *(count.cast("bigint").alias(name) for name, count in counts.items()))
     failed = F.array_compact(F.array(*(F.when(_breaks(rule), rule.name) for rule in rules)).cast("array<string>"))
     return counted.withColumn("failed_rules", failed).withColumn("kept", F.size("failed_rules") == 0)
@@ -70,14 +71,16 @@ def _breaks(rule: Rule) -> Column:
     return ~measure.between(rule.at_least, rule.at_most)
 
 
-def _counts(text: Column, words: Column, lines: Column, stop_words: Sequence[str]) -> dict[str, Column]:
+def _counts(
+    text: Column, words: Column, triples: Column, lines: Column, stop_words: Sequence[str]
+) -> dict[str, Column]:
     """Everything that a rule can refer to. Only lines with a word count as lines."""
     return {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": let(words, _words_in_repeated_triples),
+        "n_repeat_words": _words_in_repeated_triples(words, triples),
         "n_exclamations": F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!"))),
         "n_stop_words": F.size(F.filter(words, lambda word: word.isin(*stop_words, *map(str.title, stop_words)))),
         "n_lines": F.size(lines),
@@ -86,22 +89,32 @@ def _counts(text: Column, words: Column, lines: Column, stop_words: Sequence[str
     }
 
 
-def _words_in_repeated_triples(words: Column) -> Column:
-    """Sorting the three-word windows brings equal ones together; the hash only makes comparisons cheap."""
+def _hashed_triples(words: Column) -> Column:
+    """One number per three-word window, its hash above its place, sorted so that equal windows lie together."""
 
-    def window(at: Column) -> Column:
-        triple = words[at], words[at + 1], words[at + 2]
-        return F.struct(F.hash(*triple).alias("hash"), F.array(*triple).alias("triple"), at.alias("at"))
+    def packed(at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(words[at], words[at + 1], words[at + 2]), 32) + at
 
-    def covered(windows: Column) -> Column:
-        def equals(one: Column, other: Column) -> Column:
-            return (one["hash"] == other["hash"]) & (one["triple"] == other["triple"])
+    places = F.when(F.size(words) >= 3, F.sequence(F.lit(0), F.size(words) - 3)).otherwise(F.array())
+    return F.sort_array(F.transform(places, packed))
 
-        def has_twin(one: Column, rank: Column) -> Column:
-            return equals(one, F.get(windows, rank - 1)) | equals(one, F.get(windows, rank + 1))
 
-        places = F.transform(F.filter(windows, has_twin), lambda one: F.sequence(one["at"], one["at"] + 2))
-        return F.size(F.array_distinct(F.flatten(places)))
+def _words_in_repeated_triples(words: Column, triples: Column) -> Column:
+    """Only the few windows whose hash occurs twice are compared word for word."""
 
-    in_order = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window))
-    return F.when(F.size(words) > 3, let(in_order, covered)).otherwise(0)
+    def window(packed: Column) -> Column:
+        at = packed.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("text"), at.alias("at"))
+
+    suspects = F.sort_array(F.transform(_with_twin(triples, lambda packed: F.shiftright(packed, 32)), window))
+    repeated = let(suspects, lambda windows: _with_twin(windows, lambda one: one["text"]))
+    return F.size(F.array_distinct(F.flatten(F.transform(repeated, lambda one: F.sequence(one["at"], one["at"] + 2)))))
+
+
+def _with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """Those of some entries, sorted by their ``key``, that share it with a neighbour."""
+
+    def has_twin(entry: Column, rank: Column) -> Column:
+        return key(entry).isin(key(F.get(entries, rank - 1)), key(F.get(entries, rank + 1)))
+
+    return F.filter(entries, has_twin)
