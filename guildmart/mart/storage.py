@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from guildmart.functions.columns import all_set, named, stacked
 from guildmart.mart.report import GRAIN, REPORT_COLUMNS, REQUIRED_COLUMNS
+from guildmart.operators.joins import measured
 from guildmart.operators.numbering import with_missing_ids
 from guildmart.session import concurrently
 from guildmart.sources.store import Draft, Snapshot, empty_table
@@ -68,7 +69,7 @@ def update_report(draft: Draft, report: DataFrame, customers: DataFrame) -> Refr
     if MART not in draft:
         return write_report(draft, report)
     stored = stacked(draft.read_for(name, customers, ["customer_id"]) for name in (MART, REJECTS))
-    ids = stored.select("id", *GRAIN).join(customers, "customer_id", "semi")
+    ids = measured(stored.select("id", *GRAIN).join(customers, "customer_id", "semi"))
     return _store_report(draft, report, ids, draft.properties["last_report_id"], customers)
 
 

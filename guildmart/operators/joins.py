@@ -5,14 +5,15 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from functools import cache, reduce
+from functools import cache, partial, reduce
 from operator import or_
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from guildmart.session import shuffle_partitions
+from guildmart.session import concurrently, shuffle_partitions
 from guildmart.sources.scratch import materialize
 
 # How much larger than its Parquet files a table may be in memory, with and without text or lists.
@@ -30,6 +31,7 @@ MAX_SALTS = 4096
 COVERING_RANGES = 64
 
 _ROW_PRESERVING_JOINS = ("inner", "left", "semi", "anti")
+_measured_bytes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def looks_small(rows: DataFrame) -> bool:
@@ -48,8 +50,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     has_text = any(kind in sql_type for _, sql_type in rows.dtypes for kind in ("string", "binary", "array"))
     if planned * (TEXT_EXPANSION if has_text else NUMBER_EXPANSION) <= limit:
         return True
-    width = " + ".join(_width(f"`{field.name}`", field.dataType) for field in rows.schema)
-    return rows.selectExpr(f"coalesce(sum({width}), 0)").first()[0] <= limit
+    if rows not in _measured_bytes:
+        width = " + ".join(_width(f"`{field.name}`", field.dataType) for field in rows.schema)
+        _measured_bytes[rows] = rows.selectExpr(f"coalesce(sum({width}), 0)").first()[0]
+    return _measured_bytes[rows] <= limit
+
+
+def check_sizes(*tables: DataFrame) -> None:
+    """Measure the tables of a chain of lookups side by side, instead of each when its turn comes."""
+    concurrently(tables[0].sparkSession, *(partial(fits_broadcast, table) for table in tables))
 
 
 def measured(rows: DataFrame) -> DataFrame:

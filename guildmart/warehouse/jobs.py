@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from guildmart.functions.columns import all_set, named, stacked
 from guildmart.functions.dates import instant
-from guildmart.operators.joins import lookup
+from guildmart.operators.joins import check_sizes, lookup
 from guildmart.operators.merge import merge_outcome
 from guildmart.operators.numbering import with_consecutive_ids
 from guildmart.session import concurrently
@@ -147,9 +147,10 @@ def warehouse_load(
     load_source(spark, data, store.location, stamp)
 
     star = Star.of(store.snapshot())
-    rows = star.facts
-    for table in reversed(DIMENSIONS):
-        rows = lookup(rows, star.rows(table).drop("load_dttm"), table.id_column, keys_from=star.facts)
+    rows, described = star.facts, {table: star.rows(table).drop("load_dttm") for table in reversed(DIMENSIONS)}
+    check_sizes(*described.values())
+    for table, values in described.items():
+        rows = lookup(rows, values, table.id_column, keys_from=star.facts)
     return rows.select(
         F.when(F.col("order_id") <= last_prior_id, F.col("order_id")).alias("prior_order_id"),
         "order_created_date",

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildmart.functions.columns import all_set, first_label, named
-from guildmart.operators.joins import lookup, measured, unknown_keys
+from guildmart.operators.joins import check_sizes, lookup, measured, unknown_keys
 from guildmart.operators.ranking import greatest_per_key
 from guildmart.sources.store import read_tables
 from guildmart.tables import (
@@ -147,6 +147,7 @@ def resolved_orders(orders: DataFrame, customers: DataFrame, maps: KeyMaps) -> D
     named_in_orders = {table: ids for table, ids in maps.items() if table is not CUSTOMERS}
     matched = with_warehouse_ids(accounts(customers, CUSTOMERS.natural_key), {CUSTOMERS: maps[CUSTOMERS]})
     account_ids = measured(matched.drop(*CUSTOMERS.natural_key))
+    check_sizes(account_ids, *named_in_orders.values())
     return lookup(with_warehouse_ids(orders, named_in_orders), account_ids, "customer_id", keys_from=orders)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from guildmart.functions.columns import all_set
 from guildmart.functions.dates import month_number
-from guildmart.operators.joins import fits_broadcast, lookup, with_known_key
+from guildmart.operators.joins import looks_small, lookup, with_known_key
 from guildmart.sources.scratch import materialize
 from guildmart.sources.store import Snapshot, Store
 from guildmart.tables import DIMENSIONS, FACTS, WAREHOUSE_TABLES, WarehouseTable
@@ -54,7 +54,7 @@ class Star(NamedTuple):
             self.craftsmen.select("craftsman_id"),
             self.customers.select("customer_id"),
         )
-        return joined if all(map(fits_broadcast, sides)) else materialize(joined)
+        return joined if all(map(looks_small, sides)) else materialize(joined)
 
 
 def read_star(spark: SparkSession, warehouse: str) -> Star:
