@@ -8,7 +8,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guildmart.llm.batches import text_function
@@ -16,6 +16,7 @@ from guildmart.llm.corpus import row_key, stored, whole_text
 from guildmart.llm.golay import MAX_DISTANCE, fuzzy_keys
 from guildmart.llm.linking import GROUP_WEIGHT, cluster, colliding
 from guildmart.operators.joins import lookup
+from guildmart.operators.ranking import top_per_group
 from guildmart.sources.scratch import scratch_scope
 
 _SEED = 42
@@ -59,9 +60,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """The first row, unchanged, of each of the :func:`near_duplicate_groups`; one of them if it is repeated."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     firsts = groups.where("row_key = first").select("row_key").distinct()
-    kept = docs.select(row_key(), F.struct("*").alias("row")).join(firsts, "row_key", "semi")
-    copy = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
-    return kept.withColumn("copy", copy).where("copy = 1").select("row.*")
+    distinct = top_per_group(docs.select(row_key(), F.struct("*").alias("row")), ["row_key"], ["row_key"], 1)
+    # A semi join would be pushed below that step, and so shuffle the copies of a repeated row to one task.
+    return distinct.join(firsts, "row_key").select("row.*")
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -11,6 +12,7 @@ from guildmart.llm.jobs import near_duplicate_report
 from guildmart.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose, sample_rows
 from tests.support.compare import rows_of
+from tests.support.sessions import plan_of
 
 
 def fingerprint_by_hand(text):
@@ -61,6 +63,11 @@ def test_one_row_of_each_group_stays(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
 
+def test_dropping_shuffles_the_texts_once(scaled_spark):
+    plan = plan_of(drop_near_duplicates(documents(scaled_spark, [(1, prose(20))])))
+    assert len(re.findall(r"\) Exchange\nInput .*\b(row|text)#", plan)) == 1
+
+
 def test_report_on_the_samples(spark, samples):
     expected = Counter(groups_by_hand(sample_rows(samples / "sf0.001")))
     assert rows_of(near_duplicate_report(spark, str(samples / "sf0.001"))) == expected
