@@ -1,12 +1,12 @@
 """Substring deduplication: near-duplicate paragraphs by MinHash banding, and passages pasted into paragraphs.
 
-Paragraphs (lines) whose bands collide are verified by the exact Jaccard similarity of their five-word
-shingles. The verified links form components, and of each component only the first paragraph stays.
+Paragraphs (long lines, and runs of short ones) whose bands collide are verified by the exact Jaccard similarity
+of their five-word shingles. The verified links form components, and of each only the first paragraph stays.
 
-A passage pasted into the middle of other text is no paragraph, and would escape that. So each text also
-offers *excerpts* that begin where their hash is a local minimum, and hence at the same words wherever the
-passage stands. Equal excerpts form a component too, and a later one is removed together with as much of
-its surroundings as agrees word for word with those of the first.
+A passage pasted into the middle of other text is no paragraph, and would escape that. So every *window* of
+``min_words`` words that an earlier place has is removed too. To spare a row per window, neighbouring windows
+with the same *seed*, their short phrase of smallest hash, travel as one *excerpt*. A later copy of an excerpt
+goes whole. Equal windows have equal seeds, so only different excerpts of one seed are compared window by window.
 """
 
 from __future__ import annotations
@@ -35,8 +35,8 @@ from guildmart.llm.shingles import SHINGLE_WORDS, Banding, Shingles, jaccard_mat
 from guildmart.operators.joins import lookup
 from guildmart.sources.scratch import scratch_scope
 
-# A unit is a paragraph, which has bands, or an excerpt. It runs from word ``first`` to before ``end``.
-_UNITS = "array<struct<node: bigint, first: int, end: int, bands: array<bigint>>>"
+# A unit is a paragraph, which has bands, or an excerpt, which has a seed. It runs from ``first`` to before ``end``.
+_UNITS = "array<struct<node: bigint, first: int, end: int, bands: array<bigint>, seed: bigint>>"
 _RESULT = "struct<n_words: bigint, n_removed_words: bigint, n_spans: bigint, text: string>"
 _SHINGLES_PER_WEIGHT = 1024
 
@@ -52,8 +52,8 @@ def remove_repeated_passages(
     """One row per input row: ``doc_id``, ``n_words``, ``n_removed_words``, ``n_spans`` and the remaining ``text``.
 
     Nothing shorter than ``min_words`` counts as a repeat. Two paragraphs exactly at the ``threshold`` are
-    found with chance ``recall``, closer ones more surely, and a verbatim passage of twice ``min_words``
-    always. The occurrence that stays has the smallest ``doc_id`` (null first), then text hash, then place.
+    found with chance ``recall``, closer ones more surely, and a verbatim passage of ``min_words`` always.
+    The occurrence that stays has the smallest ``doc_id`` (null first), then text hash, then place.
     Rows equal in id and text are one document and get the same result. A null text is empty, texts of any
     length count whole, and an empty table gives no rows. Word sequences are identified by 64-bit hashes.
     """
@@ -64,16 +64,16 @@ def remove_repeated_passages(
     with scratch_scope() as scope:
         units_of = text_function(partial(_units, min_words=min_words, banding=banding), _UNITS)
         units = stored(texts.select("row_key", F.inline(units_of("text"))))
-        paragraphs = units.where("size(bands) > 0")
+        paragraphs = units.where("seed IS NULL").drop("seed")
         buckets = colliding(paragraphs.select("node", F.explode("bands").alias("key")))
-        excerpts = _outermost_repeats(units.where("size(bands) = 0"))
+        excerpts = _with_repeated_seed(units.where("seed IS NOT NULL").drop("bands"))
 
         # Both kinds of repeat are verified against the words themselves, which one pass over the texts fetches.
-        wanted = stacked([_candidate_places(paragraphs, buckets), _origin_places(excerpts, min_words)])
+        wanted = stacked([_candidate_places(paragraphs, buckets), _varied_places(excerpts)])
         places = stored(_with_shingles(texts, wanted))
         whole = _paragraph_cuts(paragraphs, buckets, places.where("is_paragraph"), threshold, group_weight)
         cuts = whole.union(_excerpt_cuts(excerpts, places.where("NOT is_paragraph"), min_words)).groupBy("row_key")
-        cuts = scope.keep(stored(cuts.agg(F.collect_set(F.struct("first", "end", "before", "after")).alias("cuts"))))
+        cuts = scope.keep(stored(cuts.agg(F.collect_list(F.struct("first", "end")).alias("cuts"))))
     result = text_function(_apply_cuts, _RESULT)("text", "cuts").alias("result")
     return texts.join(cuts, "row_key", "left").select("doc_id", result).select("doc_id", "result.*")
 
@@ -93,44 +93,28 @@ def _paragraph_cuts(
     components = cluster(stored(members), lambda sets: jaccard_matrix(sets) >= threshold, group_weight)
     clustered = lookup(paragraphs.drop("bands"), components, "node")
     later = _later_occurrences(stored(clustered.withColumn("node", F.coalesce("component", "node"))))
-    return later.selectExpr("row_key", "first", "end", "array() AS before", "array() AS after")
+    return later.select("row_key", "first", "end")
 
 
-def _outermost_repeats(excerpts: DataFrame) -> DataFrame:
-    """Of each chain of overlapping later excerpts, the one that ``opens`` it and the one that ``closes`` it."""
-    in_text = Window.partitionBy("row_key").orderBy("first")
-    later = _later_occurrences(excerpts).withColumns(
-        {
-            "opens": F.coalesce(F.lag("end").over(in_text) < F.col("first"), F.lit(True)),
-            "closes": F.coalesce(F.lead("first").over(in_text) > F.col("end"), F.lit(True)),
-        }
-    )
-    chain_end = F.when(~F.col("closes"), F.lead("end").over(in_text))
-    return stored(later.where("opens OR closes").withColumn("chain_end", chain_end))
-
-
-def _origin_places(excerpts: DataFrame, min_words: int) -> DataFrame:
-    """The first occurrence of each excerpt, with ``min_words`` on either side."""
-    return excerpts.selectExpr(
-        "node",
-        "false AS is_paragraph",
-        "origin.row_key",
-        f"greatest(origin.first - {min_words}, 0) AS first",
-        f"origin.end + {min_words} AS end",
-        f"least(origin.first, {min_words}) AS leading",
-    ).distinct()
-
-
-def _excerpt_cuts(excerpts: DataFrame, origins: DataFrame, min_words: int) -> DataFrame:
-    """Each chain, and its outermost excerpts with the shingles ``before`` and ``after`` their origin."""
-    chains = excerpts.where("NOT closes").selectExpr("row_key", "first", "chain_end", "array()", "array()")
-    surroundings = origins.selectExpr(
-        "node",
-        "reverse(slice(shingles, 1, leading)) AS before",
-        f"slice(shingles, leading + {min_words - SHINGLE_WORDS + 2}, {min_words}) AS after",
+def _with_repeated_seed(excerpts: DataFrame) -> DataFrame:
+    """The excerpts whose seed occurs again, and whether it ``varies``: is also the seed of a different excerpt."""
+    seeds = excerpts.groupBy("seed").agg(F.count("*").alias("copies"), F.expr("min(node) < max(node) AS varies"))
+    return stored(lookup(excerpts, stored(seeds.where("copies > 1").drop("copies")), "seed", "inner").drop("seed"))
+
+
+def _varied_places(excerpts: DataFrame) -> DataFrame:
+    """The first occurrence of each excerpt that may share windows with a different one."""
+    return _first_occurrences(excerpts.where("varies")).selectExpr("node", "false AS is_paragraph", "origin.*")
+
+
+def _excerpt_cuts(excerpts: DataFrame, varied: DataFrame, min_words: int) -> DataFrame:
+    """All later copies of an excerpt, and all later copies of a window among the ``varied`` excerpts."""
+    width = min_words - SHINGLE_WORDS + 1
+    hashes = f"transform(sequence(1, size(shingles) - {width - 1}), at -> xxhash64(slice(shingles, at, {width})))"
+    windows = varied.selectExpr("row_key", "first", f"posexplode({hashes}) AS (step, node)").selectExpr(
+        "node", "row_key", "first + step AS first", f"first + step + {min_words} AS end"
     )
-    widened = lookup(excerpts, surroundings, "node", "inner")
-    return widened.select("row_key", "first", "end", "before", "after").union(chains)
+    return _later_occurrences(excerpts).union(_later_occurrences(windows)).select("row_key", "first", "end")
 
 
 def _first_occurrences(units: DataFrame) -> DataFrame:
@@ -151,30 +135,54 @@ def _with_shingles(texts: DataFrame, places: DataFrame) -> DataFrame:
     copy = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
     found = texts.join(by_text, "row_key").withColumn("copy", copy).where("copy = 1")
     shingles = text_function(_shingles_between, "array<array<bigint>>")("text", "places.first", "places.end")
-    paired = found.select("places", shingles.alias("shingles")).select(F.inline(F.arrays_zip("places", "shingles")))
-    return paired.select("places.*", "shingles")
+    paired = found.withColumn("shingles", shingles).select("row_key", F.inline(F.arrays_zip("places", "shingles")))
+    return paired.select("row_key", "places.*", "shingles")
+
+
+def _paragraphs(words: Shingles, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word of each paragraph, and the word after its last. No two overlap.
+
+    A line of ``min_words`` stands alone. Shorter ones join up to the next blank line, and what is then
+    still too short joins across blank lines.
+    """
+
+    def around_long(bounds: np.ndarray) -> np.ndarray:
+        long = np.flatnonzero(np.diff(bounds) >= min_words)
+        return np.union1d(words.first_words, bounds[np.append(long, long + 1)])
+
+    breaks = words.line_breaks()
+    lines = np.union1d(words.first_words, breaks)
+    bounds = around_long(np.union1d(around_long(lines), breaks[~changes(breaks)]))
+    is_long = np.diff(bounds) >= min_words
+    return bounds[:-1][is_long], bounds[1:][is_long]
+
+
+def _excerpts(words: Shingles, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first word, the end and the seed of each excerpt. Every window of a text belongs to exactly one."""
+    # The length of a seed affects only the cost: longer ones make more excerpts, shorter ones more chance meetings.
+    seed_words = max(min_words // 3, SHINGLE_WORDS)
+    hashes = words.phrases.windows(seed_words)
+    smallest = sliding_minima(hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), min_words - seed_words + 1)
+    windows = ranges(words.first_words[:-1], np.maximum(np.diff(words.first_words) - min_words + 1, 0))
+    seeds = (smallest[windows] & 0xFFFFFFFF).astype(np.int64)
+    opens = changes(seeds)
+    return windows[opens], windows[np.roll(opens, -1)] + min_words, hashes[seeds[opens]].view(np.int64)
 
 
 def _units(texts: pa.Array, min_words: int, banding: Banding) -> pa.Array:
     words = Shingles(texts)
-    firsts, ends = words.lines()
-    firsts, ends = firsts[ends - firsts >= min_words], ends[ends - firsts >= min_words]
+    firsts, ends = _paragraphs(words, min_words)
     keys = banding.keys(words.hashes, firsts, ends - firsts - SHINGLE_WORDS + 1)
+    excerpt_firsts, excerpt_ends, seeds = _excerpts(words, min_words)
 
-    # Of every min_words neighbouring excerpts of a text, the one with the smallest hash is offered.
-    hashes = words.phrases.windows(min_words)
-    smallest = sliding_minima(hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), min_words)
-    inside = ranges(words.first_words[:-1], np.maximum(np.diff(words.first_words) - 2 * (min_words - 1), 0))
-    excerpts = (smallest[inside] & 0xFFFFFFFF).astype(np.int64)
-    excerpts = excerpts[changes(excerpts)]
-
-    firsts, ends = np.append(firsts, excerpts), np.append(ends, excerpts + min_words)
+    firsts, ends = np.append(firsts, excerpt_firsts), np.append(ends, excerpt_ends)
     text_start = words.first_words[words.first_words.searchsorted(firsts, "right") - 1]
     units = struct_array(
         node=words.phrases.of(firsts, ends).view(np.int64),
         first=(firsts - text_start).astype(np.int32),
         end=(ends - text_start).astype(np.int32),
         bands=list_array(keys.ravel(), np.minimum(np.arange(len(firsts) + 1) * banding.bands, keys.size)),
+        seed=pa.concat_arrays([pa.nulls(len(keys), pa.int64()), pa.array(seeds)]),
     )
     order = np.argsort(firsts, kind="stable")
     return list_array(units.take(order), firsts[order].searchsorted(words.first_words))
@@ -194,13 +202,10 @@ def _apply_cuts(texts: pa.Array, cuts: pa.Array) -> pa.Array:
     words, remaining = Shingles(texts), texts.to_pylist()
     n_removed, n_spans = np.zeros((2, len(texts)), np.int64)
     for row in np.flatnonzero(cuts.is_valid()):
-        own, shingles = slice(*words.first_words[row : row + 2]), words.of_text(row)
-        is_cut = np.zeros(own.stop - own.start, bool)
-        for cut in cuts[row]:
-            first, end = cut["first"].as_py(), cut["end"].as_py()
-            before = _common_prefix(shingles[:first][::-1], cut["before"].values.to_numpy())
-            after = _common_prefix(shingles[end - SHINGLE_WORDS + 1 :], cut["after"].values.to_numpy())
-            is_cut[first - before : end + after] = True
+        own = slice(*words.first_words[row : row + 2])
+        edges = cuts[row].values.flatten()
+        opened, closed = (np.bincount(edge.to_numpy(), minlength=own.stop - own.start + 1) for edge in edges)
+        is_cut = (opened - closed).cumsum()[:-1] > 0
         firsts, ends = true_runs(is_cut, np.array([0]))
         n_removed[row], n_spans[row] = is_cut.sum(), len(firsts)
 
@@ -216,7 +221,3 @@ def _apply_cuts(texts: pa.Array, cuts: pa.Array) -> pa.Array:
     return struct_array(
         n_words=np.diff(words.first_words), n_removed_words=n_removed, n_spans=n_spans, text=pa.array(remaining)
     )
-
-
-def _common_prefix(one: np.ndarray, other: np.ndarray) -> int:
-    return np.append(one[: len(other)] != other[: len(one)], True).argmax()

@@ -30,15 +30,9 @@ class Shingles:
         self.phrases = RangeHashes(RangeHashes(_LOWER_CASE.take(self.data)).of(self.starts, self.ends))
         self.hashes = self.phrases.windows(SHINGLE_WORDS)
 
-    def of_text(self, row: int) -> np.ndarray:
-        """The hashes of one text's shingles, signed as Spark holds them."""
-        first, end = self.first_words[row : row + 2]
-        return self.hashes[first : max(first, end - SHINGLE_WORDS + 1)].view(np.int64)
-
-    def lines(self) -> tuple[np.ndarray, np.ndarray]:
-        """The first word of each line that has one, and the word after its last."""
-        bounds = np.union1d(self.first_words, self.starts.searchsorted(np.flatnonzero(self.data == 0x0A)))
-        return bounds[:-1], bounds[1:]
+    def line_breaks(self) -> np.ndarray:
+        """The word that follows each line break. One that follows a blank line is listed more than once."""
+        return self.starts.searchsorted(np.flatnonzero(self.data == 0x0A))
 
 
 class Banding(NamedTuple):

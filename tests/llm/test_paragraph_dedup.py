@@ -22,6 +22,21 @@ def jaccard(one, other):
     return len(set(one) & set(other)) / len(set(one) | set(other))
 
 
+def without_repeated_windows(texts, width=25):
+    seen, remaining = set(), []
+    for text in texts:
+        cut = set()
+        for at, window in enumerate(windows(text, width)):
+            cut.update(range(at, at + width) if window in seen else ())
+            seen.add(window)
+        remaining.append(" ".join(word for at, word in enumerate(text.split()) if at not in cut))
+    return remaining
+
+
+def wrapped(words, width, line_break="\n"):
+    return line_break.join(" ".join(words[at : at + width]) for at in range(0, len(words), width))
+
+
 def test_tuned_bands_reach_their_recall_at_the_threshold():
     banding = Banding.tuned(0.8, 0.999, 64)
     hashes = Shingles(pa.array([" ".join(map(str, range(500_004)))])).hashes
@@ -39,7 +54,7 @@ def test_jaccard_matrix_is_exact():
 
 @pytest.mark.parametrize("group_weight", [1024, 3])
 def test_paragraph_components_equal_all_pairs(scaled_spark, group_weight):
-    # Shifted stretches of one text make chains whose ends are far apart. None is long enough to offer excerpts.
+    # Shifted stretches of one text make chains whose ends are far apart. Their firsts lose only verbatim repeats.
     random, words = Random(0), prose(200).split()
     texts = [" ".join(words[at : at + 44]) for at in random.choices(range(150), k=45)]
     texts += [edited(prose(48, 1), n % 3, n) for n in range(45)]
@@ -50,7 +65,46 @@ def test_paragraph_components_equal_all_pairs(scaled_spark, group_weight):
             groups = [min(joined) if group in joined else group for group in groups]
     result = remove_repeated_passages(documents(scaled_spark, list(enumerate(texts))), group_weight=group_weight)
     assert 10 < len(set(groups)) < 60
-    assert rows_of(result, "doc_id", "text") == Counter((n, text * (groups[n] == n)) for n, text in enumerate(texts))
+    rests = without_repeated_windows(texts)
+    # These texts go whole only as near copies.
+    assert sum(bool(rest) and groups[n] != n for n, rest in enumerate(rests)) == 9
+    assert rows_of(result, "doc_id", "text") == Counter((n, rest * (groups[n] == n)) for n, rest in enumerate(rests))
+
+
+@pytest.mark.parametrize("min_words", [25, 6])
+def test_every_verbatim_repeat_of_min_words_goes_however_short_its_text(spark, min_words):
+    # Made-up words: stretches of one source between words of their own, and stutters that repeat themselves.
+    random, source = Random(0), [f"w{n}" for n in range(900)]
+    texts = [wrapped(source[:length], 6) for length in (min_words - 1, min_words - 1, min_words, min_words)]
+    for n in range(150):
+        at, length = random.randrange(850), random.randint(min_words - 2, 2 * min_words)
+        left, right = ([f"{side}{n}x{k}" for k in range(random.randrange(4))] for side in "lr")
+        texts.append(wrapped(left + source[at : at + length] + right, random.randint(2, 5)))
+    texts += [wrapped([f"s{period}x{k % period}" for k in range(40)], 4) for period in range(1, 20)]
+    # At similarity 1 no near copy goes, so the verbatim repeats are seen alone.
+    result = remove_repeated_passages(documents(spark, list(enumerate(texts))), threshold=1, min_words=min_words)
+    remaining = [" ".join(row.text.split()) for row in result.sort("doc_id").collect()]
+    assert remaining == without_repeated_windows(texts, min_words)
+
+
+def test_near_copies_of_wrapped_paragraphs_go(spark):
+    def near_copy(mark):
+        # A made-up edit that leaves no 25 words in a row as they were.
+        return [*words[:24], mark, *words[25:]]
+
+    words, above, below = (prose(49, seed).split() for seed in (1, 2, 3))
+    above, below, long_line = wrapped(above, 8), wrapped(below, 8), prose(40, 4)
+    cases = [
+        (wrapped(words, 8), wrapped(words, 8)),
+        (wrapped(near_copy("one"), 11), ""),
+        (wrapped(near_copy("two"), 7, "\n\n"), ""),
+        (" ".join(near_copy("three")), ""),
+        (f"{long_line}\n{wrapped(near_copy('four'), 8)}", long_line),
+        (f"{above}\r\n\r\n{wrapped(near_copy('five'), 8)}\r\n\r\n{below}", f"{above}\r\n\r\n{below}"),
+    ]
+    assert jaccard(windows(cases[0][0], 5), windows(cases[1][0], 5)) >= 0.8
+    result = remove_repeated_passages(documents(spark, [(n, text) for n, (text, _) in enumerate(cases)]))
+    assert [row.text for row in result.sort("doc_id").collect()] == [remaining for _, remaining in cases]
 
 
 def test_paragraphs_and_pasted_passages_go_and_the_rest_stays(spark):
