@@ -4,6 +4,9 @@ Neighbouring tokens are linked as in a linear chain. Each token is also linked t
 document that is spelt alike apart from case, however far away, and all those skip edges share one potential.
 So "Dr. Okoro" in the first line is evidence about a bare "OKORO" in the last. The edges close loops, so
 both training and tagging use loopy belief propagation.
+
+Along a chain of many repeats that evidence fades, and the bare ones outvote it. So in tagging, the surest
+mention of a spelling also becomes its document's *hub*, and sends its message straight to all the others.
 """
 
 from __future__ import annotations
@@ -49,7 +52,7 @@ class TokenGraph:
     """The tokens of some texts that have a capital or a digit. Other tokens are no entity, and only context.
 
     ``edges`` has two arrays of tokens for each potential: neighbours one character apart, other neighbours,
-    and skips.
+    and skips. ``mentions`` are the tokens long enough for a skip; their ``spellings`` differ between texts.
     """
 
     def __init__(self, texts: Sequence[str]):
@@ -111,6 +114,7 @@ class TokenGraph:
         skips = np.flatnonzero((np.diff(spelling[alike]) == 0) & (np.diff(at[alike]) > 1))
         self.edges = [(first, first + 1) for first in (chain[is_tight], chain[~is_tight])]
         self.edges.append((alike[skips], alike[skips + 1]))
+        self.mentions, self.spellings = alike, spelling
 
 
 class SkipChainTagger(NamedTuple):
@@ -144,7 +148,7 @@ class SkipChainTagger(NamedTuple):
         columns, optimiser = tagger._columns(graph), Adam([weights, tagger.potentials], 0.3, steps)
         observed = np.array([truth[:, first] @ truth[:, second].T for first, second in graph.edges])
         for _ in range(steps):
-            beliefs, expected = tagger._propagate(graph, columns)
+            beliefs, expected = tagger._propagate(graph.edges, tagger._local(columns))
             errors = np.tile(beliefs - truth, len(columns))
             by_weight = np.array([np.bincount(columns.ravel(), error, len(features) + 1) for error in errors])
             by_weight[:, -1] = 0
@@ -155,12 +159,12 @@ class SkipChainTagger(NamedTuple):
 
     def beliefs(self, graph: TokenGraph) -> np.ndarray:
         """The probability of each label (rows) for each token (columns)."""
-        return self._propagate(graph, self._columns(graph))[0]
+        return self._propagate(graph.edges, self._local(self._columns(graph)))[0]
 
     def tag(self, texts: Sequence[str], confidence: float = 0.5) -> list[list[Span]]:
         """The spans of each text: neighbouring tokens whose belief in one kind exceeds ``confidence``."""
         graph, spans = TokenGraph(texts), [[] for _ in texts]
-        for token, label in zip(*np.nonzero(self.beliefs(graph)[1:].T > confidence), strict=True):
+        for token, label in zip(*np.nonzero(self._through_hubs(graph, confidence)[1:].T > confidence), strict=True):
             own = spans[graph.rows[token]]
             span = Span(self.kinds[label], int(graph.starts[token]), int(graph.ends[token]))
             if own and own[-1].kind == span.kind and span.start - own[-1].end <= 2:
@@ -168,17 +172,44 @@ class SkipChainTagger(NamedTuple):
             own.append(span)
         return spans
 
+    def _through_hubs(self, graph: TokenGraph, confidence: float) -> np.ndarray:
+        """For each token the surer of its :meth:`beliefs` and those that its neighbours and its hub give it.
+
+        A hub's message can make a neighbour the hub of another spelling, so this goes on until there is no new
+        one. Each spelling sends once and hears nothing back, so bare repeats cannot outvote their hub.
+        """
+
+        def sureness(beliefs: np.ndarray) -> np.ndarray:
+            return beliefs[1:].max(axis=0, initial=0)
+
+        local, waiting = self._local(self._columns(graph)), graph.mentions
+        beliefs = self._propagate(graph.edges, local)[0]
+        while True:
+            nearby = self._propagate(graph.edges[:-1], local)[0]
+            beliefs = np.where(sureness(nearby) > sureness(beliefs), nearby, beliefs)
+            sure = waiting[sureness(beliefs[:, waiting]) > confidence]
+            if not len(sure):
+                return beliefs
+            sure = sure[np.argsort(-sureness(beliefs[:, sure]), kind="stable")]
+            spellings, surest = np.unique(graph.spellings[sure], return_index=True)
+            has_hub = np.isin(graph.spellings[waiting], spellings)
+            reached, waiting = waiting[has_hub], waiting[~has_hub]
+            hubs = sure[surest][spellings.searchsorted(graph.spellings[reached])]
+            local[:, reached] += np.log(np.exp(self.potentials[-1]).T @ beliefs[:, hubs]) * (reached != hubs)
+
     def _columns(self, graph: TokenGraph) -> np.ndarray:
         columns = pc.index_in(pa.array(graph.features.ravel()), pa.array(self.features))
         return columns.fill_null(len(self.features)).to_numpy().reshape(graph.features.shape)
 
-    def _propagate(self, graph: TokenGraph, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _local(self, columns: np.ndarray) -> np.ndarray:
+        return sum(self.weights.take(column, axis=1) for column in columns)
+
+    def _propagate(self, edges: Sequence[tuple], local: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Sum-product sweeps. Returns the tokens' beliefs and, per potential, its edges' summed pair beliefs."""
-        local = sum(self.weights.take(column, axis=1) for column in columns)
-        couplings = np.exp(self.potentials)
-        firsts, seconds = (np.concatenate(side) for side in zip(*graph.edges, strict=True))
+        couplings = np.exp(self.potentials[: len(edges)])
+        firsts, seconds = (np.concatenate(side) for side in zip(*edges, strict=True))
         ends = np.concatenate([firsts, seconds])
-        bounds = offsets_of([len(first) for first, _ in graph.edges] * 2)[1:-1]
+        bounds = offsets_of([len(first) for first, _ in edges] * 2)[1:-1]
 
         # ``received`` is the log-message that each end of an edge has from the other end.
         received, total = np.zeros((len(local), len(ends)), np.float32), local

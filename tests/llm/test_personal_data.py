@@ -65,6 +65,26 @@ def test_a_mention_labels_its_distant_repeats_only_through_skip_edges(tagger):
     assert tagged(linear, text) == [("name", "Okoro")]
 
 
+def repeats(value, count):
+    return "".join(f" {prose(9, n % 50).lower().rstrip('.')} {value} went" for n in range(count))
+
+
+@pytest.mark.parametrize("count", [50, 2000])
+@pytest.mark.parametrize(
+    ("kind", "phrase", "value"),
+    [
+        ("name", "We met Dr. {} today.", "Okoro"),
+        ("name", "Dear {}, welcome", "Ines Varga"),
+        ("secret", 'set token = "{}" now', "9f8e7d6c5b4a39281706f5e4d3c2b1a0"),
+    ],
+)
+def test_one_introduction_labels_any_number_of_repeats(tagger, kind, phrase, value, count):
+    introduction, bare = phrase.format(value), repeats(value, count)
+    assert tagged(tagger, introduction + bare) == [(kind, value)] * (count + 1)
+    assert tagged(tagger, f"{bare}. {introduction}") == [(kind, value)] * (count + 1)
+    assert tagger.tag([introduction, bare])[1] == []
+
+
 def test_context_tells_secrets_and_phones_from_their_look_alikes(tagger):
     key = "9f8e7d6c5b4a39281706f5e4d3c2b1a0"
     assert tagged(tagger, f'set token = "{key}" and call 555-010-4477 now') == [
