@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from guildmart.functions.columns import each_label, named
@@ -128,18 +128,35 @@ def _reported(star: Star, facts: DataFrame) -> DataFrame:
 
 
 def _monthly_figures(facts: DataFrame, owner: str) -> DataFrame:
-    """The figures both marts share. All combine before the shuffle, the median as a histogram of days."""
-    totals = named(
-        turnover="sum(product_price)",
-        priced="count(product_price)",
-        count_order="count(*)",
-        median_time_order_completed="CAST(median(days) AS decimal(10,1))",
+    """The figures both marts share. Facts combine before the shuffle, to one row per month and completion time.
+
+    Of a month's rows, the one that holds the median is kept and given the totals. Spark's ``median``
+    would build and serialize a hash map for each month, which costs more than all other figures together.
+    """
+    sums = {
+        "cents": "sum(bigint(product_price * 100))",
+        "priced": "count(product_price)",
+        "count_order": "count(*)",
+        "completed": "count(days)",
         **{counter: f"count_if({condition})" for counter, condition in STATUS_COUNTERS.items()},
+    }
+    tallies = facts.groupBy(owner, "month", "days").agg(*named(**sums)).repartition(owner)
+    by_days = Window.partitionBy(owner, "month").orderBy("days")
+    whole_month = by_days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = named(
+        tied="completed",
+        reached=F.sum("completed").over(by_days.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        next_days=F.lead("days").over(by_days),
+        **{name: F.sum(name).over(whole_month) for name in sums},
     )
+    holds_median = "completed = 0 OR (2 * (reached - tied) < completed AND completed <= 2 * reached)"
+    turnover = "CAST(cents * 0.01BD AS decimal(18,2))"
     derived = named(
         report_period=month_label("month"),
-        money="CAST(turnover AS decimal(15,2))",
-        platform_money=platform_income("turnover"),
-        avg_price_order=mean_price("turnover", "priced"),
+        money=f"CAST({turnover} AS decimal(15,2))",
+        platform_money=platform_income(turnover),
+        avg_price_order=mean_price(turnover, "priced"),
+        median_time_order_completed="CAST((days + if(completed < 2 * reached, days, next_days)) / 2 AS decimal(10,1))",
     )
-    return facts.groupBy(owner, "month").agg(*totals).select("*", *derived)
+    months = tallies.select(owner, "month", "days", *totals).where(holds_median)
+    return months.select(owner, "month", "count_order", *STATUS_COUNTERS, *derived)

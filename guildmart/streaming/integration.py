@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from guildmart.functions.columns import all_set, named, stacked
 from guildmart.mart.refresh import refresh_mart, restore_mart
 from guildmart.mart.storage import mart_rows
-from guildmart.operators.joins import lookup, measured, possible_matches
+from guildmart.operators.joins import lookup, measured, possible_matches, unknown_keys
 from guildmart.session import Background, concurrently
 from guildmart.sources.scratch import materialize
 from guildmart.sources.store import Draft, Snapshot, Store
@@ -82,8 +82,9 @@ class FeedsToMart(Consumer):
             partial(draft.append, self.QUARANTINE, batch.where(~is_loadable)),
         )
 
-        known = versions.select("customer_id").distinct()
-        ready, waiting = (lookup(orders, known, "customer_id", how) for how in ("semi", "anti"))
+        # Many steps read the ready orders. Unlike the known accounts, the unknown ones can usually be broadcast.
+        unknown = materialize(unknown_keys(orders, versions, "customer_id"))
+        ready, waiting = (lookup(orders, unknown, "customer_id", how) for how in ("anti", "semi"))
         maps, reopened, _ = concurrently(
             self.spark,
             partial(self._merge_dimensions, writer, ready, versions),
@@ -168,6 +169,8 @@ class FeedsToMart(Consumer):
         vacated = facts.where("progress IS NULL").select(*FACTS.natural_key)
         if not vacated.isEmpty():
             self._take_back(writer, vacated)
+        # The refresh that follows scans the facts several times, and would join in their changes each time.
+        writer.draft.settle(FACTS.name)
 
     def _take_back(self, writer: WarehouseWriter, keys: DataFrame) -> None:
         """Return the facts with some keys to how the stream found them, which for most is not to exist."""

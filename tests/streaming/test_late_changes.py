@@ -14,6 +14,7 @@ from guildmart.streaming.integration import FeedsToMart
 from guildmart.tables import CUSTOMER_FEED, CUSTOMERS, FACTS, LOAD_LOG, ORDER_FEED, SOURCE_CUSTOMERS, SOURCE_ORDERS
 from guildmart.warehouse.load import load_source
 from tests.support.compare import rows_of
+from tests.support.sessions import plan_of
 from tests.support.shop import MORNING, NEXT_DAY, NOON, WAREHOUSE, account, fact, order
 from tests.support.tables import write_rows, write_tables
 
@@ -146,3 +147,10 @@ def test_a_redelivered_fact_counts_once_and_for_its_latest_customer(spark, tmp_p
     data = write_tables(tmp_path / "data", WAREHOUSE)
     assert mart_after(1, "created", MORNING) == [(1, Decimal("5.50"), 1, 0)]
     assert mart_after(2, "done", NEXT_DAY) == mart_after(3, "delivery", NOON) == [(2, Decimal("5.50"), 1, 1)]
+
+
+def test_a_batch_leaves_facts_that_a_refresh_reads_without_a_join(spark, deliver, tmp_path):
+    deliver(jobs.stream_source_to_mart, at(order(1, 2)))
+    facts = Store(spark, str(tmp_path / "output" / "warehouse")).read(FACTS.name)
+    assert facts.count() == len(WAREHOUSE[FACTS]) + 1
+    assert "Join" not in plan_of(facts)
