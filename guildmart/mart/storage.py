@@ -78,7 +78,7 @@ def _store_report(
 ) -> RefreshCounts:
     """Write the report once, rows with a null in a required column as rejects, and check what was written."""
     is_complete = all_set(REQUIRED_COLUMNS)
-    rows = with_missing_ids(report.join(ids, list(GRAIN), "left"), GRAIN, "id", last_id).select(
+    rows = with_missing_ids(_with_former_ids(report, ids), GRAIN, "id", last_id).select(
         F.when(is_complete, F.col("id")).alias("id"),
         *REPORT_COLUMNS,
         F.when(is_complete, MART).otherwise(REJECTS).alias("part"),
@@ -92,6 +92,16 @@ def _store_report(
     return RefreshCounts(new, updated, removed, untouched)
 
 
+def _with_former_ids(report: DataFrame, ids: DataFrame) -> DataFrame:
+    """Add the ``id`` that each customer month had, if any, while the wide rows stay in their customer's task.
+
+    The period is matched as a range: Spark would make an equality part of the join key, and shuffle by it.
+    """
+    former = ids.selectExpr("id", "customer_id AS former_customer", "report_period AS former_period")
+    same_month = "customer_id = former_customer AND report_period >= former_period AND report_period <= former_period"
+    return report.join(former, F.expr(same_month), "left").drop("former_customer", "former_period")
+
+
 def _check_grain(rows: DataFrame) -> int:
     """Parquet has no primary key, so it is checked before anything is published. Returns the greatest id."""
     months = rows.groupBy(*GRAIN).agg(*named(rows="count(*)", id="max(id)"))
