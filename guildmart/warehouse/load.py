@@ -18,7 +18,7 @@ from guildmart.warehouse.staging import (
     fact_offers,
     key_maps,
     read_source,
-    resolved_orders,
+    resolved_loaded_orders,
     stage_source,
     unloadable_orders,
 )
@@ -75,7 +75,7 @@ def _load_dimensions(draft: Draft, staged: StagedSource, stamp: datetime) -> dic
 
 def _load_facts(draft: Draft, orders: DataFrame, customers: DataFrame, stamp: datetime) -> MergeCounts:
     writer = WarehouseWriter(draft, stamp)
-    offers = fact_offers(resolved_orders(orders, customers, key_maps(writer.dimensions())))
+    offers = fact_offers(resolved_loaded_orders(orders, customers, key_maps(writer.dimensions())))
     # The orders that are still unresolved are those in the quarantine.
     counts = merge_offers(writer, FACTS, materialize(offers.where(all_set(FACTS.natural_key))))
     draft.commit()

@@ -7,14 +7,17 @@ customer is worked out per account, and only the verdict or the id is joined to
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildmart.functions.columns import all_set, first_label, named
-from guildmart.operators.joins import check_sizes, lookup, measured, unknown_keys
+from guildmart.operators.joins import check_sizes, fits_broadcast, lookup, measured, unknown_keys
 from guildmart.operators.ranking import greatest_per_key
+from guildmart.session import concurrently
+from guildmart.sources.scratch import materialize
 from guildmart.sources.store import read_tables
 from guildmart.tables import (
     CRAFTSMEN,
@@ -145,12 +148,34 @@ def with_warehouse_ids(rows: DataFrame, maps: KeyMaps) -> DataFrame:
 def resolved_orders(orders: DataFrame, customers: DataFrame, maps: KeyMaps) -> DataFrame:
     """Every order row once, with the warehouse ids of its product, its craftsman and its account."""
     named_in_orders = {table: ids for table, ids in maps.items() if table is not CUSTOMERS}
-    matched = with_warehouse_ids(accounts(customers, CUSTOMERS.natural_key), {CUSTOMERS: maps[CUSTOMERS]})
-    account_ids = measured(matched.drop(*CUSTOMERS.natural_key))
+    account_ids = measured(_account_ids(customers, maps))
     check_sizes(account_ids, *named_in_orders.values())
     return lookup(with_warehouse_ids(orders, named_in_orders), account_ids, "customer_id", keys_from=orders)
 
 
+def resolved_loaded_orders(orders: DataFrame, customers: DataFrame, maps: KeyMaps) -> DataFrame:
+    """The :func:`resolved_orders` of known accounts, once the dimensions hold all that those orders offer.
+
+    Each of their null-free keys is then in its map. So where no two keys of a map share a hash, the hash
+    finds exactly the id that the key would, and the orders' names and descriptions need not be shuffled.
+    """
+    named_in_orders = [table for table in maps if table is not CUSTOMERS]
+    account_ids, *lookups = concurrently(
+        orders.sparkSession,
+        lambda: measured(_account_ids(customers, maps).select("customer_id", "dwh_customer_id")),
+        *(partial(_narrowest_map, maps[table], table) for table in named_in_orders),
+    )
+    resolved = hashed = orders.select("*", *map(key_hash, named_in_orders))
+    for ids, key in sorted(lookups, key=lambda pair: not fits_broadcast(pair[0])):
+        resolved = lookup(resolved, ids, key, keys_from=hashed)
+    return lookup(resolved, account_ids, "customer_id", "inner", keys_from=orders)
+
+
+def key_hash(table: WarehouseTable) -> Column:
+    """The ``<entity>_hash`` of a natural key; null if the key contains null."""
+    return F.when(all_set(table.natural_key), F.xxhash64(*table.natural_key)).alias(f"{table.entity}_hash")
+
+
 def fact_offers(resolved: DataFrame, *extra: str) -> DataFrame:
     """Resolved orders in the shape of facts; the source's own ids stay as ``source_<entity>_id``."""
     ids = [table.id_column for table in DIMENSIONS]
@@ -172,3 +197,18 @@ def key_columns(table: WarehouseTable) -> list[Column]:
         key_detail=detail,
         key_price=price[0] if price else "CAST(NULL AS decimal(10,2))",
     )
+
+
+def _account_ids(customers: DataFrame, maps: KeyMaps) -> DataFrame:
+    matched = with_warehouse_ids(accounts(customers, CUSTOMERS.natural_key), {CUSTOMERS: maps[CUSTOMERS]})
+    return matched.drop(*CUSTOMERS.natural_key)
+
+
+def _narrowest_map(ids: DataFrame, table: WarehouseTable) -> tuple[DataFrame, Sequence[str]]:
+    """A map and the columns to join it on: its hash, unless it can be broadcast as it is or two keys share one."""
+    if not fits_broadcast(ids):
+        hashed = materialize(ids.select(key_hash(table), f"dwh_{table.id_column}"))
+        key = hashed.columns[:1]
+        if hashed.groupBy(*key).count().where("count > 1").isEmpty():
+            return hashed, key
+    return ids, table.natural_key
