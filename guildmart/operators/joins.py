@@ -13,12 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from guildmart.session import concurrently, shuffle_partitions
+from guildmart.session import concurrently, fewest_shuffle_tasks, shuffle_partitions
 from guildmart.sources.scratch import materialize
 
 # How much larger than its Parquet files a table may be in memory, with and without text or lists.
 TEXT_EXPANSION, NUMBER_EXPANSION = 128, 8
 
+# A shuffled table is joined through hash maps if a task's share of it is within this many bytes.
+HASHED_BYTES_PER_TASK = 64 << 20
+
 SAMPLE_FRACTION = 0.01
 # A key is hot if it would fill this much of an average task, so there are few hot keys per task.
 HOT_TASK_SHARE = 1 / 4
@@ -47,8 +50,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     planned, limit = _planned_bytes(rows), _broadcast_limit(rows)
     if planned > limit:
         return False
-    has_text = any(kind in sql_type for _, sql_type in rows.dtypes for kind in ("string", "binary", "array"))
-    if planned * (TEXT_EXPANSION if has_text else NUMBER_EXPANSION) <= limit:
+    if planned * (TEXT_EXPANSION if _has_text(rows) else NUMBER_EXPANSION) <= limit:
         return True
     if rows not in _measured_bytes:
         width = " + ".join(_width(f"`{field.name}`", field.dataType) for field in rows.schema)
@@ -93,9 +95,13 @@ def lookup(
 
 
 def unknown_keys(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The distinct non-null values of ``key`` that occur in ``rows`` and not in ``table``."""
-    known = table.select(key).transform(possible_matches(rows, [key]))
-    return measured(rows.select(key).dropna().distinct().join(known.distinct(), key, "anti"))
+    """The distinct non-null values of ``key`` that occur in ``rows`` and not in ``table``.
+
+    Both meet in one aggregation. Spark may move an anti join ahead of a ``distinct``, and then shuffles every row.
+    """
+    known = table.select(key).transform(possible_matches(rows, [key])).selectExpr(key, "true AS is_known")
+    both = rows.select(key).dropna().selectExpr(key, "false AS is_known").union(known)
+    return measured(both.groupBy(key).agg(F.max("is_known").alias("is_known")).where("NOT is_known").select(key))
 
 
 def with_known_key(rows: DataFrame, table: DataFrame, key: str, keys_from: DataFrame) -> DataFrame:
@@ -114,12 +120,19 @@ def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str,
 
     A row's part follows from one other id in it and from its input partition, which also separates
     exact copies. Unlike a random salt, both are the same when a lost task is run again.
+
+    A table without text is joined without a sort if each task can hold its share in memory. With text the sort
+    pays off: it puts the copies of a text side by side, where the next shuffle or write compresses them.
     """
     other_ids = [column for column, sql_type in rows.dtypes if sql_type == "bigint" and column not in key]
     spread = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *other_ids[:1]), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    # Left to itself, the planner would broadcast a table whose files merely look small.
-    return spread.join(copied.hint("merge") if looks_small(table) else copied, [*key, "_salt"], how).drop("_salt")
+    if not _has_text(table) and _planned_bytes(table) * NUMBER_EXPANSION <= _hashed_limit(table):
+        copied = copied.hint("shuffle_hash")
+    elif looks_small(table):
+        # Left to itself, the planner would broadcast a table whose files merely look small.
+        copied = copied.hint("merge")
+    return spread.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
 def salts_by_frequency(keys: DataFrame) -> Column:
@@ -179,6 +192,10 @@ def covering_ranges(rows: DataFrame, column: str) -> Column:
     return reduce(or_, ranges, F.lit(False))
 
 
+def _has_text(rows: DataFrame) -> bool:
+    return any(kind in sql_type for _, sql_type in rows.dtypes for kind in ("string", "binary", "array"))
+
+
 def _planned_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
@@ -187,6 +204,10 @@ def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def _hashed_limit(rows: DataFrame) -> int:
+    return HASHED_BYTES_PER_TASK * fewest_shuffle_tasks(rows.sparkSession)
+
+
 def _width(value: str, kind: DataType) -> str:
     """SQL for the bytes that a value takes in a row."""
     if isinstance(kind, StructType):

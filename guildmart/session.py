@@ -40,6 +40,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fewest_shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that a large shuffle keeps when Spark coalesces it: by default, one per core."""
+    return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run steps that don't depend on each other side by side and return their results in order.
 

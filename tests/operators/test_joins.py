@@ -10,6 +10,7 @@ from guildmart.operators.joins import (
     measured,
     possible_matches,
     salts_by_frequency,
+    unknown_keys,
 )
 from guildmart.sources.scratch import materialize
 from tests.support.compare import rows_of
@@ -100,3 +101,15 @@ def test_one_straggler_does_not_widen_the_range_that_is_read(spark, day):
     assert "Or(And(GreaterThanOrEqual(day," in plan_of(narrowed)
     assert table.where(covering_ranges(table.where("id = 5"), "day")).count() == 1
     assert table.where(covering_ranges(table.limit(0), "day")).isEmpty()
+
+
+@pytest.mark.parametrize(("size", "is_sorted"), [(200, False), (10**9, True)])
+def test_looked_up_rows_are_sorted_only_if_the_table_outgrows_the_tasks(scaled_spark, size, is_sorted):
+    table = scaled_spark.range(size).selectExpr("id AS key", "-id AS label")
+    assert ("Sort" in plan_of(lookup(skewed_rows(scaled_spark), table, "key"))) == is_sorted
+
+
+def test_unknown_keys_are_found_without_joining_the_rows(spark):
+    unknown = unknown_keys(skewed_rows(spark).where("id < 20"), even_keys_and_seven(spark), "key")
+    assert "Join" not in plan_of(unknown) and "HashAggregate" in plan_of(unknown)
+    assert rows_of(unknown) == {(1,): 1, (13,): 1, (19,): 1}
