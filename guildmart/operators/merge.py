@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guildmart.functions.columns import all_set, first_label, named, stacked
-from guildmart.operators.joins import lookup, measured
+from guildmart.operators.joins import fits_broadcast, lookup, measured
 from guildmart.operators.numbering import with_consecutive_ids
 from guildmart.sources.scratch import materialize
 from guildmart.tables import WarehouseTable
@@ -40,7 +40,8 @@ def merge(
 
     def overruled(rows: DataFrame, verdict: str, compared: Sequence[str]) -> DataFrame:
         differs = " OR ".join(f"NOT {column} <=> winner.{column}" for column in compared)
-        return lookup(rows, measured(pending.where(verdict).select(*key, "winner")), key, "inner").where(differs)
+        winners = measured(pending.where(verdict).select(*key, "winner"))
+        return lookup(_likely_matches(rows, winners, key), winners, key, "inner", keys_from=rows).where(differs)
 
     # Only the rare keys that several stored rows hold need a second look at the table.
     written = (
@@ -74,6 +75,15 @@ def merge_outcome(
     )
 
 
+def _likely_matches(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Spare most unmatched ``rows`` the shuffle, if ``table`` cannot be broadcast but its keys' hashes can."""
+    key_hash = F.xxhash64(*(F.col(column).cast(table.schema[column].dataType) for column in key))
+    hashes = table.select(key_hash.alias("_hash"))
+    if fits_broadcast(table) or not fits_broadcast(hashes):
+        return rows
+    return rows.join(F.broadcast(hashes), key_hash == F.col("_hash"), "semi")
+
+
 def _keys_needing_action(
     table: WarehouseTable, stored: DataFrame, offers: DataFrame, recency: Sequence[str]
 ) -> DataFrame:

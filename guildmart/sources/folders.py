@@ -81,15 +81,24 @@ class TableFolders(NamedTuple):
             return self._replace(base=[path])
         return self._replace(later=[*self.later, path], changes_made=self.changes_made + 1)
 
-    def read(self, spark: SparkSession, of_rows: Filter = everything, of_keys: Filter = everything) -> DataFrame:
-        """The current rows. ``of_rows`` and ``of_keys`` thin out the two sides before they are joined."""
+    def read(
+        self,
+        spark: SparkSession,
+        of_rows: Filter = everything,
+        of_keys: Filter = everything,
+        of_replacing: Filter = everything,
+    ) -> DataFrame:
+        """The current rows. ``of_rows`` and ``of_keys`` thin out the two sides before they are joined.
+
+        ``of_replacing`` further thins out the changed keys that are looked for in the base.
+        """
         if not self.key or not self.later:
             return of_rows(self.base_rows(spark, *self.later))
         if self.buckets:
             return self.read_by_bucket(spark, of_rows)
         base, changes = of_rows(self.base_rows(spark)), self.changes(spark)
         changed_keys = of_keys(changes)
-        kept = base.alias("older").join(changed_keys.alias("newer"), self._same_key(), "anti")
+        kept = base.alias("older").join(of_replacing(changed_keys).alias("newer"), self._same_key(), "anti")
         return kept.union(_added(self._newest(of_rows(changes), changed_keys)))
 
     def read_by_bucket(self, spark: SparkSession, of_rows: Filter) -> DataFrame:
@@ -116,6 +125,11 @@ class TableFolders(NamedTuple):
         """All rows and removals written since the base, in one scan."""
         return spark.read.schema(self._change_schema).parquet(*self.later)
 
+    def keys_within_base(self, changes: DataFrame) -> DataFrame:
+        """The keys of ``changes``, without those that lie above all keys of the base and so replace none of it."""
+        greatest = self.base_rows(changes.sparkSession).select(F.max(self.key[0])).scalar()
+        return changes.select(*self.key).where(F.coalesce(F.col(self.key[0]) <= greatest, F.lit(True)))
+
     def later_rows(self, spark: SparkSession) -> DataFrame:
         """What a single folder must hold to stand for all those after the base."""
         changes = self.changes(spark)

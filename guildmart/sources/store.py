@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildmart.functions.columns import stacked
-from guildmart.operators.joins import looks_small, possible_matches
+from guildmart.operators.joins import looks_small, measured, possible_matches
 from guildmart.session import concurrently, shuffle_partitions
 from guildmart.sources.buckets import write_buckets
 from guildmart.sources.files import Files
@@ -212,7 +212,9 @@ class Draft(Snapshot):
             lambda: table.months_in(table.changes(spark)),
         )
         table = table._replace(months=stored)
-        rewritten = self._write_months(name, table.of_months(changed).read(spark), table)
+        touched = table.of_months(changed)
+        rows = touched.read(spark, of_replacing=lambda changes: measured(touched.keys_within_base(changes)))
+        rewritten = self._write_months(name, rows, table)
         kept = table.of_months(stored.keys() - changed)
         self.tables[name] = kept._replace(months={**kept.months, **rewritten}, later=())
 

@@ -5,6 +5,7 @@ import pytest
 from guildmart.operators.merge import merge
 from guildmart.tables import WarehouseTable
 from tests.support.compare import rows_of
+from tests.support.sessions import plan_of, with_settings
 
 PEOPLE = WarehouseTable(
     "people",
@@ -58,3 +59,12 @@ def test_losers_and_null_keys_are_set_aside_but_copies_of_a_winner_are_not(merge
         ("ada", "Brook", "conflict_loser", "Cliff"): 1,
         (None, "Somewhere", "incomplete_key", None): 1,
     }
+
+
+def test_uncontested_offers_are_dropped_before_the_shuffle_that_finds_the_losers(spark):
+    session = with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"})
+    name = "sha2(string(id % 5000), 256) AS name"
+    offers = session.range(5300).selectExpr(name, "string(id) AS address", "id AS day")
+    losers = merge(PEOPLE, session.createDataFrame(STORED, PEOPLE.schema), offers, 20, ["day"]).set_aside
+    assert "BroadcastHashJoin LeftSemi" in plan_of(losers)
+    assert rows_of(losers, "day") == {(day,): 1 for day in range(300)}

@@ -169,3 +169,12 @@ def test_unused_folders_exclude_kept_versions_and_running_jobs(spark, store):
     first, second = (store.snapshot(version).tables["notes"].paths[0] for version in (1, 2))
     assert unused_folders(spark, store.location) == [first, second]
     assert unused_folders(spark, store.location, keep_versions=2) == [first]
+
+
+def test_only_changes_that_can_replace_a_stored_row_are_looked_for_in_the_base(spark, store):
+    draft = store.draft()
+    draft.replace("notes", notes(spark, (None, "given"), (1, "given"), (5, "given")))
+    draft.upsert("notes", notes(spark, (None, "edited"), (3, "added"), (5, "edited"), (6, "added")), ["id"])
+    table = draft.tables["notes"]
+    assert rows_of(table.keys_within_base(table.changes(spark))) == {(None,): 1, (3,): 1, (5,): 1}
+    assert rows_of(table.read(spark, of_replacing=table.keys_within_base)) == rows_of(draft.read("notes"))
