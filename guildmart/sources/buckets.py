@@ -9,11 +9,17 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_buckets(rows: DataFrame, folder: str, key: Sequence[str], buckets: int, *partition_by: str) -> None:
-    """Write one file per bucket and partition. No value of ``key`` may be null or very frequent."""
-    writer = rows.repartition(buckets, *key).write.partitionBy(*partition_by).bucketBy(buckets, *key)
-    with _external_table(rows.sparkSession) as name:
-        writer.saveAsTable(name, "parquet", path=folder)
+def write_buckets(
+    frames: Sequence[DataFrame], folder: str, key: Sequence[str], buckets: int, *partition_by: str
+) -> None:
+    """Write one file per frame, bucket and partition. No value of ``key`` may be null or very frequent.
+
+    A frame that is already partitioned like the buckets is not shuffled again, as a union of the frames would be.
+    """
+    with _external_table(frames[0].sparkSession) as name:
+        for number, rows in enumerate(frames):
+            writer = rows.repartition(buckets, *key).write.partitionBy(*partition_by).bucketBy(buckets, *key)
+            writer.saveAsTable(name, "parquet", "append" if number else "error", path=folder)
 
 
 def read_buckets(spark: SparkSession, folder: str, schema: str, key: Sequence[str], buckets: int) -> DataFrame:

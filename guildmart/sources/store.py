@@ -183,12 +183,15 @@ class Draft(Snapshot):
     def upsert_parts(
         self, names: Sequence[str], rows: DataFrame, key: Sequence[str], remove: DataFrame | None = None
     ) -> DataFrame:
-        """Upsert with one write into tables that were created alike. A row's ``part`` names its table."""
-        layout = self._with_buckets(self.tables[names[0]]._replace(key=key))
+        """Upsert in one pass into bucketed tables that were created alike. A row's ``part`` names its table."""
+        layout, frames = self._with_buckets(self.tables[names[0]]._replace(key=key)), [rows]
         if layout.paths:
-            parts = F.when(F.isnull("part"), F.lit(list(names))).otherwise(F.array("part"))
-            rows = layout.as_next_change(rows, remove).withColumn("part", F.explode(parts))
-        folder, written = self._write(names[0], rows, layout, "part"), []
+            frames = [layout.as_next_change(rows, None if remove is None else remove.limit(0))]
+            if remove is not None:
+                removals = layout.as_next_change(rows.limit(0), remove)
+                frames.append(removals.withColumn("part", F.explode(F.lit(list(names)))))
+        folder, written = self.new_folder(names[0]), []
+        write_buckets(frames, folder, layout.bucketed_by, layout.buckets, "part")
         for name in names:
             self.store.files.make_folder(path := f"{folder}/part={name}")
             written.append(self._add(name, self.tables[name]._replace(key=key, buckets=layout.buckets), path))
@@ -254,7 +257,7 @@ class Draft(Snapshot):
     def _write(self, name: str, rows: DataFrame, table: TableFolders, *partition_by: str) -> str:
         folder = self.new_folder(name)
         if table.buckets:
-            write_buckets(rows, folder, table.bucketed_by, table.buckets, *partition_by)
+            write_buckets([rows], folder, table.bucketed_by, table.buckets, *partition_by)
         else:
             rows = rows.sortWithinPartitions(*partition_by, table.clustered_by) if table.clustered_by else rows
             rows.write.partitionBy(*partition_by).parquet(folder)
