@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from guildmart.models import jobs
-from guildmart.models.categories import predict_categories
+from guildmart.models.categories import fit_category_model, predict_categories, weights_by_product
 from guildmart.sources.store import Store
 from guildmart.tables import FACTS, PRODUCTS
 from tests.support.compare import assert_matches_sql, database, rows_of
@@ -149,3 +149,15 @@ def test_recommendations_beat_the_most_popular_craftsmen(spark, sample):
 
 def test_customers_who_know_nearly_everybody_get_the_few_who_are_left(scaled_spark, awkward_data):
     assert len({len(offered) for offered in recommendations(scaled_spark, awkward_data).values()}) > 2
+
+
+@pytest.mark.parametrize("size", [400, 1600])
+def test_more_products_are_scored_in_more_tasks_and_not_in_larger_ones(spark, tmp_path, size):
+    texts = ["'plain' AS product_name", "'handmade' AS product_description"]
+    products = spark.range(size).selectExpr("id AS product_id", *texts, "string(id % 9) AS product_type")
+    model = Store(spark, str(tmp_path)).draft()
+    fit_category_model(model, products)
+    weights = weights_by_product(model, products, pairs_per_task=500)
+    pairs = set(weights.selectExpr("spark_partition_id()", "product_id", "category").collect())
+    assert len(pairs) == size * 10
+    assert max(Counter(task for task, *_ in pairs).values()) <= 2 * 500
